@@ -1,0 +1,107 @@
+"""Listing Parquet files and reading their footers, on the executors.
+
+Spark's reader says neither what a footer claims nor that it skipped a file, and its listing hides
+empty files. The audit needs all three, so tasks ask Arrow. Only footers pass through Python; the
+rows are read by Spark.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+
+# Tasks get this module's code with their job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FILES = pa.schema({"feed": pa.string(), "file_path": pa.string(), "byte_count": pa.int64()})
+_COLUMN = pa.struct({"name": pa.string(), "data_type": pa.string(), "in_nanos": pa.bool_()})
+_FOOTERS = pa.schema(
+    [
+        *_FILES,
+        pa.field("footer_rows", pa.int64()),
+        pa.field("columns", pa.list_(_COLUMN)),
+        pa.field("read_error", pa.string()),
+    ]
+)
+
+
+def inspect_files(partitions: DataFrame, root_uri: str, tasks: int) -> DataFrame:
+    """One row per Parquet file in the ``partitions`` (feed, folder below the root).
+
+    Each has feed, file_path, byte_count and either footer_rows and columns, or a read_error.
+    A column has a name, a Spark type as JSON (null if the file declares it always null) and a
+    flag for timestamps stored as nanoseconds.
+    """
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _open(root_uri)
+        for batch in batches:
+            for partition in batch.to_pylist():
+                files = [
+                    {"feed": partition["feed"], **file}
+                    for file in _parquet_files(file_system, root, partition["folder"])
+                ]
+                yield pa.RecordBatch.from_pylist(files, _FILES)
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _open(root_uri)
+        for batch in batches:
+            footers = [
+                file | _footer(file_system, f"{root}/{file['file_path']}")
+                for file in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(footers, _FOOTERS)
+
+    return (
+        partitions.mapInArrow(list_files, from_arrow_schema(_FILES))
+        .repartition(tasks, "file_path")
+        .mapInArrow(read_footers, from_arrow_schema(_FOOTERS))
+    )
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def _parquet_files(file_system: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
+    for entry in file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
+        if entry.is_file and re.fullmatch(r"[^._].*\.parquet", entry.base_name):
+            yield {"file_path": f"{folder}/{entry.base_name}", "byte_count": entry.size}
+
+
+def _footer(file_system: fs.FileSystem, path: str) -> dict:
+    try:
+        metadata = pq.read_metadata(path, filesystem=file_system)
+        stored_as_int96 = {leaf.path for leaf in metadata.schema if leaf.physical_type == "INT96"}
+        schema = metadata.schema.to_arrow_schema()
+        if len({name.lower() for name in schema.names}) < len(schema.names):
+            raise ValueError("column names repeat or differ only in case")
+        columns = [_column(field, field.name in stored_as_int96) for field in schema]
+    except (OSError, ValueError, TypeError) as error:
+        return {"read_error": f"{type(error).__name__}: {error}"}
+    return {"footer_rows": metadata.num_rows, "columns": columns}
+
+
+def _column(field: pa.Field, is_int96: bool) -> dict:
+    stored = field.type.value_type if pa.types.is_dictionary(field.type) else field.type
+    if pa.types.is_null(stored):
+        return {"name": field.name, "data_type": None, "in_nanos": False}
+    if is_int96:
+        data_type = T.TimestampType()
+    elif pa.types.is_uint64(stored):
+        data_type = T.DecimalType(20, 0)
+    elif pa.types.is_integer(stored):
+        data_type = T.LongType()
+    else:
+        data_type = from_arrow_type(stored, prefer_timestamp_ntz=True)
+    in_nanos = pa.types.is_timestamp(stored) and stored.unit == "ns" and not is_int96
+    return {"name": field.name, "data_type": data_type.json(), "in_nanos": in_nanos}
