@@ -90,6 +90,11 @@ class Feed:
         """The thing that a change log describes: the first part of its key."""
         return self.key[0]
 
+    @property
+    def attributes(self) -> tuple[str, ...]:
+        """The names of the fields outside the key."""
+        return tuple(field.name for field in self.fields if field.name not in self.key)
+
     @property
     def raw_table(self) -> str:
         """The name of the stored table of accepted rows."""

@@ -19,6 +19,9 @@ VENDOR_UNITS = {"THERMLOG": "C", "COLDEYE": "F"}
 FAST_CLOCK_FIRMWARE = "2.1.4"
 FAST_CLOCK_HOURS = 7
 
+# What a threshold test would say that ignores the unit.
+IS_NAIVE_EXCURSION = f"temp_value > {BAND_HIGH_C}"
+
 COUNTS = {
     "readings": "count(*)",
     "valid_readings": "count(temperature_c)",
@@ -65,11 +68,6 @@ def counts(*names: str) -> list[Column]:
     return [F.expr(f"{COUNTS[name]} AS {name}") for name in names or COUNTS]
 
 
-def is_naive_excursion() -> Column:
-    """What a threshold test would say that ignores the unit."""
-    return F.col("temp_value") > BAND_HIGH_C
-
-
 def cold_chain_daily(fact: DataFrame) -> DataFrame:
     """Readings, excursions and applied corrections per day, warehouse and vendor."""
     return fact.groupBy("reading_date", "warehouse_code", "telemetry_vendor").agg(*counts())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.operators.changes import latest_changes
@@ -14,21 +14,28 @@ from coldledger.operators.changes import latest_changes
 UPLIFTED_SOURCE = "PARTNER_API"
 UPLIFT = Decimal("1.085")
 
+# The attributes that the comparable value is derived from.
+VALUE_COLUMNS = ("source_system", "order_value_gross")
+
 _COMPARABLE_VALUE = "decimal(30,18)"
 
 
-def current_orders(staged_changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def current_orders(
+    staged_changes: DataFrame, per: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
     """Each order's latest change, deleted orders included; separately for each value of ``per``.
 
     The ERP sometimes stamps a delete with an old time. Such a delete is not the latest change, but
     its log position gives it away: it still deletes, and sets ``deletion_timestamp_exception``.
+    ``extras`` are further aggregates over all of an order's changes.
     """
     last_delete = F.max(F.when(F.col("cdc_op") == "D", F.col("cdc_seq"))).alias("deletion_seq")
     delete_stands = F.col("deletion_seq") >= F.col("cdc_seq")
     is_uplifted = F.col("source_system") == UPLIFTED_SOURCE
     divisor = F.when(is_uplifted, UPLIFT).otherwise(Decimal(1))
     comparable = F.col("order_value_gross").cast(_COMPARABLE_VALUE) / divisor
-    return latest_changes(staged_changes, ["order_number", *per], last_delete).withColumns(
+    latest = latest_changes(staged_changes, ["order_number", *per], last_delete, *extras)
+    return latest.withColumns(
         {
             "comparable_order_value_inr": comparable.cast(_COMPARABLE_VALUE),
             "has_adjustment": is_uplifted,

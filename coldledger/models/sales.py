@@ -23,7 +23,7 @@ BASELINE_DAYS = 28
 SIGMAS = 3
 
 # Every total comes with counts that say how many lines it covers.
-_MEASURES = {
+MEASURES = {
     "gross_sales_inr": "sum(gross_sales_inr)",
     "net_sales_inr": "sum(net_sales_inr)",
     "units_eaches": "sum(units_eaches)",
@@ -106,7 +106,7 @@ def sales_fact(
 
 def measures(*names: str) -> list[Column]:
     """The named aggregates over sales lines; all of them by default."""
-    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names or _MEASURES]
+    return [F.expr(f"{MEASURES[name]} AS {name}") for name in names or MEASURES]
 
 
 def sales_daily(lines: DataFrame) -> DataFrame:

@@ -79,8 +79,7 @@ def runs(
 def number_runs(rows: DataFrame, order: WindowSpec, continues: Column, name: str) -> DataFrame:
     """Number consecutive rows alike while ``continues`` holds. For windows of bounded size."""
     breaks = rows.withColumn(name, F.when(continues, 0).otherwise(1))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return breaks.withColumn(name, F.sum(name).over(so_far))
+    return breaks.withColumn(name, F.sum(name).over(order))
 
 
 def within(gap: timedelta, earlier: Column, later: Column) -> Column:

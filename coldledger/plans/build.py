@@ -11,7 +11,7 @@ from coldledger.feeds import FEEDS
 from coldledger.plans.graph import MODELS, with_inputs
 from coldledger.plans.ingest import load_feeds, load_references
 from coldledger.quality.invariants import enforce_invariants
-from coldledger.references import MANIFEST, OPTIONAL_REFERENCES, REQUIRED_REFERENCES
+from coldledger.references import MANIFEST, REFERENCES
 from coldledger.session import in_parallel
 from coldledger.sources.base import Source
 from coldledger.sources.landing import LandingFolder
@@ -39,8 +39,7 @@ def build(
     """
     needed = with_inputs(models)
     feeds = [feed for feed in FEEDS if feed.raw_table in needed or FILE_AUDIT in needed]
-    references = [table for table in REQUIRED_REFERENCES if table.name in needed]
-    references += filter(source.has, OPTIONAL_REFERENCES)
+    references = [table for table in REFERENCES if table.name in needed or source.has(table)]
 
     with warehouse.start_run(source.location) as run:
         load_references(run, source, references)

@@ -101,5 +101,4 @@ PARTITION_MANIFEST = Reference(
 
 OTHER_LAYOUTS = {MANIFEST: (PARTITION_MANIFEST,)}
 
-REQUIRED_REFERENCES = (CASE_FACTORS, WAREHOUSES, CALENDAR, FINANCE_REPORT)
-OPTIONAL_REFERENCES = (CARRIERS,)
+REFERENCES = (CASE_FACTORS, WAREHOUSES, CARRIERS, CALENDAR, FINANCE_REPORT)

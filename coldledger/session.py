@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,6 +16,11 @@ _TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Without this Spark refuses files with nanosecond timestamps, as pandas writes them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Streams remember every payload, which is more than executors can hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -40,6 +46,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run different Spark jobs at once, as ``in_parallel`` does."""
+    in_parallel(spark, operator.call, jobs)
+
+
 def in_parallel[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldledger.errors import ConcurrentRun, TableNotFound
-from coldledger.storage.folders import Folder
+from coldledger.storage.folders import Folder, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,13 @@ class Snapshot:
             rows = rows.join(deleted.alias("gone"), superseded, "left_anti")
         return rows.selectExpr(*schema.names)
 
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The table's rows that agree with some row of ``keys`` in all the columns of ``keys``.
+
+        The table is only scanned, not shuffled, whenever Spark finds the keys small enough.
+        """
+        return self.read(table).join(keys, keys.columns, "left_semi")
+
     def _read_parts(self, table: Table, kind: str, fields: list[T.StructField]) -> DataFrame:
         base = self._root / f"{table.name}/{kind}"
         return (
@@ -69,12 +76,17 @@ class Snapshot:
 class Batch(Snapshot):
     """A batch being applied. It reads its own writes; nobody else does until it is committed."""
 
-    def __init__(self, before: Snapshot, name: str, position: int) -> None:
+    def __init__(self, before: Snapshot, name: str, position: int, scratch: Folder) -> None:
         super().__init__(before._root, copy.deepcopy(before._contents))
         self.name = name
         self.before = before
         self._part = f"{position:08d}-{uuid.uuid4().hex[:12]}"
         self._thinned: set[Table] = set()
+        self._scratch = scratch
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for several uses within this batch."""
+        return (self._scratch / uuid.uuid4().hex).write_table(rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
@@ -95,12 +107,6 @@ class Batch(Snapshot):
         self.delete(table, keys)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store rows in place of those with the same key, and return them as stored."""
-        stored = self.append(table, rows)
-        self.delete(table, stored)
-        return stored
-
     def compact(self, most_deletions: int) -> None:
         """Rewrite tables whose readers would have to subtract too many batches of deletions."""
         for table in self._thinned:
@@ -119,6 +125,10 @@ class Batch(Snapshot):
         return (self._root / f"{table.name}/{kind}/part={part}").write_table(rows, partition_by)
 
 
+# An incremental job applies new rows to the tables of a batch.
+Job = Callable[[Batch, DataFrame], None]
+
+
 class BatchStore:
     """A folder of tables and the log of the batches that made them."""
 
@@ -142,14 +152,15 @@ class BatchStore:
         """A table's current rows."""
         return self.snapshot().read(table)
 
-    def apply(self, name: str, change: Callable[[Batch], object]) -> bool:
-        """Run ``change`` as the batch ``name`` and commit it; false if that was done before."""
+    def apply(self, name: str, job: Job, rows: DataFrame) -> bool:
+        """Run ``job`` on ``rows`` as the batch ``name`` and commit; false if it was done before."""
         applied = self.applied()
         if name in applied:
             return False
         position = len(applied) + 1
-        batch = Batch(self.snapshot(), name, position)
-        change(batch)
+        with temporary_folder(self.spark, "batch") as scratch:
+            batch = Batch(self.snapshot(), name, position, scratch)
+            job(batch, rows)
         batch.compact(self._compact_after)
         if self.applied() != applied:
             raise ConcurrentRun(f"Another job wrote to {self.root.path} during batch {name}")

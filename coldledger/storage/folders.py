@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -44,11 +45,8 @@ class Folder:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._file_system.exists(self._entry()):
             return []
-        jvm = self.spark._jvm
         statuses = self._file_system.listStatus(self._entry())
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        lines = jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n").splitlines()
-        names = (line.rpartition("/")[2] for line in lines)
+        names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def size(self) -> int:
@@ -120,6 +118,17 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A scratch folder that is removed at the end of the block, for jobs that run without end."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._entry(), True)
+        folder._file_system.cancelDeleteOnExit(folder._entry())
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, for plans that read them several times.
 

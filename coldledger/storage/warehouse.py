@@ -128,6 +128,14 @@ class Warehouse:
                     run.finish(Status.FAILED, error=f"{type(error).__name__}: {error}")
                 raise
 
+    @contextmanager
+    def start_ingest(self, source: str) -> Iterator[Run]:
+        """Open a run whose tables are committed together at the end of the block, as INGESTED."""
+        with self.start_run(source) as run:
+            yield run
+            run.commit_load()
+            run.finish(Status.INGESTED)
+
     def published(self) -> StoredTables:
         """The models and source data of the latest run, provided that it is a SUCCESS."""
         latest = self.ledger.latest()
