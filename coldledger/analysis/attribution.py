@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldledger.functions.arithmetic import sums
 from coldledger.models import sales
-from coldledger.operators.interval_join import join_valid_version
+from coldledger.operators.interval_join import VersionIndex
 
 
 def channel_matrix(located_lines: DataFrame, active_outlets: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def sales_by_category(
     )
     totals = ("sales_lines", "gross_sales_inr", "units_eaches", "units_eligible_lines")
     return (
-        join_valid_version(lines, categories, "sku_code", "event_ts")
+        VersionIndex(categories, "sku_code")
+        .join(lines, "event_ts")
         .fillna({"category": sales.UNKNOWN})
         .groupBy("business_date", "category")
         .agg(*sales.measures(*totals))

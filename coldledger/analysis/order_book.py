@@ -61,7 +61,7 @@ def at_month_ends(accepted_changes: DataFrame, calendar: DataFrame) -> DataFrame
     known_changes = (
         accepted_changes.groupBy(*ORDERS.key, F.last_day("extract_date").alias("landed_by"))
         .agg(
-            *(F.first(name).alias(name) for name in fields),
+            *(F.max(name).alias(name) for name in fields),
             F.min("payload_digest").alias("lowest"),
             F.max("payload_digest").alias("highest"),
         )

@@ -21,10 +21,12 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 # Exponents are bounded here because rescaling something like 1e-999999999 would stall a task.
-_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\z"
-_ROUNDS_TO_ZERO = rf"^(?:[+-]?(?:0+(?:\.0*)?|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-0*[1-9]\d{{4,}})\z"
+_NUMBER = rf"^{_PADDING}{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?{_PADDING}\z"
+_ZERO_SCALED = r"[+-]?(?:0+(?:\.0*)?|\.0+)[eE][+-]?\d+"
+_VANISHING = rf"^{_PADDING}(?:{_ZERO_SCALED}|{_MANTISSA}[eE]-0*[1-9]\d{{4,}}){_PADDING}\z"
 _SHORT_INTEGER = r"^[+-]?\d{1,18}\z"
 _DATE = r"^(?!0000)(?:\d{4}-\d\d-\d\d|\d{8})\z"
 _CLOCK = r"^(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
@@ -132,11 +134,9 @@ def _number_from_text(text: str) -> tuple[str, str]:
 
 
 def _decimal_from_text(text: str, decimal_type: str) -> str:
-    spelled = trimmed(text)
-    return (
-        f"CASE WHEN {spelled} RLIKE r'{_ROUNDS_TO_ZERO}' THEN CAST(0 AS {decimal_type}) "
-        f"WHEN {spelled} RLIKE r'{_NUMBER}' THEN try_cast({spelled} AS {decimal_type}) END"
-    )
+    usual = f"IF({text} RLIKE r'{_NUMBER}', try_cast({trimmed(text)} AS {decimal_type}), NULL)"
+    zero = f"IF({text} RLIKE r'{_VANISHING}', CAST(0 AS {decimal_type}), NULL)"
+    return f"coalesce({usual}, {zero})"
 
 
 def _integer_from_text(text: str) -> tuple[str, str]:

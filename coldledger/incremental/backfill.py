@@ -5,21 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.declarations import Feed
+from coldledger.sources.tables import FeedTables
 from coldledger.storage.batches import BatchStore, Job
 
+# The batch that creates the empty tables when a feed has no rows yet.
+NO_MONTH = "none"
 
-def landed_months(landed: DataFrame, feed: Feed) -> list[date]:
+
+def landed_months(tables: FeedTables, feed: Feed) -> list[date]:
     """The first days of the months in which rows landed, in order."""
-    months = landed.select(F.trunc(feed.partition_column, "month")).distinct()
+    months = tables.landed(feed).select(F.trunc(feed.partition_column, "month")).distinct()
     return sorted(row[0] for row in months.collect())
 
 
 def apply_months(
-    store: BatchStore, job: Job, landed: DataFrame, feed: Feed, months: Iterable[date]
+    store: BatchStore, job: Job, tables: FeedTables, feed: Feed, months: Iterable[date]
 ) -> None:
     """Apply each month as a batch named by its first day.
 
@@ -27,4 +30,6 @@ def apply_months(
     """
     for month in months:
         in_month = F.col(feed.partition_column).between(month, F.last_day(F.lit(month)))
-        store.apply(month.isoformat(), job, landed.where(in_month))
+        store.apply(month.isoformat(), job, tables.spread(feed, only=in_month))
+    if not store.applied():
+        store.apply(NO_MONTH, job, tables.landed(feed).limit(0))

@@ -23,6 +23,6 @@ def merge_cycles(batch: Batch, rows: DataFrame) -> None:
     dated = scans.with_local_date(rows)
     changed = merge_keys(batch, SCANS, dated, WMS, *scans.CYCLE_GRAIN, "event_type", "event_ts")
     is_boundary = F.col("event_type").isin(*scans.BOUNDARY_EVENTS)
-    touched = changed.where(is_boundary).select(*scans.CYCLE_GRAIN).distinct()
+    touched = batch.delete(CYCLES, changed.where(is_boundary))
     standing = batch.look_up(SCANS, touched).where(IS_STAGED).where(is_boundary)
-    batch.replace(CYCLES, touched, scans.pair_boundaries(standing, scans.CYCLE_GRAIN))
+    batch.append(CYCLES, scans.pair_boundaries(standing, scans.CYCLE_GRAIN))

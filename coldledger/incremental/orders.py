@@ -53,7 +53,7 @@ def merge_and_report(batch: Batch, rows: DataFrame) -> None:
 def _merge(batch: Batch, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply the changes; return the orders that they touched, and those of them that now live."""
     changed = merge_keys(batch, CHANGES, accepted, ORDERS, *ORDERS.attributes)
-    touched = changed.select(*LIVE_ORDERS.key).distinct()
+    touched = batch.delete(LIVE_ORDERS, changed)
     standing = batch.look_up(CHANGES, touched).where(IS_STAGED)
     current = live_orders(standing.select(*ORDERS.key, *ORDERS.attributes, *ORDERS.provenance))
-    return touched, batch.replace(LIVE_ORDERS, touched, current)
+    return touched, batch.append(LIVE_ORDERS, current)

@@ -21,7 +21,7 @@ def merge_history(batch: Batch, rows: DataFrame) -> None:
     interval, and a change that lost a tie count again when the winner is withdrawn.
     """
     changed = merge_keys(batch, CHANGES, rows, OUTLETS, *OUTLETS.attributes)
-    outlets = changed.select(*HISTORY.key).distinct()
+    outlets = batch.delete(HISTORY, changed)
     standing = batch.look_up(CHANGES, outlets).where(IS_STAGED)
     columns = [*OUTLETS.key, *OUTLETS.attributes, *OUTLETS.provenance]
-    batch.replace(HISTORY, outlets, outlet_history(standing.select(*columns)))
+    batch.append(HISTORY, outlet_history(standing.select(*columns)))

@@ -10,6 +10,7 @@ from coldledger.functions.arithmetic import sums
 from coldledger.incremental.keys import IS_STAGED, merge_keys, validating
 from coldledger.incremental.totals import accumulate
 from coldledger.models import sales
+from coldledger.operators.interval_join import VersionIndex
 from coldledger.storage.batches import Batch, Table
 
 LINES = Table("sales_lines", key=POS.key)
@@ -39,13 +40,13 @@ def line_states(lines: DataFrame) -> DataFrame:
 
 
 @validating(POS)
-def add_to_totals(batch: Batch, rows: DataFrame, outlet_history: DataFrame) -> None:
+def add_to_totals(batch: Batch, rows: DataFrame, outlets: VersionIndex) -> None:
     """Add new lines to ``RUNNING_TOTALS``, and subtract those that come into conflict.
 
     A line is stored with the warehouse that it was counted under, so it always leaves the group
     that it entered. The totals are exact decimals, and do not drift.
     """
-    lines = sales.with_revenue(sales.with_outlet(rows, outlet_history))
+    lines = sales.with_revenue(sales.with_outlet(rows, outlets))
     amounts = {"gross_sales_inr": "revenue_eligible_lines", "net_sales_inr": "net_eligible_lines"}
     changes = merge_keys(batch, COUNTED_LINES, lines, POS, *sales.DAILY_GRAIN, *amounts)
     signed = [F.sum("weight").alias("sales_lines")]
@@ -60,20 +61,21 @@ def add_to_totals(batch: Batch, rows: DataFrame, outlet_history: DataFrame) -> N
 
 @validating(POS)
 def refresh_mart(
-    batch: Batch, rows: DataFrame, outlet_history: DataFrame, case_factors: DataFrame
+    batch: Batch, rows: DataFrame, outlets: VersionIndex, case_factors: DataFrame
 ) -> None:
     """Recompute the days of ``DAILY_MART`` that gain or lose a line, and leave all others alone."""
-    lines = sales.with_revenue(rows).withColumn("business_month", F.trunc("business_date", "month"))
+    month = F.trunc("business_date", "month")
+    lines = sales.with_revenue(rows).withColumn("business_month", month)
     fields = ["outlet_code", "channel", "sku_code", "event_ts", "quantity", "uom", "unit_price"]
     fields += ["discount_amount", "business_date", "business_month"]
     changes = merge_keys(batch, LINES_BY_MONTH, lines, POS, *fields)
 
-    days = batch.keep(changes.select("business_month", "business_date").distinct())
-    months = [row[0] for row in days.select("business_month").distinct().collect()]
+    days = batch.delete(DAILY_MART, changes)
+    months = [row[0] for row in days.select(month).distinct().collect()]
     affected = batch.look_up(LINES_BY_MONTH, days).where(F.col("business_month").isin(months))
-    located = sales.with_outlet(affected.where(IS_STAGED), outlet_history)
+    located = sales.with_outlet(affected.where(IS_STAGED), outlets)
     mart = sales.sales_daily(sales.with_units(sales.with_revenue(located), case_factors))
-    batch.replace(DAILY_MART, days, mart.hint("rebalance", "business_date"))
+    batch.append(DAILY_MART, mart.hint("rebalance", "business_date"))
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def accumulate(
     Only the keys among the deltas are written. A key whose totals then fail ``keep`` is removed.
     """
     deltas = batch.keep(deltas)
-    touched = deltas.select(*table.key)
     if batch.before.has(table):
+        touched = batch.delete(table, deltas)
         deltas = deltas.unionByName(batch.before.look_up(table, touched))
-    batch.replace(table, touched, deltas.groupBy(*table.key).agg(*combine).where(keep))
+    batch.append(table, deltas.groupBy(*table.key).agg(*combine).where(keep))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coldledger.functions.timekeeping import business_date
 from coldledger.operators.baselines import is_outlier, with_trailing_baseline
-from coldledger.operators.interval_join import join_valid_version
+from coldledger.operators.interval_join import VersionIndex
 
 UNKNOWN = "UNKNOWN"
 DAILY_GRAIN = ("business_date", "channel", "warehouse_code")
@@ -67,8 +67,8 @@ def with_units(lines: DataFrame, case_factors: DataFrame) -> DataFrame:
     )
 
 
-def with_outlet(lines: DataFrame, outlet_history: DataFrame) -> DataFrame:
-    """Add the channel and warehouse that the outlet had at the time of sale."""
+def index_outlets(outlet_history: DataFrame) -> VersionIndex:
+    """Prepare the undeleted outlet versions for ``with_outlet``."""
     live_versions = outlet_history.where("NOT is_deleted").selectExpr(
         "outlet_code",
         "valid_from",
@@ -77,7 +77,12 @@ def with_outlet(lines: DataFrame, outlet_history: DataFrame) -> DataFrame:
         "warehouse_code",
         "false AS missing_outlet_reference",
     )
-    return join_valid_version(lines, live_versions, "outlet_code", "event_ts").fillna(
+    return VersionIndex(live_versions, "outlet_code")
+
+
+def with_outlet(lines: DataFrame, outlets: VersionIndex) -> DataFrame:
+    """Add the channel and warehouse that the outlet had at the time of sale."""
+    return outlets.join(lines, "event_ts").fillna(
         {
             "historical_outlet_channel": UNKNOWN,
             "warehouse_code": UNKNOWN,
@@ -100,7 +105,7 @@ def sales_fact(
     case_factors: DataFrame,
 ) -> DataFrame:
     """One row per staged till line with all its derived values. Returns stay, as negatives."""
-    located = with_outlet(staged_lines, outlet_history)
+    located = with_outlet(staged_lines, index_outlets(outlet_history))
     return with_product_check(with_units(with_revenue(located), case_factors), current_products)
 
 

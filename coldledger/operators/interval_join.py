@@ -5,8 +5,8 @@ when one key is hot on both sides. Here the timeline of a key with many versions
 slices, and the join is on (key, slice): a fact meets a handful of versions, and a busy key's facts
 spread over many tasks. All other keys have one slice, so their versions are not multiplied.
 
-Nothing is broadcast by hint. Spark broadcasts a side whose size allows it, and adaptive execution
-splits the facts of a key that is hot but has few versions.
+Nothing is broadcast by hint. The small sides are stored first, so Spark knows their true size and
+broadcasts them if it allows; beyond that, adaptive execution splits the facts of a hot key.
 """
 
 from __future__ import annotations
@@ -14,68 +14,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldledger.storage.folders import materialise
+
 VERSIONS_PER_SLICE = 16
 _MOST_SLICES = 1 << 20
 
 
-def join_valid_version(facts: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Left-join the version with ``valid_from <= time < valid_to``, adding its other columns.
+class VersionIndex:
+    """Versions with ``valid_from`` and ``valid_to``, prepared once for any number of joins.
 
-    A key's versions must not overlap, and a null ``valid_to`` is open-ended. So no fact is lost
-    or multiplied.
+    A key's versions must not overlap, and a null ``valid_to`` is open-ended.
     """
-    attributes = [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
-    timelines = _busy_timelines(versions, key)
-    last_slice = F.when(F.col("valid_to").isNotNull(), _slice("valid_to")).otherwise(
-        F.coalesce(F.col("_slices") + 1, F.lit(0))
-    )
-    sliced_versions = versions.join(timelines, key, "left").select(
-        F.col(key).alias("_key"),
-        F.explode(F.sequence(_slice("valid_from"), last_slice)).alias("_version_slice"),
-        "valid_from",
-        "valid_to",
-        *attributes,
-    )
-    is_valid = F.expr(
-        f"{key} = _key AND _slice = _version_slice"
-        f" AND {time} >= valid_from AND (valid_to IS NULL OR {time} < valid_to)"
-    )
-    return (
-        facts.join(timelines, key, "left")
-        .withColumn("_slice", _slice(time))
-        .join(sliced_versions, is_valid, "left")
-        .selectExpr(*facts.columns, *attributes)
-    )
+
+    def __init__(self, versions: DataFrame, key: str) -> None:
+        self._key = key
+        self._attributes = [
+            name for name in versions.columns if name not in (key, "valid_from", "valid_to")
+        ]
+        versions = materialise(versions, "versions")
+        self._timelines = materialise(_busy_timelines(versions, key), "busy-timelines")
+        last_slice = F.when(F.col("valid_to").isNotNull(), _slice("valid_to")).otherwise(
+            F.coalesce(F.col("_slices") + 1, F.lit(0))
+        )
+        sliced = versions.join(self._timelines, key, "left").select(
+            F.col(key).alias("_key"),
+            F.explode(F.sequence(_slice("valid_from"), last_slice)).alias("_version_slice"),
+            "valid_from",
+            "valid_to",
+            *self._attributes,
+        )
+        self._sliced_versions = materialise(sliced, "sliced-versions")
+
+    def join(self, facts: DataFrame, time: str) -> DataFrame:
+        """Add the other columns of the version with ``valid_from <= time < valid_to``, or nulls.
+
+        No fact is lost or multiplied.
+        """
+        is_valid = F.expr(
+            f"{self._key} = _key AND _slice = _version_slice"
+            f" AND {time} >= valid_from AND (valid_to IS NULL OR {time} < valid_to)"
+        )
+        return (
+            facts.join(self._timelines, self._key, "left")
+            .withColumn("_slice", _slice(time))
+            .join(self._sliced_versions, is_valid, "left")
+            .selectExpr(*facts.columns, *self._attributes)
+        )
 
 
 def _busy_timelines(versions: DataFrame, key: str) -> DataFrame:
     """For keys with many versions: the span to slice, and into how many parts.
 
     The span leaves out far outliers such as a placeholder year, which would otherwise squeeze all
-    real versions into one slice. Slicing affects only speed, but both sides of the join must
-    agree on it, so it uses no aggregate whose result depends on the order of rows.
+    real versions into one slice. It affects only the speed of the join, never its result.
     """
-    days = versions.groupBy(key, F.floor(F.unix_seconds("valid_from") / 86_400).alias("day")).agg(
-        F.count("*").alias("versions"),
-        F.min(F.unix_millis("valid_from")).alias("first"),
-        F.max(F.unix_millis("valid_from")).alias("last"),
-    )
+    start = F.unix_millis("valid_from")
+    bulk = F.percentile_approx(start, [0.05, 0.95], 100)
+    slices = f"versions / {VERSIONS_PER_SLICE} * (_end - _start) / bulk_length"
     return (
-        days.groupBy(key)
+        versions.groupBy(key)
         .agg(
-            F.expr(f"least(sum(versions) div {VERSIONS_PER_SLICE}, {_MOST_SLICES}) AS _slices"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.expr("percentile(first, 0.05, versions) AS early"),
-            F.expr("percentile(last, 0.95, versions) AS late"),
-        )
-        .where("_slices > 1")
-        .selectExpr(
-            key,
-            "_slices",
-            "greatest(first, early - (late - early)) AS _start",
-            "least(last, late + (late - early)) + 1 AS _end",
+            F.count("*").alias("versions"),
+            (bulk[1] - bulk[0] + 1).alias("bulk_length"),
+            F.greatest(F.min(start), 2 * bulk[0] - bulk[1]).alias("_start"),
+            (F.least(F.max(start), 2 * bulk[1] - bulk[0]) + 1).alias("_end"),
         )
+        .where(F.col("versions") > 2 * VERSIONS_PER_SLICE)
+        .selectExpr(key, "_start", "_end", f"least(ceil({slices}), {_MOST_SLICES}) AS _slices")
     )
 
 

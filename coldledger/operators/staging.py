@@ -59,7 +59,7 @@ def _collapse(rows: DataFrame, feed: Feed, group: Sequence[str], *extras: Column
     shared = [name for name in rows.columns if name not in (*group, *landing)]
     first_copy = f"min(struct({', '.join(landing)}))"
     return rows.groupBy(*group).agg(
-        *(F.expr(f"first({name}) AS {name}") for name in shared),
+        *(F.expr(f"max({name}) AS {name}") for name in shared),
         *(F.expr(f"{first_copy}.{name} AS {name}") for name in landing),
         *extras,
     )

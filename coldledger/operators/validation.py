@@ -25,19 +25,19 @@ def check_rows(landed: DataFrame, feed: Feed) -> DataFrame:
     """Every landed row with its typed fields, provenance, fingerprints and verdict.
 
     A rejected row also carries its complete payload as JSON and the payload's column types, which
-    together are enough to validate it again.
+    together are enough to validate it again. Errors are spelled out only for rows that fail.
     """
     rules = _Rules(feed, landed.schema)
-    return (
-        landed.withColumn("_errors", F.expr(code_list(rules.errors)))
-        .selectExpr(
-            *(f"{value} AS {name}" for name, value in rules.checked_values().items()),
-            *rules.lineage(),
-            "_errors AS errors",
-            "_errors = '' AS accepted",
-            f"IF(_errors = '', NULL, {payloads.payload_json(rules.payload)}) AS payload",
-        )
-        .withColumn("payload_schema", F.when(~F.col("accepted"), rules.payload.json()))
+    return landed.withColumn("_passes", F.expr(rules.acceptance())).selectExpr(
+        *(
+            f"IF(NOT _passes AND {rules.errors[f'INVALID_TYPE:{name}']}, NULL, {value}) AS {name}"
+            for name, value in rules.values.items()
+        ),
+        *rules.lineage(),
+        f"IF(_passes, '', {code_list(rules.errors)}) AS errors",
+        "_passes AS accepted",
+        f"IF(_passes, NULL, {payloads.payload_json(rules.payload)}) AS payload",
+        f"IF(_passes, NULL, {literal(rules.payload.json())}) AS payload_schema",
     )
 
 
@@ -64,7 +64,7 @@ def reject_rows(landed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def verdicts(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Each landed row's provenance and whether it is ``accepted``."""
+    """Each landed row's provenance and whether it is ``accepted``, for jobs that only count."""
     acceptance = _Rules(feed, landed.schema).acceptance()
     return landed.selectExpr(*feed.provenance, f"{acceptance} AS accepted")
 
@@ -118,13 +118,6 @@ class _Rules:
         implied = {f"INVALID_TYPE:{field.name}" for field in self.feed.fields if field.required}
         return all_of(f"NOT ({test})" for code, test in self.errors.items() if code not in implied)
 
-    def checked_values(self) -> dict[str, str]:
-        """Each field's value on any row: null where one of its sources is invalid."""
-        return {
-            name: f"IF({self.errors[f'INVALID_TYPE:{name}']}, NULL, {value})"
-            for name, value in self.values.items()
-        }
-
     def lineage(self) -> list[str]:
         """The columns that tie a typed row to what was delivered."""
         unit_origin = f"{self.issues.get('UNIT_FROM_COLUMN', 'false')} AS unit_from_column"

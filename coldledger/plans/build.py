@@ -6,6 +6,7 @@ from collections.abc import Collection
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldledger.feeds import FEEDS
 from coldledger.plans.graph import MODELS, with_inputs
@@ -16,7 +17,7 @@ from coldledger.session import in_parallel
 from coldledger.sources.base import Source
 from coldledger.sources.landing import LandingFolder
 from coldledger.storage.ledger import RunRecord, Status
-from coldledger.storage.warehouse import FILE_AUDIT, Run, Warehouse
+from coldledger.storage.warehouse import FILE_AUDIT, STORED_MONTH, Run, Warehouse
 
 
 def build_folder(
@@ -74,13 +75,15 @@ def write_models(run: Run, names: Collection[str]) -> None:
 
 
 def write_model(run: Run, name: str, rows: DataFrame) -> None:
-    """Store a model. A fact gets one folder per day, so that a period reads only its own days.
+    """Store a model. A large one gets a folder per month, and files that are sorted by day.
 
-    Rebalancing gives each day a few large files, and splits a day that is too large for one task.
+    A period then reads only its own months and, within them, its own pages. A folder per day
+    would need another shuffle of the whole table to avoid tiny files.
     """
     day = MODELS[name].day
     if day:
-        run.write(name, rows.hint("rebalance", day), partition_by=[day])
+        rows = rows.withColumn(STORED_MONTH, F.trunc(day, "month"))
+        run.write(name, rows.sortWithinPartitions(STORED_MONTH, day), partition_by=[STORED_MONTH])
     else:
         run.write(name, rows)
 

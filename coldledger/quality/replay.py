@@ -50,4 +50,4 @@ def replay(quarantine: DataFrame, feed: Feed, corrections: Mapping[str, Correcti
 
     before = rejected.selectExpr("file_path", "file_row", "reasons AS errors_before")
     checked = union_all(map(check_again, stored or [placeholder.json()]))
-    return checked.join(before, ["file_path", "file_row"])
+    return checked.join(before, ["file_path", "file_row"]).select(*checked.columns, "errors_before")

@@ -6,12 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldledger.feeds import FEEDS, KEYED_FEEDS, ORDERS, WMS
+from coldledger.feeds import FEEDS, KEYED_FEEDS, ORDERS, POS, WMS
 from coldledger.metrics.catalogue import SUPPORTED_METRICS
 from coldledger.metrics.service import MetricService
-from coldledger.models import cold_chain, conflicts, files, orders, sales, scans
+from coldledger.models import cold_chain, conflicts, files, finance, orders, sales, scans
 from coldledger.operators.frames import present, union_all
-from coldledger.operators.validation import reject_rows
+from coldledger.operators.staging import stage
+from coldledger.operators.validation import accepted_part
 from coldledger.plans.build import build
 from coldledger.plans.graph import MODELS
 from coldledger.quality import evidence
@@ -19,7 +20,7 @@ from coldledger.quality.drilldowns import drilldowns
 from coldledger.quality.invariants import check_invariants
 from coldledger.quality.references import missing_references
 from coldledger.queries import common
-from coldledger.references import CALENDAR, CASE_FACTORS, MANIFEST, WAREHOUSES
+from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST, WAREHOUSES
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import materialise
 from coldledger.storage.warehouse import FILE_AUDIT, Warehouse
@@ -45,14 +46,16 @@ ACCEPTANCE_REQUESTS = (
 def build_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Examine the models for the six invariants that a build enforces before publishing."""
     tables = FeedTables(spark, tables_dir)
-    fact = common.whole_sales_fact(tables)
+    lines = common.accepted_lines(tables, "outlet_code", "sku_code", "uom")
+    fact = materialise(common.whole_sales_fact(tables, stage(lines, POS)), "sales-fact")
+    references = tables.reference(FINANCE_REPORT), tables.reference(CALENDAR)
     return check_invariants(
         {
             "sales_fact": fact,
             "sales_daily": sales.sales_daily(fact),
             "outlet_history": common.outlet_versions(tables),
             "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
-            "finance_reconciliation": common.bridge(tables),
+            "finance_reconciliation": finance.finance_reconciliation(lines, fact, *references),
             "cold_chain_daily": cold_chain.cold_chain_daily(common.readings(tables)),
         }
     )
@@ -106,10 +109,20 @@ def metric_request_runner(
 def quality_drilldowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 200 quarantined rows, key conflicts and troubled files."""
     tables = FeedTables(spark, tables_dir)
+    rows = common.for_each_feed(
+        tables, FEEDS, lambda feed: common.validate_once(tables, feed, "errors")
+    )
+    rejected = (
+        rows[feed]
+        .where("NOT accepted")
+        .selectExpr(f"'{feed.name}' AS feed", "file_path", "file_row", "errors AS reasons")
+        for feed in FEEDS
+    )
+    counts = union_all(files.rows_per_file(rows[feed], feed) for feed in FEEDS)
     return drilldowns(
-        union_all(reject_rows(tables.landed(feed), feed) for feed in FEEDS),
-        conflicts.key_conflict_report({feed: tables.accepted(feed) for feed in KEYED_FEEDS}),
-        common.audited_files(tables, *FEEDS),
+        union_all(rejected),
+        conflicts.key_conflict_report({feed: accepted_part(rows[feed]) for feed in KEYED_FEEDS}),
+        files.audit_files(tables.listing(*FEEDS), counts, FEEDS),
     )
 
 
@@ -117,7 +130,8 @@ def missing_reference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outlet, product, case-factor and warehouse codes that facts use but references lack."""
     tables = FeedTables(spark, tables_dir)
     scan_fact = scans.wms_scan_fact(tables.staged(WMS), tables.reference(WAREHOUSES))
-    return present(missing_references(common.whole_sales_fact(tables), scan_fact))
+    sales_fact = common.whole_sales_fact(tables, tables.staged(POS))
+    return present(missing_references(sales_fact, scan_fact))
 
 
 def _built(spark: SparkSession, tables_dir: str, output_dir: str | None) -> Warehouse:

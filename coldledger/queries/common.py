@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from coldledger.declarations import Feed
 from coldledger.feeds import OUTLETS, POS, PRODUCTS, TELEMETRY
 from coldledger.models import cold_chain, files, finance, masters, sales
 from coldledger.operators.frames import union_all
-from coldledger.operators.validation import verdicts
+from coldledger.operators.staging import payload_identity, stage
+from coldledger.operators.validation import accepted_part, verdicts
 from coldledger.plans.build import publish, write_model
 from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST
+from coldledger.session import in_parallel
 from coldledger.sources.tables import FeedTables
-from coldledger.storage.folders import scratch_folder
+from coldledger.storage.folders import materialise, scratch_folder
 from coldledger.storage.warehouse import Run, Warehouse
 
 
@@ -37,7 +40,14 @@ def store_model(
     with warehouse.start_run(tables.location) as run:
         write_model(run, name, rows)
         publish(run)
-    return run.tables[name]
+    return run.tables[name].selectExpr(*rows.columns)
+
+
+def for_each_feed(
+    tables: FeedTables, feeds: Sequence[Feed], step: Callable[[Feed], DataFrame]
+) -> dict[Feed, DataFrame]:
+    """Take a step for all the feeds at once."""
+    return dict(zip(feeds, in_parallel(tables.spark, step, feeds), strict=True))
 
 
 def staged_changes(tables: FeedTables, feed: Feed, *columns: str) -> DataFrame:
@@ -57,20 +67,35 @@ def outlet_versions(tables: FeedTables) -> DataFrame:
 
 def located_lines(tables: FeedTables) -> DataFrame:
     """``sales_lines`` with the outlet's channel and warehouse at the time of sale."""
-    return sales.with_outlet(sales_lines(tables), outlet_versions(tables))
+    return sales.with_outlet(sales_lines(tables), sales.index_outlets(outlet_versions(tables)))
 
 
-def whole_sales_fact(tables: FeedTables) -> DataFrame:
+def whole_sales_fact(tables: FeedTables, staged_lines: DataFrame) -> DataFrame:
     """The sales fact with every reference applied."""
     products = masters.current_products(staged_changes(tables, PRODUCTS))
     factors = tables.reference(CASE_FACTORS)
-    return sales.sales_fact(tables.staged(POS), outlet_versions(tables), products, factors)
+    return sales.sales_fact(staged_lines, outlet_versions(tables), products, factors)
+
+
+def validate_once(tables: FeedTables, feed: Feed, *columns: str) -> DataFrame:
+    """A stored, narrow copy of a feed's checked rows, for reports that pass over them repeatedly.
+
+    It has what staging needs, ``accepted``, and these further columns.
+    """
+    kept = [*payload_identity(feed), *feed.provenance, "accepted", *columns]
+    return materialise(tables.checked(feed).selectExpr(*kept), feed.short_name)
+
+
+def accepted_lines(tables: FeedTables, *columns: str) -> DataFrame:
+    """The accepted till lines, validated once, with their amounts and these further columns."""
+    amounts = ("channel", "event_ts", "quantity", "unit_price", "discount_amount")
+    return accepted_part(validate_once(tables, POS, *amounts, *columns))
 
 
-def bridge(tables: FeedTables) -> DataFrame:
-    """The finance reconciliation."""
+def bridge(tables: FeedTables, accepted: DataFrame) -> DataFrame:
+    """The finance reconciliation of the accepted till lines."""
     references = tables.reference(FINANCE_REPORT), tables.reference(CALENDAR)
-    return finance.finance_reconciliation(tables.accepted(POS), tables.staged(POS), *references)
+    return finance.finance_reconciliation(accepted, stage(accepted, POS), *references)
 
 
 def readings(tables: FeedTables) -> DataFrame:
@@ -92,8 +117,10 @@ def silent_days(tables: FeedTables) -> DataFrame:
 
 def audited_files(tables: FeedTables, *feeds: Feed) -> DataFrame:
     """The audit of these feeds' files."""
-    counts = (files.rows_per_file(verdicts(tables.landed(feed), feed), feed) for feed in feeds)
-    return files.audit_files(tables.listing(*feeds), union_all(counts), feeds)
+    counts = for_each_feed(
+        tables, feeds, lambda feed: files.rows_per_file(verdicts(tables.landed(feed), feed), feed)
+    )
+    return files.audit_files(tables.listing(*feeds), union_all(counts.values()), feeds)
 
 
 def completeness(tables: FeedTables, *feeds: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldledger.metrics.parameters import Parameters
 from coldledger.metrics.service import answer
 from coldledger.operators.frames import present
-from coldledger.queries.common import bridge, output_folder, store_model
+from coldledger.queries.common import accepted_lines, bridge, output_folder, store_model
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import Folder
 
@@ -17,13 +17,15 @@ def finance_reconciliation(
 ) -> DataFrame:
     """Store the weekly bridge from published to corrected sales, once it is seen to balance."""
     tables = FeedTables(spark, tables_dir)
-    return present(store_model(tables, output_dir, "finance_reconciliation", bridge(tables)))
+    weeks = bridge(tables, accepted_lines(tables))
+    return present(store_model(tables, output_dir, "finance_reconciliation", weeks))
 
 
 def export_finance_bridge(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, channel: str = "MT"
 ) -> DataFrame:
     """Export one channel's bridge as finance.csv and finance.json; return the CSV's rows."""
-    models = {"finance_reconciliation": bridge(FeedTables(spark, tables_dir))}
+    tables = FeedTables(spark, tables_dir)
+    models = {"finance_reconciliation": bridge(tables, accepted_lines(tables))}
     folder = Folder(spark, output_folder(spark, output_dir, "export"))
     return answer(models, "finance", Parameters(channel=channel)).export(folder)

@@ -12,7 +12,7 @@ from coldledger.operators.frames import present, union_all
 from coldledger.operators.validation import accepted_part, reject_rows
 from coldledger.plans.ingest import load_rows
 from coldledger.quality import deliveries, replay
-from coldledger.queries.common import ingest_run
+from coldledger.queries.common import for_each_feed, ingest_run
 from coldledger.session import in_parallel
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import materialise
@@ -141,20 +141,24 @@ def replay_quarantined_rows(
 def validation_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which errors and warnings occur in each feed, how often and when."""
     tables = FeedTables(spark, tables_dir)
-    return deliveries.reason_summary({feed: tables.checked(feed) for feed in FEEDS})
+    return deliveries.reason_summary(for_each_feed(tables, FEEDS, tables.checked))
 
 
 def payload_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row's payload hash, its number of copies, and whether it is the first."""
     tables = FeedTables(spark, tables_dir)
-    hashed = union_all(deliveries.hash_payloads(tables.landed(feed), feed) for feed in FEEDS)
+    landed = for_each_feed(tables, FEEDS, tables.spread)
+    hashed = union_all(deliveries.hash_payloads(rows, feed) for feed, rows in landed.items())
     return deliveries.count_copies(materialise(hashed, "payload-hashes"))
 
 
 def approx_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emptiness and estimated variety of every raw column of every feed."""
     tables = FeedTables(spark, tables_dir)
-    return union_all(deliveries.column_profile(tables.landed(feed), feed) for feed in FEEDS)
+    profiles = for_each_feed(
+        tables, FEEDS, lambda feed: deliveries.column_profile(tables.landed(feed), feed)
+    )
+    return union_all(profiles.values())
 
 
 def _load(tables: FeedTables, output_dir: str | None, *feeds: Feed) -> list[DataFrame]:

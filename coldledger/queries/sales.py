@@ -26,8 +26,9 @@ QUARTER_REPORT_DATES = (date(2025, 11, 15), date(2026, 1, 1))
 def sales_fact(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sales line fact, fail if a line occurs twice, and return its derived values."""
     tables = FeedTables(spark, tables_dir)
+    fact = common.whole_sales_fact(tables, tables.staged(POS))
     return present(
-        common.store_model(tables, output_dir, "sales_fact", common.whole_sales_fact(tables)),
+        common.store_model(tables, output_dir, "sales_fact", fact),
         *POS.key,
         "outlet_code",
         "sku_code",

@@ -10,6 +10,7 @@ from coldledger.models import conflicts
 from coldledger.operators.frames import present, union_all
 from coldledger.quality import deliveries
 from coldledger.quality.change_logs import audit_change_logs
+from coldledger.queries.common import for_each_feed, validate_once
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import materialise
 
@@ -73,7 +74,7 @@ def stage_erp_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changes of all three logs whose deliveries all agree."""
     tables = FeedTables(spark, tables_dir)
     return union_all(
-        tables.staged(feed).select(
+        changes.select(
             F.lit(feed.name).alias("feed"),
             F.col(feed.entity).alias("entity"),
             "cdc_ts",
@@ -83,26 +84,32 @@ def stage_erp_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             "file_path",
             "file_row",
         )
-        for feed in CHANGE_LOGS
+        for feed, changes in for_each_feed(tables, CHANGE_LOGS, tables.staged).items()
     )
 
 
 def key_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business keys that were excluded because their payloads differ."""
     tables = FeedTables(spark, tables_dir)
-    return conflicts.key_conflict_report({feed: tables.accepted(feed) for feed in KEYED_FEEDS})
+    return conflicts.key_conflict_report(for_each_feed(tables, KEYED_FEEDS, tables.accepted))
 
 
 def conflict_field_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which raw columns cause the key conflicts of each feed."""
     tables = FeedTables(spark, tables_dir)
-    return union_all(deliveries.conflict_causes(tables.landed(feed), feed) for feed in KEYED_FEEDS)
+    causes = for_each_feed(
+        tables, KEYED_FEEDS, lambda feed: deliveries.conflict_causes(tables.spread(feed), feed)
+    )
+    return union_all(causes.values())
 
 
 def feed_row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row of each feed and day, as rejected, repeated, in conflict or staged."""
     tables = FeedTables(spark, tables_dir)
-    return union_all(deliveries.row_funnel(tables.landed(feed), feed) for feed in FEEDS)
+    funnels = for_each_feed(
+        tables, FEEDS, lambda feed: deliveries.row_funnel(validate_once(tables, feed), feed)
+    )
+    return union_all(funnels.values())
 
 
 def change_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ _TUNING = {
     # HotSpot interprets methods above 8000 bytes instead of compiling them, and a feed's rules
     # fused into one method exceed that. With this limit Spark generates small methods for them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot key's part of a join even where an aggregation by the same key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this Spark refuses files with nanosecond timestamps, as pandas writes them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Streams remember every payload, which is more than executors can hold on the heap.

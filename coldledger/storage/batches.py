@@ -60,7 +60,7 @@ class Snapshot:
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The table's rows that agree with some row of ``keys`` in all the columns of ``keys``.
 
-        The table is only scanned, not shuffled, whenever Spark finds the keys small enough.
+        Give stored keys: Spark then knows their size, and only scans the table if they are few.
         """
         return self.read(table).join(keys, keys.columns, "left_semi")
 
@@ -95,17 +95,16 @@ class Batch(Snapshot):
         self._contents.setdefault(table.name, empty)["rows"].append(self._part)
         return stored
 
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        """Delete the rows that earlier batches wrote under these keys."""
+    def delete(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Delete what earlier batches wrote under the keys of ``rows``; return those keys.
+
+        Followed by ``append``, this replaces the rows of those keys.
+        """
+        keys = self._write(table, "deleted", self._part, rows.select(*table.key).distinct(), ())
         if self.before.has(table):
-            self._write(table, "deleted", self._part, keys.select(*table.key), ())
             self._contents[table.name]["deleted"].append(self._part)
             self._thinned.add(table)
-
-    def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` all that the table holds under ``keys``, and return them as stored."""
-        self.delete(table, keys)
-        return self.append(table, rows)
+        return keys
 
     def compact(self, most_deletions: int) -> None:
         """Rewrite tables whose readers would have to subtract too many batches of deletions."""

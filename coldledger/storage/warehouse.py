@@ -22,6 +22,9 @@ from coldledger.storage.ledger import DEFAULT_LEASE_SECONDS, Ledger, Status, now
 QUARANTINE = "quarantine"
 FILE_AUDIT = "file_audit"
 
+# The partition column of large models: the first day of the month of each row's own date.
+STORED_MONTH = "stored_month"
+
 
 class StoredTables(Mapping[str, DataFrame]):
     """Tables by name, each opened on first use from its description in the ledger."""

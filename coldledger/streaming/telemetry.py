@@ -69,7 +69,7 @@ def _add_hours(batch: Batch, readings: DataFrame) -> None:
 
 def _extend_sessions(batch: Batch, readings: DataFrame) -> None:
     spans = batch.keep(gateways.daily_activity(readings))
-    touched = spans.select(*SESSIONS.key).distinct()
     if batch.before.has(SESSIONS):
+        touched = batch.delete(SESSIONS, spans)
         spans = spans.unionByName(batch.before.look_up(SESSIONS, touched))
-    batch.replace(SESSIONS, touched, gateways.join_sessions(spans))
+    batch.append(SESSIONS, gateways.join_sessions(spans))

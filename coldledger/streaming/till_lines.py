@@ -28,7 +28,8 @@ def daily_sales(
     landed: DataFrame, store: BatchStore, interval: str | None = None, *, outlet_history: DataFrame
 ) -> StreamingQuery:
     """Keep the running totals per day, channel and warehouse current. No line is too late."""
-    return follow(landed, store, partial(add_to_totals, outlet_history=outlet_history), interval)
+    job = partial(add_to_totals, outlets=sales.index_outlets(outlet_history))
+    return follow(landed, store, job, interval)
 
 
 def ingest_summary(store: BatchStore) -> DataFrame:
