@@ -1,12 +1,14 @@
-"""Distinct baskets for any period and channel, answered from small daily summaries."""
+"""Counting baskets, which may span days and channels and so can't be added up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldledger.feeds import CHANNELS
 from coldledger.functions.arithmetic import sums
 from coldledger.functions.sketches import distinct_sketch, estimate_distinct
+from coldledger.functions.sqltext import literals
 from coldledger.models import sales
 
 
@@ -28,3 +30,25 @@ def basket_counts(summaries: DataFrame) -> DataFrame:
         )
         .fillna("ALL", ["period", "channel"])
     )
+
+
+def basket_spans(lines: DataFrame) -> DataFrame:
+    """Baskets by the number of business dates and channels that they span.
+
+    ``overcount`` is how many baskets too many one gets by adding up counts per day and channel.
+    """
+    channel_bit = F.expr(f"shiftleft(1, int(array_position(array({literals(CHANNELS)}), channel)))")
+    return (
+        lines.dropna(subset="basket_id")
+        .groupBy("basket_id", "business_date")
+        .agg(F.bit_or(channel_bit).alias("channel_bits"), *sales.measures("sales_lines"))
+        .groupBy("basket_id")
+        .agg(
+            F.count("*").alias("days"),
+            F.bit_count(F.bit_or("channel_bits")).cast("bigint").alias("channels"),
+            (F.sum(F.bit_count("channel_bits")) - 1).alias("overcount"),
+            *sums("sales_lines"),
+        )
+        .groupBy("days", "channels")
+        .agg(F.count("*").alias("baskets"), *sums("sales_lines", "overcount"))
+    )

@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--data", required=True, help="holds raw/, reference/ and _manifest/")
     options.add_argument("--from-tables", action="store_true", help="it holds a table per feed")
     options.add_argument("--ingest-only", action="store_true", help="load and audit, then stop")
-    options.add_argument("--models", nargs="+", choices=MODELS, default=list(MODELS), metavar="NAME")
+    options.add_argument("--models", nargs="+", choices=MODELS, default=MODELS, metavar="NAME")
 
     options = add("metric", _metric)
     options.add_argument("metric", help=", ".join(metric.name for metric in catalogue.METRICS))
@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--inbox", required=True, help="the folder in which files arrive")
     options.add_argument("--interval", help="such as '5 minutes'; by default catch up and stop")
     options.add_argument("--files-per-batch", type=int, default=1000)
-    options.add_argument("--outlets-from", metavar="FOLDER", help="a build's output, for daily-sales")
+    options.add_argument("--outlets-from", metavar="FOLDER", help="a build's output (daily-sales)")
 
     listing = commands.add_parser("catalogue", help="Print the metric catalogue as Markdown.")
     listing.set_defaults(command=lambda options: catalogue.as_markdown())

@@ -49,11 +49,13 @@ class Reading:
     ``filled`` says that it is not empty and ``valid`` that it holds a value of the kind; neither
     is ever null. ``value`` is right wherever the column is valid or empty. Keeping it apart lets
     a filter judge every field of a row while only the fields in use are converted.
+    ``unrounded`` is the raw column if it is numeric already, which is much cheaper to compare.
     """
 
     filled: str
     valid: str
     value: str
+    unrounded: str | None = None
 
     @property
     def invalid(self) -> str:
@@ -72,7 +74,7 @@ def read_as(kind: Kind, column: str, data_type: T.DataType) -> Reading:
     if isinstance(data_type, _NATIVE_TYPES.get(kind, ())):
         return Reading(filled, filled, f"CAST({column} AS {kind.value})")
     if kind is Kind.NUMBER and isinstance(data_type, T.NumericType):
-        return Reading(filled, *_number_from_numeric(column, data_type))
+        return Reading(filled, *_number_from_numeric(column, data_type), unrounded=column)
     if kind is Kind.INTEGER and isinstance(data_type, _FLOATS):
         return Reading(filled, *_integer_from_float(column))
     if not isinstance(data_type, T.StringType):

@@ -142,7 +142,8 @@ class _Rules:
             present, value = sources[0].valid, sources[0].value
         else:
             present = f"({any_of(source.filled for source in sources)} AND NOT {invalid})"
-            candidates = [*(source.value for source in sources), f"CAST(NULL AS {field.kind.value})"]
+            candidates = [source.value for source in sources]
+            candidates.append(f"CAST(NULL AS {field.kind.value})")
             value = f"coalesce({', '.join(candidates)})"
             disagree = any_of(
                 f"{one.filled} AND {other.filled} AND NOT ({one.value} <=> {other.value})"
@@ -156,14 +157,18 @@ class _Rules:
         if field.allowed:
             unknown = f"{value} NOT IN ({literals(field.allowed)})"
             self.errors[f"UNKNOWN_VALUE:{name}"] = f"{present} AND {unknown}"
+        # Rounding can't carry a value over a whole-numbered limit, so the raw value is asked first.
+        forms = [value] if len(sources) != 1 else [*filter(None, [sources[0].unrounded]), value]
         if field.bounds:
-            outside = f"({value} < {field.bounds[0]} OR {value} > {field.bounds[1]})"
+            low, high = field.bounds
+            outside = all_of(f"{form} < {low} OR {form} > {high}" for form in forms)
             self.errors[f"OUT_OF_RANGE:{name}"] = f"{present} AND {outside}"
         if field.review_negative:
-            self.issues[f"NEGATIVE_REVIEW:{name}"] = f"{present} AND {value} < 0"
+            negative = all_of(f"{form} < 0" for form in forms)
+            self.issues[f"NEGATIVE_REVIEW:{name}"] = f"{present} AND {negative}"
 
     def _add_unit_rule(self, rule: UnitRule) -> None:
-        """A filled column that names a unit supplies a missing unit, and must not contradict one."""
+        """A filled column that names a unit supplies a missing one, and may not contradict it."""
         naming = [
             (is_filled(quote(column), self._types[column]), literal(unit))
             for column, unit in rule.units_by_column

@@ -59,7 +59,8 @@ INVARIANTS = (
 
 def check_invariants(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each invariant whose model is among ``models``."""
-    return union_all(rule.examine(models[rule.model]) for rule in INVARIANTS if rule.model in models)
+    applicable = (rule for rule in INVARIANTS if rule.model in models)
+    return union_all(rule.examine(models[rule.model]) for rule in applicable)
 
 
 def enforce_invariants(models: Mapping[str, DataFrame]) -> list[dict]:

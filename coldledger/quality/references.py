@@ -75,3 +75,23 @@ def missing_references(sales_fact: DataFrame, scan_fact: DataFrame) -> DataFrame
             *sums("gross_sales_inr"),
         )
     )
+
+
+def case_pack_gaps(lines: DataFrame, case_factors: DataFrame, products: DataFrame) -> DataFrame:
+    """Products sold in cases whose approved factor is missing or differs from their case pack.
+
+    Metrics never use the case pack. ``eaches_at_stake`` is how far confirmed units would move if
+    it were approved, which tells the owners of the factors what to settle first.
+    """
+    cases = (
+        lines.where("uom = 'CS' AND quantity IS NOT NULL")
+        .groupBy("sku_code")
+        .agg(F.count("*").alias("case_lines"), F.sum("quantity").alias("cases_sold"))
+    )
+    per_case = (F.col("case_pack") - F.zeroifnull("eaches_per_case")).cast("double")
+    return (
+        cases.join(case_factors.select("sku_code", "eaches_per_case"), "sku_code", "left")
+        .join(products.select("sku_code", "case_pack"), "sku_code", "left")
+        .where("eaches_per_case IS NULL OR eaches_per_case <> case_pack")
+        .withColumn("eaches_at_stake", F.col("cases_sold") * per_case)
+    )

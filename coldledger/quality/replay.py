@@ -43,11 +43,11 @@ def replay(quarantine: DataFrame, feed: Feed, corrections: Mapping[str, Correcti
             "file_row",
             F.col("partition_date").alias(feed.partition_column),
         )
-        corrected = {
-            name: correct(F.col(name)) for name, correct in corrections.items() if name in payload.names
-        }
-        return check_rows(materialise(landed.withColumns(corrected), "replay"), feed)
+        names = corrections.keys() & payload.names
+        corrected = landed.withColumns({name: corrections[name](F.col(name)) for name in names})
+        return check_rows(corrected, feed)
 
-    before = rejected.selectExpr("file_path", "file_row", "reasons AS errors_before")
     checked = union_all(map(check_again, stored or [placeholder.json()]))
-    return checked.join(before, ["file_path", "file_row"]).select(*checked.columns, "errors_before")
+    before = rejected.selectExpr("file_path", "file_row", "reasons AS errors_before")
+    replayed = checked.join(before, ["file_path", "file_row"])
+    return materialise(replayed.select(*checked.columns, "errors_before"), "replayed-rows")

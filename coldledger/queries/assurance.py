@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,9 @@ from coldledger.quality.invariants import check_invariants
 from coldledger.quality.references import missing_references
 from coldledger.queries import common
 from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST, WAREHOUSES
+from coldledger.session import for_each
 from coldledger.sources.tables import FeedTables
-from coldledger.storage.folders import materialise
+from coldledger.storage.folders import Folder, materialise
 from coldledger.storage.warehouse import FILE_AUDIT, Warehouse
 
 # Requests that exercise the service after a build: filters, the cap, and every kind of refusal.
@@ -44,7 +46,7 @@ ACCEPTANCE_REQUESTS = (
 
 
 def build_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Examine the models for the six invariants that a build enforces before publishing."""
+    """Examine the models for the six invariants, on which ``enforce_invariants`` fails a build."""
     tables = FeedTables(spark, tables_dir)
     lines = common.accepted_lines(tables, "outlet_code", "sku_code", "uom")
     fact = materialise(common.whole_sales_fact(tables, stage(lines, POS)), "sales-fact")
@@ -61,25 +63,33 @@ def build_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def verify_evidence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The data-quality evidence: files, coverage, completeness, corrections and totals."""
+def verify_evidence_report(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The data-quality evidence: files, coverage, completeness, corrections and totals.
+
+    It is also written to evidence.json, together with the first gateway gaps.
+    """
     tables = FeedTables(spark, tables_dir)
     audit = materialise(common.audited_files(tables, *FEEDS), "file-audit")
     calendar, factors = tables.reference(CALENDAR), tables.reference(CASE_FACTORS)
     partitions = files.feed_completeness(audit, tables.reference(MANIFEST), calendar)
-    activity = common.readings_with_repeats(tables)
+    gaps = cold_chain.gateway_gaps(common.readings_with_repeats(tables), calendar, partitions)
     order_changes = common.staged_changes(tables, ORDERS, *orders.VALUE_COLUMNS)
-    return evidence.evidence(
-        {
-            FILE_AUDIT: audit,
-            "feed_completeness": partitions,
-            "gateway_gaps": cold_chain.gateway_gaps(activity, calendar, partitions),
-            "sales_fact": sales.with_units(common.sales_lines(tables), factors),
-            "telemetry_fact": common.readings(tables),
-            "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
-            "current_orders": orders.current_orders(order_changes),
-        }
-    )
+    models = {
+        FILE_AUDIT: audit,
+        "feed_completeness": partitions,
+        "gateway_gaps": materialise(gaps, "gateway-gaps"),
+        "sales_fact": sales.with_units(common.sales_lines(tables), factors),
+        "telemetry_fact": common.readings(tables),
+        "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
+        "current_orders": orders.current_orders(order_changes),
+    }
+    amounts = materialise(evidence.evidence(models), "evidence")
+    document = evidence.evidence_document(amounts, models["gateway_gaps"])
+    folder = Folder(spark, common.output_folder(spark, output_dir, "report"))
+    folder.write_text("evidence.json", json.dumps(document, indent=2))
+    return amounts
 
 
 def verify_metric_checks(
@@ -109,8 +119,8 @@ def metric_request_runner(
 def quality_drilldowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 200 quarantined rows, key conflicts and troubled files."""
     tables = FeedTables(spark, tables_dir)
-    rows = common.for_each_feed(
-        tables, FEEDS, lambda feed: common.validate_once(tables, feed, "errors")
+    rows = for_each(
+        spark, lambda feed: common.validate_once(tables, feed, "errors"), FEEDS
     )
     rejected = (
         rows[feed]

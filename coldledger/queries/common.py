@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from coldledger.operators.staging import payload_identity, stage
 from coldledger.operators.validation import accepted_part, verdicts
 from coldledger.plans.build import publish, write_model
 from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST
-from coldledger.session import in_parallel
+from coldledger.session import for_each
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import materialise, scratch_folder
 from coldledger.storage.warehouse import Run, Warehouse
@@ -43,13 +42,6 @@ def store_model(
     return run.tables[name].selectExpr(*rows.columns)
 
 
-def for_each_feed(
-    tables: FeedTables, feeds: Sequence[Feed], step: Callable[[Feed], DataFrame]
-) -> dict[Feed, DataFrame]:
-    """Take a step for all the feeds at once."""
-    return dict(zip(feeds, in_parallel(tables.spark, step, feeds), strict=True))
-
-
 def staged_changes(tables: FeedTables, feed: Feed, *columns: str) -> DataFrame:
     """A staged change log with only these columns beside its key and operation."""
     return tables.staged(feed).selectExpr(*feed.key, "cdc_op", *columns)
@@ -117,9 +109,11 @@ def silent_days(tables: FeedTables) -> DataFrame:
 
 def audited_files(tables: FeedTables, *feeds: Feed) -> DataFrame:
     """The audit of these feeds' files."""
-    counts = for_each_feed(
-        tables, feeds, lambda feed: files.rows_per_file(verdicts(tables.landed(feed), feed), feed)
-    )
+
+    def count_rows(feed: Feed) -> DataFrame:
+        return files.rows_per_file(verdicts(tables.landed(feed), feed), feed)
+
+    counts = for_each(tables.spark, count_rows, feeds)
     return files.audit_files(tables.listing(*feeds), union_all(counts.values()), feeds)
 
 

@@ -30,7 +30,7 @@ def file_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     """Add every landed file to the file audit under a new run, and read that run back."""
     tables = FeedTables(spark, tables_dir)
     with common.ingest_run(tables, output_dir) as run:
-        run.write(FILE_AUDIT, common.audited_files(tables, *FEEDS), partition_by=["feed"])
+        run.write(FILE_AUDIT, common.audited_files(tables, *FEEDS))
     return run.tables[FILE_AUDIT].drop("missing_columns", "footer_rows", "read_error")
 
 

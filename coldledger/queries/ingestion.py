@@ -10,10 +10,10 @@ from coldledger.feeds import CHANGE_LOGS, FEEDS, POS, TELEMETRY, WMS
 from coldledger.operators.changes import CHANGE_COLUMNS
 from coldledger.operators.frames import present, union_all
 from coldledger.operators.validation import accepted_part, reject_rows
-from coldledger.plans.ingest import load_rows
+from coldledger.plans.ingest import load_rows, write_quarantine
 from coldledger.quality import deliveries, replay
-from coldledger.queries.common import for_each_feed, ingest_run
-from coldledger.session import in_parallel
+from coldledger.queries.common import ingest_run
+from coldledger.session import for_each
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import materialise
 from coldledger.storage.warehouse import QUARANTINE
@@ -109,12 +109,9 @@ def quarantine_rejected_rows(
 ) -> DataFrame:
     """Add all feeds' rejected rows to the quarantine under a new run, and read them back."""
     tables = FeedTables(spark, tables_dir)
+    rejected = for_each(spark, lambda feed: reject_rows(tables.landed(feed), feed), FEEDS)
     with ingest_run(tables, output_dir) as run:
-
-        def quarantine(feed: Feed) -> None:
-            run.append(QUARANTINE, feed, reject_rows(tables.landed(feed), feed))
-
-        in_parallel(spark, quarantine, FEEDS)
+        write_quarantine(run, rejected.values())
     return run.tables[QUARANTINE].select("feed", "file_path", "file_row", "reasons", "payload")
 
 
@@ -125,7 +122,7 @@ def replay_quarantined_rows(
     tables = FeedTables(spark, tables_dir)
     corrections = {"channel": replay.ascii_upper_case, "uom": replay.ascii_upper_case}
     with ingest_run(tables, output_dir) as run:
-        run.append(QUARANTINE, POS, reject_rows(tables.landed(POS), POS))
+        write_quarantine(run, [reject_rows(tables.landed(POS), POS)])
         replayed = replay.replay(run.tables[QUARANTINE], POS, corrections)
         run.write(f"recovered_{POS.short_name}", accepted_part(replayed))
     return replayed.selectExpr(
@@ -141,28 +138,34 @@ def replay_quarantined_rows(
 def validation_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which errors and warnings occur in each feed, how often and when."""
     tables = FeedTables(spark, tables_dir)
-    return deliveries.reason_summary(for_each_feed(tables, FEEDS, tables.checked))
+    return deliveries.reason_summary(for_each(spark, tables.checked, FEEDS))
 
 
 def payload_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row's payload hash, its number of copies, and whether it is the first."""
-    tables = FeedTables(spark, tables_dir)
-    landed = for_each_feed(tables, FEEDS, tables.spread)
-    hashed = union_all(deliveries.hash_payloads(rows, feed) for feed, rows in landed.items())
-    return deliveries.count_copies(materialise(hashed, "payload-hashes"))
+    return deliveries.count_copies(_hashed_rows(FeedTables(spark, tables_dir)))
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files in which senders delivered earlier files' rows again, in part or as a whole."""
+    return deliveries.resent_files(_hashed_rows(FeedTables(spark, tables_dir)))
 
 
 def approx_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emptiness and estimated variety of every raw column of every feed."""
     tables = FeedTables(spark, tables_dir)
-    profiles = for_each_feed(
-        tables, FEEDS, lambda feed: deliveries.column_profile(tables.landed(feed), feed)
+    profiles = for_each(
+        spark, lambda feed: deliveries.column_profile(tables.landed(feed), feed), FEEDS
     )
     return union_all(profiles.values())
 
 
+def _hashed_rows(tables: FeedTables) -> DataFrame:
+    landed = for_each(tables.spark, tables.spread, FEEDS)
+    hashed = union_all(deliveries.hash_payloads(rows, feed) for feed, rows in landed.items())
+    return materialise(hashed, "payload-hashes")
+
+
 def _load(tables: FeedTables, output_dir: str | None, *feeds: Feed) -> list[DataFrame]:
     with ingest_run(tables, output_dir) as run:
-        return in_parallel(
-            tables.spark, lambda feed: load_rows(run, feed, tables.checked(feed)), feeds
-        )
+        return list(load_rows(run, tables, feeds).values())

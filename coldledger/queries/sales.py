@@ -6,14 +6,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coldledger.analysis import attribution, baskets, lateness
+from coldledger.analysis import attribution, baskets, lateness, returns
 from coldledger.feeds import OUTLETS, POS, PRODUCTS
 from coldledger.metrics import kpis
 from coldledger.metrics.parameters import DEFAULTS, Parameters
 from coldledger.models import masters, sales
 from coldledger.models.calendar import previous_quarter
 from coldledger.operators.frames import present, union_all
+from coldledger.operators.staging import stage
+from coldledger.operators.validation import accept_rows
+from coldledger.quality import references
 from coldledger.queries import common
 from coldledger.references import CALENDAR, CASE_FACTORS
 from coldledger.sources.tables import FeedTables
@@ -91,7 +95,11 @@ def kpi_sales_trace(
     tables = FeedTables(spark, tables_dir)
     if lookup_key is None:
         lookup_key = kpis.first_transaction(tables.staged(POS))
-    lines = sales.with_units(common.located_lines(tables), tables.reference(CASE_FACTORS))
+    # A raw id may be padded, so this lets through a few more rows than the exact match keeps.
+    candidates = tables.landed(POS).where(F.col("txn_id").contains(lookup_key))
+    lines = sales.with_revenue(stage(accept_rows(candidates, POS), POS))
+    lines = sales.with_outlet(lines, sales.index_outlets(common.outlet_versions(tables)))
+    lines = sales.with_units(lines, tables.reference(CASE_FACTORS))
     return present(kpis.sales_trace(lines, Parameters(lookup_key=lookup_key)))
 
 
@@ -124,6 +132,24 @@ def approx_basket_counts(
     return baskets.basket_counts((folder / "basket_summaries").write_table(summaries))
 
 
+def basket_span_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many baskets span several days or channels, and the overcount that adding them gives."""
+    return baskets.basket_spans(common.sales_lines(FeedTables(spark, tables_dir)))
+
+
+def negative_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns and unexplained negative values per outlet and month, with their gross."""
+    return present(returns.negative_lines(common.sales_lines(FeedTables(spark, tables_dir))))
+
+
+def case_pack_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose approved case factor is missing or disputed, with the eaches at stake."""
+    tables = FeedTables(spark, tables_dir)
+    products = masters.current_products(common.staged_changes(tables, PRODUCTS, "case_pack"))
+    factors = tables.reference(CASE_FACTORS)
+    return present(references.case_pack_gaps(tables.staged(POS), factors, products))
+
+
 def _filtered_lines(tables: FeedTables, parameters: Parameters) -> DataFrame:
     """The lines that pass the filters. Outlets are joined only if a warehouse is asked for."""
     lines = common.located_lines(tables) if parameters.warehouse else common.sales_lines(tables)

@@ -10,7 +10,8 @@ from coldledger.models import conflicts
 from coldledger.operators.frames import present, union_all
 from coldledger.quality import deliveries
 from coldledger.quality.change_logs import audit_change_logs
-from coldledger.queries.common import for_each_feed, validate_once
+from coldledger.queries.common import validate_once
+from coldledger.session import for_each
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import materialise
 
@@ -84,21 +85,21 @@ def stage_erp_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             "file_path",
             "file_row",
         )
-        for feed, changes in for_each_feed(tables, CHANGE_LOGS, tables.staged).items()
+        for feed, changes in for_each(spark, tables.staged, CHANGE_LOGS).items()
     )
 
 
 def key_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business keys that were excluded because their payloads differ."""
     tables = FeedTables(spark, tables_dir)
-    return conflicts.key_conflict_report(for_each_feed(tables, KEYED_FEEDS, tables.accepted))
+    return conflicts.key_conflict_report(for_each(spark, tables.accepted, KEYED_FEEDS))
 
 
 def conflict_field_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which raw columns cause the key conflicts of each feed."""
     tables = FeedTables(spark, tables_dir)
-    causes = for_each_feed(
-        tables, KEYED_FEEDS, lambda feed: deliveries.conflict_causes(tables.spread(feed), feed)
+    causes = for_each(
+        spark, lambda feed: deliveries.conflict_causes(tables.spread(feed), feed), KEYED_FEEDS
     )
     return union_all(causes.values())
 
@@ -106,8 +107,8 @@ def conflict_field_differences(spark: SparkSession, tables_dir: str) -> DataFram
 def feed_row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row of each feed and day, as rejected, repeated, in conflict or staged."""
     tables = FeedTables(spark, tables_dir)
-    funnels = for_each_feed(
-        tables, FEEDS, lambda feed: deliveries.row_funnel(validate_once(tables, feed), feed)
+    funnels = for_each(
+        spark, lambda feed: deliveries.row_funnel(validate_once(tables, feed), feed), FEEDS
     )
     return union_all(funnels.values())
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,8 @@ _TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot key's part of a join even where an aggregation by the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write accepted and rejected rows side by side, instead of sorting every row by its verdict.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Without this Spark refuses files with nanosecond timestamps, as pandas writes them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Streams remember every payload, which is more than executors can hold on the heap.
@@ -42,12 +44,29 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's settings wherever the session has not chosen its own."""
-    for name, value in _TUNING.items():
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's defaults here are one listing task per folder, and 200 shuffle tasks on any machine.
+    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": max(cores, 8)}
+    if is_local(spark):
+        sized["spark.sql.shuffle.partitions"] = cores
+    for name, value in (_TUNING | sized).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run within this machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def for_each[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> dict[Item, Result]:
+    """The results of ``in_parallel`` by item."""
+    return dict(zip(items, in_parallel(spark, job, items), strict=True))
+
+
 def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Run different Spark jobs at once, as ``in_parallel`` does."""
     in_parallel(spark, operator.call, jobs)

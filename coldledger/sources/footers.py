@@ -73,7 +73,8 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _parquet_files(file_system: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
-    for entry in file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
+    contents = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
+    for entry in file_system.get_file_info(contents):
         if entry.is_file and re.fullmatch(r"[^._].*\.parquet", entry.base_name):
             yield {"file_path": f"{folder}/{entry.base_name}", "byte_count": entry.size}
 

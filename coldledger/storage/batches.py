@@ -46,24 +46,36 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The rows that no later batch has deleted."""
+        return self._without_deleted(table, self._written(table))
+
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The table's rows that agree with some row of ``keys`` in all the columns of ``keys``.
+
+        Give stored keys: Spark then knows their size, and does not shuffle the table if they are
+        few. Ids grow with time, so the keys' range lets the scan skip most older files.
+        """
+        leading = F.col(keys.columns[0])
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        in_range = self._written(table).where(leading.between(lowest, highest))
+        return self._without_deleted(table, in_range.join(keys, keys.columns, "left_semi"))
+
+    def _schema(self, table: Table) -> T.StructType:
         if not self.has(table):
             raise TableNotFound(f"No batch has written {table.name}")
-        schema = T.StructType.fromJson(self._contents[table.name]["schema"])
-        rows = self._read_parts(table, "rows", schema.fields).alias("kept")
+        return T.StructType.fromJson(self._contents[table.name]["schema"])
+
+    def _written(self, table: Table) -> DataFrame:
+        return self._read_parts(table, "rows", self._schema(table).fields)
+
+    def _without_deleted(self, table: Table, rows: DataFrame) -> DataFrame:
+        schema = self._schema(table)
         if self._contents[table.name]["deleted"]:
             deleted = self._read_parts(table, "deleted", [schema[name] for name in table.key])
             same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in table.key)
             superseded = F.expr(f"{same_key} AND kept.part < gone.part")
-            rows = rows.join(deleted.alias("gone"), superseded, "left_anti")
+            rows = rows.alias("kept").join(deleted.alias("gone"), superseded, "left_anti")
         return rows.selectExpr(*schema.names)
 
-    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The table's rows that agree with some row of ``keys`` in all the columns of ``keys``.
-
-        Give stored keys: Spark then knows their size, and only scans the table if they are few.
-        """
-        return self.read(table).join(keys, keys.columns, "left_semi")
-
     def _read_parts(self, table: Table, kind: str, fields: list[T.StructField]) -> DataFrame:
         base = self._root / f"{table.name}/{kind}"
         return (
@@ -136,6 +148,7 @@ class BatchStore:
         self.root = Folder(spark, path)
         self._log = self.root / "log"
         self._compact_after = compact_after
+        self._known: dict[str, str] = {}
 
     def applied(self) -> list[str]:
         """The names of the committed batches, oldest first."""
@@ -167,7 +180,8 @@ class BatchStore:
         return True
 
     def _records(self) -> dict[str, str]:
-        return {
-            unquote(record.partition(".")[2].removesuffix(".json")): record
-            for record in self._log.names()
-        }
+        """The log's file names by batch. Records never change, so only new ones are fetched."""
+        while found := self._log.names(f"{len(self._known) + 1:08d}.*" if self._known else "*"):
+            for record in found:
+                self._known[unquote(record.partition(".")[2].removesuffix(".json"))] = record
+        return self._known

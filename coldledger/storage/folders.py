@@ -12,6 +12,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from coldledger.functions.sqltext import quote
+from coldledger.session import is_local
+
 
 class Folder:
     """A folder on any file system that Spark reaches: local, HDFS or an object store."""
@@ -30,7 +33,8 @@ class Folder:
 
     def read_table(self, schema: T.StructType) -> DataFrame:
         """The table stored here. Its schema is given, since an empty table may have no file."""
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        return stored.selectExpr(*map(quote, schema.names))
 
     @property
     def uri(self) -> str:
@@ -41,11 +45,9 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._file_system.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self._file_system.exists(self._entry()):
-            return []
-        statuses = self._file_system.listStatus(self._entry())
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the visible entries that match; none if the folder does not exist."""
+        statuses = self._file_system.globStatus(self._entry(pattern)) or []
         names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
@@ -109,7 +111,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = Folder(spark, shared) / f"coldledger-{label}-{uuid.uuid4().hex}"

@@ -14,7 +14,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from coldledger.declarations import Feed
 from coldledger.errors import MetricsUnavailable, TableNotFound
 from coldledger.storage.folders import Folder
 from coldledger.storage.ledger import DEFAULT_LEASE_SECONDS, Ledger, Status, now
@@ -76,16 +75,10 @@ class Run:
         return self._root / f"{name}/run_id={self.run_id}"
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write a table that will replace the one of earlier runs."""
+        """Write this run's version of a table."""
         rows.write.partitionBy(*partition_by).parquet(self.folder(name).path)
         self.register(name, self.folder(name), rows.schema)
 
-    def append(self, name: str, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Write one feed's part of the quarantine or the file audit, and return it as stored."""
-        stored = (self.folder(name) / f"feed={feed.name}").write_table(rows.drop("feed"))
-        self.register(name, self.folder(name), rows.schema)
-        return stored
-
     def register(self, name: str, folder: Folder, schema: T.StructType) -> None:
         """Make a folder that this run has written one of its tables."""
         path = folder.path.removeprefix(self._root.path + "/")

@@ -64,7 +64,8 @@ class _Dice(random.Random):
     def moment(self, day_step: int = 1, hours: int = 24) -> datetime:
         day = datetime.combine(FIRST_DAY, datetime.min.time())
         day += timedelta(days=self.randrange(1, DAYS, day_step))
-        return day + timedelta(minutes=30 * self.randrange(2 * hours), seconds=self.pick(0, 0, 0.25))
+        minutes = 30 * self.randrange(2 * hours)
+        return day + timedelta(minutes=minutes, seconds=self.pick(0, 0, 0.25))
 
     def instant(self, **spread: int) -> str:
         zone, minutes = self.pick(("Z", 0), ("Z", 0), ("+05:30", 330), ("-0800", -480))
@@ -138,8 +139,11 @@ class _Dice(random.Random):
         }
 
     def product_change(self) -> dict:
-        category = self.pick("DAIRY", "JUICES", None)
-        return self.change(20) | {"sku_code": f"SKU-{self.randrange(7)}", "category": category}
+        return self.change(20) | {
+            "sku_code": f"SKU-{self.randrange(7)}",
+            "category": self.pick("DAIRY", "JUICES", None),
+            "case_pack": 6.0,
+        }
 
     def order_change(self) -> dict:
         return self.change(50) | {
@@ -221,7 +225,7 @@ def _references() -> dict[str, pa.Table]:
             "warehouse_code": code,
             "warehouse_name": f' "{code}", dépôt ',
             "city": "",
-            "region_name": "#1",
+            "region_name": "#1\r2",
             "timezone": zone,
             "chilled_capacity_pallets": 10,
         }
@@ -248,7 +252,7 @@ def _references() -> dict[str, pa.Table]:
             "units_sold": 1.0,
             "basket_count": 1,
             "prepared_by": "desk\\",
-            "note": 'see "annex",\nline 2',
+            "note": 'see "annex",\nline 2\r\nline 3',
         }
         for week_ending, channel, gross in figures
     ]

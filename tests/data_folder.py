@@ -15,7 +15,8 @@ def land(root: Path, path: str, rows: list[dict] | pa.Table, **options) -> Path:
     """Write one Parquet file below ``raw``, with only the columns that its rows have."""
     target = root / "raw" / path
     target.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows) if isinstance(rows, list) else rows, target, **options)
+    table = pa.Table.from_pylist(rows) if isinstance(rows, list) else rows
+    pq.write_table(table, target, **options)
     return target
 
 
@@ -42,7 +43,7 @@ def write_small_business(root: Path, with_manifest: bool = True) -> Path:
     land(root, "reefer_telemetry/dt=2025-10-04/a.parquet", [warm, warm, ahead])
     write_text(root, "raw/reefer_telemetry/dt=2025-10-02/cut.parquet", "PAR1")
 
-    pair = [scan("S1", "STAGE", "2025-10-02 09:00:00"), scan("S2", "DISPATCH", "2025-10-02 09:45:00")]
+    pair = [scan("1", "STAGE", "2025-10-02 09:00:00"), scan("2", "DISPATCH", "2025-10-02 09:45:00")]
     land(root, "wms_scan_events/dt=2025-10-02/a.parquet", pair)
 
     def log(feed: str, *changes: tuple[str, str, dict]) -> None:
@@ -74,13 +75,14 @@ def write_small_business(root: Path, with_manifest: bool = True) -> Path:
             "warehouse_code,warehouse_name,city,region_name,timezone,chilled_capacity_pallets",
             "DC-01,North Depot,Northtown,North,Asia/Kolkata,40",
         ],
-        "carrier_master": ["carrier_id,carrier_name,mode,sla_hours,rate_per_km", "C1,Polar,VAN,8,2"],
+        "carrier_master": ["carrier_id,carrier_name,mode,sla_hours,rate_per_km", "C1,Ice,VAN,8,2"],
         "legacy_finance_weekly_report": [
             "week_ending,channel,gross_sales_inr,units_sold,basket_count,prepared_by,note",
             "2025-10-05,MT,80,4,2,Desk,",
         ],
         "fiscal_calendar": [
-            "calendar_date,fiscal_year,fiscal_quarter,fiscal_month_no,iso_week,day_of_week,is_weekend",
+            "calendar_date,fiscal_year,fiscal_quarter,fiscal_month_no,iso_week,day_of_week,"
+            "is_weekend",
             *(f"{date(2025, 9, 29) + timedelta(day)},FY26,Q3,,,," for day in range(94)),
         ],
     }

@@ -67,7 +67,11 @@ def feed_table(feed: Feed, rows: list[dict]) -> pa.Table:
     """Rows as a feed table; those without provenance land in one file on 1 September."""
     payload = _PRODUCT_PAYLOAD if feed is PRODUCTS else PAYLOAD_SCHEMAS[feed]
     columns = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, payload.split(","))}
-    provenance = {feed.partition_column: pa.date32(), "file_path": pa.string(), "file_row": pa.int64()}
+    provenance = {
+        feed.partition_column: pa.date32(),
+        "file_path": pa.string(),
+        "file_row": pa.int64(),
+    }
     landed = []
     for position, row in enumerate(rows, 1):
         day = row.get(feed.partition_column, date(2025, 9, 1))

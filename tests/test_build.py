@@ -46,7 +46,8 @@ def service(warehouse) -> MetricService:
 
 def test_the_models_deal_with_each_defect(warehouse):
     models = warehouse.published()
-    columns = ("txn_id", "business_date", "historical_outlet_channel", "units_eaches", "unit_status")
+    columns = ["txn_id", "business_date", "historical_outlet_channel"]
+    columns += ["units_eaches", "unit_status"]
     assert tuples(models["sales_fact"], *columns) == [
         ("TX-CASE", date(2025, 10, 3), "MT", 24, "CONVERTED_OR_EA"),
         ("TX-ODD", date(2025, 10, 3), "MT", None, "MISSING_CONVERSION"),

@@ -67,7 +67,8 @@ def test_feed_profile(spark, tables):
 
 
 def test_cycle_percentiles(spark, tables):
-    groups = exact("warehouse_cycles", tables).dropna(subset="cycle_minutes").groupby("warehouse_code")
+    eligible = exact("warehouse_cycles", tables).dropna(subset="cycle_minutes")
+    groups = eligible.groupby("warehouse_code")
     found = tuples(scans.approx_cycle_percentiles(spark, tables))
     for row, (warehouse, cycles) in zip(found, groups, strict=True):
         assert row[0] == warehouse
@@ -78,7 +79,8 @@ def test_temperature_percentiles(spark, tables):
     readings = exact("telemetry_fact", tables).dropna(subset="temperature_c")
     readings["month"] = [day.replace(day=1) for day in readings["reading_date"]]
     found = tuples(cold_chain.approx_temperature_percentiles(spark, tables))
-    for row, (group, members) in zip(found, readings.groupby(["month", "warehouse_code"]), strict=True):
+    groups = readings.groupby(["month", "warehouse_code"])
+    for row, (group, members) in zip(found, groups, strict=True):
         assert row[:2] == group
         assert_quantiles(row[2:], members["temperature_c"], (0.05, 0.5, 0.95))
 
@@ -89,7 +91,8 @@ def test_the_risk_model_beats_simple_rules_on_later_readings(spark, sample_table
 
     def area_under_curve(score: pd.Series) -> float:
         positives, negatives = outcome.sum(), (~outcome).sum()
-        return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+        rightly_ordered = score.rank()[outcome].sum() - positives * (positives + 1) / 2
+        return rightly_ordered / (positives * negatives)
 
     assert scored["risk"].between(0, 1).all()
     assert area_under_curve(scored["risk"]) >= area_under_curve(scored["temperature_c"])

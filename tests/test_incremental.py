@@ -91,7 +91,8 @@ def test_a_conflict_retracts_a_line_for_good(spark, store):
 
 def test_totals_become_null_and_then_vanish_as_lines_are_withdrawn(spark, store, no_outlets):
     def totals_after(name: str, *rows: dict) -> list[tuple]:
-        store.apply(name, partial(sales.add_to_totals, outlets=no_outlets), landed(spark, POS, rows))
+        job = partial(sales.add_to_totals, outlets=no_outlets)
+        store.apply(name, job, landed(spark, POS, rows))
         return tuples(store.read(sales.RUNNING_TOTALS), "sales_lines", "gross_sales_inr")
 
     assert totals_after("one", line("priced"), line("unpriced", unit_price=None)) == [(2, 37.5)]
@@ -106,7 +107,8 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, store, no_outlets):
     factors = spark.createDataFrame([], "sku_code STRING, eaches_per_case DECIMAL(18,6)")
     refresh = partial(sales.refresh_mart, outlets=no_outlets, case_factors=factors)
     store.apply("one", refresh, landed(spark, POS, [on(1, "a"), on(2, "b"), on(3, "c")]))
-    store.apply("two", refresh, landed(spark, POS, [on(1, "a"), on(2, "d"), on(5, "c"), on(4, "e")]))
+    later = [on(1, "a"), on(2, "d"), on(5, "c"), on(4, "e")]
+    store.apply("two", refresh, landed(spark, POS, later))
 
     before = store.snapshot(after="one").read(sales.DAILY_MART)
     changes = sales.restatements(before, store.read(sales.DAILY_MART))

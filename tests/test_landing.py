@@ -23,7 +23,7 @@ DAY = "pos_transactions/ingest_date=2025-09-01"
 
 def retyped(row: dict, **types: pa.DataType) -> pa.Table:
     table = pa.Table.from_pylist([row])
-    return table.cast(pa.schema({field.name: types.get(field.name, field.type) for field in table.schema}))
+    return table.cast(pa.schema({field.name: field.type for field in table.schema} | types))
 
 
 def damage_second_row_group(path) -> None:
@@ -78,12 +78,14 @@ def test_rows_of_rejected_files_are_neither_accepted_nor_quarantined(ingested):
         ("plain", 1),
         ("typed", 1),
     ]
-    assert tuples(ingested[QUARANTINE], "file_path", "file_row") == [(f"raw/{DAY}/plain.parquet", 2)]
+    quarantined = tuples(ingested[QUARANTINE], "file_path", "file_row")
+    assert quarantined == [(f"raw/{DAY}/plain.parquet", 2)]
     assert tuples(loaded_partitions(ingested))[0] == (POS.name, date(2025, 9, 1), 5, 1, True)
 
 
 def test_drifting_types_give_the_same_values(ingested):
-    values = tuples(ingested[POS.raw_table], "quantity", "unit_price", "event_ts", "ingest_date", "uom")
+    columns = ("quantity", "unit_price", "event_ts", "ingest_date", "uom")
+    values = tuples(ingested[POS.raw_table], *columns)
     assert set(values) == {(3, 12.5, datetime(2025, 9, 1, 6), date(2025, 9, 1), None)}
 
 
@@ -101,7 +103,11 @@ def test_zoneless_nanosecond_times_stay_local(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("rows", "complaint"),
-    [(None, "no Parquet file"), ([{"qty": 1}], "no usable file"), ([line(None)], "no acceptable row")],
+    [
+        (None, "no Parquet file"),
+        ([{"qty": 1}], "no usable file"),
+        ([line(None)], "no acceptable row"),
+    ],
 )
 def test_a_feed_without_anything_usable_fails_the_run(spark, tmp_path, rows, complaint):
     if rows:

@@ -23,7 +23,8 @@ def staged(spark, feed, rows):
 
 
 def calendar(spark, first: date, days: int):
-    return spark.createDataFrame([(first + timedelta(n),) for n in range(days)], "calendar_date DATE")
+    dates = [(first + timedelta(offset),) for offset in range(days)]
+    return spark.createDataFrame(dates, "calendar_date DATE")
 
 
 def test_the_limits_of_the_band_are_within_it_in_either_unit(spark):
@@ -113,7 +114,8 @@ def test_a_spike_is_flagged_only_against_a_long_and_varied_baseline(spark):
         for channel, baseline in baselines.items()
         for day, amount in enumerate([*baseline, 99])
     ]
-    daily = spark.createDataFrame(rows, "channel STRING, business_date DATE, gross_sales_inr DOUBLE")
+    schema = "channel STRING, business_date DATE, gross_sales_inr DOUBLE"
+    daily = spark.createDataFrame(rows, schema)
     assert tuples(sales.sales_anomalies(daily), "channel", "baseline_days") == [("varied", 14)]
 
 

@@ -70,7 +70,8 @@ def test_repeats_collapse_to_the_first_copy_and_conflicts_lose_every_row(spark):
 
 def test_a_feed_without_a_key_loses_only_exact_repeats(spark):
     rows = landed(spark, TELEMETRY, [reading(), reading(), reading(signal_dbm=-70)])
-    assert tuples(staging.stage(accept_rows(rows, TELEMETRY), TELEMETRY), "file_row") == [(1,), (3,)]
+    staged = staging.stage(accept_rows(rows, TELEMETRY), TELEMETRY)
+    assert tuples(staged, "file_row") == [(1,), (3,)]
 
 
 def test_neighbours_are_found_within_and_across_hours(spark, points):
@@ -102,17 +103,22 @@ def test_runs_continue_across_hours(spark, points, gap_minutes):
 
 
 def test_each_fact_gets_the_version_valid_at_its_time(spark, points):
-    starts = sorted([*points, ("dense", datetime(1900, 1, 1), 7), ("dense", datetime(9000, 1, 1), 8)])
+    placeholders = [("dense", datetime(1900, 1, 1), 7), ("dense", datetime(9000, 1, 1), 8)]
+    starts = sorted(points + placeholders)
     versions = [
         (key, start, following[1] if following[0] == key else None, value)
         for (key, start, value), following in pairwise([*starts, (None,)])
         if value != 0
     ]
-    times = [at(minute) for minute in range(-20, 6020, 7)] + [datetime(1800, 1, 1), datetime(9999, 1, 1)]
+    times = [datetime(1800, 1, 1), *map(at, range(-20, 6020, 7)), datetime(9999, 1, 1)]
     facts = [(key, time) for key in ("dense", "single", "sparse", "unknown") for time in times]
 
     def valid_value(key, time):
-        valid = (v for k, start, end, v in versions if k == key and start <= time < (end or time.max))
+        valid = (
+            value
+            for owner, start, end, value in versions
+            if owner == key and start <= time < (end or datetime.max)
+        )
         return next(valid, None)
 
     schema = "key STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, value INT"

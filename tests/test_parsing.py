@@ -44,7 +44,8 @@ CASES = {
             "1e-999999999": Decimal(0),
             " ": None,
         }
-        | dict.fromkeys(["1e12", "1,250", "NaN", "infinity", "3d", "INR 9", "1_0", "٣", "."], INVALID),
+        | dict.fromkeys(["1e12", "1,250", "NaN", "infinity", "3d", "INR 9"], INVALID)
+        | dict.fromkeys(["1_0", "\N{ARABIC-INDIC DIGIT THREE}", "."], INVALID),
     ),
     "number from double": (
         Kind.NUMBER,
@@ -62,7 +63,8 @@ CASES = {
         Kind.INTEGER,
         pa.string(),
         {"7": 7, " 7.0 ": 7, "70e-1": 7, "1e3": 1000, "-0.0": 0, str(-(2**63)): -(2**63), "": None}
-        | dict.fromkeys(["7.5", "9.9", "0.4", f"7.{'0' * 40}1", str(2**63), "D4", "1e-99999"], INVALID),
+        | dict.fromkeys(["7.5", "9.9", "0.4", f"7.{'0' * 40}1", "1e-99999"], INVALID)
+        | dict.fromkeys([str(2**63), "D4"], INVALID),
     ),
     "integer from double": (
         Kind.INTEGER,

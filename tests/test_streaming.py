@@ -80,8 +80,11 @@ def test_each_line_is_written_exactly_once(stream, tables):
 
 
 def test_daily_sales(stream, tables):
-    store = stream(POS, partial(till_lines.daily_sales, outlet_history=common.outlet_versions(tables)))
-    totals = sales.measures("sales_lines", "revenue_eligible_lines", "gross_sales_inr", "net_sales_inr")
+    history = common.outlet_versions(tables)
+    store = stream(POS, partial(till_lines.daily_sales, outlet_history=history))
+    totals = sales.measures(
+        "sales_lines", "revenue_eligible_lines", "gross_sales_inr", "net_sales_inr"
+    )
     expected = common.located_lines(tables).groupBy(*sales.DAILY_GRAIN).agg(*totals)
     assert_holds(store.read(RUNNING_TOTALS).drop("net_eligible_lines"), expected)
 

@@ -24,7 +24,8 @@ from tests.rows import landed, line, reading
 
 
 def checked(spark, feed, rows, *columns):
-    return [row[1:] for row in tuples(check_rows(landed(spark, feed, rows), feed), "file_row", *columns)]
+    verdicts = check_rows(landed(spark, feed, rows), feed)
+    return [row[1:] for row in tuples(verdicts, "file_row", *columns)]
 
 
 def test_sources_of_a_field_must_agree_once_read(spark):

@@ -7,7 +7,6 @@ import time
 import pytest
 
 from coldledger.errors import ConcurrentRun, InvariantViolation, MetricsUnavailable, TableNotFound
-from coldledger.feeds import POS
 from coldledger.plans.build import publish
 from coldledger.quality.invariants import INVARIANTS
 from coldledger.storage.folders import scratch_folder, temporary_folder
@@ -32,9 +31,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 def load(run: Run, label: str) -> None:
-    rows = run.spark.sql("SELECT :feed AS feed, :label AS label", {"feed": POS.name, "label": label})
+    rows = run.spark.sql("SELECT :label AS label", {"label": label})
     run.write("source", rows)
-    run.append(QUARANTINE, POS, rows)
+    run.write(QUARANTINE, rows)
 
 
 def wait_for_expiry(warehouse: Warehouse) -> None:
@@ -49,7 +48,8 @@ def test_failed_and_killed_runs_leave_the_data_but_close_the_gate(warehouse):
         except MetricsUnavailable:
             available = False
         kept = [run_id for (run_id,) in tuples(warehouse.history(QUARANTINE), "run_id")]
-        return warehouse.ledger.latest().status, warehouse.loaded("source").first().label, kept, available
+        visible = warehouse.loaded("source").first().label
+        return warehouse.ledger.latest().status, visible, kept, available
 
     with warehouse.start_run("here") as run:
         load(run, "good")
@@ -94,7 +94,7 @@ def test_an_overtaken_run_can_no_longer_commit(warehouse):
 
 @pytest.mark.parametrize("invariant", INVARIANTS, ids=lambda invariant: invariant.name)
 def test_a_violated_invariant_is_named_and_nothing_is_published(spark, warehouse, invariant):
-    with pytest.raises(InvariantViolation, match=invariant.name), warehouse.start_run("here") as run:
+    with pytest.raises(InvariantViolation, match=invariant.name), warehouse.start_run("x") as run:
         run.write(invariant.model, spark.sql(OFFENDERS[invariant.model]))
         publish(run)
     assert warehouse.ledger.latest().status == Status.FAILED
