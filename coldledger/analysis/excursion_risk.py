@@ -16,6 +16,8 @@ from coldledger.operators.sequences import with_neighbours, within
 
 # Temperatures at which the risk may change its slope. Sensor junk is clamped to the outer two.
 _KNOTS_C = (0, 4, 6, 7, 8, 14)
+# The pull of the coefficients toward zero, which a long history outweighs and a short one doesn't.
+_PRIOR_STRENGTH = 40
 
 
 def examples(fact: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def train(labelled: DataFrame, cutoff: datetime, model_dir: str) -> None:
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {len(_features())}) AS features", "double(id) AS label", "0.5D AS weight"
     )
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    shrinkage = _PRIOR_STRENGTH / (known.count() + 1)
+    regression = LogisticRegression(weightCol="weight", regParam=shrinkage, tol=1e-4)
     regression.fit(_as_vectors(known.unionByName(prior))).save(model_dir)
 
 
@@ -69,6 +72,7 @@ def _features() -> list[Column]:
     is_recent = within(LONGEST_PAUSE, F.col("previous_corrected_ts"), F.col("corrected_ts"))
     before = F.when(is_recent, F.col("previous_temperature_c")).otherwise(temperature)
     return [
+        sum(_stretches(temperature)),
         *_stretches(temperature),
         *_stretches(before),
         is_recent.eqNullSafe(True).cast("double"),

@@ -1,4 +1,4 @@
-"""The command line: build a warehouse, ask it for metrics, verify it, and follow streams."""
+"""The command line: build a warehouse, ask and verify it, run reports, and follow streams."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
+from importlib import import_module
 
 from coldledger import feeds
 from coldledger.errors import ColdLedgerError, InputError
@@ -91,6 +92,18 @@ def _runs(options: argparse.Namespace) -> list[dict]:
     return [run.summary() for run in _warehouse(options).ledger.runs()]
 
 
+def _report(options: argparse.Namespace) -> dict:
+    """Run one of the ready-made reports over feed tables, and write its result as Parquet."""
+    module, _, name = options.report.partition(".")
+    try:
+        report = getattr(import_module(f"coldledger.queries.{module}"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise InputError(f"There is no report {options.report}") from error
+    spark = build_session()
+    stored = Folder(spark, options.output).write_table(report(spark, options.tables))
+    return {"rows": stored.count(), "columns": stored.columns}
+
+
 def _stream(options: argparse.Namespace) -> dict:
     """Keep stored tables current from the Parquet files that arrive in a folder."""
     spark = build_session()
@@ -142,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     add("problems", _problems)
     add("runs", _runs)
 
+    options = add("report", _report)
+    options.add_argument("report", help="module and name, such as sales.late_arrival_profile")
+    options.add_argument("--tables", required=True, help="the folder of the feed tables")
+
     options = add("stream", _stream)
     options.add_argument("stream", choices=_STREAMS)
     options.add_argument("--inbox", required=True, help="the folder in which files arrive")

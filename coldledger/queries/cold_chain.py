@@ -91,10 +91,12 @@ def excursion_risk_model(
     cutoff: datetime = SCORING_FROM,
 ) -> DataFrame:
     """Train and save the risk model on readings before ``cutoff``; score those from then on."""
-    readings = common.readings_with_repeats(FeedTables(spark, tables_dir))
+    tables = FeedTables(spark, tables_dir)
+    readings = common.readings_with_repeats(tables)
     examples = materialise(excursion_risk.examples(readings), "risk-examples")
-    model_dir = f"{common.output_folder(spark, output_dir, 'risk')}/excursion_risk_model"
-    excursion_risk.train(examples, cutoff, model_dir)
+    with common.model_run(tables, output_dir) as run:
+        model_dir = run.folder("excursion_risk_model").path
+        excursion_risk.train(examples, cutoff, model_dir)
     scored = excursion_risk.score(examples.where(F.col("corrected_ts") >= cutoff), model_dir)
     return scored.drop("next_corrected_ts")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,14 +32,21 @@ def ingest_run(tables: FeedTables, output_dir: str | None) -> AbstractContextMan
     return warehouse.start_ingest(tables.location)
 
 
+@contextmanager
+def model_run(tables: FeedTables, output_dir: str | None) -> Iterator[Run]:
+    """A run whose tables are published at the end of its block, if they meet their invariants."""
+    warehouse = Warehouse(tables.spark, output_folder(tables.spark, output_dir, "models"))
+    with warehouse.start_run(tables.location) as run:
+        yield run
+        publish(run)
+
+
 def store_model(
     tables: FeedTables, output_dir: str | None, name: str, rows: DataFrame
 ) -> DataFrame:
-    """Write one model as a build would, enforce its invariants, and return it as stored."""
-    warehouse = Warehouse(tables.spark, output_folder(tables.spark, output_dir, name))
-    with warehouse.start_run(tables.location) as run:
+    """Publish one model as a build would, and return it as stored."""
+    with model_run(tables, output_dir) as run:
         write_model(run, name, rows)
-        publish(run)
     return run.tables[name].selectExpr(*rows.columns)
 
 

@@ -21,7 +21,6 @@ from coldledger.quality import references
 from coldledger.queries import common
 from coldledger.references import CALENDAR, CASE_FACTORS
 from coldledger.sources.tables import FeedTables
-from coldledger.storage.folders import Folder
 
 # The dates from which the quarterly report looks back.
 QUARTER_REPORT_DATES = (date(2025, 11, 15), date(2026, 1, 1))
@@ -127,9 +126,10 @@ def approx_basket_counts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a basket sketch per day and channel, and count baskets from those alone."""
-    summaries = baskets.daily_summaries(common.sales_lines(FeedTables(spark, tables_dir)))
-    folder = Folder(spark, common.output_folder(spark, output_dir, "baskets"))
-    return baskets.basket_counts((folder / "basket_summaries").write_table(summaries))
+    tables = FeedTables(spark, tables_dir)
+    with common.model_run(tables, output_dir) as run:
+        run.write("basket_summaries", baskets.daily_summaries(common.sales_lines(tables)))
+    return baskets.basket_counts(run.tables["basket_summaries"])
 
 
 def basket_span_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

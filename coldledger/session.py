@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,6 +28,8 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_MOST_CONCURRENT_JOBS = 32
+
 
 def build_session(
     app_name: str = "coldledger", settings: Mapping[str, str] | None = None
@@ -55,6 +58,26 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def row_wise_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark``, except that it decodes Parquet row by row.
+
+    The vectorised reader looks dictionary entries up only when they are used. A corrupt entry then
+    fails the whole job, instead of the one file that ``ignoreCorruptFiles`` would give up on.
+    """
+    sibling = _sibling(spark)
+    current = sibling.conf.getAll
+    wanted = spark.conf.getAll | {"spark.sql.parquet.enableVectorizedReader": "false"}
+    for name, value in wanted.items():
+        if name not in current or (current[name] != value and spark.conf.isModifiable(name)):
+            sibling.conf.set(name, value)
+    return sibling
+
+
+@cache
+def _sibling(spark: SparkSession) -> SparkSession:
+    return spark.newSession()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run within this machine's JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -75,9 +98,10 @@ def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
 def in_parallel[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit one Spark job per item at once, so that small jobs fill the cores that large ones
-    leave idle. Waits for all of them, then raises the first failure if there is one."""
-    items = list(items)
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
+    """Run one Spark job per item at once, so that small jobs use the cores that others leave idle.
+
+    Waits for all of them, then raises the first failure if there is one.
+    """
+    with ThreadPoolExecutor(_MOST_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

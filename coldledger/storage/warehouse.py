@@ -51,6 +51,11 @@ class StoredTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._descriptions)
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
+
     def stored_bytes(self) -> int:
         """The size of all the tables on disk."""
         return sum((self._root / table["path"]).size() for table in self._descriptions.values())

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,6 +21,13 @@ def run_sql(statement: str, tables_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan, without the numbers that Spark gives to columns."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants as naive UTC times."""
     return _as_table(rows).to_pylist()

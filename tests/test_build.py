@@ -25,7 +25,7 @@ from coldledger.quality.runs import published_models
 from coldledger.sources.landing import LandingFolder
 from coldledger.storage.folders import Folder
 from coldledger.storage.warehouse import QUARANTINE, StoredTables, Warehouse
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.data_folder import write_small_business
 
 
@@ -82,6 +82,18 @@ def test_building_again_replaces_the_models_and_keeps_the_evidence(warehouse):
     assert tuples(warehouse.history(QUARANTINE), "run_id", "file_row") == [(1, 5), (2, 5)]
 
 
+def test_published_tables_can_be_queried_in_sql(spark, warehouse):
+    warehouse.published().create_views()
+    assert spark.sql("SELECT sum(sales_lines) FROM sales_daily").first()[0] == 3
+
+
+def test_a_metric_reads_only_its_period(service):
+    plan = physical_plan(service.frame("sales", start="2025-10-03", channel="MT"))
+    assert "(stored_month >= 2025-10-01)" in plan.partition("PartitionFilters")[2]
+    assert "GreaterThanOrEqual(business_date,2025-10-03)" in plan.partition("PushedFilters")[2]
+    assert "payload_hash" not in plan
+
+
 def test_a_missing_manifest_fails_and_an_ingest_only_run_serves_no_metric(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "out")
     undeclared = LandingFolder(spark, write_small_business(tmp_path / "a", with_manifest=False))
@@ -170,6 +182,14 @@ def test_the_commands_print_json(warehouse, capsys):
     assert "when an order was delivered" in capsys.readouterr().err
 
 
+def test_a_report_can_be_run_from_the_command_line(spark, awkward_tables, tmp_path, capsys):
+    folders = ["--tables", awkward_tables, "--output", str(tmp_path / "result")]
+    assert cli.main(["report", "files.no_such_report", *folders]) == 1
+    assert cli.main(["report", "files.schema_drift_timeline", *folders]) == 0
+    printed = json.loads(capsys.readouterr().out)
+    assert printed["rows"] == pq.read_table(tmp_path / "result").num_rows
+
+
 def test_the_metric_documentation_is_current():
     written = (Path(__file__).parents[1] / "docs" / "metrics.md").read_text()
     assert written.strip() == catalogue.as_markdown().strip()

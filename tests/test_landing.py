@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -94,6 +96,23 @@ def test_a_repeat_is_recognised_across_file_layouts(ingested):
     assert len({(row["payload_hash"], row["payload_digest"]) for row in copies}) == 1
 
 
+def test_randomly_damaged_files_are_rejected_whole_and_never_fail_the_run(spark, tmp_path):
+    dice = random.Random(2)
+    rows = [line(f"TX{number % 133}", sku_code=f"SKU-{number % 37}") for number in range(600)]
+    for number in range(150):
+        path = land(tmp_path, f"{DAY}/{number}.parquet", rows, compression=None, row_group_size=300)
+        with path.open("r+b") as file:
+            file.seek(dice.randrange(path.stat().st_size - 4))
+            file.write(dice.randbytes(4))
+
+    tables = ingest_feeds(LandingFolder(spark, tmp_path), Warehouse(spark, tmp_path / "out"), [POS])
+
+    sound = tuples(tables[FILE_AUDIT].where("status = 'OK'"), "file_path", "footer_rows")
+    kept = records(tables[POS.raw_table]) + records(tables[QUARANTINE])
+    assert 0 < len(sound) < 150
+    assert Counter(row["file_path"] for row in kept) == dict(sound)
+
+
 def test_zoneless_nanosecond_times_stay_local(spark, tmp_path):
     row = retyped(scan("S1", "PICK", datetime(2025, 3, 9, 2, 30)), event_ts=pa.timestamp("ns"))
     land(tmp_path, "wms_scan_events/dt=2025-03-09/a.parquet", row)
