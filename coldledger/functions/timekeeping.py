@@ -49,12 +49,13 @@ def local_to_instant(local_time: Column, zone: Column) -> Column:
     A time that the clocks skipped takes the offset before the change. One that they showed twice
     takes the later instant; Spark picks the earlier, so the next day's offset is tried first.
     """
-    utc, day = F.lit("UTC"), F.expr("INTERVAL 1 DAY")
-    by_next_offset = F.convert_timezone(zone, utc, local_time + day) - day
-    in_utc = F.when(
-        F.convert_timezone(utc, zone, by_next_offset) == local_time, by_next_offset
-    ).otherwise(F.convert_timezone(zone, utc, local_time))
-    return F.timestamp_micros(wall_clock_micros(F.expr(utc_clock("0")), in_utc))
+    day = 24 * MICROS_PER_HOUR
+    micros = wall_clock_micros(F.expr(utc_clock("0")), local_time)
+    clock = F.timestamp_micros(micros)
+    next_day = F.to_utc_timestamp(F.timestamp_micros(micros + day), zone)
+    by_next_offset = F.timestamp_micros(F.unix_micros(next_day) - day)
+    fits = F.from_utc_timestamp(by_next_offset, zone) == clock
+    return F.when(fits, by_next_offset).otherwise(F.to_utc_timestamp(clock, zone))
 
 
 def is_iana_zone(spark: SparkSession, name: Column) -> Column:
