@@ -1,4 +1,4 @@
-"""The command line: build a warehouse, ask and verify it, run reports, and follow streams."""
+"""The command line: build a warehouse, ask and verify it, run reports, merge and stream."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from importlib import import_module
 
 from coldledger import feeds
 from coldledger.errors import ColdLedgerError, InputError
+from coldledger.incremental.cycles import merge_cycles
+from coldledger.incremental.orders import merge_and_report
+from coldledger.incremental.outlets import merge_history
+from coldledger.incremental.sales import merge_lines
 from coldledger.metrics import catalogue
 from coldledger.metrics.parameters import DEFAULT_END, DEFAULT_START, MAX_ROWS
 from coldledger.metrics.service import MetricService
@@ -37,6 +41,12 @@ _STREAMS = {
     "outlet-history": (feeds.OUTLETS, operations.outlet_history),
     "warehouse-cycles": (feeds.WMS, operations.warehouse_cycles),
 }
+_MERGES = {
+    "sales-lines": merge_lines,
+    "live-orders": merge_and_report,
+    "outlet-history": merge_history,
+    "warehouse-cycles": merge_cycles,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -104,6 +114,13 @@ def _report(options: argparse.Namespace) -> dict:
     return {"rows": stored.count(), "columns": stored.columns}
 
 
+def _merge(options: argparse.Namespace) -> dict:
+    """Fold one named batch of landed rows into stored tables, unless it was applied before."""
+    spark = build_session()
+    store, rows = BatchStore(spark, options.output), spark.read.parquet(options.rows)
+    return {"applied": store.apply(options.batch, _MERGES[options.table], rows)}
+
+
 def _stream(options: argparse.Namespace) -> dict:
     """Keep stored tables current from the Parquet files that arrive in a folder."""
     spark = build_session()
@@ -159,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("report", help="module and name, such as sales.late_arrival_profile")
     options.add_argument("--tables", required=True, help="the folder of the feed tables")
 
+    options = add("merge", _merge)
+    options.add_argument("table", choices=_MERGES)
+    options.add_argument("--rows", required=True, help="Parquet with payload and provenance")
+    options.add_argument("--batch", required=True, help="a name that no other batch has")
+
     options = add("stream", _stream)
     options.add_argument("stream", choices=_STREAMS)
     options.add_argument("--inbox", required=True, help="the folder in which files arrive")

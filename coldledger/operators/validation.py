@@ -158,7 +158,8 @@ class _Rules:
             unknown = f"{value} NOT IN ({literals(field.allowed)})"
             self.errors[f"UNKNOWN_VALUE:{name}"] = f"{present} AND {unknown}"
         # Rounding can't carry a value over a whole-numbered limit, so the raw value is asked first.
-        forms = [value] if len(sources) != 1 else [*filter(None, [sources[0].unrounded]), value]
+        is_numeric = len(sources) == 1 and sources[0].unrounded
+        forms = [sources[0].unrounded, value] if is_numeric else [value]
         if field.bounds:
             low, high = field.bounds
             outside = all_of(f"{form} < {low} OR {form} > {high}" for form in forms)

@@ -64,10 +64,15 @@ def check_invariants(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def enforce_invariants(models: Mapping[str, DataFrame]) -> list[dict]:
-    """Run the checks that apply and return their results; raise, naming those that failed."""
+    """Run the checks that apply to ``models``, and require them to pass."""
     if not any(rule.model in models for rule in INVARIANTS):
         return []
-    results = [row.asDict() for row in check_invariants(models).collect()]
+    return require_passed(check_invariants(models))
+
+
+def require_passed(checks: DataFrame) -> list[dict]:
+    """Return the rows of ``check_invariants``, or raise, naming the checks that failed."""
+    results = [row.asDict() for row in checks.collect()]
     failed = [f"{row['check_name']} ({row['violations']})" for row in results if not row["passed"]]
     if failed:
         raise InvariantViolation(f"Violated invariants: {', '.join(failed)}")

@@ -18,7 +18,7 @@ from coldledger.plans.build import build
 from coldledger.plans.graph import MODELS
 from coldledger.quality import evidence
 from coldledger.quality.drilldowns import drilldowns
-from coldledger.quality.invariants import check_invariants
+from coldledger.quality.invariants import check_invariants, require_passed
 from coldledger.quality.references import missing_references
 from coldledger.queries import common
 from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST, WAREHOUSES
@@ -46,21 +46,22 @@ ACCEPTANCE_REQUESTS = (
 
 
 def build_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Examine the models for the six invariants, on which ``enforce_invariants`` fails a build."""
+    """Examine the models for the six invariants. As in a build, a violation is raised by name."""
     tables = FeedTables(spark, tables_dir)
     lines = common.accepted_lines(tables, "outlet_code", "sku_code", "uom")
     fact = materialise(common.whole_sales_fact(tables, stage(lines, POS)), "sales-fact")
     references = tables.reference(FINANCE_REPORT), tables.reference(CALENDAR)
-    return check_invariants(
-        {
-            "sales_fact": fact,
-            "sales_daily": sales.sales_daily(fact),
-            "outlet_history": common.outlet_versions(tables),
-            "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
-            "finance_reconciliation": finance.finance_reconciliation(lines, fact, *references),
-            "cold_chain_daily": cold_chain.cold_chain_daily(common.readings(tables)),
-        }
-    )
+    models = {
+        "sales_fact": fact,
+        "sales_daily": sales.sales_daily(fact),
+        "outlet_history": common.outlet_versions(tables),
+        "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
+        "finance_reconciliation": finance.finance_reconciliation(lines, fact, *references),
+        "cold_chain_daily": cold_chain.cold_chain_daily(common.readings(tables)),
+    }
+    checks = materialise(check_invariants(models), "invariants")
+    require_passed(checks)
+    return checks
 
 
 def verify_evidence_report(

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldledger.declarations import Feed
 from coldledger.feeds import OUTLETS, POS, PRODUCTS, TELEMETRY
@@ -125,7 +126,8 @@ def audited_files(tables: FeedTables, *feeds: Feed) -> DataFrame:
     return files.audit_files(tables.listing(*feeds), union_all(counts.values()), feeds)
 
 
-def completeness(tables: FeedTables, *feeds: Feed) -> DataFrame:
-    """The completeness of partitions, in which only the files of these feeds are seen."""
-    audit = audited_files(tables, *feeds)
-    return files.feed_completeness(audit, tables.reference(MANIFEST), tables.reference(CALENDAR))
+def completeness(tables: FeedTables, feed: Feed) -> DataFrame:
+    """The completeness of one feed's partitions."""
+    references = tables.reference(MANIFEST), tables.reference(CALENDAR)
+    partitions = files.feed_completeness(audited_files(tables, feed), *references)
+    return partitions.where(F.col("feed") == feed.name)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldledger.feeds import FEEDS
-from coldledger.models.files import check_schemas
+from coldledger.models import files
 from coldledger.quality.deliveries import schema_drift
 from coldledger.queries import common
+from coldledger.references import CALENDAR, MANIFEST
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.warehouse import FILE_AUDIT
 
 
 def file_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable file's schema version, with the columns that it lacks or adds."""
-    checked = check_schemas(FeedTables(spark, tables_dir).listing(*FEEDS), FEEDS)
+    checked = files.check_schemas(FeedTables(spark, tables_dir).listing(*FEEDS), FEEDS)
     return checked.where("is_readable").select(
         "file_path",
         "feed",
@@ -28,10 +29,8 @@ def file_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add every landed file to the file audit under a new run, and read that run back."""
-    tables = FeedTables(spark, tables_dir)
-    with common.ingest_run(tables, output_dir) as run:
-        run.write(FILE_AUDIT, common.audited_files(tables, *FEEDS))
-    return run.tables[FILE_AUDIT].drop("missing_columns", "footer_rows", "read_error")
+    audit = _latest_audit(FeedTables(spark, tables_dir), output_dir)
+    return audit.drop("missing_columns", "footer_rows", "read_error")
 
 
 def schema_drift_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +38,17 @@ def schema_drift_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_drift(FeedTables(spark, tables_dir).listing(*FEEDS), FEEDS)
 
 
-def feed_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every partition's landed files against the manifest and the calendar."""
-    return common.completeness(FeedTables(spark, tables_dir), *FEEDS)
+def feed_completeness(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Audit the files, and hold that run's audit against the manifest and the calendar."""
+    tables = FeedTables(spark, tables_dir)
+    audit = _latest_audit(tables, output_dir)
+    return files.feed_completeness(audit, tables.reference(MANIFEST), tables.reference(CALENDAR))
+
+
+def _latest_audit(tables: FeedTables, output_dir: str | None) -> DataFrame:
+    """Earlier runs stay in the stored file audit, but only this run's rows are returned."""
+    with common.ingest_run(tables, output_dir) as run:
+        run.write(FILE_AUDIT, common.audited_files(tables, *FEEDS))
+    return run.tables[FILE_AUDIT]

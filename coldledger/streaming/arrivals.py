@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coldledger import feeds
 from coldledger.declarations import Feed
 from coldledger.session import tune
+from coldledger.sources import provenance
 from coldledger.storage.batches import BatchStore, Job
 
 _CHANGE = "cdc_op STRING, cdc_ts STRING, cdc_seq BIGINT"
@@ -41,13 +44,24 @@ PAYLOAD_SCHEMAS = {
 def read_arrivals(
     spark: SparkSession, path: str, feed: Feed, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The landed rows, payload and provenance, of the Parquet files that appear under ``path``."""
-    provenance = f"{feed.partition_column} DATE, file_path STRING, file_row BIGINT"
+    """The landed rows of the Parquet files that appear anywhere under ``path``.
+
+    That may be the feed's own landing folder, or files that already hold the provenance columns.
+    """
+    stated = f"{feed.partition_column} DATE, file_path STRING, file_row BIGINT"
+    schema = T.StructType.fromDDL(f"{PAYLOAD_SCHEMAS[feed]}, {stated}")
+    columns, fallbacks = list(schema.names), provenance.from_file(feed)
+    for sent, declared in feed.sender_names:
+        schema.add(sent, schema[declared].dataType)
+        fallbacks[declared] = sent
     return (
         tune(spark)
-        .readStream.schema(f"{PAYLOAD_SCHEMAS[feed]}, {provenance}")
+        .readStream.schema(schema)
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .option("pathGlobFilter", "*.parquet")
         .parquet(path)
+        .withColumns({name: F.coalesce(name, F.expr(value)) for name, value in fallbacks.items()})
+        .selectExpr(*columns)
     )
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from coldledger import cli
 from coldledger.errors import ConcurrentRun
 from coldledger.feeds import ORDERS, OUTLETS, POS
 from coldledger.incremental import orders, outlets, sales
@@ -158,3 +160,12 @@ def test_a_disputed_delete_brings_its_order_back(spark, store):
         ("1", 0, 0, 1, 0, None),
         ("2", 1, 0, 0, 1, 10),
     ]
+
+
+def test_a_batch_can_be_merged_from_the_command_line(store, awkward_tables, capsys):
+    rows = f"{awkward_tables}/{OUTLETS.name}.parquet"
+    command = ["merge", "outlet-history", "--output", store.root.path, "--rows", rows]
+    for applied in (True, False):
+        assert cli.main([*command, "--batch", "all"]) == 0
+        assert json.loads(capsys.readouterr().out) == {"applied": applied}
+    assert not store.read(outlets.HISTORY).isEmpty()

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType
 
 from coldledger.declarations import Kind
 from coldledger.functions.parsing import WHITE_SPACE, read_as
@@ -118,3 +122,30 @@ def test_values_are_read_strictly(spark, case):
 
     outcomes = [INVALID if row["invalid"] else row["value"] for row in found]
     assert dict(zip(expected, outcomes, strict=True)) == expected
+
+
+@pytest.mark.parametrize("kind", [Kind.NUMBER, Kind.INTEGER], ids=lambda kind: kind.name)
+def test_random_spellings_are_read_as_exact_arithmetic_reads_them(spark, kind):
+    dice = random.Random(4)
+    pieces = [*"0011559..e+- ", "E-", "000000", "999999", "9223372036854775807"]
+    spellings = {"".join(dice.choices(pieces, k=dice.randrange(1, 8))) for _ in range(20_000)}
+
+    def exactly(text: str):
+        if not text.strip():
+            return None
+        spelled = re.fullmatch(r"([+-]?(?:\d+\.?\d*|\.\d+))(?:[eE]([+-]?\d+))?", text.strip())
+        if not spelled:
+            return INVALID
+        # Beyond these exponents every mantissa here is too large, or far below one millionth.
+        value = Fraction(spelled[1]) * Fraction(10) ** max(-500, min(int(spelled[2] or 0), 500))
+        if kind is Kind.INTEGER:
+            return value if value.denominator == 1 and -(2**63) <= value < 2**63 else INVALID
+        size = Fraction(math.floor(abs(value) * 10**6 + Fraction(1, 2)), 10**6)
+        return INVALID if size >= 10**12 else -size if value < 0 else size
+
+    reading = read_as(kind, "raw", StringType())
+    found = spark.createDataFrame(pa.table({"raw": sorted(spellings)})).selectExpr(
+        "raw", f"{reading.invalid} AS invalid", f"{reading.value} AS value"
+    )
+    for row in records(found):
+        assert (INVALID if row["invalid"] else row["value"]) == exactly(row["raw"]), row["raw"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -28,7 +28,8 @@ from coldledger.storage.batches import BatchStore
 from coldledger.streaming import operations, telemetry, till_lines
 from coldledger.streaming.arrivals import read_arrivals
 from tests.comparison import assert_same_rows, tuples
-from tests.rows import feed_table, reading
+from tests.data_folder import land, write_small_business
+from tests.rows import feed_table, line, reading
 
 
 class CrashingStore(BatchStore):
@@ -127,3 +128,22 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path, capsys):
     first, third = datetime(2025, 9, 1), datetime(2025, 9, 3, 0, 0, 1)
     assert sessions_after(1, "1T00:00:00", "2T00:00:00", "3T00:00:01") == [(first, 2), (third, 1)]
     assert sessions_after(2, "1T00:00:00", "1 00:00:00", "2T12:00:00") == [(first, 5)]
+
+
+def test_a_stream_takes_provenance_from_a_landing_folder(spark, tmp_path):
+    path = "pos_transactions/ingest_date=2025-09-02/a b.parquet"
+    land(tmp_path, path, [line(None), line()])
+    store = BatchStore(spark, tmp_path / "store")
+
+    arrivals = read_arrivals(spark, str(tmp_path / "raw" / POS.name), POS)
+    till_lines.ingest(arrivals, store).awaitTermination()
+
+    stored = tuples(store.read(till_lines.RAW_LINES), *POS.provenance)
+    assert stored == [(f"raw/{path}", 2, date(2025, 9, 2))]
+
+
+def test_a_stream_understands_the_column_names_of_the_erp(spark, tmp_path):
+    inbox = write_small_business(tmp_path) / "raw" / ORDERS.group / ORDERS.name
+    store = BatchStore(spark, tmp_path / "store")
+    operations.live_orders(read_arrivals(spark, str(inbox), ORDERS), store).awaitTermination()
+    assert tuples(store.read(LIVE_ORDERS), "order_number") == [("ORD1",)]

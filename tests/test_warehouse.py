@@ -9,10 +9,11 @@ import pytest
 from coldledger.errors import ConcurrentRun, InvariantViolation, MetricsUnavailable, TableNotFound
 from coldledger.plans.build import publish
 from coldledger.quality.invariants import INVARIANTS
+from coldledger.queries.files import feed_completeness
 from coldledger.storage.folders import scratch_folder, temporary_folder
 from coldledger.storage.ledger import Status
-from coldledger.storage.warehouse import QUARANTINE, Run, Warehouse
-from tests.comparison import tuples
+from coldledger.storage.warehouse import FILE_AUDIT, QUARANTINE, Run, Warehouse
+from tests.comparison import assert_same_rows, tuples
 
 OFFENDERS = {
     "sales_fact": "VALUES ('TX', 1), ('TX', 1) AS t(txn_id, txn_line_no)",
@@ -101,6 +102,12 @@ def test_a_violated_invariant_is_named_and_nothing_is_published(spark, warehouse
     assert not warehouse.ledger.latest().models
 
 
+def test_a_report_keeps_earlier_audits_but_counts_only_the_latest(spark, awkward_tables, warehouse):
+    first = feed_completeness(spark, awkward_tables, warehouse.root.path)
+    assert_same_rows(feed_completeness(spark, awkward_tables, warehouse.root.path), first)
+    assert tuples(warehouse.history(FILE_AUDIT).select("run_id").distinct()) == [(1,), (2,)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_only_temporary_ones_go(spark):
     lasting = scratch_folder(spark, "test")
     with temporary_folder(spark, "test") as temporary:
