@@ -66,8 +66,8 @@ def refresh_mart(
     """Recompute the days of ``DAILY_MART`` that gain or lose a line, and leave all others alone."""
     month = F.trunc("business_date", "month")
     lines = sales.with_revenue(rows).withColumn("business_month", month)
-    fields = ["outlet_code", "channel", "sku_code", "event_ts", "quantity", "uom", "unit_price"]
-    fields += ["discount_amount", "business_date", "business_month"]
+    fields = [*sales.REVENUE_FIELDS, "outlet_code", "channel", "sku_code", "uom"]
+    fields += ["business_date", "business_month"]
     changes = merge_keys(batch, LINES_BY_MONTH, lines, POS, *fields)
 
     days = batch.delete(DAILY_MART, changes)

@@ -19,6 +19,15 @@ VENDOR_UNITS = {"THERMLOG": "C", "COLDEYE": "F"}
 FAST_CLOCK_FIRMWARE = "2.1.4"
 FAST_CLOCK_HOURS = 7
 
+# What ``telemetry_fact`` reads of a reading, beside its time.
+MEASUREMENT_FIELDS = (
+    "telemetry_vendor",
+    "firmware_version",
+    "temp_value",
+    "temp_unit",
+    "unit_from_column",
+)
+
 # What a threshold test would say that ignores the unit.
 IS_NAIVE_EXCURSION = f"temp_value > {BAND_HIGH_C}"
 

@@ -17,6 +17,8 @@ from coldledger.operators.interval_join import VersionIndex
 
 UNKNOWN = "UNKNOWN"
 DAILY_GRAIN = ("business_date", "channel", "warehouse_code")
+# What ``with_revenue`` reads of a line, beside its provenance.
+REVENUE_FIELDS = ("event_ts", "quantity", "unit_price", "discount_amount")
 
 # The advisory rule: days in the baseline, and deviations from it that raise a flag.
 BASELINE_DAYS = 28

@@ -34,10 +34,7 @@ def check_rows(landed: DataFrame, feed: Feed) -> DataFrame:
             for name, value in rules.values.items()
         ),
         *rules.lineage(),
-        f"IF(_passes, '', {code_list(rules.errors)}) AS errors",
-        "_passes AS accepted",
-        f"IF(_passes, NULL, {payloads.payload_json(rules.payload)}) AS payload",
-        f"IF(_passes, NULL, {literal(rules.payload.json())}) AS payload_schema",
+        *rules.verdict("_passes"),
     )
 
 
@@ -59,8 +56,9 @@ def accept_payloads(landed: DataFrame, feed: Feed) -> DataFrame:
 
 def reject_rows(landed: DataFrame, feed: Feed) -> DataFrame:
     """The rejected part of ``check_rows``, at a lower cost, for jobs that need nothing else."""
-    failing = landed.where(f"NOT {_Rules(feed, landed.schema).acceptance()}")
-    return rejected_part(check_rows(failing, feed), feed)
+    rules = _Rules(feed, landed.schema)
+    failing = landed.where(f"NOT {rules.acceptance()}")
+    return rejected_part(failing.selectExpr(*feed.provenance, *rules.verdict("false")), feed)
 
 
 def verdicts(landed: DataFrame, feed: Feed) -> DataFrame:
@@ -118,6 +116,15 @@ class _Rules:
         implied = {f"INVALID_TYPE:{field.name}" for field in self.feed.fields if field.required}
         return all_of(f"NOT ({test})" for code, test in self.errors.items() if code not in implied)
 
+    def verdict(self, passes: str) -> list[str]:
+        """The columns that say whether a row ``passes``, and that keep the evidence if not."""
+        return [
+            f"IF({passes}, '', {code_list(self.errors)}) AS errors",
+            f"{passes} AS accepted",
+            f"IF({passes}, NULL, {payloads.payload_json(self.payload)}) AS payload",
+            f"IF({passes}, NULL, {literal(self.payload.json())}) AS payload_schema",
+        ]
+
     def lineage(self) -> list[str]:
         """The columns that tie a typed row to what was delivered."""
         unit_origin = f"{self.issues.get('UNIT_FROM_COLUMN', 'false')} AS unit_from_column"

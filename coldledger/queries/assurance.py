@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldledger.feeds import FEEDS, KEYED_FEEDS, ORDERS, POS, WMS
+from coldledger.declarations import Feed
+from coldledger.feeds import FEEDS, KEYED_FEEDS, ORDERS, POS, TELEMETRY, WMS
 from coldledger.metrics.catalogue import SUPPORTED_METRICS
 from coldledger.metrics.service import MetricService
 from coldledger.models import cold_chain, conflicts, files, finance, orders, sales, scans
@@ -44,6 +45,13 @@ ACCEPTANCE_REQUESTS = (
     {"metric": "sales", "limit": 5001},
 )
 
+_EVIDENCE_FIELDS = {
+    POS: (*sales.REVENUE_FIELDS, "sku_code", "uom"),
+    TELEMETRY: (*cold_chain.MEASUREMENT_FIELDS, "gateway_id"),
+    WMS: ("order_number", "warehouse_code", "event_type", "event_ts"),
+    ORDERS: ("cdc_op", *orders.VALUE_COLUMNS),
+}
+
 
 def build_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Examine the models for the six invariants. As in a build, a violation is raised by name."""
@@ -72,19 +80,25 @@ def verify_evidence_report(
     It is also written to evidence.json, together with the first gateway gaps.
     """
     tables = FeedTables(spark, tables_dir)
-    audit = materialise(common.audited_files(tables, *FEEDS), "file-audit")
+    rows = for_each(
+        spark,
+        lambda feed: common.validate_once(tables, feed, *_EVIDENCE_FIELDS.get(feed, ())),
+        FEEDS,
+    )
+    staged = {feed: stage(accepted_part(rows[feed]), feed) for feed in _EVIDENCE_FIELDS}
+    audit = materialise(_audit(tables, rows), "file-audit")
     calendar, factors = tables.reference(CALENDAR), tables.reference(CASE_FACTORS)
     partitions = files.feed_completeness(audit, tables.reference(MANIFEST), calendar)
-    gaps = cold_chain.gateway_gaps(common.readings_with_repeats(tables), calendar, partitions)
-    order_changes = common.staged_changes(tables, ORDERS, *orders.VALUE_COLUMNS)
+    activity = cold_chain.telemetry_fact(accepted_part(rows[TELEMETRY]))
+    gaps = cold_chain.gateway_gaps(activity, calendar, partitions)
     models = {
         FILE_AUDIT: audit,
         "feed_completeness": partitions,
         "gateway_gaps": materialise(gaps, "gateway-gaps"),
-        "sales_fact": sales.with_units(common.sales_lines(tables), factors),
-        "telemetry_fact": common.readings(tables),
-        "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
-        "current_orders": orders.current_orders(order_changes),
+        "sales_fact": sales.with_units(sales.with_revenue(staged[POS]), factors),
+        "telemetry_fact": cold_chain.telemetry_fact(staged[TELEMETRY]),
+        "warehouse_cycles": scans.warehouse_cycles(staged[WMS]),
+        "current_orders": orders.current_orders(staged[ORDERS].drop(*ORDERS.provenance)),
     }
     amounts = materialise(evidence.evidence(models), "evidence")
     document = evidence.evidence_document(amounts, models["gateway_gaps"])
@@ -129,11 +143,10 @@ def quality_drilldowns(spark: SparkSession, tables_dir: str) -> DataFrame:
         .selectExpr(f"'{feed.name}' AS feed", "file_path", "file_row", "errors AS reasons")
         for feed in FEEDS
     )
-    counts = union_all(files.rows_per_file(rows[feed], feed) for feed in FEEDS)
     return drilldowns(
         union_all(rejected),
         conflicts.key_conflict_report({feed: accepted_part(rows[feed]) for feed in KEYED_FEEDS}),
-        files.audit_files(tables.listing(*FEEDS), counts, FEEDS),
+        _audit(tables, rows),
     )
 
 
@@ -145,6 +158,11 @@ def missing_reference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return present(missing_references(sales_fact, scan_fact))
 
 
+def _audit(tables: FeedTables, checked: Mapping[Feed, DataFrame]) -> DataFrame:
+    counts = union_all(files.rows_per_file(checked[feed], feed) for feed in FEEDS)
+    return files.audit_files(tables.listing(*FEEDS), counts, FEEDS)
+
+
 def _built(spark: SparkSession, tables_dir: str, output_dir: str | None) -> Warehouse:
     """A warehouse after a build of all the models that the catalogue reads."""
     warehouse = Warehouse(spark, common.output_folder(spark, output_dir, "warehouse"))

@@ -89,8 +89,7 @@ def validate_once(tables: FeedTables, feed: Feed, *columns: str) -> DataFrame:
 
 def accepted_lines(tables: FeedTables, *columns: str) -> DataFrame:
     """The accepted till lines, validated once, with their amounts and these further columns."""
-    amounts = ("channel", "event_ts", "quantity", "unit_price", "discount_amount")
-    return accepted_part(validate_once(tables, POS, *amounts, *columns))
+    return accepted_part(validate_once(tables, POS, "channel", *sales.REVENUE_FIELDS, *columns))
 
 
 def bridge(tables: FeedTables, accepted: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from coldledger.errors import ConcurrentRun, TableNotFound
 from coldledger.storage.folders import Folder, temporary_folder
 
+_LIVE_SHARE_TO_COMPACT = 0.8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -118,12 +120,15 @@ class Batch(Snapshot):
             self._thinned.add(table)
         return keys
 
-    def compact(self, most_deletions: int) -> None:
-        """Rewrite tables whose readers would have to subtract too many batches of deletions."""
+    def compact(self, every: int) -> None:
+        """After every so many batches of deletions, rewrite a table if much of it is deleted."""
         for table in self._thinned:
-            if len(self._contents[table.name]["deleted"]) > most_deletions:
+            if len(self._contents[table.name]["deleted"]) % every:
+                continue
+            live = self.read(table)
+            if live.count() <= _LIVE_SHARE_TO_COMPACT * self._written(table).count():
                 part = f"{self._part}-all"
-                self._write(table, "rows", part, self.read(table), table.partition_by)
+                self._write(table, "rows", part, live, table.partition_by)
                 self._contents[table.name] |= {"rows": [part], "deleted": []}
 
     def record(self) -> str:
@@ -143,11 +148,11 @@ Job = Callable[[Batch, DataFrame], None]
 class BatchStore:
     """A folder of tables and the log of the batches that made them."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32) -> None:
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 32) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
         self._log = self.root / "log"
-        self._compact_after = compact_after
+        self._compact_every = compact_every
         self._known: dict[str, str] = {}
 
     def applied(self) -> list[str]:
@@ -173,7 +178,7 @@ class BatchStore:
         with temporary_folder(self.spark, "batch") as scratch:
             batch = Batch(self.snapshot(), name, position, scratch)
             job(batch, rows)
-        batch.compact(self._compact_after)
+        batch.compact(self._compact_every)
         if self.applied() != applied:
             raise ConcurrentRun(f"Another job wrote to {self.root.path} during batch {name}")
         self._log.publish_text(f"{position:08d}.{quote(name, safe='')}.json", batch.record())

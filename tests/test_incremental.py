@@ -24,7 +24,7 @@ STOCK = Table("stock", key=("item",))
 
 @pytest.fixture
 def store(spark, tmp_path) -> BatchStore:
-    return BatchStore(spark, tmp_path, compact_after=2)
+    return BatchStore(spark, tmp_path, compact_every=2)
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,12 @@ def test_batches_replace_rows_by_key_through_a_compaction(spark, store):
     assert not any("part=00000001" in path for path in store.read(STOCK).inputFiles())
 
 
+def test_a_few_deletions_do_not_cause_a_rewrite(spark, store):
+    for number, amounts in enumerate([dict.fromkeys("abcdefghijkl", 1), {"a": 2}, {"a": 3}]):
+        store.apply(str(number), restock, stock(spark, **amounts))
+    assert any("part=00000001" in path for path in store.read(STOCK).inputFiles())
+
+
 def test_a_stopped_batch_is_invisible_and_a_repeated_one_is_skipped(spark, store):
     def crash(batch, rows) -> None:
         restock(batch, rows)

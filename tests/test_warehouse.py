@@ -28,7 +28,7 @@ OFFENDERS = {
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, tmp_path, lease_seconds=1)
+    return Warehouse(spark, tmp_path, lease_seconds=2)
 
 
 def load(run: Run, label: str) -> None:
@@ -77,7 +77,7 @@ def test_failed_and_killed_runs_leave_the_data_but_close_the_gate(warehouse):
 
 def test_a_live_run_keeps_others_out_for_longer_than_one_lease(warehouse):
     with warehouse.start_ingest("first"):
-        time.sleep(1.5)
+        time.sleep(3)
         with pytest.raises(ConcurrentRun), warehouse.start_run("second"):
             pytest.fail("The second run started")
     assert [run.source for run in warehouse.ledger.runs()] == ["first"]
