@@ -27,22 +27,21 @@ def with_neighbours(
 
     A key must have at most one row per instant in ``time``.
     """
-    sides = [("previous", F.lag, previous), ("next", F.lead, following)]
-    sides = [(side, shift, names) for side, shift, names in sides if names]
+    carried = F.struct(*dict.fromkeys([*previous, *following]))
     in_hour = Window.partitionBy(key, "_hour").orderBy(time)
-    on_edge = F.lag(time).over(in_hour).isNull() | F.lead(time).over(in_hour).isNull()
-    near = {f"_{side}": shift(F.struct(*names)).over(in_hour) for side, shift, names in sides}
-    across = _across_hours(key, time)
-    settled = {
-        f"_{side}": F.coalesce(f"_{side}", shift(F.struct(*names)).over(across))
-        for side, shift, names in sides
-    }
-    unpacked = [f"_{side}.{name} AS {side}_{name}" for side, _, names in sides for name in names]
+    # Rows that lack a neighbour within their hour meet in one window; the others stay apart.
+    is_settled = F.col("_previous").isNotNull() & F.col("_next").isNotNull()
+    across = Window.partitionBy(key, F.when(is_settled, F.col("_hour"))).orderBy(time)
+    shifts = {"_previous": F.lag(carried), "_next": F.lead(carried)}
     return (
         rows.withColumn("_hour", utc_hour(time))
-        .withColumns({**near, "_on_edge": on_edge})
-        .withColumns(settled)
-        .selectExpr(*rows.columns, *unpacked)
+        .withColumns({side: shift.over(in_hour) for side, shift in shifts.items()})
+        .withColumns({side: F.coalesce(side, shift.over(across)) for side, shift in shifts.items()})
+        .selectExpr(
+            *rows.columns,
+            *(f"_previous.{name} AS previous_{name}" for name in previous),
+            *(f"_next.{name} AS next_{name}" for name in following),
+        )
     )
 
 
@@ -70,6 +69,7 @@ def runs(
         [key, "_hour"],
         _continues(in_hour, max_gap),
     ).withColumn("_scope", F.when(~F.col("_on_edge"), F.col("_hour")))
+    # Each hour's first and last piece meet in one window, and may join across the hour's edge.
     across = Window.partitionBy(key, "_scope").orderBy("started_at")
     enters_hour = F.lag("_hour").over(across) != F.col("_hour")
     joined = _join_spans(pieces, [key, "_scope"], enters_hour & _continues(across, max_gap))
@@ -87,11 +87,6 @@ def within(gap: timedelta, earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) <= gap // timedelta(microseconds=1)
 
 
-def _across_hours(key: str, time: str) -> WindowSpec:
-    """The edge rows of all a key's hours form one window; other rows stay with their hour."""
-    return Window.partitionBy(key, F.when(~F.col("_on_edge"), F.col("_hour"))).orderBy(time)
-
-
 def _continues(order: WindowSpec, max_gap: timedelta) -> Column:
     same_state = F.lag("state").over(order).eqNullSafe(F.col("state"))
     return same_state & within(max_gap, F.lag("ended_at").over(order), F.col("started_at"))

@@ -51,14 +51,14 @@ def build(
         if ingest_only:
             run.finish(Status.INGESTED)
         else:
-            write_models(run, [name for name in MODELS if name in needed])
+            write_models(run, needed)
             publish(run)
     return next(record for record in warehouse.ledger.runs() if record.run_id == run.run_id)
 
 
 def write_models(run: Run, names: Collection[str]) -> None:
-    """Write each model as soon as the tables that it reads are stored."""
-    stored: dict[str, Future] = {name: Future() for name in names}
+    """Write each of the named models as soon as the tables that it reads are stored."""
+    stored: dict[str, Future] = {name: Future() for name in MODELS if name in names}
 
     def write(name: str) -> None:
         model = MODELS[name]
@@ -71,7 +71,7 @@ def write_models(run: Run, names: Collection[str]) -> None:
             raise
         stored[name].set_result(None)
 
-    in_parallel(run.spark, write, names)
+    in_parallel(run.spark, write, stored)
 
 
 def write_model(run: Run, name: str, rows: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = 16
 
 
-def audit_change_logs(changes: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:
+def audit_change_logs(changes: DataFrame) -> DataFrame:
     """Entities with tied or backdated changes, updates after a delete, or no opening insert.
 
     ``changes`` has feed, entity, cdc_seq, cdc_ts and cdc_op, and is read three times. An entity's
@@ -17,7 +17,7 @@ def audit_change_logs(changes: DataFrame, block_bits: int = _BLOCK_BITS) -> Data
     with, so that a very busy entity is not sorted in one task.
     """
     entity = ["feed", "entity"]
-    blocked = changes.withColumn("block", F.shiftright("cdc_seq", block_bits))
+    blocked = changes.withColumn("block", F.shiftright("cdc_seq", _BLOCK_BITS))
     in_log_order = F.struct("cdc_seq", "cdc_ts", "cdc_op")
 
     by_block = Window.partitionBy(*entity).orderBy("block")

@@ -20,6 +20,7 @@ from coldledger.operators.validation import accept_rows
 from coldledger.quality import references
 from coldledger.queries import common
 from coldledger.references import CALENDAR, CASE_FACTORS
+from coldledger.session import together
 from coldledger.sources.tables import FeedTables
 
 # The dates from which the quarterly report looks back.
@@ -92,14 +93,16 @@ def kpi_sales_trace(
 ) -> DataFrame:
     """One transaction's lines with their source rows; by default the lowest transaction id's."""
     tables = FeedTables(spark, tables_dir)
-    if lookup_key is None:
-        lookup_key = kpis.first_transaction(tables.staged(POS))
+    wanted, outlets = together(
+        spark,
+        lambda: kpis.first_transaction(tables.staged(POS)) if lookup_key is None else lookup_key,
+        lambda: sales.index_outlets(common.outlet_versions(tables)),
+    )
     # A raw id may be padded, so this lets through a few more rows than the exact match keeps.
-    candidates = tables.landed(POS).where(F.col("txn_id").contains(lookup_key))
+    candidates = tables.landed(POS).where(F.col("txn_id").contains(wanted))
     lines = sales.with_revenue(stage(accept_rows(candidates, POS), POS))
-    lines = sales.with_outlet(lines, sales.index_outlets(common.outlet_versions(tables)))
-    lines = sales.with_units(lines, tables.reference(CASE_FACTORS))
-    return present(kpis.sales_trace(lines, Parameters(lookup_key=lookup_key)))
+    lines = sales.with_units(sales.with_outlet(lines, outlets), tables.reference(CASE_FACTORS))
+    return present(kpis.sales_trace(lines, Parameters(lookup_key=wanted)))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

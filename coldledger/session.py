@@ -91,9 +91,9 @@ def for_each[Item, Result](
     return dict(zip(items, in_parallel(spark, job, items), strict=True))
 
 
-def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run different Spark jobs at once, as ``in_parallel`` does."""
-    in_parallel(spark, operator.call, jobs)
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run different Spark jobs at once, as ``in_parallel`` does, and return their results."""
+    return in_parallel(spark, operator.call, jobs)
 
 
 def in_parallel[Item, Result](

@@ -6,8 +6,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coldledger.feeds import FEEDS, POS
+from coldledger.operators.sequences import with_neighbours
 from coldledger.queries import anomalies, cold_chain, common, scans
 from coldledger.sources import tables as feed_tables
 from coldledger.sources.tables import FeedTables
@@ -52,6 +54,18 @@ def test_a_small_table_is_dealt_out_before_it_is_validated(spark, awkward_tables
     assert_same_rows(dealt, as_it_lies)
 
 
+def test_the_timeline_of_a_single_hot_key_is_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    points = session.range(40_000).selectExpr("'hot' AS key", "timestamp_seconds(id * 10) AS time")
+
+    timeline = with_neighbours(points, "key", "time", following=["time"])
+
+    rows_per_task = timeline.groupBy(F.spark_partition_id()).agg(F.count("next_time")).collect()
+    assert sum(rows for _, rows in rows_per_task) == 39_999
+    assert max(rows for _, rows in rows_per_task) < 10_000
+
+
 def test_a_fact_is_stored_by_month_in_order_of_day(spark, awkward_tables, tmp_path):
     scans.wms_scan_fact(spark, awkward_tables, str(tmp_path))
     files = list(tmp_path.glob("wms_scan_fact/run_id=1/stored_month=*/*.parquet"))
