@@ -1,8 +1,8 @@
-"""Listing Parquet files and reading their footers, on the executors.
+"""Listing Parquet files and looking them over, on the executors.
 
 Spark's reader says neither what a footer claims nor that it skipped a file, and its listing hides
-empty files. The audit needs all three, so tasks ask Arrow. Only footers pass through Python; the
-rows are read by Spark.
+empty files. The audit needs all three, so tasks ask Arrow. They return one row per file; the rows
+that are loaded are read by Spark.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 # Tasks get this module's code with their job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Larger files are too much for one task. Spark splits them, and their row count shows damage.
+_LARGEST_TRIAL_BYTES = 128 << 20
+_READ_ERRORS = (OSError, ValueError, TypeError, pa.ArrowException)
+
 _FILES = pa.schema({"feed": pa.string(), "file_path": pa.string(), "byte_count": pa.int64()})
 _COLUMN = pa.struct({"name": pa.string(), "data_type": pa.string(), "in_nanos": pa.bool_()})
 _FOOTERS = pa.schema(
@@ -37,7 +41,8 @@ _FOOTERS = pa.schema(
 def inspect_files(partitions: DataFrame, root_uri: str, tasks: int) -> DataFrame:
     """One row per Parquet file in the ``partitions`` (feed, folder below the root).
 
-    Each has feed, file_path, byte_count and either footer_rows and columns, or a read_error.
+    Each has feed, file_path and byte_count; footer_rows and columns if its footer can be read;
+    and a read_error if the footer or a page can't.
     A column has a name, a Spark type as JSON (null if the file declares it always null) and a
     flag for timestamps stored as nanoseconds.
     """
@@ -56,7 +61,7 @@ def inspect_files(partitions: DataFrame, root_uri: str, tasks: int) -> DataFrame
         file_system, root = _open(root_uri)
         for batch in batches:
             footers = [
-                file | _footer(file_system, f"{root}/{file['file_path']}")
+                file | _inspect(file_system, f"{root}/{file['file_path']}", file["byte_count"])
                 for file in batch.to_pylist()
             ]
             yield pa.RecordBatch.from_pylist(footers, _FOOTERS)
@@ -79,17 +84,30 @@ def _parquet_files(file_system: fs.FileSystem, root: str, folder: str) -> Iterat
             yield {"file_path": f"{folder}/{entry.base_name}", "byte_count": entry.size}
 
 
-def _footer(file_system: fs.FileSystem, path: str) -> dict:
+def _inspect(file_system: fs.FileSystem, path: str, byte_count: int) -> dict:
+    """Read the footer and, if the file is small, decode its pages on trial.
+
+    A damaged file that is found here is never loaded, which spares the build from taking its rows
+    out again. Arrow also survives corrupt page sizes that would exhaust an executor's memory.
+    """
+    found = {}
     try:
-        metadata = pq.read_metadata(path, filesystem=file_system)
-        stored_as_int96 = {leaf.path for leaf in metadata.schema if leaf.physical_type == "INT96"}
-        schema = metadata.schema.to_arrow_schema()
-        if len({name.lower() for name in schema.names}) < len(schema.names):
-            raise ValueError("column names repeat or differ only in case")
-        columns = [_column(field, field.name in stored_as_int96) for field in schema]
-    except (OSError, ValueError, TypeError) as error:
-        return {"read_error": f"{type(error).__name__}: {error}"}
-    return {"footer_rows": metadata.num_rows, "columns": columns}
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            found = {"footer_rows": file.metadata.num_rows, "columns": _columns(file)}
+            if byte_count <= _LARGEST_TRIAL_BYTES:
+                for batch in file.iter_batches(use_threads=False):
+                    batch.validate(full=True)
+    except _READ_ERRORS as error:
+        found["read_error"] = f"{type(error).__name__}: {error}"
+    return found
+
+
+def _columns(file: pq.ParquetFile) -> list[dict]:
+    schema = file.schema_arrow
+    if len({name.lower() for name in schema.names}) < len(schema.names):
+        raise ValueError("column names repeat or differ only in case")
+    stored_as_int96 = {leaf.path for leaf in file.schema if leaf.physical_type == "INT96"}
+    return [_column(field, field.name in stored_as_int96) for field in schema]
 
 
 def _column(field: pa.Field, is_int96: bool) -> dict:
@@ -100,9 +118,11 @@ def _column(field: pa.Field, is_int96: bool) -> dict:
         data_type = T.TimestampType()
     elif pa.types.is_uint64(stored):
         data_type = T.DecimalType(20, 0)
-    elif pa.types.is_integer(stored):
+    elif pa.types.is_integer(stored) or pa.types.is_time(stored):
         data_type = T.LongType()
     else:
         data_type = from_arrow_type(stored, prefer_timestamp_ntz=True)
+        if T.TimeType().simpleString() in data_type.simpleString():
+            raise TypeError(f"Spark can't read the time of day nested in {field.name}")
     in_nanos = pa.types.is_timestamp(stored) and stored.unit == "ns" and not is_int96
     return {"name": field.name, "data_type": data_type.json(), "in_nanos": in_nanos}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from coldledger.errors import InputError
 from coldledger.feeds import POS, WMS
 from coldledger.plans.ingest import ingest_feeds
 from coldledger.quality.runs import loaded_partitions
+from coldledger.sources import footers, landing
 from coldledger.sources.landing import LandingFolder
 from coldledger.storage.warehouse import FILE_AUDIT, QUARANTINE, Warehouse
 from tests.comparison import records, tuples
@@ -49,6 +51,7 @@ def ingested(spark, tmp_path_factory):
     land(root, f"{DAY}/narrow.parquet", [{"txn_id": "narrow", "qty": 1}])
     land(root, f"{DAY}/no_rows.parquet", pa.Table.from_pylist([line()]).slice(0, 0))
     land(root, f"{DAY}/backup/stray.parquet", [line("stray")])
+    land(root, f"{DAY}/exotic.parquet", [line("exotic", shifts=[time(9, 30)])])
     write_text(root, f"raw/{DAY}/empty.parquet")
     write_text(root, f"raw/{DAY}/notes.txt", "not a delivery")
     land(root, "pos_transactions/ingest_date=2025-10-01/old_layout.parquet", [line("old layout")])
@@ -67,6 +70,7 @@ def test_every_file_is_audited_and_a_bad_one_spares_its_neighbours(ingested):
         "damaged.parquet": ("ROW_COUNT_MISMATCH", 0, 0, ""),
         "narrow.parquet": ("MISSING_COLUMNS", 0, 0, ""),
         "old_layout.parquet": ("MISSING_COLUMNS", 0, 0, ""),
+        "exotic.parquet": ("UNREADABLE", 0, 0, ""),
         "empty.parquet": ("UNREADABLE", 0, 0, ""),
         "undated.parquet": ("UNREADABLE", 0, 0, ""),
     }
@@ -96,7 +100,43 @@ def test_a_repeat_is_recognised_across_file_layouts(ingested):
     assert len({(row["payload_hash"], row["payload_digest"]) for row in copies}) == 1
 
 
-def test_randomly_damaged_files_are_rejected_whole_and_never_fail_the_run(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("column", "values"),
+    [
+        ("basket_id", pa.nulls(1)),
+        ("unit_price", pa.nulls(1)),
+        ("unit_price", pa.array([Decimal("12.50")])),
+        ("basket_id", pa.array(["BK1"]).dictionary_encode()),
+        ("basket_id", pa.array(["BK1"], pa.large_string())),
+        ("qty", pa.array([3], pa.uint8())),
+        ("qty", pa.array([3], pa.uint32())),
+        ("qty", pa.array([3], pa.uint64())),
+        ("opened", pa.array([time(9, 30)])),
+        ("queued", pa.array([timedelta(seconds=5)])),
+        ("coupons", pa.array([[]])),
+        ("image", pa.array([b"\xff"])),
+        ("tags", pa.array([[("a", 1)]], pa.map_(pa.string(), pa.int32()))),
+    ],
+    ids=lambda value: str(getattr(value, "type", value)),
+)
+def test_a_file_with_an_unusual_column_type_loads_beside_others(spark, tmp_path, column, values):
+    land(tmp_path, f"{DAY}/usual.parquet", [line("usual")])
+    unusual = {name: [value] for name, value in line("unusual").items()} | {column: values}
+    land(tmp_path, f"{DAY}/unusual.parquet", pa.table(unusual))
+    checked = records(LandingFolder(spark, tmp_path).checked(POS))
+    assert {row["txn_id"]: (row["quantity"], row["errors"]) for row in checked} == {
+        "usual": (3, ""),
+        "unusual": (3, ""),
+    }
+
+
+@pytest.mark.parametrize("as_if_many_and_large", [False, True])
+def test_randomly_damaged_files_are_rejected_whole(
+    spark, tmp_path, monkeypatch, as_if_many_and_large
+):
+    if as_if_many_and_large:
+        monkeypatch.setattr(footers, "_LARGEST_TRIAL_BYTES", 0)
+        monkeypatch.setattr(landing, "_MOST_NAMED_FILES", 0)
     dice = random.Random(2)
     rows = [line(f"TX{number % 133}", sku_code=f"SKU-{number % 37}") for number in range(600)]
     for number in range(150):
