@@ -23,7 +23,7 @@ from coldledger.llm.fitting import SampleBound, labelled_sample, minimise
 from coldledger.llm.linear_chain import START, infer
 from coldledger.llm.words import Words, bounds_of, hash_strings, per_text, record, scramble
 
-_PREFIX_LENGTHS = (3, 4, 5)
+_PREFIX_LENGTHS = (5, 4, 3)
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 # A cue is this many times as frequent in toxic texts, with this log-likelihood ratio over chance.
 _CUE_LIFT, _CUE_EVIDENCE = 20, 12
@@ -147,7 +147,8 @@ def _tags_from_verdicts(words: Words, slots: np.ndarray, toxic: np.ndarray) -> n
     """Tag the cue words of toxic texts.
 
     A word between the same two neighbours counts once, or any word of a much-copied toxic text
-    would look like a cue.
+    would look like a cue. A prefix is judged on the words that no more specific cue explains, so
+    that one insult does not taint all words that begin like it.
     """
     in_toxic = toxic[words.owners]
     context = scramble((np.roll(words.ids, 1) << 32) + np.roll(words.ids, -1))
@@ -156,14 +157,22 @@ def _tags_from_verdicts(words: Words, slots: np.ndarray, toxic: np.ndarray) -> n
     if not 0 < (fresh & in_toxic).sum() < fresh.sum():
         return np.zeros(len(words.ids), bool)
     chance = (fresh & in_toxic).sum() / fresh.sum()
-    hits, misses = (_by_feature(words, slots, fresh & side) for side in (in_toxic, ~in_toxic))
+    sides = [np.bincount(words.ids, fresh & side, slots.shape[1]) for side in (in_toxic, ~in_toxic)]
+    is_cue = np.zeros(slots.shape[1], bool)
+    for form in slots:
+        hits, misses = (np.bincount(form, uses * ~is_cue)[form] for uses in sides)
+        is_cue |= _stand_out(hits, misses, chance)
+    return in_toxic & is_cue[words.ids]
+
+
+def _stand_out(hits: np.ndarray, misses: np.ndarray, chance: float) -> np.ndarray:
+    """Whether so many uses in toxic and in clean texts make a cue, if ``chance`` is usual."""
     uses = np.maximum(hits + misses, 1)
     evidence = sum(
         count * np.log(np.maximum(count, 1) / (uses * share))
         for count, share in ((hits, chance), (misses, 1 - chance))
     )
-    cues = (evidence >= _CUE_EVIDENCE) & (hits / chance >= _CUE_LIFT * misses / (1 - chance))
-    return in_toxic & cues[slots].any(axis=0)[words.ids]
+    return (evidence >= _CUE_EVIDENCE) & (hits / chance >= _CUE_LIFT * misses / (1 - chance))
 
 
 def _tags_from_spans(texts: list[str], spans: list[list[dict] | None], words: Words) -> np.ndarray:
