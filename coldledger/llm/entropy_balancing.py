@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldledger.llm.columns import pack, unpack, word_count
-from coldledger.storage.folders import Folder, materialise, temporary_folder
+from coldledger.llm.workspace import Workspace, workspace
 
 _STEPS_PER_JOB = 8
 _MOST_JOBS = 16
@@ -128,15 +128,13 @@ def _assign(
         size=F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0)),
         ticket=F.xxhash64(F.lit(mixture.seed), id_col, source_col),
     )
-    with temporary_folder(docs.sparkSession, "balancing") as work:
-        sized = (work / "sized").write_table(packed.drop("row"))
-        cells = (work / "cells").write_table(
-            sized.groupBy("group", "size").agg(F.sum("size").alias("words"))
-        )
-        targets = (work / "targets").write_table(_targets(cells, weight, mixture))
-        tilts = (work / "tilts").write_table(_solve(cells.join(targets, "group"), mixture, work))
+    with workspace(docs, "balancing") as work:
+        sized = work.store(packed.drop("row"))
+        cells = work.store(sized.groupBy("group", "size").agg(F.sum("size").alias("words")))
+        targets = work.store(_targets(cells, weight, mixture))
+        tilts = work.store(_solve(cells.join(targets, "group"), mixture, work))
         cuts = _rounding_cuts(sized.join(tilts, "group"), mixture)
-        plan = materialise(tilts.join(cuts, "group", "left"), "mixture")
+        plan = work.keep(tilts.join(cuts, "group", "left"), "mixture")
     rounded_up = F.coalesce(_priority() <= F.col("cut"), F.lit(False))
     rated = packed.join(plan, "group").withColumn("rate", mixture.rate)
     return rated.withColumn("copies", F.floor("rate") + rounded_up.cast("long"))
@@ -169,7 +167,7 @@ def _targets(cells: DataFrame, weight: Column, mixture: Mixture) -> DataFrame:
     return sources.withColumn("level", level).select("group", "source_size", target.alias("target"))
 
 
-def _solve(cells: DataFrame, mixture: Mixture, work: Folder) -> DataFrame:
+def _solve(cells: DataFrame, mixture: Mixture, work: Workspace) -> DataFrame:
     """Each source's tilt. Several Newton steps share one shuffle before they are stored."""
     saturating = math.log(mixture.max_copies) + 1
     wanted_rate = F.try_divide("target", "source_size")
@@ -181,10 +179,10 @@ def _solve(cells: DataFrame, mixture: Mixture, work: Folder) -> DataFrame:
     state = cells.withColumns(
         {"tilt": start, "low": F.least(F.ln(wanted_rate), F.lit(0)) - 1, "high": F.lit(saturating)}
     )
-    for job in range(_MOST_JOBS):
+    for _ in range(_MOST_JOBS):
         for _ in range(_STEPS_PER_JOB):
             state = _newton_step(state, mixture)
-        state = (work / f"newton-{job}").write_table(state)
+        state = work.store(state)
         if state.where("NOT settled").isEmpty():
             names = ("source_size", "target", "tilt")
             return state.groupBy("group").agg(*(F.max(name).alias(name) for name in names))

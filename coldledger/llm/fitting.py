@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldledger.llm.workspace import workspace
 from coldledger.operators.frames import union_all
-from coldledger.storage.folders import temporary_folder
 
 _MOST_LABELS = 16
 
@@ -33,9 +33,9 @@ def labelled_sample(
     Also returns how many labelled texts there are in all, by label. Null ids and null labels are
     left out, a repeated row counts once, and a text with two labels is an example of both.
     """
-    with temporary_folder(texts.sparkSession, "labels") as work:
+    with workspace(texts, "labels") as work:
         known = labels.where("label IS NOT NULL").join(texts.select("id"), "id", "left_semi")
-        known = (work / "known").write_table(
+        known = work.store(
             known.dropDuplicates(["id", "label"]).withColumn("draw", F.xxhash64("id"))
         )
         totals = dict(known.groupBy("label").count().limit(_MOST_LABELS + 1).collect())

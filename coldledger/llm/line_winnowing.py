@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.llm.columns import WHITE_SPACE, document_key, let, pack, unpack
-from coldledger.storage.folders import materialise, temporary_folder
+from coldledger.llm.workspace import workspace
 
 
 def remove_repeated_runs(
@@ -45,15 +45,13 @@ def remove_repeated_runs(
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run needs at least one line and one character")
     key = document_key(id_col, text_col)
-    with temporary_folder(docs.sparkSession, "winnowing") as work:
-        hashed = (work / "lines").write_table(
-            docs.select(key.alias("key"), _hashed_lines(text_col).alias("lines"))
-        )
+    with workspace(docs, "winnowing") as work:
+        hashed = work.store(docs.select(key.alias("key"), _hashed_lines(text_col).alias("lines")))
         fingerprints = _fingerprints(hashed, min_lines, min_chars)
         repeated = fingerprints.groupBy("fingerprint").count().where("count > 1")
         positions = fingerprints.join(repeated, "fingerprint", "left_semi")
-        matches = (work / "matches").write_table(_extend(positions, min_lines, min_chars))
-        deletions = materialise(_later_lines(matches), "repeated-lines")
+        matches = work.store(_extend(positions, min_lines, min_chars))
+        deletions = work.keep(_later_lines(matches), "repeated-lines")
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")

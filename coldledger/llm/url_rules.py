@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.llm.columns import pack, unpack
-from coldledger.storage.folders import materialise, temporary_folder
+from coldledger.llm.workspace import workspace
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _BLOCKED = "=blocked"
@@ -91,25 +91,25 @@ def mine_rules(
     examples = labelled.select(
         F.col(url_col).alias("url"), F.col(label_col).cast("boolean").alias("blocked")
     )
-    with temporary_folder(spark, "url-mining") as work:
-        examples = (work / "examples").write_table(examples.dropna().distinct())
+    with workspace(examples, "url-mining") as work:
+        examples = work.store(examples.dropna().distinct())
         needed = max(mining.min_support * examples.count(), mining.min_count, 1)
         uses = examples.select("*", F.explode(url_tokens("url")).alias("token"))
-        tokens = (work / "tokens").write_table(
+        tokens = work.store(
             uses.groupBy("token")
             .agg(F.count("*").alias("uses"), F.count_if("blocked").alias("support"))
             .where(F.col("support") >= needed)
         )
-        baskets = (work / "baskets").write_table(_baskets(uses.join(tokens, "token"), mining))
+        baskets = work.store(_baskets(uses.join(tokens, "token"), mining))
         growth = FPGrowth(
             minSupport=(needed - 1e-6) / max(baskets.count(), needed),
             numPartitions=spark.sparkContext.defaultParallelism,
         )
         itemsets = growth.fit(baskets).freqItemsets
-        rules = (work / "rules").write_table(_anchored(_confident(itemsets, mining), tokens))
+        rules = work.store(_anchored(_confident(itemsets, mining), tokens))
         within = _fitting(rules.select(F.col("tokens").alias("held")), rules)
         redundant = within.where("size(tokens) < size(held)").select(F.col("held").alias("tokens"))
-        return materialise(rules.join(redundant, "tokens", "left_anti"), "url-rules")
+        return work.keep(rules.join(redundant, "tokens", "left_anti"), "url-rules")
 
 
 def judge_urls(
@@ -127,7 +127,7 @@ def judge_urls(
     """
     urls = pages.select(F.col(url_col).alias("url"), url_tokens(url_col).alias("held"))
     best = F.max(F.struct("confidence", "support", F.array_join("tokens", " ").alias("name")))
-    matched = materialise(_fitting(urls, mined).groupBy("url").agg(best.alias("best")), "url-hits")
+    matched = work.keep(_fitting(urls, mined).groupBy("url").agg(best.alias("best")), "url-hits")
 
     host, path, _ = url_parts(url_col)
     judged = pack(pages, url=F.col(url_col), host=host, path=path).join(matched, "url", "left")
