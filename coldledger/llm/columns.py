@@ -29,6 +29,15 @@ def document_key(id_col: str, text_col: str) -> Column:
     )
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Findings per document, as the right side of a join to the texts.
+
+    They grow with the corpus, so they are never broadcast. But they are far narrower than the
+    texts, so each task hashes its share of them and streams its texts without sorting these.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, even if a lambda reads it for every element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

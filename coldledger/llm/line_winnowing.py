@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldledger.llm.columns import WHITE_SPACE, document_key, let, pack, unpack
+from coldledger.llm.columns import WHITE_SPACE, beside_texts, document_key, let, pack, unpack
 from coldledger.llm.workspace import workspace
 
 
@@ -60,7 +60,7 @@ def remove_repeated_runs(
     text = F.col("row")[text_col]
     cleaned = F.when(F.isnull("deleted"), text).otherwise(let(F.split(text, "\n"), remainder))
     return unpack(
-        pack(docs, key=key).join(deletions, "key", "left"),
+        pack(docs, key=key).join(beside_texts(deletions), "key", "left"),
         **{text_col: cleaned},
         removed_lines=F.coalesce(F.array_size("deleted"), F.lit(0)).cast("long"),
     )
