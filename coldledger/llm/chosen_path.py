@@ -3,13 +3,17 @@
 A set's tokens are the entries of its MinHash signature. At each step a bucket samples tokens, and
 sends each member on to one child bucket per sampled token that it has. Two sets at the similarity
 threshold share one child on average, so some path keeps them together, while less similar ones
-soon part. See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join", 2018.
+soon part. Large buckets are split by shuffles, and each is finished in a task once it fits there.
+
+See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join", 2018.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -18,16 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldledger.llm.groups import by_group
 from coldledger.llm.shingles import SIGNATURE_LENGTH, agreements, signature_matrix
 from coldledger.llm.words import bounds_of, scramble
+from coldledger.llm.workspace import Workspace
 from coldledger.operators.frames import union_all
-from coldledger.storage.folders import Folder
 
-_EXPECTED_DEPTH = 3
 # Splitting makes no progress in a bucket whose mean similarity is this near to the threshold.
 _DENSE = 0.75
 _DENSITY_SAMPLE = 24
+# A task repeats its part of the recursion until it parts a pair with at most this chance.
+_MISSED_IN_TASK = 0.2
 _PATHS_AT_ONCE = 512
+_LEAF = ("leaf", "node", "shingles")
 
 
 @dataclass(frozen=True)
@@ -35,13 +42,15 @@ class Similarity:
     """Texts are linked from a Jaccard similarity of ``threshold`` on ``width``-word shingles.
 
     ``recall`` holds for the hardest link: one exactly on the threshold, in the deepest bucket. A
-    bucket is small up to ``block_rows`` sets, and a task compares two blocks of about that many
-    sets or ``block_shingles`` shingles at most.
+    bucket is small up to ``leaf_rows`` sets, and is split within a task up to ``task_rows``. Brute
+    force compares two blocks of about ``block_rows`` sets or ``block_shingles`` shingles at most.
     """
 
     threshold: float = 0.8
     width: int = 5
-    recall: float = 0.995
+    recall: float = 0.9999
+    leaf_rows: int = 256
+    task_rows: int = 32_768
     block_rows: int = 1024
     block_shingles: int = 1_000_000
     seed: int = 0
@@ -49,62 +58,84 @@ class Similarity:
     def __post_init__(self) -> None:
         if not (0.3 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("The threshold must lie from 0.3 to 1, and the recall between 0 and 1")
-        if min(self.width, self.block_rows, self.block_shingles) < 1:
-            raise ValueError("The width and the block sizes must be positive")
+        sizes = (self.width, self.leaf_rows, self.block_rows, self.block_shingles)
+        if min(sizes) < 1 or self.task_rows < self.leaf_rows:
+            raise ValueError("All sizes must be positive, and a task must hold a leaf")
 
     @property
     def noise(self) -> float:
         """The standard deviation of a signature's estimate for a pair on the threshold."""
         return math.sqrt(self.threshold * (1 - self.threshold) / SIGNATURE_LENGTH)
 
-    def miss_chance(self, depth: int) -> float:
-        """The chance that one run parts a pair on the threshold within so many splits."""
-        children, together = 1 - self.noise / self.threshold, 1.0
+    def miss_chance(self, depth: int, afterwards: float = _MISSED_IN_TASK) -> float:
+        """The chance that a run parts a pair on the threshold in so many splits, or afterwards."""
+        children, missed = 1 - self.noise / self.threshold, afterwards
         for _ in range(depth):
-            together = 1 - math.exp(-children * together)
-        return 1 - together
+            missed = math.exp(-children * (1 - missed))
+        return missed
+
+    def is_dense(self, sample: np.ndarray) -> bool:
+        """Whether these signatures are so alike that their bucket is worth brute force."""
+        pairs = agreements(sample)[np.triu_indices(len(sample), 1)]
+        return pairs.sum() >= _DENSE * self.threshold * SIGNATURE_LENGTH * max(len(pairs), 1)
 
 
-def leaves(sets: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
+def leaves(sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """For ``sets`` (node, shingles, signature): the leaves, as rows of leaf, node and shingles.
 
     Runs go side by side, and more follow until the depth that they reached allows the recall.
     A leaf is named after its least member, so the runs' many versions of one cluster merge.
     """
     found: list[DataFrame] = []
-    missed, depth, runs_done = 1.0, _EXPECTED_DEPTH, 0
+    missed, depth, runs_done = 1.0, 1, 0
     while missed > 1 - similarity.recall:
         runs = math.ceil(math.log((1 - similarity.recall) / missed, similarity.miss_chance(depth)))
         roots = (F.xxhash64(F.lit(similarity.seed), F.lit(runs_done + run)) for run in range(runs))
-        levels = _recurse(sets, F.array(*roots), similarity, work / f"runs-{runs_done}")
+        levels = _split_by_shuffles(sets, F.array(*roots), similarity, work)
         depth = len(levels)
         missed *= similarity.miss_chance(depth) ** runs
         runs_done += runs
         found += levels
-    return union_all(level.select("leaf", "node", "shingles") for level in found).distinct()
+
+    buckets = union_all(found)
+    for_a_task = F.col("size").between(similarity.leaf_rows + 1, similarity.task_rows)
+    finished = by_group(
+        buckets.where(for_a_task).join(sets.select("node", "signature"), "node"),
+        ["bucket"],
+        partial(_split_in_task, similarity),
+        "leaf long, node long, shingles long",
+        work.tasks,
+    )
+    return buckets.where(~for_a_task).select(*_LEAF).union(finished).distinct()
 
 
-def _recurse(
-    sets: DataFrame, roots: Column, similarity: Similarity, work: Folder
+def _split_by_shuffles(
+    sets: DataFrame, roots: Column, similarity: Similarity, work: Workspace
 ) -> list[DataFrame]:
-    """For each depth, the members of the buckets that end there, being small or dense."""
-    levels = []
+    """For each depth, the members of the buckets that stop there: dense, or fit for a task."""
+
+    def children(signatures: pa.Array, paths: pa.Array) -> pa.Array:
+        owners = np.repeat(np.arange(len(paths)), pc.list_value_length(paths).to_numpy())
+        tokens = _tokens(signature_matrix(signatures))
+        owners, buckets = _step(tokens, owners, paths.flatten().to_numpy(), similarity)
+        offsets = pa.array(bounds_of(np.bincount(owners, minlength=len(paths))), pa.int32())
+        return pa.ListArray.from_arrays(offsets, buckets)
+
+    levels, split = [], F.arrow_udf(children, "array<long>")("signature", "paths")
     travelling = sets.withColumn("paths", roots)
-    for depth in count():
-        split = travelling.withColumn("children", _children(similarity.threshold))
-        members = (work / f"members-{depth}").write_table(
-            split.select("node", "shingles", F.explode_outer("children").alias("bucket"))
+    while True:
+        moved = travelling.coalesce(work.tasks).withColumn("children", split)
+        members = work.store(
+            moved.select("node", "shingles", F.explode_outer("children").alias("bucket"))
         )
         sizes = members.groupBy("bucket").agg(
             F.count("*").alias("size"), F.min("node").alias("leaf")
         )
-        placed = (work / f"placed-{depth}").write_table(
-            members.join(sizes.where("size > 1"), "bucket")
-        )
-        large = placed.where(F.col("size") > similarity.block_rows)
+        placed = work.store(members.join(work.per_key(sizes.where("size > 1")), "bucket"))
+        large = placed.where(F.col("size") > similarity.task_rows)
         if large.isEmpty():
             return [*levels, placed]
-        sparse = (work / f"sparse-{depth}").write_table(_sparse_buckets(large, sets, similarity))
+        sparse = work.store(_sparse_buckets(large, sets, similarity))
         levels.append(placed.join(sparse, "bucket", "left_anti"))
         if sparse.isEmpty():
             return levels
@@ -113,37 +144,12 @@ def _recurse(
         travelling = paths.join(sets, "node")
 
 
-def _children(threshold: float) -> Column:
-    """The buckets that a signature moves on to from its paths."""
-    sampled_below = np.uint64(2**64 / (threshold * SIGNATURE_LENGTH))
-
-    def sample_tokens(signatures: pa.Array, paths: pa.Array) -> pa.Array:
-        places = np.arange(SIGNATURE_LENGTH, dtype=np.uint64) << np.uint64(32)
-        tokens = scramble(signature_matrix(signatures) + places)
-        owners = np.repeat(np.arange(len(paths)), pc.list_value_length(paths).to_numpy())
-        parents = paths.flatten().to_numpy().view(np.uint64)
-        buckets, counts = [np.zeros(0, np.uint64)], np.zeros(len(paths), int)
-        for start in range(0, len(parents), _PATHS_AT_ONCE):
-            some = slice(start, start + _PATHS_AT_ONCE)
-            draws = scramble(tokens[owners[some]] ^ parents[some, None])
-            chosen = draws < sampled_below
-            buckets.append(scramble(draws[chosen]))
-            np.add.at(counts, owners[some], chosen.sum(axis=1))
-        offsets = pa.array(bounds_of(counts), pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.concatenate(buckets).view(np.int64))
-
-    return F.arrow_udf(sample_tokens, "array<long>")("signature", "paths")
-
-
 def _sparse_buckets(large: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The buckets in which a sample of members is too dissimilar to be worth brute force."""
+    """The buckets in which a sample of members is not dense."""
 
-    def mean_similarity(samples: pa.Array) -> pa.Array:
-        means = []
-        for sample in samples:
-            pairs = agreements(signature_matrix(sample.values))[np.triu_indices(len(sample), 1)]
-            means.append(pairs.sum() / max(len(pairs), 1) / SIGNATURE_LENGTH)
-        return pa.array(means, pa.float64())
+    def is_dense(samples: pa.Array) -> pa.Array:
+        verdicts = [similarity.is_dense(signature_matrix(sample.values)) for sample in samples]
+        return pa.array(verdicts, pa.bool_())
 
     draw = F.xxhash64("bucket", "node")
     picks = large.groupBy("bucket", F.pmod(draw, F.lit(_DENSITY_SAMPLE))).agg(
@@ -151,5 +157,65 @@ def _sparse_buckets(large: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
     by_bucket = picks.join(sets, "node").groupBy("bucket")
     samples = by_bucket.agg(F.collect_list("signature").alias("sample"))
-    mean = F.arrow_udf(mean_similarity, "double")("sample")
-    return samples.where(mean < _DENSE * similarity.threshold).select("bucket")
+    return samples.where(~F.arrow_udf(is_dense, "boolean")("sample")).select("bucket")
+
+
+def _split_in_task(similarity: Similarity, bucket: pa.Table) -> pa.Table:
+    """The leaves below one bucket, over as many runs as their depths require."""
+    bucket = bucket.sort_by("node")
+    signatures = signature_matrix(bucket["signature"])
+    found, missed = [np.zeros((2, 0), np.int64)], 1.0
+    for run in count():
+        root = scramble(bucket["bucket"][:1].to_numpy(), run).view(np.int64)
+        levels = list(_descend(signatures, root, similarity))
+        found += [np.stack([np.full_like(leaf, leaf[0]), leaf]) for ends in levels for leaf in ends]
+        missed *= similarity.miss_chance(len(levels) - 1, afterwards=0)
+        if missed <= _MISSED_IN_TASK:
+            break
+    firsts, members = np.unique(np.concatenate(found, axis=1), axis=1)
+    nodes, shingles = bucket["node"].to_numpy(), bucket["shingles"].to_numpy()
+    return pa.table([nodes[firsts], nodes[members], shingles[members]], names=_LEAF)
+
+
+def _descend(
+    signatures: np.ndarray, root: np.ndarray, similarity: Similarity
+) -> Iterator[list[np.ndarray]]:
+    """For each depth from 0 on, the ascending rows of every leaf that one run reaches there."""
+
+    def is_leaf(rows: np.ndarray) -> bool:
+        sample = rows[:: max(len(rows) // _DENSITY_SAMPLE, 1)]
+        return len(rows) <= similarity.leaf_rows or similarity.is_dense(signatures[sample])
+
+    tokens = _tokens(signatures)
+    owners, paths = np.arange(len(signatures)), root.repeat(len(signatures))
+    while True:
+        order = np.lexsort((owners, paths))
+        _, starts, sizes = np.unique(paths[order], return_index=True, return_counts=True)
+        ended, onward = [], []
+        for start, size in zip(starts[sizes > 1], sizes[sizes > 1], strict=True):
+            places = order[start : start + size]
+            (ended if is_leaf(owners[places]) else onward).append(places)
+        yield [owners[places] for places in ended]
+        if not onward:
+            return
+        moving = np.concatenate(onward)
+        owners, paths = _step(tokens, owners[moving], paths[moving], similarity)
+
+
+def _step(
+    tokens: np.ndarray, owners: np.ndarray, paths: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move rows of ``tokens`` on from their paths: a row and a new path for each sampled token."""
+    sampled_below = np.uint64(2**64 / (similarity.threshold * SIGNATURE_LENGTH))
+    moved, children = [owners[:0]], [paths[:0]]
+    for start in range(0, len(paths), _PATHS_AT_ONCE):
+        some = slice(start, start + _PATHS_AT_ONCE)
+        draws = scramble(tokens[owners[some]] ^ paths[some, None].view(np.uint64))
+        chosen = draws < sampled_below
+        moved.append(owners[some].repeat(chosen.sum(axis=1)))
+        children.append(scramble(draws[chosen]).view(np.int64))
+    return np.concatenate(moved), np.concatenate(children)
+
+
+def _tokens(signatures: np.ndarray) -> np.ndarray:
+    return scramble(signatures + (np.arange(SIGNATURE_LENGTH, dtype=np.uint64) << np.uint64(32)))

@@ -7,26 +7,24 @@ beyond", 2014.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldledger.storage.folders import Folder
+from coldledger.llm.workspace import Workspace
 
 
-def component_roots(edges: DataFrame, work: Folder) -> DataFrame:
+def component_roots(edges: DataFrame, work: Workspace) -> DataFrame:
     """For two columns of linked nodes: each node with the least node of its component, as root.
 
     Roots themselves are left out. Every pass is stored in ``work``, which the result reads.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    for number in count():
-        edges = (work / f"edges-{number}").write_table(edges.where("node > root").distinct())
+    while True:
+        edges = work.store(edges.where("node > root").distinct())
         if _only_stars(edges):
             return edges
-        edges = _shorten((work / f"merged-{number}").write_table(_merge_roots(edges)))
+        edges = _shorten(work.store(_merge_roots(edges, work)), work)
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -36,18 +34,18 @@ def _only_stars(edges: DataFrame) -> bool:
     return roles.where("roles > 1").count() == 0
 
 
-def _merge_roots(edges: DataFrame) -> DataFrame:
+def _merge_roots(edges: DataFrame, work: Workspace) -> DataFrame:
     """Point each node and all its roots at the least of them."""
     mover = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    merged = edges.join(_lowest(edges), "node")
+    merged = edges.join(_lowest(edges, work), "node")
     return merged.select(mover.alias("node"), F.col("lowest").alias("root"))
 
 
-def _shorten(edges: DataFrame) -> DataFrame:
+def _shorten(edges: DataFrame, work: Workspace) -> DataFrame:
     """Point each node past its root, at the least node that the root points at."""
-    onward = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    onward = edges.join(_lowest(edges, work).withColumnRenamed("node", "root"), "root", "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _lowest(edges: DataFrame, work: Workspace) -> DataFrame:
+    return work.per_key(edges.groupBy("node").agg(F.min("root").alias("lowest")))

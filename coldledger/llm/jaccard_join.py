@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.llm.chosen_path import Similarity, leaves
-from coldledger.llm.columns import document_key, pack, unpack
+from coldledger.llm.columns import beside_texts, document_key, pack, unpack
 from coldledger.llm.components import component_roots
+from coldledger.llm.groups import by_group
 from coldledger.llm.shingles import (
     SIGNATURE_LENGTH,
     SKETCH,
@@ -28,7 +29,7 @@ from coldledger.llm.shingles import (
     sketch,
 )
 from coldledger.llm.words import per_text, slices
-from coldledger.storage.folders import Folder, materialise, temporary_folder
+from coldledger.llm.workspace import Workspace, workspace
 
 # Signatures rule a pair out only this many standard deviations below the threshold.
 _SCREEN_DEVIATIONS = 4.5
@@ -71,24 +72,24 @@ def keep_one_per_class(
     """
     others = _classify(docs, similarity, id_col, text_col).where("key <> first")
     rows = pack(docs, key=document_key(id_col, text_col))
-    return unpack(rows.join(others, "key", "left_anti").dropDuplicates(["key"]))
+    return unpack(rows.join(beside_texts(others), "key", "left_anti").dropDuplicates(["key"]))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Each row's key, the first key of its class, and its number of links."""
     texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     sketched = per_text(partial(sketch, similarity.width), SKETCH, "text")
-    with temporary_folder(docs.sparkSession, "jaccard-join") as work:
-        sketches = (work / "sketches").write_table(
+    with workspace(docs, "jaccard-join") as work:
+        sketches = work.store(
             texts.select("key", sketched.alias("sketch")).select("key", "sketch.*")
         )
-        sets = (work / "sets").write_table(_distinct_sets(sketches))
-        members = (work / "leaves").write_table(leaves(sets, similarity, work))
-        links = _search(_tiles(members, sets, similarity), texts, similarity, work)
+        sets = work.store(_distinct_sets(sketches))
+        members = work.store(leaves(sets, similarity, work))
+        links = _search(_tiles(members, sets, similarity, work), texts, similarity, work)
 
         roots = component_roots(links.select("node", "neighbour"), work)
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-        rooted = (work / "rooted").write_table(
+        rooted = work.store(
             sets.join(degrees, "node", "left")
             .join(roots, "node", "left")
             .selectExpr(
@@ -99,9 +100,9 @@ def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
             )
             .where("n_links > 0")
         )
-        firsts = rooted.groupBy("root").agg(F.min("key").alias("first"))
+        firsts = work.per_key(rooted.groupBy("root").agg(F.min("key").alias("first")))
         classes = sketches.join(rooted.drop("key").join(firsts, "root"), "digest", "left")
-        return materialise(
+        return work.keep(
             classes.selectExpr(
                 "key", "coalesce(first, key) AS first", "coalesce(n_links, 0) AS n_links"
             ),
@@ -119,14 +120,17 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     ).withColumn("node", F.monotonically_increasing_id())
 
 
-def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _tiles(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
     """The members of each tile. A small leaf is one tile; a large one has one per two blocks."""
     fill = F.greatest(
         F.count("*") / similarity.block_rows, F.sum("shingles") / similarity.block_shingles
     )
     blocks = members.groupBy("leaf").agg(F.least(F.ceil(fill), F.count("*")).alias("blocks"))
     places = F.sort_array(F.collect_list(F.struct("leaf", "blocks"))).alias("places")
-    by_node = members.join(blocks, "leaf").groupBy("node").agg(places).join(sets, "node")
+    sized = members.join(work.per_key(blocks), "leaf")
+    by_node = sized.groupBy("node").agg(places).join(sets, "node")
     by_leaf = by_node.select("*", F.posexplode("places").alias("at", "place")).withColumn(
         "block", F.pmod(F.xxhash64("node"), "place.blocks")
     )
@@ -140,23 +144,19 @@ def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     )
 
 
-def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
+def _search(
+    tiles: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
     """For each tile's linked nodes: their links there, and the least node that these lead to."""
 
     def screen(tile: pa.Table) -> pa.Table:
-        return tile.filter(_candidates(tile, similarity).any(axis=1))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, similarity)
+        passing = _candidates(tile, similarity).any(axis=1)
+        return tile.filter(passing) if passing.any() else tile[:0]
 
-    shortlist = (work / "shortlist").write_table(
-        tiles.groupBy(*_TILE).applyInArrow(screen, tiles.schema)
-    )
-    wanted = texts.join(shortlist, "key", "left_semi").dropDuplicates(["key"])
-    filled = shortlist.join(wanted, "key").groupBy(*_TILE)
-    return (work / "links").write_table(
-        filled.applyInArrow(verify, "node long, neighbour long, links long")
-    )
+    shortlist = work.store(by_group(tiles, _TILE, screen, tiles.schema, work.tasks))
+    wanted = texts.join(beside_texts(shortlist), "key", "left_semi").dropDuplicates(["key"])
+    verify, links = partial(_verify, similarity), "node long, neighbour long, links long"
+    return work.store(by_group(shortlist.join(wanted, "key"), _TILE, verify, links, work.tasks))
 
 
 def _candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:
@@ -172,7 +172,7 @@ def _candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     return pairs & (overlaps(list(tile["earlier_leaves"].to_numpy())) == 0)
 
 
-def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _verify(similarity: Similarity, tile: pa.Table) -> pa.Table:
     sets: list[np.ndarray] = []
     for texts in slices(tile["text"].combine_chunks()):
         hashes, counts = shingle_hashes(texts, similarity.width)

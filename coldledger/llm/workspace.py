@@ -31,6 +31,14 @@ class Workspace:
         """Compute rows once, for use until the workspace is closed."""
         return (self._folder / str(next(self._numbers))).write_table(rows.coalesce(self.tasks))
 
+    def per_key(self, aggregate: DataFrame) -> DataFrame:
+        """Store an aggregate that is to be joined back to its own rows.
+
+        Fed into the join directly, it would keep adaptive execution from splitting a hot key. It
+        grows with the corpus, so each task hashes its share of it and nothing is broadcast.
+        """
+        return self.store(aggregate).hint("shuffle_hash")
+
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute rows that outlive the workspace, as ``materialise`` does."""
         return materialise(rows.coalesce(self.tasks), label)
