@@ -183,9 +183,7 @@ def _features(words: Words) -> _Features:
 
 def _ends_known_pair(words: Words) -> np.ndarray:
     """For each word, whether it has followed its predecessor before in the same text."""
-    previous = np.roll(words.ids, 1)
-    previous[words.firsts] = len(words.vocabulary)
-    context = scramble((words.owners << 32) + previous)
+    context = scramble((words.owners << 32) + words.neighbours(-1))
     return pd.Series(context + words.ids.astype(np.uint64)).duplicated().to_numpy()
 
 

@@ -151,7 +151,7 @@ def _tags_from_verdicts(words: Words, slots: np.ndarray, toxic: np.ndarray) -> n
     that one insult does not taint all words that begin like it.
     """
     in_toxic = toxic[words.owners]
-    context = scramble((np.roll(words.ids, 1) << 32) + np.roll(words.ids, -1))
+    context = scramble((words.neighbours(-1) << 32) + words.neighbours(1))
     use = context + (2 * words.ids + in_toxic).astype(np.uint64)
     fresh = ~pd.Series(use).duplicated().to_numpy()
     if not 0 < (fresh & in_toxic).sum() < fresh.sum():

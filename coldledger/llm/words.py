@@ -53,6 +53,12 @@ class Words:
         """The places of the words that begin a text."""
         return self.bounds[:-1][self.counts > 0]
 
+    def neighbours(self, step: int) -> np.ndarray:
+        """The id of each word's predecessor (-1) or successor (1); an unused id if it has none."""
+        ids = np.roll(self.ids, -step)
+        ids[self.firsts - (step > 0)] = len(self.vocabulary)
+        return ids
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """Each text's sum of one whole number per word."""
         return np.diff(bounds_of(values)[self.bounds])
