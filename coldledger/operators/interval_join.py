@@ -1,23 +1,25 @@
 """Joining each fact to the version of its key that was valid at the fact's time.
 
 A join on the key alone compares every fact with every version of that key, which is quadratic
-when one key is hot on both sides. Here the timeline of a key with many versions is cut into
-slices, and the join is on (key, slice): a fact meets a handful of versions, and a busy key's facts
-spread over many tasks. All other keys have one slice, so their versions are not multiplied.
+when one key is hot on both sides. Here the versions of a busy key are cut into slices by their
+number, so bursts make no difference. The slices' spans are versions in turn, and are indexed the
+same way. A fact thus meets a few dozen rows on each level, and a million versions make four
+levels. All other keys take part in the last join only.
 
-Nothing is broadcast by hint. The small sides are stored first, so Spark knows their true size and
-broadcasts them if it allows; beyond that, adaptive execution splits the facts of a hot key.
+Nothing is broadcast by hint. Each level is stored first, so Spark knows its true size and
+broadcasts it if that allows; beyond that, the slices spread a busy key's facts over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldledger.operators.sequences import in_blocks
 from coldledger.storage.folders import materialise
 
-VERSIONS_PER_SLICE = 16
-_MOST_SLICES = 1 << 20
+MOST_CANDIDATES = 32
+_UNSLICED = -1
 
 
 class VersionIndex:
@@ -31,19 +33,16 @@ class VersionIndex:
         self._attributes = [
             name for name in versions.columns if name not in (key, "valid_from", "valid_to")
         ]
-        versions = materialise(versions, "versions")
-        self._timelines = materialise(_busy_timelines(versions, key), "busy-timelines")
-        last_slice = F.when(F.col("valid_to").isNotNull(), _slice("valid_to")).otherwise(
-            F.coalesce(F.col("_slices") + 1, F.lit(0))
-        )
-        sliced = versions.join(self._timelines, key, "left").select(
-            F.col(key).alias("_key"),
-            F.explode(F.sequence(_slice("valid_from"), last_slice)).alias("_version_slice"),
-            "valid_from",
-            "valid_to",
-            *self._attributes,
-        )
-        self._sliced_versions = materialise(sliced, "sliced-versions")
+        # From the versions up to the widest spans; each row is found by its _key and _parent.
+        self._levels: list[DataFrame] = []
+        level = materialise(versions.withColumnRenamed(key, "_key"), "versions")
+        while not (busy := _busy_keys(level)).isEmpty():
+            crowded = level.join(busy, "_key", "left_semi")
+            sliced = in_blocks(crowded, ["_key", "valid_from"], MOST_CANDIDATES, "_parent")
+            others = level.join(busy, "_key", "left_anti").withColumn("_parent", F.lit(_UNSLICED))
+            self._levels.append(materialise(sliced.unionByName(others), "sliced-versions"))
+            level = materialise(_spans(self._levels[-1]), "slices")
+        self._levels.append(level.withColumn("_parent", F.lit(_UNSLICED)))
 
     def join(self, facts: DataFrame, time: str) -> DataFrame:
         """Add the other columns of the version with ``valid_from <= time < valid_to``, or nulls.
@@ -51,39 +50,29 @@ class VersionIndex:
         No fact is lost or multiplied.
         """
         is_valid = F.expr(
-            f"{self._key} = _key AND _slice = _version_slice"
+            f"{self._key} = _key AND _reached = _parent"
             f" AND {time} >= valid_from AND (valid_to IS NULL OR {time} < valid_to)"
         )
-        return (
-            facts.join(self._timelines, self._key, "left")
-            .withColumn("_slice", _slice(time))
-            .join(self._sliced_versions, is_valid, "left")
-            .selectExpr(*facts.columns, *self._attributes)
-        )
+        versions, *spans = self._levels
+        descending = facts.withColumn("_reached", F.lit(_UNSLICED))
+        for level in reversed(spans):
+            descending = descending.join(level, is_valid, "left").selectExpr(
+                *facts.columns, f"coalesce(_slice, {_UNSLICED}) AS _reached"
+            )
+        found = descending.join(versions, is_valid, "left")
+        return found.selectExpr(*facts.columns, *self._attributes)
 
 
-def _busy_timelines(versions: DataFrame, key: str) -> DataFrame:
-    """For keys with many versions: the span to slice, and into how many parts.
+def _busy_keys(level: DataFrame) -> DataFrame:
+    counts = level.dropna(subset="_key").groupBy("_key").count()
+    return counts.where(F.col("count") > MOST_CANDIDATES)
 
-    The span leaves out far outliers such as a placeholder year, which would otherwise squeeze all
-    real versions into one slice. It affects only the speed of the join, never its result.
-    """
-    start = F.unix_millis("valid_from")
-    bulk = F.percentile_approx(start, [0.05, 0.95], 100)
-    slices = f"versions / {VERSIONS_PER_SLICE} * (_end - _start) / bulk_length"
+
+def _spans(level: DataFrame) -> DataFrame:
+    """The time from each slice's first version to the end of its last."""
+    end = F.when(F.every(F.isnotnull("valid_to")), F.max("valid_to"))
     return (
-        versions.groupBy(key)
-        .agg(
-            F.count("*").alias("versions"),
-            (bulk[1] - bulk[0] + 1).alias("bulk_length"),
-            F.greatest(F.min(start), 2 * bulk[0] - bulk[1]).alias("_start"),
-            (F.least(F.max(start), 2 * bulk[1] - bulk[0]) + 1).alias("_end"),
-        )
-        .where(F.col("versions") > 2 * VERSIONS_PER_SLICE)
-        .selectExpr(key, "_start", "_end", f"least(ceil({slices}), {_MOST_SLICES}) AS _slices")
+        level.where(F.col("_parent") != _UNSLICED)
+        .groupBy("_key", F.col("_parent").alias("_slice"))
+        .agg(F.min("valid_from").alias("valid_from"), end.alias("valid_to"))
     )
-
-
-def _slice(time: str) -> Column:
-    """0 before the span and for keys without one, 1 to n within it, n + 1 after it."""
-    return F.expr(f"coalesce(width_bucket(unix_millis({time}), _start, _end, _slices), 0)")

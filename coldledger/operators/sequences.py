@@ -1,8 +1,9 @@
 """Neighbours and runs along each key's timeline, without sorting a whole key in one task.
 
 A plain window partitioned by key gives all rows of a hot key to one task. These operators work
-within (key, hour) first. Only the first and last row of each hour then meet the rest of their
-key, so no window holds more than one hour of a key, or two rows for each of its hours.
+within each second of a key first. Only the first and last row of a second then meet the rest of
+their hour, and only those of an hour meet the rest of their key. A key has at most one row per
+microsecond, so no window holds more than a million rows, or two for each of the key's hours.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coldledger.functions.timekeeping import utc_hour
+# The seconds that a window covers on each level; the last has no limit.
+_PERIODS = (1, 3_600, None)
 
 
 def with_neighbours(
@@ -28,20 +30,18 @@ def with_neighbours(
     A key must have at most one row per instant in ``time``.
     """
     carried = F.struct(*dict.fromkeys([*previous, *following]))
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time)
-    # Rows that lack a neighbour within their hour meet in one window; the others stay apart.
-    is_settled = F.col("_previous").isNotNull() & F.col("_next").isNotNull()
-    across = Window.partitionBy(key, F.when(is_settled, F.col("_hour"))).orderBy(time)
-    shifts = {"_previous": F.lag(carried), "_next": F.lead(carried)}
-    return (
-        rows.withColumn("_hour", utc_hour(time))
-        .withColumns({side: shift.over(in_hour) for side, shift in shifts.items()})
-        .withColumns({side: F.coalesce(side, shift.over(across)) for side, shift in shifts.items()})
-        .selectExpr(
-            *rows.columns,
-            *(f"_previous.{name} AS previous_{name}" for name in previous),
-            *(f"_next.{name} AS next_{name}" for name in following),
+    order = Window.partitionBy(key, "_scope").orderBy(time)
+    shifts = {"_previous": F.lag(carried).over(order), "_next": F.lead(carried).over(order)}
+    found = rows.withColumn("_scope", _period(F.col(time), 0)).withColumns(shifts)
+    lacks_one = F.isnull("_previous") | F.isnull("_next")
+    for level in range(1, len(_PERIODS)):
+        found = found.withColumn("_scope", _widened(lacks_one, time, level)).withColumns(
+            {side: F.coalesce(side, shift) for side, shift in shifts.items()}
         )
+    return found.selectExpr(
+        *rows.columns,
+        *(f"_previous.{name} AS previous_{name}" for name in previous),
+        *(f"_next.{name} AS next_{name}" for name in following),
     )
 
 
@@ -60,20 +60,40 @@ def runs(
         F.col(time).alias("ended_at"),
         F.lit(1).alias("points"),
         F.col(value).alias("peak"),
-        utc_hour(time).alias("_hour"),
+        F.lit(None).cast("bigint").alias("_scope"),
+        F.lit(True).alias("_on_edge"),
     )
-    in_hour = Window.partitionBy(key, "_hour").orderBy("started_at")
-    on_edge = F.lag("points").over(in_hour).isNull() | F.lead("points").over(in_hour).isNull()
-    pieces = _join_spans(
-        spans.withColumn("_on_edge", on_edge),
-        [key, "_hour"],
-        _continues(in_hour, max_gap),
-    ).withColumn("_scope", F.when(~F.col("_on_edge"), F.col("_hour")))
-    # Each hour's first and last piece meet in one window, and may join across the hour's edge.
-    across = Window.partitionBy(key, "_scope").orderBy("started_at")
-    enters_hour = F.lag("_hour").over(across) != F.col("_hour")
-    joined = _join_spans(pieces, [key, "_scope"], enters_hour & _continues(across, max_gap))
-    return joined.drop("_scope", "_on_edge")
+    order = Window.partitionBy(key, "_scope").orderBy("started_at")
+    last_end, start = F.lag("ended_at").over(order), F.col("started_at")
+    same_state = F.lag("state").over(order).eqNullSafe(F.col("state"))
+    on_edge = F.col("_on_edge") & (last_end.isNull() | F.lead("points").over(order).isNull())
+    for level in range(len(_PERIODS)):
+        # The first and the last span of one shorter period have other spans between them.
+        adjacent = _period(last_end, level - 1) != _period(start, level - 1) if level else True
+        scoped = spans.withColumn("_scope", _widened(F.col("_on_edge"), "started_at", level))
+        continues = same_state & within(max_gap, last_end, start) & adjacent
+        spans = (
+            number_runs(scoped.withColumn("_on_edge", on_edge), order, continues, "_run")
+            .groupBy(key, "_scope", "_run", "state")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("points").alias("points"),
+                F.max("peak").alias("peak"),
+                F.max("_on_edge").alias("_on_edge"),
+            )
+        )
+    return spans.drop("_scope", "_run", "_on_edge")
+
+
+def in_blocks(rows: DataFrame, order: Sequence[str], size: int, name: str) -> DataFrame:
+    """Number blocks of at most ``size`` consecutive rows, in ascending ``order``.
+
+    The sort is spread over tasks by ranges of all its columns, so a hot first column is split.
+    Store the result before it is read more than once, since Spark samples those ranges.
+    """
+    block = F.expr(f"monotonically_increasing_id() div {size}")
+    return rows.orderBy(*order).withColumn(name, block)
 
 
 def number_runs(rows: DataFrame, order: WindowSpec, continues: Column, name: str) -> DataFrame:
@@ -87,22 +107,13 @@ def within(gap: timedelta, earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) <= gap // timedelta(microseconds=1)
 
 
-def _continues(order: WindowSpec, max_gap: timedelta) -> Column:
-    same_state = F.lag("state").over(order).eqNullSafe(F.col("state"))
-    return same_state & within(max_gap, F.lag("ended_at").over(order), F.col("started_at"))
-
-
-def _join_spans(spans: DataFrame, scope: list[str], continues: Column) -> DataFrame:
-    order = Window.partitionBy(*scope).orderBy("started_at")
-    return (
-        number_runs(spans, order, continues, "_run")
-        .groupBy(*scope, "_run", "state")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("points").alias("points"),
-            F.max("peak").alias("peak"),
-            F.max("_on_edge").alias("_on_edge"),
-        )
-        .drop("_run")
-    )
+def _period(instant: Column, level: int) -> Column:
+    """A number for the level's period that holds the instant, which no other level uses."""
+    seconds = _PERIODS[level]
+    number = F.floor(F.unix_seconds(instant) / seconds) if seconds else F.lit(0)
+    return number * len(_PERIODS) + level
+
+
+def _widened(moves_on: Column, time: str, level: int) -> Column:
+    """The level's period for the rows that move on. The others stay apart, where they were."""
+    return F.when(moves_on, _period(F.col(time), level)).otherwise(F.col("_scope"))

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A block covers 2^16 consecutive log positions.
-_BLOCK_BITS = 16
+from coldledger.operators.sequences import in_blocks
+from coldledger.storage.folders import materialise
 
 
-def audit_change_logs(changes: DataFrame) -> DataFrame:
+def audit_change_logs(changes: DataFrame, block_rows: int = 65_536) -> DataFrame:
     """Entities with tied or backdated changes, updates after a delete, or no opening insert.
 
     ``changes`` has feed, entity, cdc_seq, cdc_ts and cdc_op, and is read three times. An entity's
-    changes are examined in blocks of log positions, each told what the blocks before it ended
-    with, so that a very busy entity is not sorted in one task.
+    changes are examined in blocks of at most ``block_rows``, each told what the blocks before it
+    ended with. So a very busy entity is not sorted in one task, even if its log position is stuck.
     """
     entity = ["feed", "entity"]
-    blocked = changes.withColumn("block", F.shiftright("cdc_seq", _BLOCK_BITS))
+    blocked = materialise(
+        in_blocks(changes, [*entity, "cdc_seq", "cdc_ts"], block_rows, "block"), "change-blocks"
+    )
     in_log_order = F.struct("cdc_seq", "cdc_ts", "cdc_op")
 
     by_block = Window.partitionBy(*entity).orderBy("block")

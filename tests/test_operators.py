@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from bisect import bisect_right
 from datetime import UTC, date, datetime, timedelta
 from itertools import groupby, pairwise
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from coldledger.feeds import POS, TELEMETRY
 from coldledger.operators import staging
 from coldledger.operators.baselines import is_outlier
-from coldledger.operators.interval_join import VERSIONS_PER_SLICE, VersionIndex
+from coldledger.operators.interval_join import MOST_CANDIDATES, VersionIndex
 from coldledger.operators.medians import exact_medians
 from coldledger.operators.sequences import runs, with_neighbours
 from coldledger.operators.validation import accept_rows
@@ -102,6 +103,22 @@ def test_runs_continue_across_hours(spark, points, gap_minutes):
     assert tuples(runs(rows, "key", "time", "value", F.col("value") > 0, gap)) == sorted(expected)
 
 
+def test_neighbours_and_runs_within_and_across_seconds(spark):
+    dice = random.Random(4)
+    ticks = sorted(dice.sample(range(-400, 400), 300))
+    points = [("key", at(60) + timedelta(milliseconds=50 * tick), tick) for tick in ticks]
+    rows = frame(spark, points, "key STRING, time TIMESTAMP, value INT")
+
+    found = with_neighbours(rows, "key", "time", ["value"], ["value"])
+    around = zip(ticks, [None, *ticks], [*ticks[1:], None], strict=False)
+    assert tuples(found, "value", "previous_value", "next_value") == list(around)
+
+    lasts = [tick for tick, after in pairwise([*ticks, 999]) if after - tick > 7]
+    found = runs(rows, "key", "time", "value", F.lit(True), timedelta(milliseconds=350))
+    assert tuples(found, "peak") == [(tick,) for tick in lasts]
+    assert found.agg(F.sum("points")).first()[0] == len(ticks)
+
+
 def test_each_fact_gets_the_version_valid_at_its_time(spark, points):
     placeholders = [("dense", datetime(1900, 1, 1), 7), ("dense", datetime(9000, 1, 1), 8)]
     starts = sorted(points + placeholders)
@@ -126,8 +143,34 @@ def test_each_fact_gets_the_version_valid_at_its_time(spark, points):
     joined = index.join(frame(spark, facts, "key STRING, time TIMESTAMP"), "time")
 
     assert tuples(joined) == [(*fact, valid_value(*fact)) for fact in sorted(facts)]
-    slices = index._sliced_versions.groupBy("_key", "_version_slice").count()
-    assert slices.agg(F.max("count")).first()[0] <= 2 * VERSIONS_PER_SLICE
+    assert most_candidates(index) <= MOST_CANDIDATES
+
+
+def most_candidates(index: VersionIndex) -> int:
+    """The most rows that a fact can meet in one of the index's joins."""
+    sizes = (level.groupBy("_key", "_parent").count() for level in index._levels)
+    return max(size.agg(F.max("count")).first()[0] for size in sizes)
+
+
+def test_bursts_of_versions_leave_each_fact_few_candidates(spark):
+    starts = [burst + tick * 3 for burst in (0, 10**13) for tick in range(10_000)]
+    versions = spark.createDataFrame(pairwise([*starts, None]), "start LONG, stop LONG").selectExpr(
+        "'hot' AS key",
+        "timestamp_micros(start) AS valid_from",
+        "timestamp_micros(stop) AS valid_to",
+        "start",
+    )
+    times = [start + lead for start in starts[::7] for lead in (-1, 0, 1)] + [10**12, 10**14]
+    facts = spark.createDataFrame([("hot", time) for time in times], "key STRING, micros LONG")
+
+    index = VersionIndex(versions, "key")
+    joined = index.join(facts.withColumn("time", F.timestamp_micros("micros")), "time")
+
+    latest = [None, *starts]
+    expected = [(time, latest[bisect_right(starts, time)]) for time in sorted(times)]
+    assert tuples(joined, "micros", "start") == expected
+    assert len(index._levels) == 3
+    assert most_candidates(index) <= MOST_CANDIDATES
 
 
 @pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
