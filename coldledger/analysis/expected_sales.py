@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldledger.models.sales import SIGMAS
-from coldledger.operators.baselines import is_outlier
+from coldledger.operators.baselines import subtractable, with_moments
 
 _ALL_WEEKDAYS = 0b1111111
 
@@ -23,25 +23,22 @@ def clipped_baseline(days: DataFrame, series: Sequence[str]) -> DataFrame:
 
     def clip(state: Column, _: Column) -> Column:
         kept = state["kept"]
-        inliers = _with_moments(
-            kept,
-            lambda mean, stddev: F.filter(
-                kept, lambda value: ~is_outlier(value, mean, stddev, SIGMAS).eqNullSafe(True)
-            ),
+        inliers = with_moments(
+            kept, lambda moments: F.filter(kept, lambda value: ~moments.rule_out(value, SIGMAS))
         )
         clipped = _clipping_state(inliers, F.size(kept), state["removals"] + 1)
         return F.when(F.size(kept) == state["size_before"], state).otherwise(clipped)
 
     # Every pass but the last removes a value, so there can't be more passes than values.
     settled = F.aggregate("amounts", _clipping_state(F.col("amounts"), F.lit(0), F.lit(-1)), clip)
-    moments = _with_moments(
+    moments = with_moments(
         F.col("settled.kept"),
-        lambda mean, stddev: F.struct(mean.alias("baseline_mean"), stddev.alias("baseline_stddev")),
+        lambda of: F.struct(of.mean.alias("baseline_mean"), of.stddev.alias("baseline_stddev")),
     )
     return (
         days.dropna(subset="sales")
         .groupBy(*series)
-        .agg(F.sort_array(F.collect_list(F.col("sales").cast("double"))).alias("amounts"))
+        .agg(F.sort_array(F.collect_list(subtractable(days, "sales"))).alias("amounts"))
         .withColumn("settled", settled)
         .withColumn("moments", moments)
         .selectExpr(
@@ -99,20 +96,3 @@ def _clipping_state(kept: Column, size_before: Column, removals: Column) -> Colu
     return F.struct(
         kept.alias("kept"), size_before.alias("size_before"), removals.alias("removals")
     )
-
-
-def _with_moments(values: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """``use(mean, sample deviation)`` of an array, found in one pass by Welford's method."""
-
-    def moments(count: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-    def add(so_far: Column, value: Column) -> Column:
-        count, distance = so_far["count"] + 1, value - so_far["mean"]
-        mean = so_far["mean"] + distance / count
-        return moments(count, mean, so_far["squares"] + distance * (value - mean))
-
-    def finish(total: Column) -> Column:
-        return use(total["mean"], F.sqrt(F.try_divide(total["squares"], total["count"] - 1)))
-
-    return F.aggregate(values, moments(F.lit(0), F.lit(0.0), F.lit(0.0)), add, finish)

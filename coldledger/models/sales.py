@@ -135,14 +135,14 @@ def judge_days(
     A test needs values on half the days of the window, and some variation among them.
     """
     testable = (F.col("baseline_days") >= window_days // 2) & (F.col("baseline_stddev") > 0)
-    z_score = (F.col("sales") - F.col("baseline_mean")) / F.col("baseline_stddev")
+    z_score = F.col("excess") / F.col("baseline_stddev")
     baselines = with_trailing_baseline(days, series, "business_date", "sales", window_days)
-    return baselines.withColumn("z_score", F.when(testable, z_score))
+    return baselines.withColumn("z_score", F.when(testable, z_score)).drop("excess")
 
 
 def is_anomaly(sigmas: Column | int = SIGMAS) -> Column:
     """True for the judged days that lie more than ``sigmas`` deviations from their baseline."""
-    beyond = is_outlier(F.col("sales"), F.col("baseline_mean"), F.col("baseline_stddev"), sigmas)
+    beyond = is_outlier(F.col("z_score"), F.lit(0), F.lit(1), sigmas)
     return F.col("z_score").isNotNull() & beyond
 
 

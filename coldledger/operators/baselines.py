@@ -1,41 +1,103 @@
 """Trailing baselines of daily series, and the test of how far a day lies from its baseline.
 
 A series has one row per calendar day, so its window is small however many rows went into a day.
+Amounts are measured from one of the series' own values, in exact decimals, before they become
+doubles. Rounding is then relative to their spread, however large they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Relative size of the rounding error of a mean or deviation in double arithmetic.
+# A bound on the rounding error of a distance, as a share of the deviation.
 _ROUNDING = 1e-13
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Of some values: one of them, how far the mean lies above it, and the sample deviation."""
+
+    origin: Column
+    mean_offset: Column
+    stddev: Column
+
+    @property
+    def mean(self) -> Column:
+        """The mean as a double."""
+        return self.origin.cast("double") + self.mean_offset
+
+    def offset(self, value: Column) -> Column:
+        """How far a value lies above the origin."""
+        return (value - self.origin).cast("double")
+
+    def rule_out(self, value: Column, sigmas: int) -> Column:
+        """Whether a value is an outlier; false without a deviation."""
+        beyond = is_outlier(self.offset(value), self.mean_offset, self.stddev, sigmas)
+        return beyond.eqNullSafe(True)
+
+
+def subtractable(rows: DataFrame, name: str) -> Column:
+    """The column, if decimal one digit short of the widest, so that differences keep all places."""
+    kind = rows.schema[name].dataType
+    is_decimal = isinstance(kind, T.DecimalType)
+    return F.col(name).cast(T.DecimalType(37, kind.scale) if is_decimal else kind)
+
+
+def with_moments(values: Column, use: Callable[[Moments], Column]) -> Column:
+    """``use(moments)`` of an array without nulls, found in one pass by Welford's method."""
+    origin = F.get(values, 0)
+
+    def state(count: Column, mean: Column, squares: Column) -> Column:
+        return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
+
+    def add(so_far: Column, value: Column) -> Column:
+        count, distance = so_far["count"] + 1, value - so_far["mean"]
+        mean = so_far["mean"] + distance / count
+        return state(count, mean, so_far["squares"] + distance * (value - mean))
+
+    def finish(total: Column) -> Column:
+        stddev = F.when(total["count"] > 1, F.sqrt(total["squares"] / (total["count"] - 1)))
+        return use(Moments(origin, total["mean"], stddev))
+
+    offsets = F.transform(values, lambda value: (value - origin).cast("double"))
+    return F.aggregate(offsets, state(F.lit(0), F.lit(0.0), F.lit(0.0)), add, finish)
+
+
 def with_trailing_baseline(
     daily: DataFrame, series: Sequence[str], day: str, value: str, window_days: int
 ) -> DataFrame:
-    """Add ``baseline_days``, ``baseline_mean`` and ``baseline_stddev`` of the preceding days.
+    """Add baseline_days, baseline_mean and baseline_stddev of the preceding days, and the excess.
 
     The window counts calendar days and excludes the day itself. Absent and null days are not
-    zeros. A baseline of equal values has a deviation of exactly 0.
+    zeros. A baseline of equal values has a deviation of exactly 0. ``excess`` is the day's value
+    less the mean.
     """
     before = Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(-window_days, -1)
-    amount = F.col(value).cast("double")
-    return daily.withColumns(
-        {
-            "baseline_days": F.count(amount).over(before),
-            "baseline_mean": F.avg(amount).over(before),
-            "baseline_stddev": F.stddev_samp(amount).over(before),
-        }
+    amount = subtractable(daily, value)
+
+    def describe(moments: Moments) -> Column:
+        excess = moments.offset(amount) - moments.mean_offset
+        return F.when(F.size("_earlier") > 0, F.array(moments.mean, moments.stddev, excess))
+
+    names = ("baseline_mean", "baseline_stddev", "excess")
+    return (
+        daily.withColumn("_earlier", F.collect_list(amount).over(before))
+        .withColumn("baseline_days", F.size("_earlier").cast("bigint"))
+        .withColumn("_baseline", with_moments(F.col("_earlier"), describe))
+        .withColumns({name: F.col("_baseline")[place] for place, name in enumerate(names)})
+        .drop("_earlier", "_baseline")
     )
 
 
 def is_outlier(value: Column, mean: Column, stddev: Column, sigmas: Column | int) -> Column:
     """True if the value is strictly more than ``sigmas`` deviations from the mean.
 
-    A value that lies on the limit in exact arithmetic stays inside it despite rounding.
+    Give both as offsets from a nearby origin. A value that lies on the limit in exact arithmetic
+    then stays inside it despite rounding.
     """
-    return F.abs(value - mean) - stddev * sigmas > (F.abs(value) + F.abs(mean)) * _ROUNDING
+    return F.abs(value - mean) > stddev * sigmas * (1 + _ROUNDING)
