@@ -112,7 +112,8 @@ class Reference:
     """A typed table that is delivered as one CSV file and must be free of defects.
 
     ``paths`` lists the places where the file may lie within a data folder, and ``positive`` the
-    fields that must be above zero.
+    fields that must be above zero. If ``cells_span_lines``, quoted cells may hold line breaks and
+    one task reads the file; a table that grows with the data must do without that.
     """
 
     name: str
@@ -120,3 +121,4 @@ class Reference:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     positive: tuple[str, ...] = ()
+    cells_span_lines: bool = True

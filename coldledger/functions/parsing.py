@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldledger.declarations import Kind
 from coldledger.functions.sqltext import literal
+from coldledger.functions.timekeeping import MICROS_PER_MINUTE
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -31,7 +34,8 @@ _SHORT_INTEGER = r"^[+-]?\d{1,18}\z"
 _DATE = r"^(?!0000)(?:\d{4}-\d\d-\d\d|\d{8})\z"
 _CLOCK = r"^(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 _LOCAL_TIME = _CLOCK + r"\z"
-_INSTANT = _CLOCK + r"(?:Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00))\z"
+_INSTANT = _CLOCK + r"(?:Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)\z"
+_OFFSET = r"([+-])(\d\d):?(\d\d)\z"
 
 _FLOATS = (T.DoubleType, T.FloatType)
 _NATIVE_TYPES = {
@@ -106,6 +110,16 @@ def trimmed(text: str) -> str:
     return f"IF({plain}, {text}, nullif(btrim({text}, {literal(WHITE_SPACE)}), ''))"
 
 
+def may_read_as(raw: str, text: str) -> Column:
+    """True wherever a raw string column is ``text`` once trimmed, and for few other rows.
+
+    The value starts with the text or with white space. Parquet's statistics can rule out both.
+    """
+    value = F.col(raw)
+    is_padded = (value < "!") | (value >= "\x85")
+    return (value.startswith(text) | is_padded) & value.contains(text)
+
+
 def _starts_plain(text: str) -> str:
     return f"({text} >= '!' AND {text} < '~')"
 
@@ -162,10 +176,20 @@ def _time_from_text(text: str, pattern: str, kind: Kind) -> tuple[str, str]:
     return valid, f"try_cast({text} AS {kind.value})"
 
 
+def _instant_from_text(text: str) -> tuple[str, str]:
+    """Spark's cast knows offsets up to 18 hours only, so a larger one is subtracted by hand."""
+    valid, usual = _time_from_text(text, _INSTANT, Kind.INSTANT)
+    clock = f"try_cast(regexp_replace({text}, r'{_OFFSET}', 'Z') AS {Kind.INSTANT.value})"
+    spelled = f"regexp_replace({text}, r'^.*{_OFFSET}', '$1$2:$3')"
+    minutes = f"CAST(try_cast({spelled} AS INTERVAL HOUR TO MINUTE) AS BIGINT)"
+    by_hand = f"timestamp_micros(unix_micros({clock}) - {minutes} * {MICROS_PER_MINUTE})"
+    return valid, f"coalesce({usual}, IF({valid}, {by_hand}, NULL))"
+
+
 _FROM_TEXT = {
     Kind.NUMBER: _number_from_text,
     Kind.INTEGER: _integer_from_text,
     Kind.DATE: _date_from_text,
-    Kind.INSTANT: lambda text: _time_from_text(text, _INSTANT, Kind.INSTANT),
+    Kind.INSTANT: _instant_from_text,
     Kind.LOCAL_TIME: lambda text: _time_from_text(text, _LOCAL_TIME, Kind.LOCAL_TIME),
 }

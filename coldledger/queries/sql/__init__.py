@@ -25,7 +25,7 @@ _SHORTHANDS = {
     " THEN try_strptime(replace(raw.#, '-', ''), '%Y%m%d')::DATE END AS #",
     "local_time": f"CASE WHEN regexp_full_match(raw.#, '{_CLOCK}')"
     " THEN try_cast(raw.# AS TIMESTAMP) END AS #",
-    "instant": rf"CASE WHEN regexp_full_match(raw.#, '{_CLOCK}(Z|[+-]\d\d:?[0-5]\d)')"
+    "instant": rf"CASE WHEN regexp_full_match(raw.#, '{_CLOCK}(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)')"
     " THEN make_timestamp(epoch_us(try_cast(raw.# AS TIMESTAMPTZ))) END AS #",
     "missing": "CASE WHEN # IS NULL THEN 'MISSING:#' END",
     "invalid": "CASE WHEN # IS NULL AND @cell(raw.#) IS NOT NULL THEN 'INVALID_TYPE:#' END",

@@ -75,6 +75,7 @@ MANIFEST = Reference(
     name="expected_partitions",
     paths=("_manifest/expected_partitions.csv",),
     key=("delivery_id",),
+    cells_span_lines=False,
     fields=(
         Field("delivery_id", Kind.INTEGER, required=True),
         Field("feed", required=True),
@@ -90,6 +91,7 @@ PARTITION_MANIFEST = Reference(
     name=MANIFEST.name,
     paths=MANIFEST.paths,
     key=("feed", "partition_name"),
+    cells_span_lines=False,
     fields=(
         Field("feed", required=True),
         Field("partition_name", required=True, sources=("partition",)),

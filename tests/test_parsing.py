@@ -88,6 +88,9 @@ CASES = {
             "2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30),
             "2025-01-01 05:30:00+05:30": datetime(2025, 1, 1),
             "2025-01-01T00:00:00.9999999-0100": datetime(2025, 1, 1, 1, 0, 0, 999999),
+            "2025-01-01T23:59:00.5+23:59": datetime(2025, 1, 1, 0, 0, 0, 500000),
+            "2025-03-08 12:00:00-1830": datetime(2025, 3, 9, 6, 30),
+            "2025-01-01T00:00:00+24:00": INVALID,
             "2025-01-01T00:00:00": INVALID,
             "2025-01-01T00:00:00Z\n": INVALID,
             "2025-01-01T24:00:00Z": INVALID,
