@@ -52,12 +52,15 @@ def at_month_ends(accepted_changes: DataFrame, calendar: DataFrame) -> DataFrame
     """The live orders per source and status at each month end, from what had landed by then.
 
     Repeats and conflicts are settled once, as the span of months in which a change stood
-    undisputed. Only then is a change repeated for the month ends of that span.
+    undisputed. Of an order's changes with one span, only the latest and the last delete can decide
+    its state, so only these are repeated for the month ends of the span.
     """
     fields = ["cdc_op", "order_status", *orders.VALUE_COLUMNS]
     by_month = Window.partitionBy(*ORDERS.key).orderBy("landed_by")
     undisputed = F.min("lowest").over(by_month) == F.max("highest").over(by_month)
     in_span = "day -> day >= landed_by AND (next_landing IS NULL OR day < next_landing)"
+    change = F.struct("cdc_ts", "cdc_seq", *fields)
+    deletion = F.when(F.col("cdc_op") == "D", F.col("cdc_seq"))
     known_changes = (
         accepted_changes.groupBy(*ORDERS.key, F.last_day("extract_date").alias("landed_by"))
         .agg(
@@ -67,6 +70,9 @@ def at_month_ends(accepted_changes: DataFrame, calendar: DataFrame) -> DataFrame
         )
         .withColumns({"undisputed": undisputed, "next_landing": F.lead("landed_by").over(by_month)})
         .where("undisputed")
+        .groupBy(ORDERS.entity, "landed_by", "next_landing")
+        .agg(F.array(F.max(change), F.max_by(change, deletion)).alias("deciding"))
+        .select("*", F.inline(F.array_distinct(F.array_compact("deciding"))))
         .withColumn("month_ends", month_ends(calendar))
         .selectExpr(*ORDERS.key, *fields, f"explode(filter(month_ends, {in_span})) AS as_of")
     )
@@ -84,9 +90,9 @@ def at_month_ends(accepted_changes: DataFrame, calendar: DataFrame) -> DataFrame
 def delivery_performance(staged_changes: DataFrame) -> DataFrame:
     """Live orders by the month that they were due in, and how many are known to have made it.
 
-    ``on_time_pct`` rests on the first change to status DELIVERED and is null while the ERP sends
-    none. A dispatch proves no delivery, but a late one proves a miss, so the orders dispatched by
-    their date give a ceiling for the rate among dispatched orders.
+    ``on_time_pct`` is a share of all orders due, so an undelivered order counts against it. It
+    rests on the first change to status DELIVERED, and is null for a month without any. A dispatch
+    proves no delivery, but a late one proves a miss. That gives the rate a ceiling.
     """
 
     def first_day_in(status: str) -> Column:
@@ -94,6 +100,8 @@ def delivery_performance(staged_changes: DataFrame) -> DataFrame:
         return business_date(reached).alias(f"{status.lower()}_on")
 
     due = F.col("requested_delivery_date")
+    misses = F.coalesce("delivered_on", "dispatched_on") > due
+    on_time = F.when(F.col("delivered_orders") > 0, percentage("on_time_orders", "orders_due"))
     milestones = [first_day_in("DELIVERED"), first_day_in("DISPATCHED")]
     return (
         orders.current_orders(staged_changes, extras=milestones)
@@ -105,12 +113,13 @@ def delivery_performance(staged_changes: DataFrame) -> DataFrame:
             F.count_if(F.col("delivered_on") <= due).alias("on_time_orders"),
             F.count("dispatched_on").alias("dispatched_orders"),
             F.count_if(F.col("dispatched_on") <= due).alias("dispatched_in_time"),
+            (F.count("*") - F.count_if(misses)).alias("not_known_late"),
         )
         .withColumns(
             {
-                "on_time_pct": percentage("on_time_orders", "delivered_orders"),
+                "on_time_pct": on_time,
                 "delivery_coverage_pct": percentage("delivered_orders", "orders_due"),
-                "on_time_ceiling_pct": percentage("dispatched_in_time", "dispatched_orders"),
+                "on_time_ceiling_pct": percentage("not_known_late", "orders_due"),
             }
         )
     )

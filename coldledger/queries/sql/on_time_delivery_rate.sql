@@ -9,12 +9,15 @@ WITH milestones AS (
            count(delivered_on) AS delivered_orders,
            count(*) FILTER (delivered_on <= requested_delivery_date) AS on_time_orders,
            count(dispatched_on) AS dispatched_orders,
-           count(*) FILTER (dispatched_on <= requested_delivery_date) AS dispatched_in_time
+           count(*) FILTER (dispatched_on <= requested_delivery_date) AS dispatched_in_time,
+           count(*) FILTER ((coalesce(delivered_on, dispatched_on) > requested_delivery_date)
+                            IS NOT TRUE) AS not_known_late
     FROM order_states JOIN milestones USING (order_number)
     WHERE NOT is_deleted AND requested_delivery_date IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, round(10000 * on_time_orders / nullif(delivered_orders, 0)) / 100 AS on_time_pct,
+SELECT *, CASE WHEN delivered_orders > 0 THEN round(10000 * on_time_orders / orders_due) / 100 END
+           AS on_time_pct,
        round(10000 * delivered_orders / orders_due) / 100 AS delivery_coverage_pct,
-       round(10000 * dispatched_in_time / nullif(dispatched_orders, 0)) / 100 AS on_time_ceiling_pct
+       round(10000 * not_known_late / orders_due) / 100 AS on_time_ceiling_pct
 FROM months
