@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -11,21 +12,24 @@ from importlib import import_module
 
 from coldledger import feeds
 from coldledger.errors import ColdLedgerError, InputError
+from coldledger.functions.arithmetic import sums
 from coldledger.incremental.cycles import merge_cycles
 from coldledger.incremental.orders import merge_and_report
 from coldledger.incremental.outlets import merge_history
 from coldledger.incremental.sales import merge_lines
 from coldledger.metrics import catalogue
 from coldledger.metrics.parameters import DEFAULT_END, DEFAULT_START, MAX_ROWS
-from coldledger.metrics.service import MetricService
+from coldledger.metrics.service import DEFAULT_TIME_LIMIT, MetricService
 from coldledger.operators.frames import as_records
 from coldledger.plans.build import build
 from coldledger.plans.graph import MODELS
 from coldledger.quality.drilldowns import drilldowns
 from coldledger.quality.evidence import verification_report
+from coldledger.quality.lineage import verify_lineage
 from coldledger.session import build_session
 from coldledger.sources.landing import LandingFolder
 from coldledger.sources.tables import FeedTables
+from coldledger.storage import archive
 from coldledger.storage.batches import BatchStore
 from coldledger.storage.folders import Folder
 from coldledger.storage.warehouse import FILE_AUDIT, QUARANTINE, Warehouse
@@ -69,12 +73,15 @@ def _build(options: argparse.Namespace) -> dict:
     return build(source, warehouse, options.ingest_only, options.models).summary()
 
 
-def _metric(options: argparse.Namespace) -> str:
-    """Answer one metric of the catalogue as JSON."""
+def _metric(options: argparse.Namespace) -> str | dict:
+    """Answer one metric of the catalogue as JSON, or show its definition and query."""
     warehouse = _warehouse(options)
     names = ("start", "end", "channel", "warehouse", "lookup_key", "as_of")
     parameters = {name: getattr(options, name) for name in names}
-    answer = MetricService(warehouse).request(options.metric, options.limit, **parameters)
+    service = MetricService(warehouse, options.time_limit)
+    if options.preview:
+        return service.preview(options.metric, options.limit, **parameters)
+    answer = service.request(options.metric, options.limit, **parameters)
     if options.export:
         answer.export(Folder(warehouse.spark, options.export))
     return answer.as_json()
@@ -102,6 +109,23 @@ def _runs(options: argparse.Namespace) -> list[dict]:
     return [run.summary() for run in _warehouse(options).ledger.runs()]
 
 
+def _lineage(options: argparse.Namespace) -> list[dict]:
+    """Check the loaded rows against a data folder, and count the lost and altered ones by feed."""
+    counts = verify_lineage(_warehouse(options), options.data)
+    return as_records(counts.groupBy("feed").agg(*sums(*counts.columns[2:])).orderBy("feed"))
+
+
+def _archive(options: argparse.Namespace) -> dict:
+    """Move the quarantine and file audit of all but the newest runs to the archive."""
+    return {"archived_runs": archive.archive_runs(_warehouse(options), options.keep)}
+
+
+def _restore(options: argparse.Namespace) -> dict:
+    """Write an archived run's quarantine or file audit as Parquet."""
+    entries = archive.restore(_warehouse(options), options.evidence, options.run)
+    return {"rows": Folder(entries.sparkSession, options.to).write_table(entries).count()}
+
+
 def _report(options: argparse.Namespace) -> dict:
     """Run one of the ready-made reports over feed tables, and write its result as Parquet."""
     module, _, name = options.report.partition(".")
@@ -110,8 +134,11 @@ def _report(options: argparse.Namespace) -> dict:
     except (ModuleNotFoundError, AttributeError) as error:
         raise InputError(f"There is no report {options.report}") from error
     spark = build_session()
-    stored = Folder(spark, options.output).write_table(report(spark, options.tables))
-    return {"rows": stored.count(), "columns": stored.columns}
+    output, kept = Folder(spark, options.output), {}
+    if "output_dir" in inspect.signature(report).parameters:
+        kept["output_dir"] = options.store or f"{output.path}-store"
+    stored = output.write_table(report(spark, options.tables, **kept))
+    return {"rows": stored.count(), "columns": stored.columns, "store": kept.get("output_dir")}
 
 
 def _merge(options: argparse.Namespace) -> dict:
@@ -165,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--lookup-key", default="", help="the transaction to trace")
     options.add_argument("--as-of", help="by default the day after --end")
     options.add_argument("--limit", type=int, default=MAX_ROWS)
+    options.add_argument("--time-limit", type=float, default=DEFAULT_TIME_LIMIT, metavar="SECONDS")
+    options.add_argument("--preview", action="store_true", help="show the query, and do not run it")
     options.add_argument("--export", metavar="FOLDER", help="also write the answer as CSV and JSON")
 
     add("filters", _filters)
@@ -172,9 +201,21 @@ def _parser() -> argparse.ArgumentParser:
     add("problems", _problems)
     add("runs", _runs)
 
+    options = add("lineage", _lineage)
+    options.add_argument("--data", required=True, help="the data folder, or a restored copy of it")
+
+    options = add("archive", _archive)
+    options.add_argument("--keep", type=int, required=True, help="how many runs stay live")
+
+    options = add("restore", _restore)
+    options.add_argument("evidence", choices=archive.EVIDENCE)
+    options.add_argument("--run", type=int, required=True)
+    options.add_argument("--to", required=True, metavar="FOLDER")
+
     options = add("report", _report)
     options.add_argument("report", help="module and name, such as sales.late_arrival_profile")
     options.add_argument("--tables", required=True, help="the folder of the feed tables")
+    options.add_argument("--store", help="for the tables that it keeps; by default <output>-store")
 
     options = add("merge", _merge)
     options.add_argument("table", choices=_MERGES)

@@ -46,6 +46,12 @@ class InvalidParameter(MetricRefused):
 
 
 class MetricsUnavailable(MetricRefused):
-    """The latest run did not succeed, so no figure can be trusted."""
+    """The latest run did not succeed, or did not build what the metric reads."""
 
     outcome = "METRICS_UNAVAILABLE"
+
+
+class TimedOut(MetricRefused):
+    """The request outlasted its time limit, and its work was stopped."""
+
+    outcome = "TIMED_OUT"

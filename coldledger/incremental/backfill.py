@@ -1,20 +1,58 @@
-"""Feeding a feed's history to an incremental job, one calendar month at a time."""
+"""Feeding landed rows to an incremental job, so that each source file is taken in once.
+
+The store records the files that its batches consumed. A month that is offered again changes
+nothing, unless files have landed in it since; those then become a batch of their own.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.declarations import Feed
+from coldledger.incremental.keys import QUARANTINE
+from coldledger.session import together
 from coldledger.sources.tables import FeedTables
-from coldledger.storage.batches import BatchStore, Job
+from coldledger.storage.batches import Batch, BatchStore, Job, Table
+from coldledger.storage.folders import materialise, scratch_scope
+
+SOURCE_FILES = Table("source_files", sought_by=("file_path",))
 
 # The batch that creates the empty tables when a feed has no rows yet.
 NO_MONTH = "none"
 
 
+def apply_unseen(store: BatchStore, name: str, job: Job, landed: DataFrame, feed: Feed) -> bool:
+    """Apply the rows as the batch ``name``; false if that changes nothing.
+
+    If the name is taken, only the files that no batch has consumed are applied, as a batch named
+    ``<name>+<position>``. A file that has gained rows is applied again: its earlier rows are mere
+    repeats to the job, and their entries in the quarantine are replaced.
+    """
+    files = landed.groupBy("file_path", feed.partition_column).agg(F.count("*").alias("rows"))
+    applied = store.applied()
+    is_sequel = name in applied
+
+    def consume(batch: Batch, rows: DataFrame) -> None:
+        if is_sequel:
+            batch.delete(QUARANTINE, files)
+        together(store.spark, lambda: job(batch, rows), lambda: batch.append(SOURCE_FILES, files))
+
+    with scratch_scope():
+        if is_sequel:
+            files = _unseen(store, materialise(files, "offered-files"))
+            first, last = files.agg(F.min("file_path"), F.max("file_path")).first()
+            if first is None:
+                return False
+            nearby = landed.where(F.col("file_path").between(first, last))
+            landed = nearby.join(files, "file_path", "left_semi")
+            name = f"{name}+{len(applied) + 1:08d}"
+        return store.apply(name, consume, landed)
+
+
 def landed_months(tables: FeedTables, feed: Feed) -> list[date]:
     """The first days of the months in which rows landed, in order."""
     months = tables.landed(feed).select(F.trunc(feed.partition_column, "month")).distinct()
@@ -24,12 +62,23 @@ def landed_months(tables: FeedTables, feed: Feed) -> list[date]:
 def apply_months(
     store: BatchStore, job: Job, tables: FeedTables, feed: Feed, months: Iterable[date]
 ) -> None:
-    """Apply each month as a batch named by its first day.
-
-    Months that were applied before are skipped, so a stopped backfill can be started again.
-    """
+    """Apply what is unseen of each month as a batch named by the month's first day."""
+    landed = tables.landed(feed)
     for month in months:
         in_month = F.col(feed.partition_column).between(month, F.last_day(F.lit(month)))
-        store.apply(month.isoformat(), job, tables.spread(feed, only=in_month))
+        apply_unseen(store, month.isoformat(), job, landed.where(in_month), feed)
     if not store.applied():
-        store.apply(NO_MONTH, job, tables.landed(feed).limit(0))
+        store.apply(NO_MONTH, job, landed.limit(0))
+
+
+def month_of(batch_name: str) -> Column:
+    """The month of a batch of ``apply_months``, from the column that holds the batch's name."""
+    return F.substring_index(batch_name, "+", 1).try_cast("date")
+
+
+def _unseen(store: BatchStore, files: DataFrame) -> DataFrame:
+    tables = store.snapshot()
+    if not tables.has(SOURCE_FILES):
+        return files
+    unseen = files.join(tables.look_up(SOURCE_FILES, files), files.columns, "left_anti")
+    return materialise(unseen, "unseen-files")

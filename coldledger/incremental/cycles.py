@@ -10,7 +10,7 @@ from coldledger.incremental.keys import IS_STAGED, merge_keys, validating
 from coldledger.models import scans
 from coldledger.storage.batches import Batch, Table
 
-SCANS = Table("scans", key=WMS.key)
+SCANS = Table("scans", key=WMS.key, sought_by=scans.CYCLE_GRAIN[:1])
 CYCLES = Table("warehouse_cycles", key=scans.CYCLE_GRAIN)
 
 

@@ -7,38 +7,56 @@ in it as a tombstone, so that no later copy can revive it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import wraps
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.declarations import Feed
 from coldledger.operators.staging import summarise_keys
-from coldledger.operators.validation import accept_rows, reject_rows
+from coldledger.operators.validation import accepted_part, check_rows, rejected_part
 from coldledger.session import together
-from coldledger.storage.batches import Batch, Job, Table
+from coldledger.storage.batches import Batch, Table
+from coldledger.storage.folders import materialise
 
-QUARANTINE = Table("quarantine")
+QUARANTINE = Table("quarantine", key=("file_path",))
 
 IS_STAGED = "conflict_batch IS NULL"
 
 
-def validating(feed: Feed) -> Callable[[Job], Job]:
-    """Turn a job over accepted rows into one over landed rows that quarantines the others."""
+@dataclass(frozen=True)
+class FeedJob:
+    """A job that validates landed rows once, quarantines the bad ones and folds in the others.
 
-    def decorate(job: Job) -> Job:
-        @wraps(job)
-        def validate_first(batch: Batch, rows: DataFrame, **references: DataFrame) -> None:
-            def quarantine() -> None:
-                rejected = reject_rows(rows, feed).withColumn("batch", F.lit(batch.name))
-                batch.append(QUARANTINE, rejected)
+    Only with ``keeps_evidence`` do the accepted rows come with their payload hash and issues.
+    """
 
-            accepted = accept_rows(rows, feed)
-            together(batch.spark, lambda: job(batch, accepted, **references), quarantine)
+    feed: Feed
+    fold: Callable[..., None]
+    keeps_evidence: bool = False
+
+    def __call__(self, batch: Batch, landed: DataFrame, **references) -> None:
+        self.apply_checked(batch, self.store_checked(check_rows(landed, self.feed)), **references)
+
+    def store_checked(self, checked: DataFrame) -> DataFrame:
+        """Compute the rows of ``check_rows`` once, for all their uses within a batch."""
+        if not self.keeps_evidence:
+            checked = checked.drop("payload_hash", "schema_version", "issues")
+        return materialise(checked, self.feed.short_name)
+
+    def apply_checked(self, batch: Batch, stored: DataFrame, **references) -> None:
+        """Apply the rows of ``store_checked``."""
+        rejected = rejected_part(stored, self.feed).withColumn("batch", F.lit(batch.name))
+        together(
+            batch.spark,
+            lambda: self.fold(batch, accepted_part(stored), **references),
+            lambda: batch.append(QUARANTINE, rejected),
+        )
 
-        return validate_first
 
-    return decorate
+def validating(feed: Feed, keeps_evidence: bool = False) -> Callable[[Callable], FeedJob]:
+    """Turn a function of a batch and its accepted rows into a ``FeedJob``."""
+    return lambda fold: FeedJob(feed, fold, keeps_evidence)
 
 
 def merge_keys(
@@ -62,7 +80,7 @@ def merge_keys(
         }
         return batch.append(table, arrived.withColumns(story).selectExpr(*feed.key, *kept, *story))
 
-    arrived = batch.keep(arrived)
+    arrived = materialise(arrived, "arrived-keys")
     stored = batch.before.look_up(table, arrived.select(*feed.key))
     is_new = F.isnull("first_batch")
     clashes = F.expr("in_conflict OR new.payload_digest <> old.payload_digest")

@@ -16,7 +16,9 @@ from coldledger.storage.batches import Batch, Table
 LINES = Table("sales_lines", key=POS.key)
 COUNTED_LINES = Table("counted_lines", key=POS.key)
 RUNNING_TOTALS = Table("running_sales", key=sales.DAILY_GRAIN)
-LINES_BY_MONTH = Table("staged_lines", key=POS.key, partition_by=("business_month",))
+LINES_BY_MONTH = Table(
+    "staged_lines", key=POS.key, partition_by=("business_month",), sought_by=("business_date",)
+)
 DAILY_MART = Table("sales_daily", key=("business_date",), partition_by=("business_date",))
 
 

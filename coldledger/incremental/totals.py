@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from coldledger.storage.batches import Batch, Table
+from coldledger.storage.folders import materialise
 
 
 def accumulate(
@@ -16,7 +17,7 @@ def accumulate(
 
     Only the keys among the deltas are written. A key whose totals then fail ``keep`` is removed.
     """
-    deltas = batch.keep(deltas)
+    deltas = materialise(deltas, "deltas")
     if batch.before.has(table):
         touched = batch.delete(table, deltas)
         deltas = deltas.unionByName(batch.before.look_up(table, touched))

@@ -44,11 +44,12 @@ def check_schemas(listing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     ).withColumn("schema_ok", F.expr("is_readable AND missing_columns = ''"))
 
 
-def rows_per_file(verdicts: DataFrame, feed: Feed) -> DataFrame:
-    """How many rows were read from each file, and how many of them were accepted."""
+def rows_per_file(verdicts: DataFrame, feed: Feed, weight: Column | int = 1) -> DataFrame:
+    """The rows read and accepted from each file. Each verdict stands for ``weight`` rows."""
+    valid = F.when(F.col("accepted"), weight).otherwise(0)
     return (
         verdicts.groupBy("file_path")
-        .agg(F.count("*").alias("read_rows"), F.count_if("accepted").alias("valid_rows"))
+        .agg(F.sum(F.lit(weight)).alias("read_rows"), F.sum(valid).alias("valid_rows"))
         .withColumn("feed", F.lit(feed.name))
     )
 
@@ -58,12 +59,13 @@ def audit_files(listing: DataFrame, counts: DataFrame, feeds: Sequence[Feed]) ->
 
     A rejected file keeps its size but contributes no rows.
     """
+    read_error = "read_error" if "read_error" in listing.columns else "CAST(NULL AS STRING)"
     reason = (
         F.when(~F.col("is_readable"), "UNREADABLE")
         .when(~F.col("schema_ok"), "MISSING_COLUMNS")
         .when(F.col("read_rows") != F.col("footer_rows"), "ROW_COUNT_MISMATCH")
+        .when(F.expr(read_error).isNotNull(), "UNREADABLE")
     )
-    read_error = "read_error" if "read_error" in listing.columns else "CAST(NULL AS STRING)"
     return (
         check_schemas(listing, feeds)
         .join(counts, ["feed", "file_path"], "left")
@@ -164,6 +166,7 @@ def _missing_columns(feed: Feed) -> str:
         if field.required or field.sources
     }
     for version in feed.versions:
-        applies = f"{schema_version(feed, 'partition_date')} = {literal(version.name)}"
+        in_force = f"{schema_version(feed, 'partition_date')} = {literal(version.name)}"
+        applies = f"partition_date IS NOT NULL AND {in_force}"
         missing |= {column: f"{applies} AND {lacks(column)}" for column in version.needs}
     return code_list(missing)

@@ -26,19 +26,25 @@ _MONEY = "DECIMAL(37,12)"
 
 
 def finance_reconciliation(
-    accepted_lines: DataFrame, staged_lines: DataFrame, report: DataFrame, calendar: DataFrame
+    accepted_lines: DataFrame,
+    staged_lines: DataFrame,
+    disputed_lines: DataFrame,
+    report: DataFrame,
+    calendar: DataFrame,
 ) -> DataFrame:
     """Explain, per week and channel, why the published figure differs from corrected sales.
 
     Finance counts lines as they land. Removing repeats, leaving out conflicts and moving lines to
     their business date each has an effect; what remains is shown as a residual, never forced to
     zero. A week that was published twice is bridged twice.
+
+    ``disputed_lines`` are the accepted rows of the keys in conflict. Only they are grouped by key.
     """
     published = report.dropna(subset=["week_ending", "channel"]).selectExpr(
         "week_ending", "channel", "gross_sales_inr AS published_sales"
     )
     weekly = (
-        _daily_totals(accepted_lines, staged_lines)
+        _daily_totals(accepted_lines, staged_lines, disputed_lines)
         .withColumn("anchor", published.agg(F.min("week_ending")).scalar())
         # Finance's week numbering truncates toward zero, which stretches the first week backwards.
         .withColumn("weeks", F.expr("(datediff(day, anchor) + 6) div 7").cast("int"))
@@ -57,8 +63,8 @@ def finance_reconciliation(
     )
 
 
-def _daily_totals(accepted_lines: DataFrame, staged_lines: DataFrame) -> DataFrame:
-    """Each total per channel and day, in a column of its own."""
+def _daily_totals(accepted: DataFrame, staged: DataFrame, disputed: DataFrame) -> DataFrame:
+    """Parts of each total per channel and day. A distinct payload is either staged or disputed."""
 
     def gross_by(lines: DataFrame, *dates: str) -> DataFrame:
         gross = F.sum("gross_sales_inr").alias("gross")
@@ -66,15 +72,15 @@ def _daily_totals(accepted_lines: DataFrame, staged_lines: DataFrame) -> DataFra
 
     raw, dedup, valid, corrected = _TOTALS
     by_landing = ("channel", "ingest_date AS day")
-    both_dates = "stack(2, ingest_date, gross, NULL, business_date, NULL, gross)"
+    both_dates = "stack(2, ingest_date, gross, gross, NULL, business_date, NULL, NULL, gross)"
     return union_all(
         [
-            gross_by(accepted_lines, "ingest_date").selectExpr(*by_landing, f"gross AS {raw}"),
-            gross_by(distinct_payloads(accepted_lines, POS), "ingest_date").selectExpr(
+            gross_by(accepted, "ingest_date").selectExpr(*by_landing, f"gross AS {raw}"),
+            gross_by(distinct_payloads(disputed, POS), "ingest_date").selectExpr(
                 *by_landing, f"gross AS {dedup}"
             ),
-            gross_by(staged_lines, "ingest_date", "business_date").selectExpr(
-                "channel", f"{both_dates} AS (day, {valid}, {corrected})"
+            gross_by(staged, "ingest_date", "business_date").selectExpr(
+                "channel", f"{both_dates} AS (day, {dedup}, {valid}, {corrected})"
             ),
         ]
     )

@@ -38,6 +38,14 @@ def payload_identity(feed: Feed) -> list[str]:
     return [*(feed.key or feed.locator), "payload_digest"]
 
 
+def disputed_rows(accepted: DataFrame, summary: DataFrame, feed: Feed) -> DataFrame:
+    """The accepted rows of the keys that a stored ``summarise_keys`` finds in conflict.
+
+    They are all that later steps need beside the staged rows, and spare them a pass by key.
+    """
+    return accepted.join(summary.where("in_conflict"), list(feed.key), "left_semi")
+
+
 def key_conflicts(accepted: DataFrame, feed: Feed) -> DataFrame:
     """The keys that staging leaves out, with their rows, payloads and lowest source file."""
     return (

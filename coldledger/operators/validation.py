@@ -7,6 +7,7 @@ lists of codes such as ``MISSING:uom``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -21,13 +22,14 @@ from coldledger.functions.sqltext import all_of, any_of, code_list, literal, lit
 _VERDICT_COLUMNS = ("accepted", "errors", "payload", "payload_schema")
 
 
-def check_rows(landed: DataFrame, feed: Feed) -> DataFrame:
+def check_rows(landed: DataFrame, feed: Feed, carried: Sequence[str] = ()) -> DataFrame:
     """Every landed row with its typed fields, provenance, fingerprints and verdict.
 
     A rejected row also carries its complete payload as JSON and the payload's column types, which
     together are enough to validate it again. Errors are spelled out only for rows that fail.
+    The ``carried`` columns are no part of the payload, and pass through.
     """
-    rules = _Rules(feed, landed.schema)
+    rules = _Rules(feed, T.StructType([each for each in landed.schema if each.name not in carried]))
     return landed.withColumn("_passes", F.expr(rules.acceptance())).selectExpr(
         *(
             f"IF(NOT _passes AND {rules.errors[f'INVALID_TYPE:{name}']}, NULL, {value}) AS {name}"
@@ -35,6 +37,7 @@ def check_rows(landed: DataFrame, feed: Feed) -> DataFrame:
         ),
         *rules.lineage(),
         *rules.verdict("_passes"),
+        *carried,
     )
 
 

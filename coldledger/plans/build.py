@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from concurrent.futures import Future
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.feeds import FEEDS
-from coldledger.plans.graph import MODELS, with_inputs
+from coldledger.plans.graph import MODELS, STEPS, upstream, with_inputs
 from coldledger.plans.ingest import load_feeds, load_references
 from coldledger.quality.invariants import enforce_invariants
 from coldledger.references import MANIFEST, REFERENCES
 from coldledger.session import in_parallel
 from coldledger.sources.base import Source
 from coldledger.sources.landing import LandingFolder
+from coldledger.storage.folders import materialise
 from coldledger.storage.ledger import RunRecord, Status
 from coldledger.storage.warehouse import FILE_AUDIT, STORED_MONTH, Run, Warehouse
 
@@ -57,21 +59,34 @@ def build(
 
 
 def write_models(run: Run, names: Collection[str]) -> None:
-    """Write each of the named models as soon as the tables that it reads are stored."""
-    stored: dict[str, Future] = {name: Future() for name in MODELS if name in names}
+    """Do each of the named steps as soon as the tables that it reads are stored."""
+    done: dict[str, Future] = {name: Future() for name in STEPS if name in names}
+    working: dict[str, DataFrame] = {}
+
+    def do(name: str) -> None:
+        step = STEPS[name]
+        for earlier in upstream(name):
+            done[earlier].result()
+        rows = step.compute(
+            *(working[table] if table in working else run.tables[table] for table in step.inputs)
+        )
+        if step.summary:
+            working[step.summary] = run.write_split(name, rows, "in_conflict", False)
+        elif name in MODELS:
+            write_model(run, name, rows)
+        else:
+            working[name] = materialise(rows, name)
 
-    def write(name: str) -> None:
-        model = MODELS[name]
+    def do_and_tell(name: str) -> None:
         try:
-            for upstream in stored.keys() & model.inputs:
-                stored[upstream].result()
-            write_model(run, name, model.compute(*(run.tables[table] for table in model.inputs)))
+            do(name)
         except BaseException as error:
-            stored[name].set_exception(error)
+            done[name].set_exception(error)
             raise
-        stored[name].set_result(None)
+        done[name].set_result(None)
 
-    in_parallel(run.spark, write, stored)
+    in_order = TopologicalSorter({name: upstream(name) for name in done}).static_order()
+    in_parallel(run.spark, do_and_tell, in_order)
 
 
 def write_model(run: Run, name: str, rows: DataFrame) -> None:
@@ -80,12 +95,14 @@ def write_model(run: Run, name: str, rows: DataFrame) -> None:
     A period then reads only its own months and, within them, its own pages. A folder per day
     would need another shuffle of the whole table to avoid tiny files.
     """
-    day = MODELS[name].day
-    if day:
-        rows = rows.withColumn(STORED_MONTH, F.trunc(day, "month"))
-        run.write(name, rows.sortWithinPartitions(STORED_MONTH, day), partition_by=[STORED_MONTH])
-    else:
-        run.write(name, rows)
+    model, options = MODELS[name], {}
+    if model.looked_up_by:
+        options[f"parquet.bloom.filter.enabled#{model.looked_up_by}"] = "true"
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+    if model.day:
+        rows = rows.withColumn(STORED_MONTH, F.trunc(model.day, "month"))
+        rows = rows.sortWithinPartitions(STORED_MONTH, model.day)
+    run.write(name, rows, [STORED_MONTH] if model.day else [], options)
 
 
 def publish(run: Run) -> None:

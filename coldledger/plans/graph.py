@@ -11,29 +11,45 @@ from pyspark.sql import DataFrame
 from coldledger import feeds
 from coldledger.declarations import Feed
 from coldledger.models import cold_chain, conflicts, files, finance, masters, orders, sales, scans
-from coldledger.operators.staging import stage
+from coldledger.operators.staging import disputed_rows, stage, summarise_keys
 from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST, WAREHOUSES
 from coldledger.storage.warehouse import FILE_AUDIT
 
 
 @dataclass(frozen=True)
 class Model:
-    """``compute`` takes the tables named in ``inputs``. A large table is stored by ``day``."""
+    """``compute`` takes the tables named in ``inputs``.
+
+    A large table is stored by ``day``, and gets a Bloom filter on the column that it is
+    ``looked_up_by``. If ``summary`` is set, ``compute`` gives the keys in conflict too. They are
+    no part of the model, but other steps can read the whole result under that name.
+    """
 
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     day: str | None = None
+    looked_up_by: str | None = None
+    summary: str | None = None
+
+
+def _summary(feed: Feed) -> str:
+    return f"{feed.short_name}_keys"
+
+
+def _disputed(feed: Feed) -> str:
+    return f"disputed_{feed.short_name}"
 
 
 def _staged(feed: Feed) -> Model:
-    return Model(partial(stage, feed=feed), (feed.raw_table,))
+    if not feed.key:
+        return Model(partial(stage, feed=feed), (feed.raw_table,))
+    return Model(partial(summarise_keys, feed=feed), (feed.raw_table,), summary=_summary(feed))
 
 
-def _conflict_report(*accepted: DataFrame) -> DataFrame:
-    return conflicts.key_conflict_report(dict(zip(feeds.KEYED_FEEDS, accepted, strict=True)))
+def _conflict_report(*disputed: DataFrame) -> DataFrame:
+    return conflicts.key_conflict_report(dict(zip(feeds.KEYED_FEEDS, disputed, strict=True)))
 
 
-# Every model comes after those that it reads.
 MODELS = {
     "stage_pos_lines": _staged(feeds.POS),
     "stage_telemetry_readings": _staged(feeds.TELEMETRY),
@@ -49,6 +65,7 @@ MODELS = {
         sales.sales_fact,
         ("stage_pos_lines", "outlet_history", "current_products", CASE_FACTORS.name),
         day="business_date",
+        looked_up_by="txn_id",
     ),
     "telemetry_fact": Model(
         cold_chain.telemetry_fact, ("stage_telemetry_readings",), day="reading_date"
@@ -66,20 +83,38 @@ MODELS = {
     ),
     "finance_reconciliation": Model(
         finance.finance_reconciliation,
-        (feeds.POS.raw_table, "stage_pos_lines", FINANCE_REPORT.name, CALENDAR.name),
-    ),
-    "key_conflict_report": Model(
-        _conflict_report, tuple(feed.raw_table for feed in feeds.KEYED_FEEDS)
+        (
+            feeds.POS.raw_table,
+            "stage_pos_lines",
+            _disputed(feeds.POS),
+            FINANCE_REPORT.name,
+            CALENDAR.name,
+        ),
     ),
+    "key_conflict_report": Model(_conflict_report, tuple(map(_disputed, feeds.KEYED_FEEDS))),
+}
+
+# The models, and the working tables between them that last only as long as their run.
+STEPS = MODELS | {
+    _disputed(feed): Model(partial(disputed_rows, feed=feed), (feed.raw_table, _summary(feed)))
+    for feed in feeds.KEYED_FEEDS
 }
 
 
+def upstream(name: str) -> set[str]:
+    """The steps that must be done before the named one."""
+    inputs = STEPS[name].inputs
+    return {other for other, step in STEPS.items() if other in inputs or step.summary in inputs}
+
+
 def with_inputs(names: Iterable[str]) -> set[str]:
-    """The named models, and every model and source table that they rest on."""
+    """The named models, and every step and source table that they rest on."""
     needed = set(names)
     if unknown := needed - MODELS.keys():
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
-    for name in reversed(MODELS):
-        if name in needed:
-            needed.update(MODELS[name].inputs)
+    pending = list(needed)
+    while pending:
+        name = pending.pop()
+        pending += upstream(name)
+        needed |= {name, *STEPS[name].inputs}
     return needed

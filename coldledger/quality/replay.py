@@ -14,7 +14,6 @@ from coldledger.declarations import Feed
 from coldledger.functions.payloads import payload_from_json
 from coldledger.operators.frames import union_all
 from coldledger.operators.validation import check_rows
-from coldledger.storage.folders import materialise
 
 Correction = Callable[[Column], Column]
 
@@ -50,4 +49,4 @@ def replay(quarantine: DataFrame, feed: Feed, corrections: Mapping[str, Correcti
     checked = union_all(map(check_again, stored or [placeholder.json()]))
     before = rejected.selectExpr("file_path", "file_row", "reasons AS errors_before")
     replayed = checked.join(before, ["file_path", "file_row"])
-    return materialise(replayed.select(*checked.columns, "errors_before"), "replayed-rows")
+    return replayed.select(*checked.columns, "errors_before")

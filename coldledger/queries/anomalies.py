@@ -10,7 +10,9 @@ from coldledger.analysis import anomalies, expected_sales
 from coldledger.feeds import POS
 from coldledger.models import sales
 from coldledger.operators.frames import present
-from coldledger.queries.common import completeness, located_lines, sales_lines
+from coldledger.operators.staging import stage
+from coldledger.operators.validation import accepted_part
+from coldledger.queries.common import completeness, located_lines, sales_lines, validate_once
 from coldledger.sources.tables import FeedTables
 
 FORECAST_FROM = date(2025, 12, 1)
@@ -33,7 +35,9 @@ def outlet_sales_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomalies_with_feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each flagged channel day beside the delivery status of that day's till partition."""
     tables = FeedTables(spark, tables_dir)
-    return present(anomalies.with_feed_status(sales_lines(tables), completeness(tables, POS)))
+    checked = validate_once(tables, POS, "channel", *sales.REVENUE_FIELDS)
+    lines = sales.with_revenue(stage(accepted_part(checked), POS))
+    return present(anomalies.with_feed_status(lines, completeness(tables, POS, checked)))
 
 
 def anomaly_threshold_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:

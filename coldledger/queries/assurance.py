@@ -8,21 +8,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coldledger.declarations import Feed
+from coldledger.errors import TimedOut
 from coldledger.feeds import FEEDS, KEYED_FEEDS, ORDERS, POS, TELEMETRY, WMS
 from coldledger.metrics.catalogue import SUPPORTED_METRICS
 from coldledger.metrics.service import MetricService
-from coldledger.models import cold_chain, conflicts, files, finance, orders, sales, scans
+from coldledger.models import cold_chain, conflicts, files, orders, sales, scans
 from coldledger.operators.frames import present, union_all
 from coldledger.operators.staging import stage
 from coldledger.operators.validation import accepted_part
-from coldledger.plans.build import build
+from coldledger.plans.build import build, publish, write_model
 from coldledger.plans.graph import MODELS
 from coldledger.quality import evidence
 from coldledger.quality.drilldowns import drilldowns
 from coldledger.quality.invariants import check_invariants, require_passed
 from coldledger.quality.references import missing_references
 from coldledger.queries import common
-from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST, WAREHOUSES
+from coldledger.references import CALENDAR, CASE_FACTORS, MANIFEST, WAREHOUSES
 from coldledger.session import for_each
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import Folder, materialise
@@ -45,6 +46,15 @@ ACCEPTANCE_REQUESTS = (
     {"metric": "sales", "limit": 5001},
 )
 
+_AN_HOUR = 3_600
+# Requests that exercise the time limit: a preview, one that can't make it, and two after it.
+TIMED_REQUESTS = (
+    {"metric": "sales"},
+    {"metric": "sales", "time_limit": 0.001},
+    {"metric": "sales", "time_limit": _AN_HOUR},
+    {"metric": "sales", "time_limit": _AN_HOUR, "channel": "MT", "warehouse": "DC-01"},
+)
+
 _EVIDENCE_FIELDS = {
     POS: (*sales.REVENUE_FIELDS, "sku_code", "uom"),
     TELEMETRY: (*cold_chain.MEASUREMENT_FIELDS, "gateway_id"),
@@ -57,14 +67,14 @@ def build_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Examine the models for the six invariants. As in a build, a violation is raised by name."""
     tables = FeedTables(spark, tables_dir)
     lines = common.accepted_lines(tables, "outlet_code", "sku_code", "uom")
-    fact = materialise(common.whole_sales_fact(tables, stage(lines, POS)), "sales-fact")
-    references = tables.reference(FINANCE_REPORT), tables.reference(CALENDAR)
+    keys = common.key_summary(lines)
+    fact = materialise(common.whole_sales_fact(tables, keys.where("NOT in_conflict")), "sales-fact")
     models = {
         "sales_fact": fact,
         "sales_daily": sales.sales_daily(fact),
         "outlet_history": common.outlet_versions(tables),
         "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
-        "finance_reconciliation": finance.finance_reconciliation(lines, fact, *references),
+        "finance_reconciliation": common.bridge(tables, lines, keys),
         "cold_chain_daily": cold_chain.cold_chain_daily(common.readings(tables)),
     }
     checks = materialise(check_invariants(models), "invariants")
@@ -123,14 +133,51 @@ def metric_request_runner(
 ) -> DataFrame:
     """Build the models and put requests to the metric service; one outcome per request.
 
-    Each answer is written as JSON to the folder ``answers``, beside the filter choices.
+    Each answer is written as JSON to the folder ``reports/answers``, beside the filter choices.
     """
     warehouse = _built(spark, tables_dir, output_dir)
-    outcomes = MetricService(warehouse).serve(requests, warehouse.root / "answers")
+    outcomes = MetricService(warehouse, _AN_HOUR).serve(requests, warehouse.root / "answers")
     schema = "request_no BIGINT, outcome STRING, returned_rows BIGINT, truncated BOOLEAN"
     return spark.createDataFrame(outcomes, schema)
 
 
+def metric_preview_and_timeout(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    requests: Sequence[Mapping] = TIMED_REQUESTS,
+) -> DataFrame:
+    """Publish the sales models and serve requests in turn; each one's outcome, totals and query.
+
+    A request without a time limit is only previewed.
+    """
+    tables, warehouse = FeedTables(spark, tables_dir), common.report_store(spark, output_dir)
+    with warehouse.start_run(tables.location) as run:
+        write_model(run, "sales_fact", common.whole_sales_fact(tables, tables.staged(POS)))
+        write_model(run, "sales_daily", sales.sales_daily(run.tables["sales_fact"]))
+        publish(run)
+    service = MetricService(warehouse)
+
+    def serve(time_limit: float | None = None, **request) -> dict:
+        served = {"outcome": "PREVIEW", "query_text": service.preview(**request)["query"]}
+        if time_limit is None:
+            return served
+        try:
+            rows = service.request(time_limit=time_limit, **request).rows
+        except TimedOut as refusal:
+            return served | {"outcome": refusal.outcome}
+        for name in ("sales_lines", "gross_sales_inr"):
+            values = [row[name] for row in rows if row.get(name) is not None]
+            served[name] = sum(values) if values else None
+        return served | {"outcome": "OK", "returned_rows": len(rows)}
+
+    return spark.createDataFrame(
+        [serve(**request) | {"request_no": number} for number, request in enumerate(requests, 1)],
+        "request_no BIGINT, outcome STRING, returned_rows BIGINT, sales_lines BIGINT,"
+        " gross_sales_inr DOUBLE, query_text STRING",
+    )
+
+
 def quality_drilldowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 200 quarantined rows, key conflicts and troubled files."""
     tables = FeedTables(spark, tables_dir)
@@ -165,7 +212,7 @@ def _audit(tables: FeedTables, checked: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def _built(spark: SparkSession, tables_dir: str, output_dir: str | None) -> Warehouse:
     """A warehouse after a build of all the models that the catalogue reads."""
-    warehouse = Warehouse(spark, common.output_folder(spark, output_dir, "warehouse"))
+    warehouse = common.report_store(spark, output_dir)
     served = {name for metric in SUPPORTED_METRICS for name in metric.inputs if name in MODELS}
     build(FeedTables(spark, tables_dir), warehouse, models=served)
     return warehouse

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.declarations import Feed
 from coldledger.feeds import OUTLETS, POS, PRODUCTS, TELEMETRY
 from coldledger.models import cold_chain, files, finance, masters, sales
 from coldledger.operators.frames import union_all
-from coldledger.operators.staging import payload_identity, stage
+from coldledger.operators.staging import disputed_rows, payload_identity, summarise_keys
 from coldledger.operators.validation import accepted_part, verdicts
 from coldledger.plans.build import publish, write_model
 from coldledger.references import CALENDAR, CASE_FACTORS, FINANCE_REPORT, MANIFEST
@@ -27,17 +27,20 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     return output_dir or scratch_folder(spark, label).path
 
 
+def report_store(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    """Where reports keep their tables. A build may share the folder, and is not disturbed."""
+    return Warehouse(spark, output_folder(spark, output_dir, "report")).reports()
+
+
 def ingest_run(tables: FeedTables, output_dir: str | None) -> AbstractContextManager[Run]:
     """A run that loads from the tables, and is committed at the end of its block."""
-    warehouse = Warehouse(tables.spark, output_folder(tables.spark, output_dir, "ingest"))
-    return warehouse.start_ingest(tables.location)
+    return report_store(tables.spark, output_dir).start_ingest(tables.location)
 
 
 @contextmanager
 def model_run(tables: FeedTables, output_dir: str | None) -> Iterator[Run]:
     """A run whose tables are published at the end of its block, if they meet their invariants."""
-    warehouse = Warehouse(tables.spark, output_folder(tables.spark, output_dir, "models"))
-    with warehouse.start_run(tables.location) as run:
+    with report_store(tables.spark, output_dir).start_run(tables.location) as run:
         yield run
         publish(run)
 
@@ -92,10 +95,22 @@ def accepted_lines(tables: FeedTables, *columns: str) -> DataFrame:
     return accepted_part(validate_once(tables, POS, "channel", *sales.REVENUE_FIELDS, *columns))
 
 
-def bridge(tables: FeedTables, accepted: DataFrame) -> DataFrame:
-    """The finance reconciliation of the accepted till lines."""
-    references = tables.reference(FINANCE_REPORT), tables.reference(CALENDAR)
-    return finance.finance_reconciliation(accepted, stage(accepted, POS), *references)
+def key_summary(accepted: DataFrame) -> DataFrame:
+    """The stored summary of the till lines' keys: the one pass by key that all their uses share."""
+    folder = scratch_folder(accepted.sparkSession, "line-keys") / "rows"
+    return folder.write_table(summarise_keys(accepted, POS), partition_by=["in_conflict"])
+
+
+def bridge(tables: FeedTables, accepted: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """The finance reconciliation of the accepted till lines, whose ``key_summary`` may be given."""
+    summary = key_summary(accepted) if summary is None else summary
+    return finance.finance_reconciliation(
+        accepted,
+        summary.where("NOT in_conflict"),
+        disputed_rows(accepted, summary, POS),
+        tables.reference(FINANCE_REPORT),
+        tables.reference(CALENDAR),
+    )
 
 
 def readings(tables: FeedTables) -> DataFrame:
@@ -109,10 +124,12 @@ def readings_with_repeats(tables: FeedTables) -> DataFrame:
 
 
 def silent_days(tables: FeedTables) -> DataFrame:
-    """The gateway gaps."""
-    partitions = completeness(tables, TELEMETRY)
-    calendar = tables.reference(CALENDAR)
-    return cold_chain.gateway_gaps(readings_with_repeats(tables), calendar, partitions)
+    """The gateway gaps. One pass counts the readings for both the gateways and the file audit."""
+    readings = cold_chain.telemetry_fact(tables.checked(TELEMETRY))
+    counts = readings.groupBy("file_path", "accepted", "gateway_id", "reading_date").count()
+    counts = materialise(counts, "gateway-days")
+    partitions = completeness(tables, TELEMETRY, counts, F.col("count"))
+    return cold_chain.gateway_gaps(counts.where("accepted"), tables.reference(CALENDAR), partitions)
 
 
 def audited_files(tables: FeedTables, *feeds: Feed) -> DataFrame:
@@ -125,8 +142,11 @@ def audited_files(tables: FeedTables, *feeds: Feed) -> DataFrame:
     return files.audit_files(tables.listing(*feeds), union_all(counts.values()), feeds)
 
 
-def completeness(tables: FeedTables, feed: Feed) -> DataFrame:
-    """The completeness of one feed's partitions."""
+def completeness(
+    tables: FeedTables, feed: Feed, checked: DataFrame, weight: Column | int = 1
+) -> DataFrame:
+    """The completeness of one feed's partitions, from its stored verdicts."""
+    counts = files.rows_per_file(checked, feed, weight)
+    audit = files.audit_files(tables.listing(feed), counts, [feed])
     references = tables.reference(MANIFEST), tables.reference(CALENDAR)
-    partitions = files.feed_completeness(audited_files(tables, feed), *references)
-    return partitions.where(F.col("feed") == feed.name)
+    return files.feed_completeness(audit, *references).where(F.col("feed") == feed.name)

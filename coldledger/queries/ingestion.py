@@ -109,7 +109,7 @@ def quarantine_rejected_rows(
 ) -> DataFrame:
     """Add all feeds' rejected rows to the quarantine under a new run, and read them back."""
     tables = FeedTables(spark, tables_dir)
-    rejected = for_each(spark, lambda feed: reject_rows(tables.spread(feed), feed), FEEDS)
+    rejected = for_each(spark, lambda feed: reject_rows(tables.landed(feed), feed), FEEDS)
     with ingest_run(tables, output_dir) as run:
         write_quarantine(run, rejected.values())
     return run.tables[QUARANTINE].select("feed", "file_path", "file_row", "reasons", "payload")
@@ -122,9 +122,11 @@ def replay_quarantined_rows(
     tables = FeedTables(spark, tables_dir)
     corrections = {"channel": replay.ascii_upper_case, "uom": replay.ascii_upper_case}
     with ingest_run(tables, output_dir) as run:
-        write_quarantine(run, [reject_rows(tables.spread(POS), POS)])
+        write_quarantine(run, [reject_rows(tables.landed(POS), POS)])
         replayed = replay.replay(run.tables[QUARANTINE], POS, corrections)
-        run.write(f"recovered_{POS.short_name}", accepted_part(replayed))
+        recovered = f"recovered_{POS.short_name}"
+        replayed = run.write_split(recovered, replayed, "accepted", True)
+        run.narrow(recovered, accepted_part(replayed).schema)
     return replayed.selectExpr(
         "file_path",
         "file_row",
@@ -161,7 +163,7 @@ def approx_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hashed_rows(tables: FeedTables) -> DataFrame:
-    landed = for_each(tables.spark, tables.spread, FEEDS)
+    landed = for_each(tables.spark, tables.landed, FEEDS)
     hashed = union_all(deliveries.hash_payloads(rows, feed) for feed, rows in landed.items())
     return materialise(hashed, "payload-hashes")
 

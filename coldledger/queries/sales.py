@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coldledger.analysis import attribution, baskets, lateness, returns
 from coldledger.feeds import OUTLETS, POS, PRODUCTS
+from coldledger.functions.parsing import may_read_as
 from coldledger.metrics import kpis
 from coldledger.metrics.parameters import DEFAULTS, Parameters
 from coldledger.models import masters, sales
@@ -20,8 +21,8 @@ from coldledger.operators.validation import accept_rows
 from coldledger.quality import references
 from coldledger.queries import common
 from coldledger.references import CALENDAR, CASE_FACTORS
-from coldledger.session import together
 from coldledger.sources.tables import FeedTables
+from coldledger.storage.folders import materialise
 
 # The dates from which the quarterly report looks back.
 QUARTER_REPORT_DATES = (date(2025, 11, 15), date(2026, 1, 1))
@@ -93,15 +94,14 @@ def kpi_sales_trace(
 ) -> DataFrame:
     """One transaction's lines with their source rows; by default the lowest transaction id's."""
     tables = FeedTables(spark, tables_dir)
-    wanted, outlets = together(
-        spark,
-        lambda: kpis.first_transaction(tables.staged(POS)) if lookup_key is None else lookup_key,
-        lambda: sales.index_outlets(common.outlet_versions(tables)),
-    )
-    # A raw id may be padded, so this lets through a few more rows than the exact match keeps.
-    candidates = tables.landed(POS).where(F.col("txn_id").contains(wanted))
-    lines = sales.with_revenue(stage(accept_rows(candidates, POS), POS))
-    lines = sales.with_units(sales.with_outlet(lines, outlets), tables.reference(CASE_FACTORS))
+    wanted = kpis.first_transaction(tables.staged(POS)) if lookup_key is None else lookup_key
+    candidates = accept_rows(tables.landed(POS).where(may_read_as("txn_id", wanted)), POS)
+    lines = materialise(stage(candidates.where(F.col("txn_id") == wanted), POS), "traced-lines")
+
+    changes = tables.accepted(OUTLETS).join(lines, "outlet_code", "left_semi")
+    changes = stage(changes, OUTLETS).select(*OUTLETS.key, "cdc_op", "channel", "warehouse_code")
+    lines = sales.with_outlet(lines, sales.index_outlets(masters.outlet_history(changes)))
+    lines = sales.with_units(sales.with_revenue(lines), tables.reference(CASE_FACTORS))
     return present(kpis.sales_trace(lines, Parameters(lookup_key=wanted)))
 
 

@@ -99,7 +99,7 @@ def conflict_field_differences(spark: SparkSession, tables_dir: str) -> DataFram
     """Which raw columns cause the key conflicts of each feed."""
     tables = FeedTables(spark, tables_dir)
     causes = for_each(
-        spark, lambda feed: deliveries.conflict_causes(tables.spread(feed), feed), KEYED_FEEDS
+        spark, lambda feed: deliveries.conflict_causes(tables.landed(feed), feed), KEYED_FEEDS
     )
     return union_all(causes.values())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,14 +19,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write accepted and rejected rows side by side, instead of sorting every row by its verdict.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
-    # Without this Spark refuses files with nanosecond timestamps, as pandas writes them.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
-    # Streams remember every payload, which is more than executors can hold on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Let the row groups of a small table go to different tasks; validation costs more than a scan.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _MOST_CONCURRENT_JOBS = 32
@@ -59,26 +53,6 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def row_wise_session(spark: SparkSession) -> SparkSession:
-    """A session like ``spark``, except that it decodes Parquet row by row.
-
-    The vectorised reader looks dictionary entries up only when they are used. A corrupt entry then
-    fails the whole job, instead of the one file that ``ignoreCorruptFiles`` would give up on.
-    """
-    sibling = _sibling(spark)
-    current = sibling.conf.getAll
-    wanted = spark.conf.getAll | {"spark.sql.parquet.enableVectorizedReader": "false"}
-    for name, value in wanted.items():
-        if name not in current or (current[name] != value and spark.conf.isModifiable(name)):
-            sibling.conf.set(name, value)
-    return sibling
-
-
-@cache
-def _sibling(spark: SparkSession) -> SparkSession:
-    return spark.newSession()
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run within this machine's JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -104,5 +78,8 @@ def in_parallel[Item, Result](
     Waits for all of them, then raises the first failure if there is one.
     """
     with ThreadPoolExecutor(_MOST_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldledger.declarations import Feed, Kind
 from coldledger.functions.parsing import Reading, read_as
 
 
-def from_file(feed: Feed) -> dict[str, str]:
-    """SQL for the feed's three provenance columns, over a scan of Parquet files."""
-    below_raw = "substring_index(_metadata.file_path, '/raw/', -1)"
-    decoded = f"url_decode(replace({below_raw}, '+', '%2B'))"
-    return {
-        "file_path": f"concat('raw/', IF(contains({below_raw}, '%'), {decoded}, {below_raw}))",
-        "file_row": "_metadata.row_index + 1",
-        feed.partition_column: partition_date(below_raw).value,
-    }
+def file_path(location: Column) -> Column:
+    """A file's location from the last folder ``raw`` on; all of it if there is no such folder."""
+    below_raw = F.concat(F.lit("raw/"), F.substring_index(location, "/raw/", -1))
+    return F.when(location.contains("/raw/"), below_raw).otherwise(location)
 
 
 def partition_date(path: str) -> Reading:
     """The date in the name of the folder that holds the file at the SQL expression ``path``."""
     folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
     return read_as(Kind.DATE, f"substring_index({folder}, '=', -1)", T.StringType())
+
+
+def is_stated(feed: Feed) -> Column:
+    """Whether a file's ``columns`` include the provenance, as those of a gathered table do."""
+    types = (T.StringType(), T.LongType(), T.DateType())
+    needed = (
+        F.struct(F.lit(name).alias("name"), F.lit(data_type.json()).alias("data_type"))
+        for name, data_type in zip(feed.provenance, types, strict=True)
+    )
+    return F.array_size(F.array_except(F.array(*needed), "columns")).eqNullSafe(0)

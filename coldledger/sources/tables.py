@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.declarations import Feed, Kind, Reference
@@ -12,9 +12,6 @@ from coldledger.storage.folders import Folder
 
 LISTING = "landed_files"
 
-_WORTH_SPREADING_BYTES = 1 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 class FeedTables:
     """A folder of ``<name>.parquet`` tables: the feeds, their file listing and the references.
@@ -41,28 +38,14 @@ class FeedTables:
         """A feed's raw rows."""
         return self.table(feed.name)
 
-    def spread(self, feed: Feed, only: Column | str = "true") -> DataFrame:
-        """A feed's raw rows for work that costs far more than the scan, as validation does.
-
-        A table too small to give every core a split is dealt out first; a larger one is not.
-        """
-        landed = self.landed(feed).where(only)
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, f"{self.location}/{feed.name}.parquet").size()
-        if not _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
-            return landed
-        # The generator keeps the optimizer from pushing the costly filters back below the shuffle.
-        dealt = landed.repartition(cores, "file_path", "file_row")
-        return dealt.selectExpr("inline(array(struct(*)))")
-
     def checked(self, feed: Feed) -> DataFrame:
         """Every row of a feed, typed and with its verdict."""
-        return validation.check_rows(self.spread(feed), feed)
+        return validation.check_rows(self.landed(feed), feed)
 
     def accepted(self, feed: Feed) -> DataFrame:
         """A feed's valid rows, typed, repeats included."""
         if feed not in self._accepted:
-            self._accepted[feed] = validation.accept_rows(self.spread(feed), feed)
+            self._accepted[feed] = validation.accept_rows(self.landed(feed), feed)
         return self._accepted[feed]
 
     def staged(self, feed: Feed) -> DataFrame:

@@ -10,28 +10,40 @@ from __future__ import annotations
 
 import copy
 import json
+import operator
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldledger.errors import ConcurrentRun, TableNotFound
-from coldledger.storage.folders import Folder, temporary_folder
+from coldledger.storage.folders import Folder, scratch_scope
 
 _LIVE_SHARE_TO_COMPACT = 0.8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows are deleted by ``key``, which may cover several rows."""
+    """A stored table. Rows are deleted by ``key``, which may cover several rows.
+
+    Each part records the range of the key's first column and of those in ``sought_by``, which must
+    hold text, dates or whole numbers. A look-up by one of them reads only the parts that it meets.
+    """
 
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sought_by: tuple[str, ...] = ()
+
+    @property
+    def ranged(self) -> tuple[str, ...]:
+        """The columns whose ranges are recorded."""
+        return (*self.key[:1], *self.sought_by)
 
 
 class Snapshot:
@@ -48,97 +60,145 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The rows that no later batch has deleted."""
-        return self._without_deleted(table, self._written(table))
+        return self._live(table, self._entry(table)["rows"])
 
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The table's rows that agree with some row of ``keys`` in all the columns of ``keys``.
 
         Give stored keys: Spark then knows their size, and does not shuffle the table if they are
-        few. Ids grow with time, so the keys' range lets the scan skip most older files.
+        few. Each part is read only between the lowest and highest key that falls into its range,
+        so one late key costs a look at its own part, and not at all the parts since then.
         """
-        leading = F.col(keys.columns[0])
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        in_range = self._written(table).where(leading.between(lowest, highest))
-        return self._without_deleted(table, in_range.join(keys, keys.columns, "left_semi"))
+        leading, kind = keys.columns[0], keys.schema[0].dataType
+        entry = self._entry(table)
+
+        def within(lowest: str | None, highest: str | None) -> Column:
+            return F.col(leading).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+
+        def span_in(part: str) -> Column:
+            known = entry.get("ranges", {}).get(part, {}).get(leading)
+            return _span(F.when(within(*known), F.col(leading)) if known else F.col(leading))
+
+        spans = zip(entry["rows"], keys.agg(*map(span_in, entry["rows"])).first(), strict=True)
+        met = {part: span for part, span in spans if span[0] is not None}
+        sought = reduce(operator.or_, (within(*span) for span in met.values()), F.lit(False))
+        return self._live(
+            table,
+            list(met) or entry["rows"][-1:],
+            lambda rows: rows.where(sought).join(keys, keys.columns, "left_semi"),
+        )
 
-    def _schema(self, table: Table) -> T.StructType:
+    def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise TableNotFound(f"No batch has written {table.name}")
-        return T.StructType.fromJson(self._contents[table.name]["schema"])
+        return self._contents[table.name]
 
-    def _written(self, table: Table) -> DataFrame:
-        return self._read_parts(table, "rows", self._schema(table).fields)
-
-    def _without_deleted(self, table: Table, rows: DataFrame) -> DataFrame:
-        schema = self._schema(table)
-        if self._contents[table.name]["deleted"]:
-            deleted = self._read_parts(table, "deleted", [schema[name] for name in table.key])
+    def _live(
+        self,
+        table: Table,
+        parts: Sequence[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        entry = self._entry(table)
+        rows = narrow(self._read_parts(table, "rows", parts))
+        if later := [part for part in entry["deleted"] if part > parts[0]]:
+            deleted = self._read_parts(table, "deleted", later)
             same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in table.key)
             superseded = F.expr(f"{same_key} AND kept.part < gone.part")
             rows = rows.alias("kept").join(deleted.alias("gone"), superseded, "left_anti")
-        return rows.selectExpr(*schema.names)
+        return rows.selectExpr(*T.StructType.fromJson(entry["schema"]).names)
 
-    def _read_parts(self, table: Table, kind: str, fields: list[T.StructField]) -> DataFrame:
+    def _read_parts(self, table: Table, kind: str, parts: Sequence[str]) -> DataFrame:
+        schema = T.StructType.fromJson(self._entry(table)["schema"])
+        fields = schema.fields if kind == "rows" else [schema[name] for name in table.key]
         base = self._root / f"{table.name}/{kind}"
         return (
             self.spark.read.schema(T.StructType([*fields, T.StructField("part", T.StringType())]))
             .option("basePath", base.path)
-            .parquet(*(f"{base.path}/part={part}" for part in self._contents[table.name][kind]))
+            .parquet(*(f"{base.path}/part={part}" for part in parts))
         )
 
 
 class Batch(Snapshot):
     """A batch being applied. It reads its own writes; nobody else does until it is committed."""
 
-    def __init__(self, before: Snapshot, name: str, position: int, scratch: Folder) -> None:
+    def __init__(self, before: Snapshot, name: str, position: int) -> None:
         super().__init__(before._root, copy.deepcopy(before._contents))
         self.name = name
         self.before = before
         self._part = f"{position:08d}-{uuid.uuid4().hex[:12]}"
-        self._thinned: set[Table] = set()
-        self._scratch = scratch
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several uses within this batch."""
-        return (self._scratch / uuid.uuid4().hex).write_table(rows)
+        self._changed: set[Table] = set()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        stored = self._write(table, "rows", self._part, rows, table.partition_by)
         empty = {"schema": rows.schema.jsonValue(), "rows": [], "deleted": []}
-        self._contents.setdefault(table.name, empty)["rows"].append(self._part)
-        return stored
+        self._contents.setdefault(table.name, empty)
+        self._changed.add(table)
+        return self._add_rows(table, self._part, rows)
 
     def delete(self, table: Table, rows: DataFrame) -> DataFrame:
         """Delete what earlier batches wrote under the keys of ``rows``; return those keys.
 
         Followed by ``append``, this replaces the rows of those keys.
         """
-        keys = self._write(table, "deleted", self._part, rows.select(*table.key).distinct(), ())
+        keys = self._folder(table, "deleted", self._part).write_table(
+            rows.select(*table.key).distinct()
+        )
         if self.before.has(table):
             self._contents[table.name]["deleted"].append(self._part)
-            self._thinned.add(table)
+            self._changed.add(table)
         return keys
 
-    def compact(self, every: int) -> None:
-        """After every so many batches of deletions, rewrite a table if much of it is deleted."""
-        for table in self._thinned:
-            if len(self._contents[table.name]["deleted"]) % every:
-                continue
-            live = self.read(table)
-            if live.count() <= _LIVE_SHARE_TO_COMPACT * self._written(table).count():
-                part = f"{self._part}-all"
-                self._write(table, "rows", part, live, table.partition_by)
-                self._contents[table.name] |= {"rows": [part], "deleted": []}
+    def compact(self, deletions: int, parts: int) -> None:
+        """Rewrite a table of which much is deleted, and else merge its newest ``parts`` parts.
+
+        The first is considered after every so many batches of ``deletions``. Only parts that have
+        been merged equally often are merged, so both the number of parts and the number of times
+        that a row is rewritten grow with the logarithm of the number of batches.
+        """
+        for table in self._changed:
+            written, deleted = (self._contents[table.name][kind] for kind in ("rows", "deleted"))
+            is_due = deleted[-1:] == [self._part] and len(deleted) % deletions == 0
+            if is_due and self._live_share(table) <= _LIVE_SHARE_TO_COMPACT:
+                self._merge(table, written[:])
+            while len(written) >= parts and len(set(map(_merges, written[-parts:]))) == 1:
+                self._merge(table, written[-parts:])
 
     def record(self) -> str:
         """The log record: every part of every table that counts after this batch."""
         return json.dumps(self._contents)
 
-    def _write(
-        self, table: Table, kind: str, part: str, rows: DataFrame, partition_by: tuple[str, ...]
-    ) -> DataFrame:
-        return (self._root / f"{table.name}/{kind}/part={part}").write_table(rows, partition_by)
+    def _live_share(self, table: Table) -> float:
+        written = self._read_parts(table, "rows", self._contents[table.name]["rows"]).count()
+        return self.read(table).count() / max(written, 1)
+
+    def _merge(self, table: Table, newest: list[str]) -> None:
+        """Replace the newest parts by one, and likewise the deletions that came with them."""
+        entry = self._contents[table.name]
+        merged = f"{self._part}-{max(map(_merges, newest)) + 1:04d}"
+        live = self._live(table, newest)
+        deletions = [part for part in entry["deleted"] if part >= newest[0]]
+        entry["deleted"] = [part for part in entry["deleted"] if part < newest[0]]
+        del entry["rows"][-len(newest) :]
+        entry["ranges"] = {part: entry.get("ranges", {}).get(part, {}) for part in entry["rows"]}
+        if deletions and entry["rows"]:
+            keys = self._read_parts(table, "deleted", deletions).drop("part").distinct()
+            self._folder(table, "deleted", merged).write_table(keys)
+            entry["deleted"].append(merged)
+        order = (*table.partition_by, *table.ranged)
+        self._add_rows(table, merged, live.orderBy(*order) if order else live.hint("rebalance"))
+
+    def _add_rows(self, table: Table, part: str, rows: DataFrame) -> DataFrame:
+        entry = self._contents[table.name]
+        stored = self._folder(table, "rows", part).write_table(rows, table.partition_by)
+        if table.ranged:
+            spans = stored.agg(*(_span(F.col(name)).alias(name) for name in table.ranged))
+            entry.setdefault("ranges", {})[part] = spans.first().asDict()
+        entry["rows"].append(part)
+        return stored
+
+    def _folder(self, table: Table, kind: str, part: str) -> Folder:
+        return self._root / f"{table.name}/{kind}/part={part}"
 
 
 # An incremental job applies new rows to the tables of a batch.
@@ -146,13 +206,17 @@ Job = Callable[[Batch, DataFrame], None]
 
 
 class BatchStore:
-    """A folder of tables and the log of the batches that made them."""
+    """A folder of tables and the log of the batches that made them. See ``Batch.compact``."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 32) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, compact_every: int = 8, merge_parts: int = 16
+    ) -> None:
+        if merge_parts < 2:
+            raise ValueError("At least two parts must be merged at a time")
         self.spark = spark
         self.root = Folder(spark, path)
         self._log = self.root / "log"
-        self._compact_every = compact_every
+        self._compaction = (compact_every, merge_parts)
         self._known: dict[str, str] = {}
 
     def applied(self) -> list[str]:
@@ -170,15 +234,18 @@ class BatchStore:
         return self.snapshot().read(table)
 
     def apply(self, name: str, job: Job, rows: DataFrame) -> bool:
-        """Run ``job`` on ``rows`` as the batch ``name`` and commit; false if it was done before."""
+        """Run ``job`` on ``rows`` as the batch ``name`` and commit; false if it was done before.
+
+        Whatever the job materialises is released when the batch ends.
+        """
         applied = self.applied()
         if name in applied:
             return False
         position = len(applied) + 1
-        with temporary_folder(self.spark, "batch") as scratch:
-            batch = Batch(self.snapshot(), name, position, scratch)
+        batch = Batch(self.snapshot(), name, position)
+        with scratch_scope():
             job(batch, rows)
-        batch.compact(self._compact_every)
+        batch.compact(*self._compaction)
         if self.applied() != applied:
             raise ConcurrentRun(f"Another job wrote to {self.root.path} during batch {name}")
         self._log.publish_text(f"{position:08d}.{quote(name, safe='')}.json", batch.record())
@@ -190,3 +257,13 @@ class BatchStore:
             for record in found:
                 self._known[unquote(record.partition(".")[2].removesuffix(".json"))] = record
         return self._known
+
+
+def _span(values: Column) -> Column:
+    return F.array(F.min(values), F.max(values)).cast("array<string>")
+
+
+def _merges(part: str) -> int:
+    """How often the rows of a part named <position>-<attempt>[-<merges>] have been merged."""
+    suffix = "".join(part.split("-")[2:])
+    return int(suffix) if suffix.isdigit() else 0

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,10 @@ from pyspark.sql import types as T
 from coldledger.functions.sqltext import quote
 from coldledger.session import is_local
 
+# The scratch folders that the innermost ``scratch_scope`` will remove.
+_SCOPE: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+_PLANNING_ONLY: ContextVar[bool] = ContextVar("planning_only", default=False)
+
 
 class Folder:
     """A folder on any file system that Spark reaches: local, HDFS or an object store."""
@@ -41,6 +46,11 @@ class Folder:
         """The absolute location, with the file system's scheme."""
         return self._file_system.makeQualified(self._entry()).toUri().toString()
 
+    @property
+    def absolute_path(self) -> str:
+        """``uri`` without its escapes, as Spark lists files."""
+        return self._file_system.makeQualified(self._entry()).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._file_system.exists(self._entry(name))
@@ -105,35 +115,75 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new, empty folder that every executor can reach, removed when the application ends.
+    """A new, empty folder that every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    It lies under ``spark.checkpoint.dir``, which only a local session may leave unset. It is
+    removed at the end of the surrounding ``scratch_scope``, or else when the application ends.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    folder = Folder(spark, shared) / f"coldledger-{label}-{uuid.uuid4().hex}"
-    folder._file_system.mkdirs(folder._entry())
-    folder._file_system.deleteOnExit(folder._entry())
+    folder = _new_shared_folder(spark, label)
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all scratch folders made within the block, by its parallel jobs too, at its end.
+
+    A DataFrame that was made within the block must not be used afterwards.
+    """
+    made: list[Folder] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            _remove(folder)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """A scratch folder that is removed at the end of the block, for jobs that run without end."""
-    folder = scratch_folder(spark, label)
+    """A single scratch folder that is removed at the end of the block."""
+    folder = _new_shared_folder(spark, label)
     try:
         yield folder
     finally:
-        folder._file_system.delete(folder._entry(), True)
-        folder._file_system.cancelDeleteOnExit(folder._entry())
+        _remove(folder)
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage, for plans that read them several times.
+    """Compute ``rows`` once into a scratch folder, for plans that read them several times.
 
     The copy survives the loss of executors, and Spark knows its true size when it picks a join.
     """
+    if _PLANNING_ONLY.get():
+        return rows
     return (scratch_folder(rows.sparkSession, label) / "rows").write_table(rows)
+
+
+@contextmanager
+def planning_only() -> Iterator[None]:
+    """Let ``materialise`` compute nothing within the block, so that a whole plan can be shown."""
+    before = _PLANNING_ONLY.set(True)
+    try:
+        yield
+    finally:
+        _PLANNING_ONLY.reset(before)
+
+
+def _new_shared_folder(spark: SparkSession, label: str) -> Folder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    folder = Folder(spark, shared) / f"coldledger-{label}-{uuid.uuid4().hex}"
+    folder._file_system.mkdirs(folder._entry())
+    folder._file_system.deleteOnExit(folder._entry())
+    return folder
+
+
+def _remove(scratch: Folder) -> None:
+    scratch._file_system.delete(scratch._entry(), True)
+    scratch._file_system.cancelDeleteOnExit(scratch._entry())

@@ -2,7 +2,8 @@
 
 A run writes to ``<table>/run_id=<n>`` and never touches another run's files. Readers follow the
 ledger, so a run replaces tables by adding one small record, and one that fails or is killed before
-that leaves them as they were. The quarantine and the file audit keep the rows of all loaded runs.
+that leaves them as they were. The quarantine and the file audit keep the rows of all loaded runs
+until these are archived.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldledger.errors import MetricsUnavailable, TableNotFound
-from coldledger.storage.folders import Folder
+from coldledger.storage.batches import BatchStore
+from coldledger.storage.folders import Folder, scratch_scope
 from coldledger.storage.ledger import DEFAULT_LEASE_SECONDS, Ledger, Status, now
 
 QUARANTINE = "quarantine"
@@ -79,16 +82,42 @@ class Run:
         """This run's folder within the table ``name``."""
         return self._root / f"{name}/run_id={self.run_id}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         """Write this run's version of a table."""
-        rows.write.partitionBy(*partition_by).parquet(self.folder(name).path)
+        writer = rows.write.partitionBy(*partition_by).options(**(options or {}))
+        writer.parquet(self.folder(name).path)
         self.register(name, self.folder(name), rows.schema)
 
+    def write_split(
+        self, name: str, rows: DataFrame, flag: str, kept: bool, step: str = ""
+    ) -> DataFrame:
+        """Write rows split by a ``flag``, so that the ``kept`` half is the table as it lies.
+
+        Returns both halves as stored.
+        """
+        folder, half = self.folder(name) / step, f"{flag}={str(kept).lower()}"
+        stored = folder.write_table(rows, partition_by=[flag])
+        table = stored.where(F.col(flag) == kept).drop(flag)
+        if not folder.has(half):
+            (folder / half).write_table(table)
+        self.register(name, folder / half, table.schema)
+        return stored
+
     def register(self, name: str, folder: Folder, schema: T.StructType) -> None:
         """Make a folder that this run has written one of its tables."""
         path = folder.path.removeprefix(self._root.path + "/")
         self._written[name] = {"path": path, "schema": schema.jsonValue()}
 
+    def narrow(self, name: str, schema: T.StructType) -> None:
+        """Show only these columns of a table that this run has written."""
+        self._written[name]["schema"] = schema.jsonValue()
+
     def commit_load(self) -> None:
         """Replace the source data with everything written so far, all at once."""
         self._ledger.ensure_current(self.run_id)
@@ -116,11 +145,19 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, path)
         self.ledger = Ledger(self.root / "ledger", lease_seconds)
+        self.archive = BatchStore(spark, (self.root / "archive").path)
+
+    def reports(self) -> Warehouse:
+        """Where single reports keep their tables, so that their runs never gate the metrics."""
+        return Warehouse(self.spark, (self.root / "reports").path)
 
     @contextmanager
     def start_run(self, source: str) -> Iterator[Run]:
-        """Open a run. An error within the block is recorded as FAILED and raised again."""
-        with self.ledger.start(source) as run_id:
+        """Open a run. An error within the block is recorded as FAILED and raised again.
+
+        Whatever is materialised within the block is released at its end.
+        """
+        with self.ledger.start(source) as run_id, scratch_scope():
             run = Run(self.root, self.ledger, run_id)
             try:
                 yield run
@@ -145,6 +182,13 @@ class Warehouse:
             raise MetricsUnavailable(f"Metrics need a successful latest run, but {state}")
         return StoredTables(self.root, latest.loaded | latest.models)
 
+    def model(self, name: str) -> DataFrame:
+        """A model as the latest run that published it left it, whatever has happened since."""
+        for run in self.ledger.runs():
+            if name in run.models:
+                return StoredTables(self.root, run.models)[name]
+        raise TableNotFound(f"No run has published {name}")
+
     def loaded(self, name: str) -> DataFrame:
         """A raw, reference or audit table as the latest run that loaded it left it."""
         for run in self.ledger.runs():
@@ -153,8 +197,10 @@ class Warehouse:
         raise TableNotFound(f"No run has loaded {name}")
 
     def history(self, name: str) -> DataFrame:
-        """The quarantine or file audit of every run that loaded its source, with ``run_id``."""
-        parts = [run.loaded[name] for run in self.ledger.runs() if name in run.loaded]
+        """The quarantine or file audit of every loaded run that is not archived, with run_id."""
+        archived = set(map(int, self.archive.applied()))
+        live = (run for run in self.ledger.runs() if run.run_id not in archived)
+        parts = [run.loaded[name] for run in live if name in run.loaded]
         if not parts:
             raise TableNotFound(f"No run has loaded {name}")
         schema = T.StructType.fromJson(parts[0]["schema"])

@@ -1,90 +1,96 @@
-"""Reading arriving files as a stream, and running an incremental job on each micro-batch."""
+"""Watching a folder for files, and running an incremental job on each micro-batch of them.
+
+The stream carries the names of the files. Each micro-batch then treats its files as a build does:
+it checks their columns and pages, audits them, rejects a faulty one whole, and keeps every column
+of the others in the payload.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from coldledger import feeds
 from coldledger.declarations import Feed
-from coldledger.session import tune
-from coldledger.sources import provenance
-from coldledger.storage.batches import BatchStore, Job
-
-_CHANGE = "cdc_op STRING, cdc_ts STRING, cdc_seq BIGINT"
-
-# The raw payload columns of the files that each sender streams.
-PAYLOAD_SCHEMAS = {
-    feeds.POS: """txn_id STRING, txn_line_no BIGINT, basket_id STRING, outlet_code STRING,
-        channel STRING, sku_code STRING, event_ts STRING, qty BIGINT, quantity_units STRING,
-        uom STRING, unit_price DOUBLE, discount_amount DOUBLE, tax_amount DOUBLE,
-        payment_mode STRING, till_id BIGINT, cashier_id STRING, promo_code STRING,
-        loyalty_id STRING, source_file STRING, receipt_note STRING""",
-    feeds.TELEMETRY: """device_id STRING, vehicle_registration STRING, telemetry_vendor STRING,
-        firmware_version STRING, route_code STRING, warehouse_code STRING, gateway_id STRING,
-        reading_ts STRING, temp_value DOUBLE, temp_c DOUBLE, temp_f DOUBLE, temp_unit STRING,
-        humidity_pct DOUBLE, door_open_flag BIGINT, battery_pct DOUBLE, gps_lat DOUBLE,
-        gps_lon DOUBLE, signal_dbm BIGINT""",
-    feeds.WMS: """scan_id STRING, warehouse_code STRING, event_type STRING, order_number STRING,
-        sku_code STRING, batch_id STRING, qty_cases DOUBLE, pallet_id STRING, dock_door STRING,
-        operator_id STRING, handheld_device STRING, event_ts STRING""",
-    feeds.OUTLETS: f"""outlet_code STRING, outlet_name STRING, channel STRING,
-        outlet_format STRING, city STRING, route_code STRING, warehouse_code STRING,
-        credit_limit STRING, credit_terms_days BIGINT, gst_number STRING, status STRING,
-        {_CHANGE}""",
-    feeds.ORDERS: f"""order_number STRING, outlet_code STRING, warehouse_code STRING,
-        route_code STRING, order_date STRING, requested_delivery_date STRING, order_status STRING,
-        line_count DOUBLE, order_value_gross DOUBLE, discount_amount DOUBLE, tax_amount DOUBLE,
-        source_system STRING, {_CHANGE}""",
-}
+from coldledger.errors import InputError
+from coldledger.incremental.keys import FeedJob
+from coldledger.models.files import audit_files, rows_per_file
+from coldledger.session import together, tune
+from coldledger.sources import deliveries, provenance
+from coldledger.storage.batches import Batch, BatchStore, Table
+from coldledger.storage.folders import Folder, materialise
+
+FILE_AUDIT = Table("file_audit")
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream of the ``files`` of a feed that appear in an inbox."""
+
+    feed: Feed
+    inbox: Folder
+    files: DataFrame
 
 
 def read_arrivals(
     spark: SparkSession, path: str, feed: Feed, files_per_batch: int = 1000
-) -> DataFrame:
-    """The landed rows of the Parquet files that appear anywhere under ``path``.
+) -> Arrivals:
+    """The Parquet files that appear anywhere under ``path``, each once it has any bytes.
 
     That may be the feed's own landing folder, or files that already hold the provenance columns.
     """
-    stated = f"{feed.partition_column} DATE, file_path STRING, file_row BIGINT"
-    schema = T.StructType.fromDDL(f"{PAYLOAD_SCHEMAS[feed]}, {stated}")
-    columns, fallbacks = list(schema.names), provenance.from_file(feed)
-    for sent, declared in feed.sender_names:
-        schema.add(sent, schema[declared].dataType)
-        fallbacks[declared] = sent
-    return (
-        tune(spark)
-        .readStream.schema(schema)
+    inbox = Folder(tune(spark), path)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY")
         .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         .option("pathGlobFilter", "*.parquet")
-        .parquet(path)
-        .withColumns({name: F.coalesce(name, F.expr(value)) for name, value in fallbacks.items()})
-        .selectExpr(*columns)
+        .load(inbox.path)
+        .select(
+            F.lit(feed.name).alias("feed"),
+            F.substr("path", F.lit(len(inbox.absolute_path) + 2)).alias("name"),
+            F.col("length").alias("byte_count"),
+            provenance.file_path(F.col("path")).alias("file_path"),
+        )
     )
+    return Arrivals(feed, inbox, files)
 
 
 def follow(
-    stream: DataFrame, store: BatchStore, job: Job, interval: str | None = None
+    arrivals: Arrivals, store: BatchStore, job: FeedJob, interval: str | None = None, **references
 ) -> StreamingQuery:
-    """Start applying each micro-batch of ``stream`` to the store, exactly once.
+    """Start applying each micro-batch of arrivals to the store, exactly once.
 
     The query looks for files every ``interval``; without one it takes what is there and ends.
     Its checkpoint lies within the store, so starting it again resumes. Spark may then repeat the
     last micro-batch, which the store recognises by its number.
     """
+    feed, inbox = arrivals.feed, arrivals.inbox
+    if job.feed is not feed:
+        raise ValueError(f"The job takes {job.feed.name}, but the arrivals are {feed.name}")
+
+    def take_in(batch: Batch, files: DataFrame) -> None:
+        listing = materialise(deliveries.inspect_files(inbox, files, gathered=feed), "arrivals")
+        usable = deliveries.usable_files(listing, feed)
+        checked = job.store_checked(deliveries.checked_rows(inbox, usable, feed))
+
+        def audit() -> None:
+            verdicts = checked.selectExpr(f"{deliveries.ARRIVED_IN} AS file_path", "accepted")
+            audited = audit_files(listing, rows_per_file(verdicts, feed), [feed])
+            stored = batch.append(FILE_AUDIT, audited.withColumn("batch", F.lit(batch.name)))
+            changed = stored.where("reject_reason = 'ROW_COUNT_MISMATCH' AND read_error IS NULL")
+            if file := changed.first():
+                raise InputError(f"{file.file_path} changed while it was read; start again")
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        if not store.apply(f"stream-{batch_id}", job, rows):
-            # Stateful operators save their state only when their output is consumed.
-            rows.write.format("noop").mode("append").save()
+        rows = checked.drop(deliveries.ARRIVED_IN)
+        together(batch.spark, lambda: job.apply_checked(batch, rows, **references), audit)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (store.root / "checkpoint").path)
-        .foreachBatch(apply)
+        arrivals.files.writeStream.option("checkpointLocation", (store.root / "checkpoint").path)
+        .foreachBatch(lambda files, number: store.apply(f"stream-{number}", take_in, files))
         .trigger(**trigger)
         .start()
     )

@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coldledger.incremental.cycles import merge_cycles
 from coldledger.incremental.orders import merge_orders
 from coldledger.incremental.outlets import merge_history
 from coldledger.storage.batches import BatchStore
-from coldledger.streaming.arrivals import follow
+from coldledger.streaming.arrivals import Arrivals, follow
 
 
 def live_orders(
-    landed: DataFrame, store: BatchStore, interval: str | None = None
+    arrivals: Arrivals, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table of live orders current from arriving order changes."""
-    return follow(landed, store, merge_orders, interval)
+    return follow(arrivals, store, merge_orders, interval)
 
 
 def outlet_history(
-    landed: DataFrame, store: BatchStore, interval: str | None = None
+    arrivals: Arrivals, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the outlets' validity intervals current from arriving outlet changes."""
-    return follow(landed, store, merge_history, interval)
+    return follow(arrivals, store, merge_history, interval)
 
 
 def warehouse_cycles(
-    landed: DataFrame, store: BatchStore, interval: str | None = None
+    arrivals: Arrivals, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep completed and still open cycles current from arriving scans."""
-    return follow(landed, store, merge_cycles, interval)
+    return follow(arrivals, store, merge_cycles, interval)

@@ -1,7 +1,7 @@
 """Streams of van readings: hourly excursion counts, and gateways' sessions of activity.
 
 Readings land weeks late and none may be dropped, so there is no watermark. The payloads seen so
-far are kept in Spark's state store, and each micro-batch adjusts only the results that it touches.
+far are a stored table, and each micro-batch adjusts only the results that it touches.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from coldledger.analysis import gateways
 from coldledger.feeds import TELEMETRY
 from coldledger.functions.arithmetic import sums
 from coldledger.functions.timekeeping import utc_hour
+from coldledger.incremental.keys import validating
 from coldledger.incremental.totals import accumulate
 from coldledger.models import cold_chain
-from coldledger.operators.staging import payload_identity
-from coldledger.operators.validation import accept_rows
 from coldledger.storage.batches import Batch, BatchStore, Table
-from coldledger.streaming.arrivals import follow
+from coldledger.storage.folders import materialise
+from coldledger.streaming.arrivals import Arrivals, follow
 
+SEEN = Table("seen_readings", key=("reading_micros", "device_id", "payload_digest"))
 HOURLY = Table("cold_chain_hourly", key=("warehouse_code", "hour_start"))
 SESSIONS = Table("gateway_sessions", key=("gateway_id",))
 
@@ -28,38 +29,23 @@ _HOURLY_COUNTS = ("readings", "valid_readings", "excursion_readings", "below_ban
 
 
 def hourly_excursions(
-    landed: DataFrame, store: BatchStore, interval: str | None = None
+    arrivals: Arrivals, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``HOURLY`` current: readings and excursions per warehouse and UTC hour."""
-    columns = ("warehouse_code", "corrected_ts", "temperature_c", "is_excursion", "is_below_band")
-    return follow(new_readings(landed, *columns), store, _add_hours, interval)
+    return follow(arrivals, store, _add_hours, interval)
 
 
 def gateway_sessions(
-    landed: DataFrame, store: BatchStore, interval: str | None = None
+    arrivals: Arrivals, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``SESSIONS`` current. A late reading may extend a session or join two."""
-    columns = ("gateway_id", "corrected_ts", "reading_date")
-    return follow(new_readings(landed, *columns), store, _extend_sessions, interval)
-
-
-def new_readings(landed: DataFrame, *columns: str) -> DataFrame:
-    """These columns of the telemetry fact, for each valid payload in the batch that first has it.
-
-    ``dropDuplicates`` would shuffle every copy of a hot payload to one task. An aggregation
-    combines copies first, and a payload is new if all of them arrived in the same micro-batch.
-    """
-    return (
-        cold_chain.telemetry_fact(accept_rows(landed, TELEMETRY))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*payload_identity(TELEMETRY), *columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*columns)
-    )
+    return follow(arrivals, store, _extend_sessions, interval)
 
 
-def _add_hours(batch: Batch, readings: DataFrame) -> None:
+@validating(TELEMETRY)
+def _add_hours(batch: Batch, accepted: DataFrame) -> None:
+    columns = ("warehouse_code", "corrected_ts", "temperature_c", "is_excursion", "is_below_band")
+    readings = _new_readings(batch, accepted, *columns)
     deltas = readings.groupBy("warehouse_code", utc_hour("corrected_ts").alias("hour_start")).agg(
         *cold_chain.counts(*_HOURLY_COUNTS), F.max("temperature_c").alias("max_temperature_c")
     )
@@ -67,9 +53,23 @@ def _add_hours(batch: Batch, readings: DataFrame) -> None:
     accumulate(batch, HOURLY, deltas, [*sums(*_HOURLY_COUNTS), highest])
 
 
-def _extend_sessions(batch: Batch, readings: DataFrame) -> None:
-    spans = batch.keep(gateways.daily_activity(readings))
+@validating(TELEMETRY)
+def _extend_sessions(batch: Batch, accepted: DataFrame) -> None:
+    readings = _new_readings(batch, accepted, "gateway_id", "corrected_ts", "reading_date")
+    spans = materialise(gateways.daily_activity(readings), "spans")
     if batch.before.has(SESSIONS):
         touched = batch.delete(SESSIONS, spans)
         spans = spans.unionByName(batch.before.look_up(SESSIONS, touched))
     batch.append(SESSIONS, gateways.join_sessions(spans))
+
+
+def _new_readings(batch: Batch, accepted: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the telemetry fact, once for each payload that no batch has had before."""
+    fact = cold_chain.telemetry_fact(accepted)
+    readings = fact.withColumn("reading_micros", F.unix_micros("reading_ts"))
+    readings = readings.select(*SEEN.key, *columns).distinct()
+    if batch.before.has(SEEN):
+        readings = materialise(readings, "readings")
+        known = batch.before.look_up(SEEN, readings.select(*SEEN.key))
+        readings = readings.join(known, list(SEEN.key), "left_anti")
+    return batch.append(SEEN, readings)

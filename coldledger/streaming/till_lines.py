@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,22 +12,22 @@ from coldledger.incremental.sales import add_to_totals
 from coldledger.models import sales
 from coldledger.operators.frames import union_all
 from coldledger.storage.batches import Batch, BatchStore, Table
-from coldledger.streaming.arrivals import follow
+from coldledger.streaming.arrivals import Arrivals, follow
 
 RAW_LINES = Table(POS.raw_table)
 
 
-def ingest(landed: DataFrame, store: BatchStore, interval: str | None = None) -> StreamingQuery:
+def ingest(arrivals: Arrivals, store: BatchStore, interval: str | None = None) -> StreamingQuery:
     """Write each arriving line once: to ``RAW_LINES`` if it is valid, else to the quarantine."""
-    return follow(landed, store, _append_lines, interval)
+    return follow(arrivals, store, _append_lines, interval)
 
 
 def daily_sales(
-    landed: DataFrame, store: BatchStore, interval: str | None = None, *, outlet_history: DataFrame
+    arrivals: Arrivals, store: BatchStore, interval: str | None = None, *, outlet_history: DataFrame
 ) -> StreamingQuery:
     """Keep the running totals per day, channel and warehouse current. No line is too late."""
-    job = partial(add_to_totals, outlets=sales.index_outlets(outlet_history))
-    return follow(landed, store, job, interval)
+    outlets = sales.index_outlets(outlet_history)
+    return follow(arrivals, store, add_to_totals, interval, outlets=outlets)
 
 
 def ingest_summary(store: BatchStore) -> DataFrame:
@@ -49,6 +47,6 @@ def ingest_summary(store: BatchStore) -> DataFrame:
     )
 
 
-@validating(POS)
+@validating(POS, keeps_evidence=True)
 def _append_lines(batch: Batch, rows: DataFrame) -> None:
     batch.append(RAW_LINES, rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import threading
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,6 +13,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_PRINTING = threading.Lock()
+
 
 def run_sql(statement: str, tables_dir: Path | str) -> pa.Table:
     """Run a DuckDB statement with every table of the folder as a view."""
@@ -23,7 +26,7 @@ def run_sql(statement: str, tables_dir: Path | str) -> pa.Table:
 
 def physical_plan(rows: DataFrame) -> str:
     """The formatted plan, without the numbers that Spark gives to columns."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return re.sub(r"#\d+L?", "", printed.getvalue())
 

@@ -30,9 +30,12 @@ def write_text(root: Path, path: str, *lines: str) -> Path:
 
 def write_small_business(root: Path, with_manifest: bool = True) -> Path:
     """A complete data folder with one instance of each defect, in the ERP's own layout."""
-    sale = line("TX-OLD", event_ts="2025-09-29T19:00:00Z")
-    old_lines = [sale, sale, line("TX-TWICE"), line("TX-TWICE", qty=4), line(None)]
-    land(root, "pos_transactions/ingest_date=2025-09-30/a.parquet", old_lines)
+    # A till sends its evening export twice. The second time it has corrected a discount, and adds
+    # a line of a channel that does not exist.
+    export = [line("TX-TWICE"), line("TX-OLD", event_ts="2025-09-29T19:00:00Z")]
+    again = [line("TX-KIOSK", channel="KIOSK"), export[1], export[0] | {"discount_amount": 2.0}]
+    land(root, "pos_transactions/ingest_date=2025-09-30/a.parquet", export)
+    land(root, "pos_transactions/ingest_date=2025-09-30/b.parquet", again)
     new = line(event_ts="2025-10-03T05:00:00Z", quantity_units="2", uom="CS", channel="MT")
     del new["qty"]
     new_lines = [new | {"txn_id": "TX-CASE"}, new | {"txn_id": "TX-ODD", "sku_code": "SKU-2"}]

@@ -3,18 +3,45 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from coldledger.declarations import Feed
-from coldledger.feeds import PRODUCTS
-from coldledger.streaming.arrivals import PAYLOAD_SCHEMAS
+from coldledger.feeds import FEEDS, ORDERS, OUTLETS, POS, PRODUCTS, TELEMETRY, WMS
 
 _ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "DOUBLE": pa.float64()}
-_PRODUCT_PAYLOAD = """sku_code STRING, product_name STRING, category STRING, brand STRING,
-    case_pack DOUBLE, mrp DOUBLE, list_price DOUBLE, gst_rate_pct DOUBLE, shelf_life_days BIGINT,
-    is_chilled BIGINT, status STRING, cdc_op STRING, cdc_ts STRING, cdc_seq BIGINT"""
+_CHANGE = "cdc_op STRING, cdc_ts STRING, cdc_seq BIGINT"
+
+# The raw payload columns of each feed table.
+_PAYLOADS = {
+    POS: """txn_id STRING, txn_line_no BIGINT, basket_id STRING, outlet_code STRING,
+        channel STRING, sku_code STRING, event_ts STRING, qty BIGINT, quantity_units STRING,
+        uom STRING, unit_price DOUBLE, discount_amount DOUBLE, tax_amount DOUBLE,
+        payment_mode STRING, till_id BIGINT, cashier_id STRING, promo_code STRING,
+        loyalty_id STRING, source_file STRING, receipt_note STRING""",
+    TELEMETRY: """device_id STRING, vehicle_registration STRING, telemetry_vendor STRING,
+        firmware_version STRING, route_code STRING, warehouse_code STRING, gateway_id STRING,
+        reading_ts STRING, temp_value DOUBLE, temp_c DOUBLE, temp_f DOUBLE, temp_unit STRING,
+        humidity_pct DOUBLE, door_open_flag BIGINT, battery_pct DOUBLE, gps_lat DOUBLE,
+        gps_lon DOUBLE, signal_dbm BIGINT""",
+    WMS: """scan_id STRING, warehouse_code STRING, event_type STRING, order_number STRING,
+        sku_code STRING, batch_id STRING, qty_cases DOUBLE, pallet_id STRING, dock_door STRING,
+        operator_id STRING, handheld_device STRING, event_ts STRING""",
+    OUTLETS: f"""outlet_code STRING, outlet_name STRING, channel STRING,
+        outlet_format STRING, city STRING, route_code STRING, warehouse_code STRING,
+        credit_limit STRING, credit_terms_days BIGINT, gst_number STRING, status STRING,
+        {_CHANGE}""",
+    ORDERS: f"""order_number STRING, outlet_code STRING, warehouse_code STRING,
+        route_code STRING, order_date STRING, requested_delivery_date STRING, order_status STRING,
+        line_count DOUBLE, order_value_gross DOUBLE, discount_amount DOUBLE, tax_amount DOUBLE,
+        source_system STRING, {_CHANGE}""",
+    PRODUCTS: f"""sku_code STRING, product_name STRING, category STRING, brand STRING,
+        case_pack DOUBLE, mrp DOUBLE, list_price DOUBLE, gst_rate_pct DOUBLE,
+        shelf_life_days BIGINT, is_chilled BIGINT, status STRING, {_CHANGE}""",
+}
 
 
 def line(txn_id: str | None = "TX1", **changes) -> dict:
@@ -65,8 +92,8 @@ def change(cdc_op: str, cdc_ts: str, cdc_seq: int, **attributes) -> dict:
 
 def feed_table(feed: Feed, rows: list[dict]) -> pa.Table:
     """Rows as a feed table; those without provenance land in one file on 1 September."""
-    payload = _PRODUCT_PAYLOAD if feed is PRODUCTS else PAYLOAD_SCHEMAS[feed]
-    columns = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, payload.split(","))}
+    payload = map(str.split, _PAYLOADS[feed].split(","))
+    columns = {name: _ARROW_TYPES[kind] for name, kind in payload}
     provenance = {
         feed.partition_column: pa.date32(),
         "file_path": pa.string(),
@@ -83,3 +110,11 @@ def feed_table(feed: Feed, rows: list[dict]) -> pa.Table:
 def landed(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:
     """``feed_table`` as a DataFrame."""
     return spark.createDataFrame(feed_table(feed, rows))
+
+
+def write_feed_tables(folder: Path, rows: dict[Feed, list[dict]]) -> str:
+    """Write every feed's table, empty unless rows are given for it; the folder."""
+    folder.mkdir(exist_ok=True)
+    for feed in FEEDS:
+        pq.write_table(feed_table(feed, rows.get(feed, [])), folder / f"{feed.name}.parquet")
+    return str(folder)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -14,16 +16,20 @@ from coldledger.errors import (
     InputError,
     InvalidParameter,
     MetricsUnavailable,
+    TimedOut,
     UnknownMetric,
     UnsupportedMetric,
 )
 from coldledger.metrics import catalogue
+from coldledger.metrics.deadline import within_time
 from coldledger.metrics.parameters import Parameters
 from coldledger.metrics.service import MetricService
 from coldledger.plans.build import build, build_folder
 from coldledger.plans.graph import MODELS
 from coldledger.quality.runs import published_models
+from coldledger.queries import cold_chain, ingestion
 from coldledger.sources.landing import LandingFolder
+from coldledger.storage import folders
 from coldledger.storage.folders import Folder
 from coldledger.storage.warehouse import QUARANTINE, StoredTables, Warehouse
 from tests.comparison import assert_same_rows, physical_plan, tuples
@@ -80,7 +86,7 @@ def test_building_again_replaces_the_models_and_keeps_the_evidence(warehouse):
         assert_same_rows(rows, earlier[name])
     assert tuples(published_models(warehouse), "model") == [(name,) for name in sorted(MODELS)]
     assert [check["passed"] for check in second.details["invariants"]] == [True] * 6
-    assert tuples(warehouse.history(QUARANTINE), "run_id", "file_row") == [(1, 5), (2, 5)]
+    assert tuples(warehouse.history(QUARANTINE), "run_id", "file_row") == [(1, 1), (2, 1)]
 
 
 def test_published_tables_can_be_queried_in_sql(spark, warehouse):
@@ -108,6 +114,10 @@ def test_a_missing_manifest_fails_and_an_ingest_only_run_serves_no_metric(spark,
     with pytest.raises(MetricsUnavailable, match="run 2 is INGESTED"):
         MetricService(warehouse).request("cycles")
 
+    build(LandingFolder(spark, tmp_path / "b"), warehouse, models=["warehouse_cycles"])
+    with pytest.raises(MetricsUnavailable, match="left out outlet_history"):
+        MetricService(warehouse).request("outlets")
+
 
 @pytest.mark.parametrize(
     ("filters", "channels"),
@@ -147,6 +157,7 @@ def test_the_quarter_follows_the_as_of_date(service):
         ({"metric": "sales", "channel": "mt"}, InvalidParameter),
         ({"metric": "sales", "limit": 0}, InvalidParameter),
         ({"metric": "sales", "limit": 5001}, InvalidParameter),
+        ({"metric": "sales", "time_limit": 0}, InvalidParameter),
     ],
 )
 def test_requests_are_refused_with_a_reason(service, request_, refusal):
@@ -170,7 +181,7 @@ def test_the_commands_print_json(warehouse, capsys):
         return json.loads(capsys.readouterr().out)
 
     (traced,) = printed("metric", "trace", "--lookup-key", "TX-OLD")["rows"]
-    assert (traced["file_row"], traced["schema_version"]) == (1, "pos-v1")
+    assert (traced["file_row"], traced["schema_version"]) == (2, "pos-v1")
     assert printed("filters")["last_day"] == "2025-12-31"
     assert [run["status"] for run in printed("runs")] == ["SUCCESS", "SUCCESS"]
     assert [row["list_name"] for row in printed("problems")] == ["conflicts", "files", "quarantine"]
@@ -191,6 +202,72 @@ def test_a_report_can_be_run_from_the_command_line(spark, awkward_tables, tmp_pa
     assert printed["rows"] == pq.read_table(tmp_path / "result").num_rows
 
 
+def test_a_report_from_the_command_line_keeps_its_tables(spark, awkward_tables, tmp_path, capsys):
+    places = ["--tables", awkward_tables, "--output", str(tmp_path / "result")]
+    assert cli.main(["report", "cold_chain.cold_chain_daily", *places]) == 0
+    printed = json.loads(capsys.readouterr().out)
+    assert printed["store"] == str(tmp_path / "result-store")
+    kept = Warehouse(spark, printed["store"]).reports().model("cold_chain_daily")
+    assert kept.count() == printed["rows"]
+
+
+def test_reports_into_the_same_folder_hide_no_model(spark, awkward_tables, warehouse, service):
+    before = [service.request(metric).rows for metric in ("outlets", "cold")]
+    daily = cold_chain.cold_chain_daily(spark, awkward_tables, warehouse.root.path)
+    ingestion.ingest_wms_rows(spark, awkward_tables, warehouse.root.path)
+    assert [service.request(metric).rows for metric in ("outlets", "cold")] == before
+    assert_same_rows(warehouse.reports().model("cold_chain_daily"), daily)
+
+
+def test_requests_and_builds_leave_no_scratch_behind(spark, service, tmp_path, monkeypatch):
+    made, make = [], folders._new_shared_folder
+
+    def watched(*arguments) -> Folder:
+        made.append(folder := make(*arguments))
+        return folder
+
+    monkeypatch.setattr(folders, "_new_shared_folder", watched)
+    assert service.request("cycles").rows[0]["median_cycle_minutes"] == 45
+    assert len(made) == 1
+    source = LandingFolder(spark, write_small_business(tmp_path))
+    build(source, Warehouse(spark, tmp_path / "out"), models=["warehouse_cycles"])
+    assert len(made) > 1
+    assert not any(folder.has("") for folder in made)
+
+
+def test_every_metric_can_be_previewed_without_a_job(spark, service):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "previews")
+    shown = [service.preview(metric.name, channel="MT") for metric in catalogue.SUPPORTED_METRICS]
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert context.statusTracker().getJobIdsForGroup("previews") == []
+    assert all(table in each["query"] for each in shown for table in each["inputs"])
+    assert all(part in shown[0]["query"] for part in ("= MT", "2025-01-01", "2026-06-30"))
+    assert shown[0]["owner"] == "Finance"
+
+
+def test_a_timed_out_request_changes_no_later_answer(service):
+    before = service.request("cycles").rows
+    with pytest.raises(TimedOut):
+        service.request("cycles", time_limit=0.001)
+    assert service.request("cycles").rows == before
+
+
+def test_a_time_limit_stops_its_own_work_and_no_other(spark):
+    def nap(seconds: int) -> int:
+        asleep = f"reflect('java.lang.Thread', 'sleep', {seconds}000L)"
+        return len(spark.range(0, 1, 1, 1).selectExpr(asleep).collect())
+
+    started = time.monotonic()
+    with ThreadPoolExecutor() as pool:
+        other = pool.submit(within_time, spark, 600, lambda: nap(4))
+        with pytest.raises(TimedOut):
+            within_time(spark, 2, lambda: nap(300))
+    assert other.result() == 1
+    assert time.monotonic() - started < 100
+
+
 def test_the_metric_documentation_is_current():
     written = (Path(__file__).parents[1] / "docs" / "metrics.md").read_text()
     assert written.strip() == catalogue.as_markdown().strip()

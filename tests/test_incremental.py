@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import random
+import shutil
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from coldledger import cli
@@ -15,8 +19,12 @@ from coldledger.feeds import ORDERS, OUTLETS, POS
 from coldledger.incremental import orders, outlets, sales
 from coldledger.incremental.keys import QUARANTINE
 from coldledger.models.sales import index_outlets
+from coldledger.operators.validation import reject_rows
+from coldledger.queries import increments
+from coldledger.queries.sql import statement
+from coldledger.sources.tables import FeedTables
 from coldledger.storage.batches import BatchStore, Table
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 from tests.rows import change, landed, line
 
 STOCK = Table("stock", key=("item",))
@@ -59,6 +67,72 @@ def test_a_few_deletions_do_not_cause_a_rewrite(spark, store):
     assert any("part=00000001" in path for path in store.read(STOCK).inputFiles())
 
 
+def test_parts_are_merged_whether_or_not_rows_are_deleted(spark, tmp_path):
+    store, journal = BatchStore(spark, tmp_path, compact_every=99, merge_parts=2), Table("journal")
+    dice, expected = random.Random(1), {}
+
+    def restock_and_note(batch, rows) -> None:
+        restock(batch, rows)
+        batch.append(journal, rows)
+
+    for number in range(7):
+        amounts = {item: dice.randrange(3) for item in dice.sample("abcdef", 3)}
+        store.apply(str(number), restock_and_note, stock(spark, **amounts))
+        expected |= amounts
+        assert dict(tuples(store.read(STOCK))) == {item: n for item, n in expected.items() if n}
+    assert store.read(journal).count() == 21
+    assert parts_read(store.read(journal)) == {4, 6, 7}
+
+
+def parts_read(rows) -> set[int]:
+    """The positions of the batches whose rows a plan reads."""
+    stored = (path for path in rows.inputFiles() if "/rows/part=" in path)
+    return {int(path.partition("part=")[2][:8]) for path in stored}
+
+
+def test_one_late_key_does_not_widen_a_look_up_to_the_whole_store(spark, tmp_path):
+    store = BatchStore(spark, tmp_path)
+    for day in range(1, 10):
+        store.apply(str(day), restock, stock(spark, **{f"{day}{item}": day for item in "abc"}))
+
+    found = store.snapshot().look_up(STOCK, stock(spark, **{"2b": 0, "9a": 0}).select("item"))
+
+    assert tuples(found) == [("2b", 2), ("9a", 9)]
+    assert parts_read(found) == {2, 9}
+    assert "LessThanOrEqual(item,2b)" in physical_plan(found)
+
+
+@pytest.mark.parametrize(
+    ("report", "feed", "stated_by", "columns"),
+    [
+        (increments.merge_sales_increment, POS, None, "txn_id line_state gross_sales_inr"),
+        (increments.merge_outlet_history, OUTLETS, "outlet_history", "valid_from valid_to channel"),
+        (increments.merge_order_changes, ORDERS, None, "batch_month live_orders"),
+        (increments.refresh_sales_daily, POS, None, "business_date lines_after gross_after"),
+    ],
+)
+def test_a_rerun_takes_in_what_has_landed_since_and_nothing_twice(
+    spark, awkward_tables, tmp_path, report, feed, stated_by, columns
+):
+    tables, output = shutil.copytree(awkward_tables, tmp_path / "tables"), str(tmp_path / "out")
+    path = tables / f"{feed.name}.parquet"
+    whole = pq.read_table(path, filters=pc.month(pc.field(feed.partition_column)) == 12)
+    last_day = pc.max(whole[feed.partition_column])
+    early = whole[: whole.num_rows // 2].filter(pc.field(feed.partition_column) < last_day)
+    assert early.num_rows > 0
+
+    for landed_so_far in (early, whole, whole):
+        pq.write_table(landed_so_far, path)
+        result = report(spark, str(tables), output)
+
+    expected = run_sql(statement(stated_by or report.__name__), tables)
+    assert_same_rows(result.select(columns.split()), expected.select(columns.split()))
+    store = BatchStore(spark, output)
+    assert [name.partition("+")[1] for name in store.applied()[-2:]] == ["", "+"]
+    rejected = reject_rows(FeedTables(spark, tables).landed(feed), feed)
+    assert_same_rows(store.read(QUARANTINE).drop("batch"), rejected)
+
+
 def test_a_stopped_batch_is_invisible_and_a_repeated_one_is_skipped(spark, store):
     def crash(batch, rows) -> None:
         restock(batch, rows)

@@ -15,7 +15,7 @@ from coldledger.errors import InputError
 from coldledger.feeds import POS, WMS
 from coldledger.plans.ingest import ingest_feeds
 from coldledger.quality.runs import loaded_partitions
-from coldledger.sources import footers, landing
+from coldledger.sources import parquet_files
 from coldledger.sources.landing import LandingFolder
 from coldledger.storage.warehouse import FILE_AUDIT, QUARANTINE, Warehouse
 from tests.comparison import records, tuples
@@ -130,13 +130,69 @@ def test_a_file_with_an_unusual_column_type_loads_beside_others(spark, tmp_path,
     }
 
 
-@pytest.mark.parametrize("as_if_many_and_large", [False, True])
-def test_randomly_damaged_files_are_rejected_whole(
-    spark, tmp_path, monkeypatch, as_if_many_and_large
-):
-    if as_if_many_and_large:
-        monkeypatch.setattr(footers, "_LARGEST_TRIAL_BYTES", 0)
-        monkeypatch.setattr(landing, "_MOST_NAMED_FILES", 0)
+def test_a_page_that_claims_two_gigabytes_costs_only_its_own_file(spark, tmp_path):
+    rows = [line(f"TX{number}") for number in range(6)]
+    land(tmp_path, f"{DAY}/sound.parquet", rows, row_group_size=2)
+    path = land(tmp_path, f"{DAY}/bomb.parquet", rows, row_group_size=2, use_dictionary=False)
+    page = pq.read_metadata(path).row_group(2).column(0).data_page_offset
+    content = bytearray(path.read_bytes())
+    # The header's second field is the uncompressed size, which takes one byte before the change.
+    assert content[page : page + 3] == b"\x15\x00\x15" and content[page + 3] < 0x80
+    content[page + 3 : page + 4] = b"\xfe\xff\xff\xff\x0f"
+    path.write_bytes(content)
+
+    tables = ingest_feeds(LandingFolder(spark, tmp_path), Warehouse(spark, tmp_path / "out"), [POS])
+
+    assert tuples(tables[FILE_AUDIT], "file_path", "status") == [
+        (f"raw/{DAY}/bomb.parquet", "REJECTED_FILE"),
+        (f"raw/{DAY}/sound.parquet", "OK"),
+    ]
+    loaded = tuples(tables[POS.raw_table], "txn_id", "file_row")
+    assert loaded == [(f"TX{number}", number + 1) for number in range(6)]
+    assert not list(tmp_path.glob("out/*/*/whole_files"))
+
+
+class FailingStore:
+    """A file system, and its only open file, whose first reads time out."""
+
+    def __init__(self, failures: int) -> None:
+        self.failures = failures
+
+    def open_input_file(self, path: str) -> FailingStore:
+        self.file = pa.OSFile(path)
+        self.size, self.close = self.file.size, self.file.close
+        return self
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        self.failures -= 1
+        if self.failures >= 0:
+            raise OSError("timed out")
+        return self.file.read_at(count, offset)
+
+
+def test_a_storage_fault_is_retried_and_never_taken_for_damage(tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_files, "_RETRY_SECONDS", (0, 0))
+    land(tmp_path, "a.parquet", [line()])
+    files = parquet_files.ParquetFiles(tmp_path.as_uri())
+
+    files._location = (FailingStore(2), str(tmp_path))
+    assert files.try_out("raw/a.parquet", 0) == [{}]
+    files._location = (FailingStore(3), str(tmp_path))
+    with pytest.raises(parquet_files.StorageFault, match="timed out"):
+        files.try_out("raw/a.parquet", 0)
+
+
+def test_a_file_that_is_spoilt_during_the_run_is_rejected_whole(spark, tmp_path):
+    land(tmp_path, f"{DAY}/sound.parquet", [line("sound")])
+    path = land(tmp_path, f"{DAY}/spoilt.parquet", [line("half"), line("lost")], row_group_size=1)
+    source = LandingFolder(spark, tmp_path)
+    source.listing(POS)
+    damage_second_row_group(path)
+    tables = ingest_feeds(source, Warehouse(spark, tmp_path / "out"), [POS])
+    assert tuples(tables[POS.raw_table], "txn_id") == [("sound",)]
+
+
+def test_randomly_damaged_files_are_rejected_whole(spark, tmp_path):
     dice = random.Random(2)
     rows = [line(f"TX{number % 133}", sku_code=f"SKU-{number % 37}") for number in range(600)]
     for number in range(150):

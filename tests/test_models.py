@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -88,9 +89,8 @@ def test_the_first_published_week_reaches_twelve_days_back(spark):
     accepted = accept_rows(landed(spark, POS, rows), POS)
     report = spark.sql(f"SELECT DATE '{anchor}' week_ending, 'GT' channel, 5.0 gross_sales_inr")
 
-    weeks = finance.finance_reconciliation(
-        accepted, stage(accepted, POS), report, calendar(spark, date(2025, 9, 8), 7)
-    )
+    lines = accepted, stage(accepted, POS), accepted.limit(0)
+    weeks = finance.finance_reconciliation(*lines, report, calendar(spark, date(2025, 9, 8), 7))
 
     # All four lines were sold on 1 September, which is thirteen days before the anchor.
     columns = ("week_ending", "raw_ingest_sales", "date_effect", "total_variance", "partial_week")
@@ -119,6 +119,26 @@ def test_a_spike_is_flagged_only_against_a_long_and_varied_baseline(spark):
     assert tuples(sales.sales_anomalies(daily), "channel", "baseline_days") == [("varied", 14)]
 
 
+def test_a_large_and_nearly_flat_series_is_judged_exactly(spark):
+    # In thousandths above the level, the baseline has a mean of 0 and a deviation of 1.
+    level, baseline = Decimal("100000000000.1"), [-1, 1] * 7 + [0]
+    last_days = {"far": 18, "on the limit": 3, "just above": Decimal("3.000000001"), "low": -3}
+    rows = [
+        (channel, date(2025, 9, 1) + timedelta(day), level + Decimal(steps) / 1000)
+        for channel, last in last_days.items()
+        for day, steps in enumerate([*baseline, last])
+    ]
+    daily = spark.createDataFrame(
+        rows, "channel STRING, business_date DATE, gross_sales_inr DECIMAL(38,12)"
+    )
+    assert tuples(sales.sales_anomalies(daily), "channel", "z_score") == [
+        ("far", pytest.approx(18, rel=1e-12)),
+        ("just above", pytest.approx(3.000000001, rel=1e-12)),
+    ]
+    clipped = expected_sales.clipped_baseline(sales.daily_series(daily, ["channel"]), ["channel"])
+    assert tuples(clipped.where("rounds > 0"), "channel", "kept_days") == [("far", 15)]
+
+
 def test_clipping_goes_on_until_nothing_is_removed(spark):
     series = {
         "masked": [10.0, 11.0] * 20 + [8.0**power for power in range(2, 14)],

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coldledger.feeds import FEEDS, POS
 from coldledger.operators.sequences import with_neighbours
-from coldledger.queries import anomalies, cold_chain, common, scans
-from coldledger.sources import tables as feed_tables
+from coldledger.plans.build import build
+from coldledger.queries import anomalies, cold_chain, common, finance, sales, scans
 from coldledger.sources.tables import FeedTables
-from tests.comparison import assert_same_rows, physical_plan
+from coldledger.storage.warehouse import Warehouse
+from tests.comparison import physical_plan
 
 
 def operators(rows) -> list[str]:
@@ -46,18 +50,18 @@ def test_gaps_are_found_without_pairing_gateways_with_the_calendar(spark, awkwar
     assert not {"BroadcastNestedLoopJoin", "CartesianProduct"} & set(steps)
 
 
-def test_a_small_table_is_dealt_out_before_it_is_validated(spark, awkward_tables, monkeypatch):
-    as_it_lies = FeedTables(spark, awkward_tables).accepted(POS)
-    monkeypatch.setattr(feed_tables, "_WORTH_SPREADING_BYTES", 0)
-    dealt = FeedTables(spark, awkward_tables).accepted(POS)
-    assert operators(dealt).index("Exchange") < operators(dealt).index("Filter")
-    assert_same_rows(dealt, as_it_lies)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_validation_has_the_same_plan_at_every_size(spark, sample_tables, scale):
+    tables = FeedTables(spark, Path(sample_tables).with_name(scale))
+    assert "Exchange" not in operators(tables.accepted(POS))
 
 
-def test_the_timeline_of_a_single_hot_key_is_spread_over_all_tasks(spark):
+@pytest.mark.parametrize("millis_apart", [10_000, 20])
+def test_the_timeline_of_a_single_hot_key_is_spread_over_all_tasks(spark, millis_apart):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    points = session.range(40_000).selectExpr("'hot' AS key", "timestamp_seconds(id * 10) AS time")
+    time = f"timestamp_millis(id * {millis_apart}) AS time"
+    points = session.range(40_000).selectExpr("'hot' AS key", time)
 
     timeline = with_neighbours(points, "key", "time", following=["time"])
 
@@ -68,9 +72,74 @@ def test_the_timeline_of_a_single_hot_key_is_spread_over_all_tasks(spark):
 
 def test_a_fact_is_stored_by_month_in_order_of_day(spark, awkward_tables, tmp_path):
     scans.wms_scan_fact(spark, awkward_tables, str(tmp_path))
-    files = list(tmp_path.glob("wms_scan_fact/run_id=1/stored_month=*/*.parquet"))
+    files = list(tmp_path.glob("reports/wms_scan_fact/run_id=1/stored_month=*/*.parquet"))
     assert files
     for path in files:
         days = pq.ParquetFile(path).read()["business_date"].to_pylist()
         assert days == sorted(days)
         assert path.parent.name == f"stored_month={days[0]:%Y-%m}-01"
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plans of all the tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
+def scans_of(column: str, plans: list[str]) -> int:
+    """How many scans read a column, such as one that only a landed feed has."""
+    return len(re.findall(rf"ReadSchema: .*\b{column}:", "\n".join(plans)))
+
+
+def test_a_build_shuffles_all_lines_once_for_staging_conflicts_and_finance(
+    spark, awkward_tables, tmp_path, written
+):
+    models = ["finance_reconciliation", "key_conflict_report"]
+    build(FeedTables(spark, awkward_tables), Warehouse(spark, tmp_path), models=models)
+    by_key = re.findall(r"hashpartitioning\(txn_id, txn_line_no, \d", "\n".join(written))
+    from_all = [plan for plan in written if "raw_pos" in plan and "disputed_pos" not in plan]
+    assert len(by_key) == 2
+    assert sum(plan.count("hashpartitioning(txn_id") for plan in from_all) == 1
+
+
+def test_the_finance_report_validates_once_and_groups_all_lines_by_key_once(
+    spark, awkward_tables, written
+):
+    finance.finance_reconciliation(spark, awkward_tables)
+    assert scans_of("receipt_note", written) == 1
+    assert len(re.findall(r"hashpartitioning\(txn_id, txn_line_no, \d", "\n".join(written))) == 1
+
+
+@pytest.mark.parametrize(
+    ("report", "raw_column"),
+    [
+        (cold_chain.gateway_outage_spans, "temp_f"),
+        (anomalies.anomalies_with_feed_status, "quantity_units"),
+    ],
+)
+def test_reports_with_feed_status_validate_once(spark, awkward_tables, written, report, raw_column):
+    result = physical_plan(report(spark, awkward_tables))
+    assert scans_of(raw_column, [*written, result]) == 1
+
+
+def test_a_trace_skips_other_transactions_and_other_outlets(spark, awkward_tables, written):
+    sales.kpi_sales_trace(spark, awkward_tables, "TX1")
+    lines, history = written[:2]
+    assert "StringStartsWith(txn_id,TX1)" in lines
+    assert history.index("Join type: LeftSemi") < history.index("hashpartitioning(outlet_code")
+
+
+def test_the_stored_sales_have_a_bloom_filter_on_the_transaction(spark, awkward_tables, tmp_path):
+    sales.sales_fact(spark, awkward_tables, str(tmp_path))
+    filtered = duckdb.execute(
+        "SELECT DISTINCT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset > 0",
+        [f"{tmp_path}/reports/sales_fact/*/*/*.parquet"],
+    )
+    assert filtered.fetchall() == [("txn_id",)]

@@ -26,9 +26,9 @@ from coldledger.queries import common
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.batches import BatchStore
 from coldledger.streaming import operations, telemetry, till_lines
-from coldledger.streaming.arrivals import read_arrivals
+from coldledger.streaming.arrivals import FILE_AUDIT, read_arrivals
 from tests.comparison import assert_same_rows, tuples
-from tests.data_folder import land, write_small_business
+from tests.data_folder import land, write_small_business, write_text
 from tests.rows import feed_table, line, reading
 
 
@@ -147,3 +147,34 @@ def test_a_stream_understands_the_column_names_of_the_erp(spark, tmp_path):
     store = BatchStore(spark, tmp_path / "store")
     operations.live_orders(read_arrivals(spark, str(inbox), ORDERS), store).awaitTermination()
     assert tuples(store.read(LIVE_ORDERS), "order_number") == [("ORD1",)]
+
+
+def test_a_stream_treats_new_columns_and_faulty_files_as_a_build_does(spark, tables, tmp_path):
+    day = "pos_transactions/ingest_date=2025-09-02"
+    land(tmp_path, f"{day}/usual.parquet", [line("disputed"), line("kept")])
+    wider = [line("disputed", coupon="A"), line(None, coupon="B"), line("kept", coupon=None)]
+    land(tmp_path, f"{day}/wider.parquet", wider)
+    land(tmp_path, f"{day}/drifted.parquet", [line("drifted", qty="3")])
+    land(tmp_path, f"{day}/narrow.parquet", [{"txn_id": "narrow"}])
+    # Cut short on purpose.
+    write_text(tmp_path, f"raw/{day}/cut.parquet", "PAR1")
+    store = BatchStore(spark, tmp_path / "store")
+    arrivals = read_arrivals(spark, str(tmp_path / "raw" / POS.name), POS)
+    start = partial(till_lines.daily_sales, outlet_history=common.outlet_versions(tables))
+
+    start(arrivals, store).awaitTermination()
+    write_text(tmp_path, f"raw/{day}/only_cut.parquet", "PAR1")
+    start(arrivals, store).awaitTermination()
+
+    assert tuples(store.read(RUNNING_TOTALS), "sales_lines", "gross_sales_inr") == [(2, 75)]
+    ((payload,),) = tuples(store.read(QUARANTINE), "payload")
+    assert json.loads(payload)["coupon"] == "B"
+    audit = tuples(store.read(FILE_AUDIT), "file_path", "reject_reason", "extra_columns")
+    assert {path.split("/")[-1]: rest for path, *rest in audit} == {
+        "usual.parquet": [None, ""],
+        "wider.parquet": [None, "coupon"],
+        "drifted.parquet": [None, ""],
+        "narrow.parquet": ["MISSING_COLUMNS", ""],
+        "cut.parquet": ["UNREADABLE", ""],
+        "only_cut.parquet": ["UNREADABLE", ""],
+    }

@@ -105,7 +105,8 @@ def test_a_violated_invariant_is_named_and_nothing_is_published(spark, warehouse
 def test_a_report_keeps_earlier_audits_but_counts_only_the_latest(spark, awkward_tables, warehouse):
     first = feed_completeness(spark, awkward_tables, warehouse.root.path)
     assert_same_rows(feed_completeness(spark, awkward_tables, warehouse.root.path), first)
-    assert tuples(warehouse.history(FILE_AUDIT).select("run_id").distinct()) == [(1,), (2,)]
+    audits = warehouse.reports().history(FILE_AUDIT)
+    assert tuples(audits.select("run_id").distinct()) == [(1,), (2,)]
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_only_temporary_ones_go(spark):
