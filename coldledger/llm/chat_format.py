@@ -118,9 +118,12 @@ def render_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = INSTRUCT, trained_roles: Sequence[str] = ("assistant",)
+    turns: DataFrame,
+    template: Template = INSTRUCT,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = 1024,
 ) -> DataFrame:
-    """One row per conversation: conv_id, formatted, loss_spans and escaped_turns.
+    """One row per part of a conversation: conv_id, part, formatted, loss_spans and escaped_turns.
 
     loss_spans are where the texts of the ``trained_roles`` lie in formatted, counted from 0, in
     code points (start, length) and in UTF-8 bytes (byte_start, byte_length).
@@ -129,10 +132,14 @@ def format_conversations(
     rows are repeated turns. A null role or text is empty, and null conv_ids form one conversation.
     Texts of any length stay whole, other columns are ignored, and no turns give no rows.
 
-    A conversation becomes a single value, which must fit in a task; ``render_turns`` has no such
-    limit. Conversations that merely resemble each other are never brought together.
+    A part covers ``turns_per_part`` turn numbers, so usual conversations have one and an endless
+    one is spread over tasks. Turns without a number form a last part, whose own number is null.
+    The parts in order make up the whole conversation's text.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "body")
+    part = ("conv_id", "part")
+    part_number = F.expr(f"turn div {turns_per_part:d}")
+    rendered = render_turns(turns, template).withColumn("part", part_number)
+    order = Window.partitionBy(*part).orderBy(F.asc_nulls_last("turn"), "role", "body")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     rendering = F.concat("heading", "body", "ending")
 
@@ -142,13 +149,13 @@ def format_conversations(
         span.append((before + measure("heading")).alias(f"{unit}start"))
         span.append(measure("body").cast("long").alias(f"{unit}length"))
 
-    placed = render_turns(turns, template).select(
-        "conv_id",
+    placed = rendered.select(
+        *part,
         "escape_level",
         F.struct(F.row_number().over(order).alias("at"), rendering.alias("text")).alias("piece"),
         F.when(F.col("role").isin(*trained_roles), F.struct(*span)).alias("span"),
     )
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*part).agg(
         F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
         F.count_if(F.col("escape_level") > 0).alias("escaped_turns"),
@@ -160,6 +167,7 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
 
     turns_sha256 covers role, line feed, text, line feed of each parsed turn. loss_chars and
     loss_sha256 cover the unescaped text under the loss mask, with nothing between its spans.
+    Parts are parsed separately. SHA-256 can't be split, so what they hold then meets in one task.
     """
 
     def under_mask(raw: Column) -> Column:
@@ -169,20 +177,26 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
 
         return F.array_join(F.transform("loss_spans", text_of), "")
 
-    found = formatted.select(
+    def in_order(name: str) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        return F.array_join(parts[name], "")
+
+    parsed = formatted.withColumn("turns", template.parse(F.col("formatted")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    found = parsed.select(
         "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
+        "part",
+        F.array_size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("spoken"),
         let(F.col("formatted").cast("binary"), under_mask).alias("trained"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.length("formatted").alias("chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return found.select(
-        "conv_id",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+    return found.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sha2(in_order("spoken"), 256).alias("turns_sha256"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        F.sha2(in_order("trained"), 256).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
     )
 
 

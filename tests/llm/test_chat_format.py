@@ -97,13 +97,24 @@ def test_nulls_ties_repeats_and_long_texts(spark):
         (2, 0, "assistant", long),
     ]
     turns = with_clashes(spark.createDataFrame(rows, SCHEMA), "body", "formatted")
-    assert tuples(format_conversations(turns), "conv_id", "formatted") == [
-        (1, "".join(f"<s>[INST]user[/INST]{text}</s>" for text in ("a", "a", "b", "last"))),
-        (2, f"<s>[INST]assistant[/INST]{long}</s>"),
-        (None, "<s>[INST][/INST]</s><s>[INST]assistant[/INST]</s>"),
+    assert tuples(format_conversations(turns), "conv_id", "part", "formatted") == [
+        (1, 0, "".join(f"<s>[INST]user[/INST]{text}</s>" for text in ("a", "a", "b"))),
+        (1, None, "<s>[INST]user[/INST]last</s>"),
+        (2, 0, f"<s>[INST]assistant[/INST]{long}</s>"),
+        (None, 0, "<s>[INST][/INST]</s><s>[INST]assistant[/INST]</s>"),
     ]
 
 
+def test_an_endless_conversation_is_formatted_in_parts_that_read_back_whole(spark):
+    turns = spark.range(20_000).selectExpr(
+        "1 AS conv_id", "nullif(id, 19999) AS turn", "'assistant' AS role", "string(id) AS text"
+    )
+    formatted = format_conversations(turns, turns_per_part=1_000)
+    said = "".join(map(str, range(20_000)))
+    assert formatted.count() == 21
+    assert tuples(read_back(formatted), "n_turns", "loss_sha256") == [(20_000, digest(said))]
+
+
 def test_no_turns_give_no_rows_and_no_python_runs(spark):
     digests = read_back(format_conversations(spark.createDataFrame([], SCHEMA)))
     assert "EvalPython" not in physical_plan(digests)
