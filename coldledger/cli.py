@@ -23,6 +23,7 @@ from coldledger.metrics.service import DEFAULT_TIME_LIMIT, MetricService
 from coldledger.operators.frames import as_records
 from coldledger.plans.build import build
 from coldledger.plans.graph import MODELS
+from coldledger.plans.update import update_folder
 from coldledger.quality.drilldowns import drilldowns
 from coldledger.quality.evidence import verification_report
 from coldledger.quality.lineage import verify_lineage
@@ -73,6 +74,11 @@ def _build(options: argparse.Namespace) -> dict:
     return build(source, warehouse, options.ingest_only, options.models).summary()
 
 
+def _update(options: argparse.Namespace) -> dict:
+    """Publish what a build would, reading only the files that are new or have changed."""
+    return update_folder(build_session(), options.data, options.output).summary()
+
+
 def _metric(options: argparse.Namespace) -> str | dict:
     """Answer one metric of the catalogue as JSON, or show its definition and query."""
     warehouse = _warehouse(options)
@@ -183,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--ingest-only", action="store_true", help="load and audit, then stop")
     options.add_argument("--models", nargs="+", choices=MODELS, default=MODELS, metavar="NAME")
 
+    options = add("update", _update)
+    options.add_argument("--data", required=True, help="holds raw/, reference/ and _manifest/")
+
     options = add("metric", _metric)
     options.add_argument("metric", help=", ".join(metric.name for metric in catalogue.METRICS))
     options.add_argument("--start", default=DEFAULT_START)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from concurrent.futures import Future
 from graphlib import TopologicalSorter
 
@@ -60,13 +60,10 @@ def build(
 
 def write_models(run: Run, names: Collection[str]) -> None:
     """Do each of the named steps as soon as the tables that it reads are stored."""
-    done: dict[str, Future] = {name: Future() for name in STEPS if name in names}
     working: dict[str, DataFrame] = {}
 
     def do(name: str) -> None:
         step = STEPS[name]
-        for earlier in upstream(name):
-            done[earlier].result()
         rows = step.compute(
             *(working[table] if table in working else run.tables[table] for table in step.inputs)
         )
@@ -77,16 +74,25 @@ def write_models(run: Run, names: Collection[str]) -> None:
         else:
             working[name] = materialise(rows, name)
 
-    def do_and_tell(name: str) -> None:
+    in_order(run.spark, do, STEPS.keys() & names)
+
+
+def in_order(spark: SparkSession, do: Callable[[str], None], names: set[str]) -> None:
+    """Do the named steps side by side, each once those of them that it rests on are done."""
+    waits_for = {name: upstream(name) & names for name in sorted(names)}
+    done: dict[str, Future] = {name: Future() for name in names}
+
+    def do_in_turn(name: str) -> None:
         try:
+            for earlier in waits_for[name]:
+                done[earlier].result()
             do(name)
         except BaseException as error:
             done[name].set_exception(error)
             raise
         done[name].set_result(None)
 
-    in_order = TopologicalSorter({name: upstream(name) for name in done}).static_order()
-    in_parallel(run.spark, do_and_tell, in_order)
+    in_parallel(spark, do_in_turn, TopologicalSorter(waits_for).static_order())
 
 
 def write_model(run: Run, name: str, rows: DataFrame) -> None:
@@ -105,6 +111,6 @@ def write_model(run: Run, name: str, rows: DataFrame) -> None:
     run.write(name, rows, [STORED_MONTH] if model.day else [], options)
 
 
-def publish(run: Run) -> None:
+def publish(run: Run, **details) -> None:
     """End a run as a SUCCESS if its models meet the invariants."""
-    run.finish(Status.SUCCESS, invariants=enforce_invariants(run.tables))
+    run.finish(Status.SUCCESS, invariants=enforce_invariants(run.tables), **details)

@@ -36,7 +36,8 @@ def _summary(feed: Feed) -> str:
     return f"{feed.short_name}_keys"
 
 
-def _disputed(feed: Feed) -> str:
+def disputed_table(feed: Feed) -> str:
+    """The name of the working table that holds the accepted rows of a feed's conflicting keys."""
     return f"disputed_{feed.short_name}"
 
 
@@ -86,17 +87,17 @@ MODELS = {
         (
             feeds.POS.raw_table,
             "stage_pos_lines",
-            _disputed(feeds.POS),
+            disputed_table(feeds.POS),
             FINANCE_REPORT.name,
             CALENDAR.name,
         ),
     ),
-    "key_conflict_report": Model(_conflict_report, tuple(map(_disputed, feeds.KEYED_FEEDS))),
+    "key_conflict_report": Model(_conflict_report, tuple(map(disputed_table, feeds.KEYED_FEEDS))),
 }
 
 # The models, and the working tables between them that last only as long as their run.
 STEPS = MODELS | {
-    _disputed(feed): Model(partial(disputed_rows, feed=feed), (feed.raw_table, _summary(feed)))
+    disputed_table(feed): Model(partial(disputed_rows, feed=feed), (feed.raw_table, _summary(feed)))
     for feed in feeds.KEYED_FEEDS
 }
 

@@ -27,28 +27,29 @@ from coldledger.storage.folders import materialise
 # The dates from which the quarterly report looks back.
 QUARTER_REPORT_DATES = (date(2025, 11, 15), date(2026, 1, 1))
 
+FACT_COLUMNS = (
+    *POS.key,
+    "outlet_code",
+    "sku_code",
+    "channel",
+    "business_date",
+    "gross_sales_inr",
+    "net_sales_inr",
+    "units_eaches",
+    "unit_status",
+    "historical_outlet_channel",
+    "warehouse_code",
+    "missing_outlet_reference",
+    "missing_current_product_reference",
+    "late_arrival",
+)
+
 
 def sales_fact(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sales line fact, fail if a line occurs twice, and return its derived values."""
     tables = FeedTables(spark, tables_dir)
     fact = common.whole_sales_fact(tables, tables.staged(POS))
-    return present(
-        common.store_model(tables, output_dir, "sales_fact", fact),
-        *POS.key,
-        "outlet_code",
-        "sku_code",
-        "channel",
-        "business_date",
-        "gross_sales_inr",
-        "net_sales_inr",
-        "units_eaches",
-        "unit_status",
-        "historical_outlet_channel",
-        "warehouse_code",
-        "missing_outlet_reference",
-        "missing_current_product_reference",
-        "late_arrival",
-    )
+    return present(common.store_model(tables, output_dir, "sales_fact", fact), *FACT_COLUMNS)
 
 
 def sales_daily(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

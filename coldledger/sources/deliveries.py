@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from coldledger.declarations import Feed
+from coldledger.errors import InputError
 from coldledger.feeds import FEEDS
 from coldledger.models.files import check_schemas
 from coldledger.operators.frames import union_all
@@ -34,10 +35,12 @@ _ROW_GROUP = "row_group INT, rows_before BIGINT, read_error STRING"
 
 
 def list_files(root: Folder, folders: DataFrame) -> DataFrame:
-    """The ``folders`` (feed, folder below the root) as files: feed, name, byte_count, file_path."""
-    listed = _extend(
-        folders, ParquetFiles(root.uri).in_folder, ["folder"], "name STRING, byte_count BIGINT"
-    )
+    """The files in ``folders`` (feed, folder below the root), which are not opened.
+
+    Each has feed, name, byte_count, modified_nanos and file_path.
+    """
+    found = "name STRING, byte_count BIGINT, modified_nanos BIGINT"
+    listed = _extend(folders, ParquetFiles(root.uri).in_folder, ["folder"], found)
     return listed.drop("folder").withColumn("file_path", F.col("name"))
 
 
@@ -84,6 +87,12 @@ def checked_rows(root: Folder, usable: DataFrame, feed: Feed) -> DataFrame:
     return union_all(check_rows(rows, feed, carried=[ARRIVED_IN]) for rows in layouts)
 
 
+def require_unchanged(audit: DataFrame) -> None:
+    """Raise ``InputError`` if a file gave other rows than its trial did. A new attempt helps."""
+    if file := audit.where("reject_reason = 'ROW_COUNT_MISMATCH' AND read_error IS NULL").first():
+        raise InputError(f"{file.file_path} changed while it was read; start again")
+
+
 def landed_rows(root: Folder, usable: DataFrame, feed: Feed) -> list[DataFrame]:
     """The raw rows of inspected files with ``ARRIVED_IN``, as one table per set of column types.
 

@@ -44,11 +44,15 @@ class ParquetFiles:
         self._root_uri = root_uri
 
     def in_folder(self, folder: str) -> list[dict]:
-        """The name and byte_count of each visible Parquet file that lies directly in a folder."""
+        """The name, size and time of each visible Parquet file that lies directly in a folder."""
         file_system, root = self._location
         contents = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
         return [
-            {"name": f"{folder}/{entry.base_name}", "byte_count": entry.size}
+            {
+                "name": f"{folder}/{entry.base_name}",
+                "byte_count": entry.size,
+                "modified_nanos": entry.mtime_ns or 0,
+            }
             for entry in _patiently(file_system.get_file_info, contents)
             if entry.is_file and re.fullmatch(r"[^._].*\.parquet", entry.base_name)
         ]

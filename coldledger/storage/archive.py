@@ -28,10 +28,12 @@ def archive_runs(warehouse: Warehouse, keep: int) -> list[int]:
     if keep < 1:
         raise InputError("The evidence of the newest run must stay, since readers see it")
     recorded = [run for run in warehouse.ledger.runs() if EVIDENCE.keys() & run.loaded.keys()]
+    shown = {name: run.run_id for run in recorded[::-1] for name in EVIDENCE if name in run.loaded}
+    older = [run for run in reversed(recorded[keep:]) if run.run_id not in shown.values()]
     nothing = warehouse.spark.range(0)
     return [
         run.run_id
-        for run in reversed(recorded[keep:])
+        for run in older
         if warehouse.archive.apply(str(run.run_id), partial(_take_in, warehouse, run), nothing)
     ]
 

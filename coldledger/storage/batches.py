@@ -31,8 +31,8 @@ _LIVE_SHARE_TO_COMPACT = 0.8
 class Table:
     """A stored table. Rows are deleted by ``key``, which may cover several rows.
 
-    Each part records the range of the key's first column and of those in ``sought_by``, which must
-    hold text, dates or whole numbers. A look-up by one of them reads only the parts that it meets.
+    Each part records the range of the key's first column and of those in ``sought_by``. A look-up
+    by one of them reads only the parts that it meets.
     """
 
     name: str
@@ -73,11 +73,11 @@ class Snapshot:
         entry = self._entry(table)
 
         def within(lowest: str | None, highest: str | None) -> Column:
-            return F.col(leading).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+            return F.col(leading).between(_from_text(lowest, kind), _from_text(highest, kind))
 
         def span_in(part: str) -> Column:
             known = entry.get("ranges", {}).get(part, {}).get(leading)
-            return _span(F.when(within(*known), F.col(leading)) if known else F.col(leading))
+            return _span(F.when(within(*known), F.col(leading)) if known else F.col(leading), kind)
 
         spans = zip(entry["rows"], keys.agg(*map(span_in, entry["rows"])).first(), strict=True)
         met = {part: span for part, span in spans if span[0] is not None}
@@ -192,8 +192,9 @@ class Batch(Snapshot):
         entry = self._contents[table.name]
         stored = self._folder(table, "rows", part).write_table(rows, table.partition_by)
         if table.ranged:
-            spans = stored.agg(*(_span(F.col(name)).alias(name) for name in table.ranged))
-            entry.setdefault("ranges", {})[part] = spans.first().asDict()
+            spans = (_span(F.col(name), rows.schema[name].dataType) for name in table.ranged)
+            found = zip(table.ranged, stored.agg(*spans).first(), strict=True)
+            entry.setdefault("ranges", {})[part] = dict(found)
         entry["rows"].append(part)
         return stored
 
@@ -259,10 +260,18 @@ class BatchStore:
         return self._known
 
 
-def _span(values: Column) -> Column:
+def _span(values: Column, kind: T.DataType) -> Column:
+    """The lowest and the highest value as text, which for instants depends on no time zone."""
+    values = F.unix_micros(values) if kind == T.TimestampType() else values
     return F.array(F.min(values), F.max(values)).cast("array<string>")
 
 
+def _from_text(end: str | None, kind: T.DataType) -> Column:
+    if kind == T.TimestampType():
+        return F.timestamp_micros(F.lit(end).cast("bigint"))
+    return F.lit(end).cast(kind)
+
+
 def _merges(part: str) -> int:
     """How often the rows of a part named <position>-<attempt>[-<merges>] have been merged."""
     suffix = "".join(part.split("-")[2:])

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldledger.errors import MetricsUnavailable, TableNotFound
-from coldledger.storage.batches import BatchStore
+from coldledger.operators.frames import union_all
+from coldledger.storage.batches import BatchStore, Table
 from coldledger.storage.folders import Folder, scratch_scope
 from coldledger.storage.ledger import DEFAULT_LEASE_SECONDS, Ledger, Status, now
 
@@ -27,6 +28,9 @@ FILE_AUDIT = "file_audit"
 # The partition column of large models: the first day of the month of each row's own date.
 STORED_MONTH = "stored_month"
 
+# The folder of the tables that incremental builds change in place of rewriting them.
+_CURRENT = "current"
+
 
 class StoredTables(Mapping[str, DataFrame]):
     """Tables by name, each opened on first use from its description in the ledger."""
@@ -40,9 +44,7 @@ class StoredTables(Mapping[str, DataFrame]):
         if name not in self._descriptions:
             raise TableNotFound(f"The run has no table {name}")
         if name not in self._opened:
-            table = self._descriptions[name]
-            schema = T.StructType.fromJson(table["schema"])
-            self._opened[name] = (self._root / table["path"]).read_table(schema)
+            self._opened[name] = self._open(name, self._descriptions[name])
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -63,6 +65,12 @@ class StoredTables(Mapping[str, DataFrame]):
         """The size of all the tables on disk."""
         return sum((self._root / table["path"]).size() for table in self._descriptions.values())
 
+    def _open(self, name: str, table: dict) -> DataFrame:
+        if "batch" not in table:
+            return (self._root / table["path"]).read_table(T.StructType.fromJson(table["schema"]))
+        store = BatchStore(self._root.spark, (self._root / _CURRENT).path)
+        return store.snapshot(after=table["batch"]).read(Table(name, tuple(table["key"])))
+
 
 class Run:
     """A run in progress. Its ``tables`` are visible to itself at once, and to others on commit."""
@@ -114,6 +122,11 @@ class Run:
         path = folder.path.removeprefix(self._root.path + "/")
         self._written[name] = {"path": path, "schema": schema.jsonValue()}
 
+    def register_current(self, table: Table, batch: str) -> None:
+        """Make a table of ``Warehouse.current``, as it stood after a batch, one of this run's."""
+        path = f"{_CURRENT}/{table.name}"
+        self._written[table.name] = {"path": path, "batch": batch, "key": table.key}
+
     def narrow(self, name: str, schema: T.StructType) -> None:
         """Show only these columns of a table that this run has written."""
         self._written[name]["schema"] = schema.jsonValue()
@@ -145,6 +158,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, path)
         self.ledger = Ledger(self.root / "ledger", lease_seconds)
+        self.current = BatchStore(spark, (self.root / _CURRENT).path)
         self.archive = BatchStore(spark, (self.root / "archive").path)
 
     def reports(self) -> Warehouse:
@@ -199,15 +213,11 @@ class Warehouse:
     def history(self, name: str) -> DataFrame:
         """The quarantine or file audit of every loaded run that is not archived, with run_id."""
         archived = set(map(int, self.archive.applied()))
-        live = (run for run in self.ledger.runs() if run.run_id not in archived)
-        parts = [run.loaded[name] for run in live if name in run.loaded]
-        if not parts:
+        runs = [run for run in self.ledger.runs() if name in run.loaded]
+        if not runs:
             raise TableNotFound(f"No run has loaded {name}")
-        schema = T.StructType.fromJson(parts[0]["schema"])
-        columns = ["run_id", *schema.names]
-        return (
-            self.spark.read.schema(schema.add("run_id", T.LongType()))
-            .option("basePath", (self.root / name).path)
-            .parquet(*((self.root / part["path"]).path for part in parts))
-            .select(*columns)
+        return union_all(
+            StoredTables(self.root, run.loaded)[name].selectExpr(f"{run.run_id}L AS run_id", "*")
+            for run in runs
+            if run.run_id not in archived
         )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldledger.declarations import Feed
-from coldledger.errors import InputError
 from coldledger.incremental.keys import FeedJob
 from coldledger.models.files import audit_files, rows_per_file
 from coldledger.session import together, tune
@@ -80,9 +79,7 @@ def follow(
             verdicts = checked.selectExpr(f"{deliveries.ARRIVED_IN} AS file_path", "accepted")
             audited = audit_files(listing, rows_per_file(verdicts, feed), [feed])
             stored = batch.append(FILE_AUDIT, audited.withColumn("batch", F.lit(batch.name)))
-            changed = stored.where("reject_reason = 'ROW_COUNT_MISMATCH' AND read_error IS NULL")
-            if file := changed.first():
-                raise InputError(f"{file.file_path} changed while it was read; start again")
+            deliveries.require_unchanged(stored)
 
         rows = checked.drop(deliveries.ARRIVED_IN)
         together(batch.spark, lambda: job.apply_checked(batch, rows, **references), audit)
