@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -11,26 +13,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from coldledger.llm.words import Words, bounds_of, per_text, ranges
 
 _ID = np.dtype("<u4")
 _MOST_REMEMBERED_WORDS = 750_000
-_TEXTS_AT_ONCE = 1024
 
-# The normaliser's steps and the split pattern of lower-casing BPE vocabularies with word ends.
+# The normaliser's and the splitter's steps of lower-casing BPE vocabularies with word ends.
 # Such a tokenizer treats each word by itself, and never joins letters to punctuation.
 _WORDWISE_STEPS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORDWISE_SPLITS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Words of small Latin letters, which these steps neither change nor split.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 def token_pieces(
@@ -83,21 +90,23 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         parts = json.loads(definition)
         steps = (parts["normalizer"] or {}).get("normalizers")
-        splits = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        splits = (parts["pre_tokenizer"] or {}).get("pretokenizers")
         self.wordwise = (
             steps == _WORDWISE_STEPS
-            and splits[:1] == [_WORDWISE_SPLIT]
+            and splits == _WORDWISE_SPLITS
             and all(_is_one_odd_word(token["content"]) for token in parts["added_tokens"])
         )
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        self._spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and the last end."""
         if not self.wordwise:
-            ids, counts = _laid_out(self._ask(texts.to_pylist()))
+            ids, counts = _laid_out([self._ask(text) for text in texts.to_pylist()])
             return ids, bounds_of(counts)
         words = Words.of(texts)
         ids, counts = self._encode_words(words.vocabulary)
@@ -123,18 +132,18 @@ class Encoder:
         unknown = [place for place, ids in enumerate(found) if ids is None]
         if len(self._known) + len(unknown) > _MOST_REMEMBERED_WORDS:
             self._known.clear()
-        for place, ids in zip(unknown, self._ask([words[place] for place in unknown]), strict=True):
-            found[place] = self._known[words[place]] = ids
+        for place in unknown:
+            found[place] = self._known[words[place]] = self._ask(words[place])
         return found
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, _ID).tobytes()
-            for start in range(0, len(texts), _TEXTS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_AT_ONCE], add_special_tokens=False
-            )
-        ]
+    def _ask(self, text: str) -> bytes:
+        """Texts go one by one, since a batch would start a thread per core in every task."""
+        if self.wordwise and _PLAIN_WORD.fullmatch(text):
+            spelled = text if text.isascii() else self._spell(text)[0][0]
+            ids = [token.id for token in self._merge(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _is_one_odd_word(token: str) -> bool:
