@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.llm.columns import WHITE_SPACE, beside_texts, document_key, let, pack, unpack
-from coldledger.llm.workspace import workspace
+from coldledger.llm.workspace import Workspace, workspace
 
 
 def remove_repeated_runs(
@@ -49,9 +49,9 @@ def remove_repeated_runs(
         hashed = work.store(docs.select(key.alias("key"), _hashed_lines(text_col).alias("lines")))
         fingerprints = _fingerprints(hashed, min_lines, min_chars)
         repeated = fingerprints.groupBy("fingerprint").count().where("count > 1")
-        positions = fingerprints.join(repeated, "fingerprint", "left_semi")
+        positions = fingerprints.join(work.per_key(repeated), "fingerprint", "left_semi")
         matches = work.store(_extend(positions, min_lines, min_chars))
-        deletions = work.keep(_later_lines(matches), "repeated-lines")
+        deletions = work.keep(_later_lines(matches, work), "repeated-lines")
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
@@ -90,10 +90,10 @@ def _fingerprints(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFram
     picks = F.array_distinct(F.array_compact(F.transform("lines", least_of_window)))
 
     def with_neighbours(pick: Column) -> Column:
-        before = F.least(pick, F.lit(min_lines - 1))
+        before = F.least(pick, F.lit(_reach(min_lines) - 1))
         return F.struct(
             F.col("lines")[pick]["hash"].alias("fingerprint"),
-            F.slice("lines", pick - before + 1, before + min_lines).alias("nearby"),
+            F.slice("lines", pick - before + 1, before + _reach(min_lines)).alias("nearby"),
             before.alias("centre"),
         )
 
@@ -101,15 +101,15 @@ def _fingerprints(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
 
 def _extend(positions: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Every run of up to ``min_lines`` lines around each position: its content and its ends."""
+    """Every run that counts and is within reach of each position: its content and its ends."""
     centre = F.col("centre")
     extensions = [
         F.when(
             (centre >= left) & (centre + right < F.size("nearby")),
             F.slice("nearby", centre - left + 1, left + 1 + right),
         )
-        for left in range(min_lines)
-        for right in range(min_lines - left)
+        for left in range(_reach(min_lines))
+        for right in range(_reach(min_lines) - left)
     ]
     runs = F.filter(F.array(*extensions), lambda run: _counts(run, min_lines, min_chars))
     run = F.col("run")
@@ -121,9 +121,9 @@ def _extend(positions: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
 
 
-def _later_lines(matches: DataFrame) -> DataFrame:
+def _later_lines(matches: DataFrame, work: Workspace) -> DataFrame:
     """For each document, the numbers of its lines in matches that are not the first of a kind."""
-    firsts = matches.groupBy("content", "chars").agg(F.min("start").alias("first"))
+    firsts = work.per_key(matches.groupBy("content", "chars").agg(F.min("start").alias("first")))
     later = matches.join(firsts, ["content", "chars"]).where(F.col("start") != F.col("first"))
     lines = F.collect_set(F.sequence("start.line", "last_line"))
     return later.groupBy(F.col("start.key").alias("key")).agg(
@@ -131,6 +131,11 @@ def _later_lines(matches: DataFrame) -> DataFrame:
     )
 
 
+def _reach(min_lines: int) -> int:
+    """The lines in the longest extension; two at least, to cover the blank lines between them."""
+    return max(min_lines, 2)
+
+
 def _counts(run: Column, min_lines: int, min_chars: int) -> Column:
     return (F.array_size(run) >= min_lines) | (_characters(run) >= min_chars)
 
