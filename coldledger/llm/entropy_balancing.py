@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldledger.functions.arithmetic import sums
 from coldledger.llm.columns import pack, unpack, word_count
 from coldledger.llm.workspace import Workspace, workspace
 
@@ -27,6 +28,7 @@ _STEPS_PER_JOB = 8
 _MOST_JOBS = 16
 _TOLERANCE = 1e-6
 _PRIORITIES = 1 << 16
+_BAND_BITS = 9
 
 
 @dataclass(frozen=True)
@@ -133,7 +135,7 @@ def _assign(
         cells = work.store(sized.groupBy("group", "size").agg(F.sum("size").alias("words")))
         targets = work.store(_targets(cells, weight, mixture))
         tilts = work.store(_solve(cells.join(targets, "group"), mixture, work))
-        cuts = _rounding_cuts(sized.join(tilts, "group"), mixture)
+        cuts = _rounding_cuts(sized.join(tilts, "group"), mixture, work)
         plan = work.keep(tilts.join(cuts, "group", "left"), "mixture")
     rounded_up = F.coalesce(_priority() <= F.col("cut"), F.lit(False))
     rated = packed.join(plan, "group").withColumn("rate", mixture.rate)
@@ -216,16 +218,26 @@ def _newton_step(state: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _rounding_cuts(tilted: DataFrame, mixture: Mixture) -> DataFrame:
-    """For each source, the priority up to which rounding up comes nearest to its target."""
+def _rounding_cuts(tilted: DataFrame, mixture: Mixture, work: Workspace) -> DataFrame:
+    """For each source, the priority up to which rounding up comes nearest to its target.
+
+    Words are summed up band by band, and then within each band, so no window holds a whole source.
+    """
     rated = tilted.withColumn("rate", mixture.rate).where(_fraction() > 0)
     steps = rated.groupBy("group", _priority().alias("priority")).agg(
         F.sum("size").alias("words"),
         F.sum((F.col("size") * _fraction()).cast("decimal(28,6)")).alias("owed"),
     )
+    steps = work.store(steps.withColumn("band", F.shiftright("priority", _BAND_BITS)))
+
     source = Window.partitionBy("group")
-    half_way = F.sum("words").over(source.orderBy("priority")) - F.col("words") / 2
-    helpful = steps.withColumn("helps", half_way <= F.sum("owed").over(source)).where("helps")
+    before = F.sum("words").over(source.orderBy("band")) - F.col("words")
+    bands = steps.groupBy("group", "band").agg(*sums("words", "owed"))
+    bands = bands.select("group", "band", (F.sum("owed").over(source) - before).alias("left"))
+
+    in_band = Window.partitionBy("group", "band").orderBy("priority")
+    helps = F.sum("words").over(in_band) - F.col("words") / 2 <= F.col("left")
+    helpful = steps.join(bands, ["group", "band"]).withColumn("helps", helps).where("helps")
     return helpful.groupBy("group").agg(F.max("priority").alias("cut"))
 
 
