@@ -161,7 +161,7 @@ def _grade(model: OrdinalModel, min_grade: int, min_chance: float, texts: pa.Arr
 
 
 def _features(words: Words) -> _Features:
-    """The roots of the shares of a text's words by spelling, last character, shape and novelty."""
+    """The roots of the shares of a text's words by spelling, ending, shape and repetition."""
     vocabulary, owners = words.vocabulary, words.owners
     shapes = np.minimum(pc.utf8_length(vocabulary).to_numpy(), 15)
     for test in (pc.utf8_is_upper, pc.utf8_is_lower, pc.utf8_is_alpha, pc.utf8_is_numeric):
@@ -173,7 +173,7 @@ def _features(words: Words) -> _Features:
         shapes,
     )
     families = [_slot(values, salt)[words.ids] for salt, values in enumerate(by_word)]
-    families.append(_slot(np.arange(2), len(by_word))[_ends_known_pair(words).astype(int)])
+    families.append(_slot(np.arange(4), len(by_word))[_repetition(words)])
 
     cells, counts = np.unique((owners << _SLOT_BITS) + np.stack(families), return_counts=True)
     rows = cells >> _SLOT_BITS
@@ -181,10 +181,11 @@ def _features(words: Words) -> _Features:
     return _Features(len(words.counts), rows, cells % _SLOTS, np.sqrt(shares))
 
 
-def _ends_known_pair(words: Words) -> np.ndarray:
-    """For each word, whether it has followed its predecessor before in the same text."""
-    context = scramble((words.owners << 32) + words.neighbours(-1))
-    return pd.Series(context + words.ids.astype(np.uint64)).duplicated().to_numpy()
+def _repetition(words: Words) -> np.ndarray:
+    """For each word, 1 if its text has had it after the same word before, plus 2 if it stutters."""
+    previous = words.neighbours(-1)
+    pairs = scramble((words.owners << 32) + previous) + words.ids.astype(np.uint64)
+    return pd.Series(pairs).duplicated().to_numpy() + 2 * (previous == words.ids)
 
 
 def _slot(values: np.ndarray, salt: int) -> np.ndarray:
