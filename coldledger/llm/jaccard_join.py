@@ -71,8 +71,10 @@ def keep_one_per_class(
     Of different texts with that id, the one with the least hash stays; of repeated rows, any one.
     """
     others = _classify(docs, similarity, id_col, text_col).where("key <> first")
-    rows = pack(docs, key=document_key(id_col, text_col))
-    return unpack(rows.join(beside_texts(others), "key", "left_anti").dropDuplicates(["key"]))
+    # With the stored key's very type, the join needs no cast and no second shuffle of the texts.
+    key = document_key(id_col, text_col).cast(others.schema["key"].dataType)
+    rows = pack(docs, key=key).dropDuplicates(["key"])
+    return unpack(rows.join(beside_texts(others.select("key").distinct()), "key", "left_anti"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:

@@ -14,7 +14,7 @@ from coldledger.llm.chosen_path import Similarity
 from coldledger.llm.components import component_roots
 from coldledger.llm.jaccard_join import keep_one_per_class, similarity_classes
 from coldledger.llm.workspace import workspace
-from tests.comparison import records, tuples
+from tests.comparison import physical_plan, records, tuples
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes, words_of
 
 
@@ -108,6 +108,7 @@ def test_one_row_of_each_class_stays_with_its_columns(awkward_docs):
     kept = keep_one_per_class(awkward_docs)
     found = records(kept)
     assert kept.columns == awkward_docs.columns
+    assert "hashpartitioning(cast" not in physical_plan(kept)
     assert Counter(row["doc_id"] for row in found) == Counter([1, 2, 3, 4, 5, 7, 8, 10, 10, None])
     assert_clashes_survive(found)
 
