@@ -4,6 +4,9 @@ Exact copies are collapsed into one set first. The Chosen Path recursion puts th
 which are searched by brute force: on signatures, and then exactly on the texts that pass. A pair
 belongs to the first leaf that holds both, so it is counted once. Pairs never leave their task,
 which returns a count and one spanning edge per set.
+
+A leaf that is too crowded for one task is searched in tiles. Its close near copies are first proven
+to be a clique, in one pass over them, and are then compared only with the leaf's other members.
 """
 
 from __future__ import annotations
@@ -12,10 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldledger.functions.arithmetic import sums
 from coldledger.llm.chosen_path import Similarity, leaves
+from coldledger.llm.cliques import find_cliques
 from coldledger.llm.columns import beside_texts, document_key, pack, unpack
 from coldledger.llm.components import component_roots
 from coldledger.llm.groups import by_group
@@ -24,11 +29,11 @@ from coldledger.llm.shingles import (
     SKETCH,
     agreements,
     overlaps,
-    shingle_hashes,
+    shingle_sets,
     signature_matrix,
     sketch,
 )
-from coldledger.llm.words import per_text, slices
+from coldledger.llm.words import per_text
 from coldledger.llm.workspace import Workspace, workspace
 
 # Signatures rule a pair out only this many standard deviations below the threshold.
@@ -86,8 +91,7 @@ def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
             texts.select("key", sketched.alias("sketch")).select("key", "sketch.*")
         )
         sets = work.store(_distinct_sets(sketches))
-        members = work.store(leaves(sets, similarity, work))
-        links = _search(_tiles(members, sets, similarity, work), texts, similarity, work)
+        links = _links(sets, texts, similarity, work)
 
         roots = component_roots(links.select("node", "neighbour"), work)
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -122,43 +126,89 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     ).withColumn("node", F.monotonically_increasing_id())
 
 
-def _tiles(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace
-) -> DataFrame:
-    """The members of each tile. A small leaf is one tile; a large one has one per two blocks."""
-    fill = F.greatest(
-        F.count("*") / similarity.block_rows, F.sum("shingles") / similarity.block_shingles
-    )
-    blocks = members.groupBy("leaf").agg(F.least(F.ceil(fill), F.count("*")).alias("blocks"))
+def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """For the linked nodes of each tile and clique: their links there, and a neighbour."""
+    places = _places(sets, similarity, work)
+    crowded = places.where("blocks > 1")
+    only_block = F.lit(0).cast("long")
+    small = places.where("blocks = 1").withColumns({"block": only_block, "other": only_block})
+    shortlist = _screen(small, similarity, work)
+
+    needed = shortlist.select("node", "key").union(crowded.select("node", "key")).distinct()
+    wanted = texts.join(beside_texts(needed), "key").select("node", "text")
+    wanted = work.store(wanted.dropDuplicates(["node"]))
+    cliques = find_cliques(crowded, wanted, similarity, work)
+
+    def with_clique(rows: DataFrame) -> DataFrame:
+        known = rows.join(beside_texts(cliques.drop("links")), "node", "left")
+        return known.withColumn("clique", F.coalesce("clique", "node"))
+
+    tiles = _tiles(with_clique(crowded), similarity, work)
+    shortlist = shortlist.union(_screen(tiles, similarity, work)).join(with_clique(wanted), "node")
+    verify, links = partial(_verify, similarity), "node long, neighbour long, links long"
+    return work.store(by_group(shortlist, _TILE, verify, links, work.tasks)).union(cliques)
+
+
+def _places(sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Each set in each of its leaves, with that leaf's number of blocks and its earlier leaves."""
+    members = work.store(leaves(sets, similarity, work))
+    blocks = _blocks(F.count("*"), F.sum("shingles"), similarity).alias("blocks")
+    sized = members.join(work.per_key(members.groupBy("leaf").agg(blocks)), "leaf")
     places = F.sort_array(F.collect_list(F.struct("leaf", "blocks"))).alias("places")
-    sized = members.join(work.per_key(blocks), "leaf")
-    by_node = sized.groupBy("node").agg(places).join(sets, "node")
-    by_leaf = by_node.select("*", F.posexplode("places").alias("at", "place")).withColumn(
-        "block", F.pmod(F.xxhash64("node"), "place.blocks")
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)).alias("other")
-    return by_leaf.select("*", other).select(
-        "place.leaf",
-        F.least("block", "other").alias("low_block"),
-        F.greatest("block", "other").alias("high_block"),
+    by_node = work.store(sized.groupBy("node").agg(places).join(sets.drop("digest"), "node"))
+    return by_node.select("*", F.posexplode("places").alias("at", "place")).select(
+        "place.*",
         F.slice("places.leaf", 1, F.col("at")).alias("earlier_leaves"),
-        *("block", "node", "key", "copies", "signature"),
+        *("node", "key", "copies", "shingles", "signature"),
     )
 
 
-def _search(
-    tiles: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
-) -> DataFrame:
-    """For each tile's linked nodes: their links there, and the least node that these lead to."""
+def _blocks(rows: Column, shingles: Column, similarity: Similarity) -> Column:
+    fill = F.greatest(rows / similarity.block_rows, shingles / similarity.block_shingles)
+    return F.least(F.ceil(fill), rows)
+
+
+def _tiles(crowded: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The members of crowded leaves with their block, once for each other block that it meets.
+
+    A leaf's largest clique, its core, fills the last blocks. These never meet each other.
+    """
+    rows, shingles = F.col("rows"), F.col("shingles")
+    cliques = crowded.groupBy("leaf", "clique").agg(F.count("*").alias("rows"), *sums("shingles"))
+    largest = F.max(F.struct(rows, shingles, "clique")).alias("core")
+    core, loose_blocks = F.col("core"), F.col("loose_blocks")
+    totals = cliques.groupBy("leaf").agg(largest, *sums("rows", "shingles"))
+    layouts = totals.select(
+        "leaf",
+        "core",
+        _blocks(core["rows"], core["shingles"], similarity).alias("core_blocks"),
+        _blocks(rows - core["rows"], shingles - core["shingles"], similarity).alias("loose_blocks"),
+    )
+
+    in_core, draw = F.col("clique") == core["clique"], F.xxhash64("node")
+    block = F.when(in_core, loose_blocks + F.pmod(draw, "core_blocks"))
+    met = loose_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks"))
+    return crowded.join(work.per_key(layouts.where(loose_blocks > 0)), "leaf").select(
+        "*",
+        block.otherwise(F.pmod(draw, loose_blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), met - 1)).alias("other"),
+    )
+
+
+def _screen(members: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """In the tile of each block and other block, the members whose signatures allow a link."""
 
     def screen(tile: pa.Table) -> pa.Table:
         passing = _candidates(tile, similarity).any(axis=1)
         return tile.filter(passing) if passing.any() else tile[:0]
 
-    shortlist = work.store(by_group(tiles, _TILE, screen, tiles.schema, work.tasks))
-    wanted = texts.join(beside_texts(shortlist), "key", "left_semi").dropDuplicates(["key"])
-    verify, links = partial(_verify, similarity), "node long, neighbour long, links long"
-    return work.store(by_group(shortlist.join(wanted, "key"), _TILE, verify, links, work.tasks))
+    tiles = members.select(
+        "leaf",
+        F.least("block", "other").alias("low_block"),
+        F.greatest("block", "other").alias("high_block"),
+        *("earlier_leaves", "block", "node", "key", "copies", "signature"),
+    )
+    return work.store(by_group(tiles, _TILE, screen, tiles.schema, work.tasks))
 
 
 def _candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:
@@ -175,13 +225,12 @@ def _candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:
 
 
 def _verify(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    sets: list[np.ndarray] = []
-    for texts in slices(tile["text"].combine_chunks()):
-        hashes, counts = shingle_hashes(texts, similarity.width)
-        sets += map(_distinct, np.split(hashes, np.cumsum(counts)[:-1]))
+    """For a tile's nodes: their links to other cliques, and the least node that these lead to."""
+    sets = shingle_sets(tile["text"], similarity.width)
     sizes = np.array([len(shingles) for shingles in sets], np.int32)
 
-    linked = _candidates(tile, similarity)
+    cliques = tile["clique"].to_numpy()
+    linked = _candidates(tile, similarity) & (cliques[:, None] != cliques)
     for group in _connected(linked):
         shared = overlaps([sets[member] for member in group])
         union = sizes[group, None] + sizes[group] - shared
@@ -195,11 +244,6 @@ def _verify(similarity: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "neighbour": neighbours, "links": links}).filter(links > 0)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-
 def _connected(adjacent: np.ndarray) -> list[np.ndarray]:
     """The groups of two or more rows that a symmetric matrix connects."""
     groups = []

@@ -9,7 +9,16 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-from coldledger.llm.words import Words, bounds_of, hash_strings, portions, ranges, record, scramble
+from coldledger.llm.words import (
+    Words,
+    bounds_of,
+    hash_strings,
+    portions,
+    ranges,
+    record,
+    scramble,
+    slices,
+)
 
 SIGNATURE_LENGTH = 128
 SKETCH = "digest binary, shingles long, signature binary"
@@ -34,6 +43,15 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return scramble(rolling[ranges(starts, counts)]), counts
 
 
+def shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    """The distinct ``shingle_hashes`` of each text, all of which must have a word."""
+    sets: list[np.ndarray] = []
+    for some in slices(texts.combine_chunks()) if len(texts) else ():
+        hashes, counts = shingle_hashes(some, width)
+        sets += map(_distinct, np.split(hashes, np.cumsum(counts)[:-1]))
+    return sets
+
+
 def sketch(width: int, texts: pa.Array) -> pa.Array:
     """For each text a 128-bit digest of its shingles, their count and their MinHash signature."""
     hashes, counts = shingle_hashes(texts, width)
@@ -90,5 +108,10 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
 def _odd_factors(count: int) -> np.ndarray:
     return scramble(np.arange(count), count) | np.uint64(1)

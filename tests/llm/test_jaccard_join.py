@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from coldledger.llm import chosen_path
+from coldledger.llm import chosen_path, jaccard_join
 from coldledger.llm.chosen_path import Similarity
 from coldledger.llm.components import component_roots
 from coldledger.llm.jaccard_join import keep_one_per_class, similarity_classes
@@ -76,6 +76,32 @@ def test_hot_groups_are_split_and_every_link_is_counted_once(spark, monkeypatch)
     assert max(depths) > 1
 
 
+def test_close_near_copies_meet_only_the_members_outside_their_clique(spark, monkeypatch):
+    dice = random.Random(7)
+    tight, ragged = prose(dice, 120), prose(dice, 120)
+    texts = [edited(dice, original, 1) for original in (tight, ragged) for _ in range(300)]
+    texts += [edited(dice, ragged, edits) for edits in (2, 2, 2, 3, 3)]
+    texts += dice.choices(texts, k=40)
+    dice.shuffle(texts)
+
+    dealt, deal = [], jaccard_join._tiles
+
+    def watched(*arguments):
+        tiles = deal(*arguments)
+        dealt.extend(tuples(tiles, "leaf", "node"))
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", watched)
+    similarity = Similarity(leaf_rows=10, block_rows=10)
+
+    classes = similarity_classes(documents(spark, enumerate(texts)), similarity)
+
+    assert tuples(classes) == all_pairs(texts)
+    # Pairing all 30 blocks of a group would deal 9,000 rows, and would do so for both groups.
+    assert max(Counter(leaf for leaf, _ in dealt).values()) < 600
+    assert len({node for _, node in dealt}) <= 305
+
+
 def test_pairs_on_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = []
     for pair in range(300):
