@@ -1,13 +1,15 @@
 """Filtering URLs by curated rules and by association rules that are mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent and nearly always blocked. Only
-built-in expressions and Spark's own FP-growth are used.
+FP-growth finds the combinations of tokens that are frequent in blocked URLs. These are counted in
+all labelled URLs through an inverted index, and become rules if they are nearly always blocked.
+Only built-in expressions and Spark's own FP-growth are used.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -15,12 +17,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldledger.functions.arithmetic import sums
 from coldledger.llm.columns import pack, unpack
-from coldledger.llm.workspace import workspace
+from coldledger.llm.workspace import Workspace, workspace
+from coldledger.operators.frames import union_all
 from coldledger.storage.folders import materialise
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
-_BLOCKED = "=blocked"
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,10 @@ class Mining:
     """What a mined rule needs.
 
     It must fit ``min_support`` of the labelled URLs and ``min_count`` at least, counting blocked
-    ones, and ``min_confidence`` of the labelled URLs that it fits must be blocked. FP-growth lists
-    all subsets of a frequent URL, so each enters it with its ``basket_size`` most telling tokens.
+    ones, and ``min_confidence`` of the labelled URLs that it fits must be blocked.
+
+    ``basket_size`` changes no result. FP-growth lists all subsets of a frequent URL, so URLs with
+    more frequent tokens than that are searched level by level, up to ``longest_rule`` tokens.
     """
 
     min_support: float = 0.001
@@ -56,6 +61,11 @@ class Mining:
     longest_rule: int = 3
     basket_size: int = 10
 
+    @property
+    def is_confident(self) -> Column:
+        """Whether enough of a combination's uses support it."""
+        return F.col("support") / F.col("uses") >= self.min_confidence
+
 
 def url_parts(url: Column | str) -> tuple[Column, Column, Column]:
     """Host, with A to Z lower-cased; path; and query. All are empty for null or without ``://``."""
@@ -85,29 +95,32 @@ def mine_rules(
     """Blocking rules from all labelled URLs: tokens, support, confidence and anchor.
 
     The anchor is the rule's rarest token, under which the inverted index lists it. A rule is left
-    out if a part of it is a rule too. Rows with a null URL or label are ignored, a repeated row
-    counts once, and without labels there are no rules.
+    out if a part of it is a rule too. Long URLs count with all their tokens. Rows with a null URL
+    or label are ignored, a repeated row counts once, and without labels there are no rules.
     """
-    spark = labelled.sparkSession
     examples = labelled.select(
         F.col(url_col).alias("url"), F.col(label_col).cast("boolean").alias("blocked")
     )
+    counts = F.count("*").alias("uses"), F.count_if("blocked").alias("support")
     with workspace(examples, "url-mining") as work:
         examples = work.store(examples.dropna().distinct())
-        needed = max(mining.min_support * examples.count(), mining.min_count, 1)
+        needed = max(math.ceil(mining.min_support * examples.count()), mining.min_count, 1)
+        is_frequent = F.col("support") >= needed
         uses = examples.select("*", F.explode(url_tokens("url")).alias("token"))
-        tokens = work.store(
-            uses.groupBy("token")
-            .agg(F.count("*").alias("uses"), F.count_if("blocked").alias("support"))
-            .where(F.col("support") >= needed)
-        )
-        baskets = work.store(_baskets(uses.join(tokens, "token"), mining))
-        growth = FPGrowth(
-            minSupport=(needed - 1e-6) / max(baskets.count(), needed),
-            numPartitions=spark.sparkContext.defaultParallelism,
+        tokens = work.store(uses.groupBy("token").agg(*counts).where(is_frequent))
+
+        # A token that is a rule by itself would make every longer rule redundant.
+        doubtful = uses.join(tokens.where(~mining.is_confident), "token", "left_semi")
+        held = F.sort_array(F.collect_list("token")).alias("held")
+        baskets = work.store(doubtful.groupBy("url", "blocked").agg(held).drop("url"))
+        candidates = _candidates(baskets.where("blocked"), tokens, needed, mining, work)
+        fits = _fitting(baskets.groupBy("held").agg(*counts), candidates)
+        counted = fits.groupBy("tokens", "anchor").agg(*sums("uses", "support"))
+
+        passing = counted.unionByName(_singles(tokens)).where(is_frequent & mining.is_confident)
+        rules = work.store(
+            passing.selectExpr("tokens", "support", "support / uses AS confidence", "anchor")
         )
-        itemsets = growth.fit(baskets).freqItemsets
-        rules = work.store(_anchored(_confident(itemsets, mining), tokens))
         within = _fitting(rules.select(F.col("tokens").alias("held")), rules)
         redundant = within.where("size(tokens) < size(held)").select(F.col("held").alias("tokens"))
         return work.keep(rules.join(redundant, "tokens", "left_anti"), "url-rules")
@@ -145,27 +158,49 @@ def judge_urls(
     )
 
 
-def _baskets(uses: DataFrame, mining: Mining) -> DataFrame:
-    """Each example's frequent tokens that are most often blocked, and its label if it is."""
-    telling = F.struct((F.col("support") / F.col("uses")).alias("share"), "token")
-    ranked = F.sort_array(F.collect_list(telling), asc=False)["token"]
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
-    items = F.concat(F.slice(ranked, 1, mining.basket_size), label)
-    return uses.groupBy("url", "blocked").agg(items.alias("items")).select("items")
-
+def _candidates(
+    blocked: DataFrame, tokens: DataFrame, needed: int, mining: Mining, work: Workspace
+) -> DataFrame:
+    """Combinations of tokens with their anchors, among them all that ``needed`` baskets hold.
 
-def _confident(itemsets: DataFrame, mining: Mining) -> DataFrame:
-    """The token sets that are frequent together with the label, and seldom occur without it."""
-    counted = itemsets.select(
-        F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens"),
-        F.when(F.array_contains("items", _BLOCKED), F.col("freq")).alias("support"),
-        "freq",
-    )
-    short = counted.where(F.size("tokens").between(1, mining.longest_rule))
-    rules = short.groupBy("tokens").agg(
-        F.max("support").alias("support"), (F.max("support") / F.max("freq")).alias("confidence")
+    Either the long baskets supply half of such a combination's support, or the short ones supply
+    all that the long ones can't.
+    """
+    is_long = F.size("held") > mining.basket_size
+    long_count, short_count = blocked.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    half = math.ceil(needed / 2)
+    from_short = needed - min(long_count, half - 1)
+    growth = FPGrowth(
+        itemsCol="held",
+        minSupport=(from_short - 0.5) / max(short_count, from_short),
+        numPartitions=blocked.sparkSession.sparkContext.defaultParallelism,
     )
-    return rules.where(F.col("confidence") >= mining.min_confidence)
+    itemsets = growth.fit(blocked.where(~is_long)).freqItemsets
+    itemsets = itemsets.where(F.size("items").between(2, mining.longest_rule))
+    found = [itemsets.select(F.sort_array("items").alias("tokens"))]
+    if long_count >= half:
+        found += _by_levels(blocked.where(is_long), tokens, half, mining, work)
+    return work.store(_anchored(union_all(found), tokens))
+
+
+def _by_levels(
+    baskets: DataFrame, tokens: DataFrame, needed: int, mining: Mining, work: Workspace
+) -> Iterator[DataFrame]:
+    """The combinations of two, three and more tokens that ``needed`` of the baskets hold."""
+    kinds = work.store(baskets.groupBy("held").count())
+    later = F.filter("held", lambda token: token > F.element_at("tokens", -1))
+    longer = F.transform(later, lambda token: F.array_append("tokens", token))
+    level = _singles(tokens).select("tokens")
+    for _ in range(1, mining.longest_rule):
+        fits = _fitting(kinds, _anchored(level, tokens))
+        counted = fits.select("count", F.explode(longer).alias("tokens")).groupBy("tokens")
+        frequent = counted.agg(*sums("count")).where(F.col("count") >= needed)
+        level = work.store(frequent.select("tokens"))
+        yield level
+
+
+def _singles(tokens: DataFrame) -> DataFrame:
+    return tokens.selectExpr("array(token) AS tokens", "token AS anchor", "uses", "support")
 
 
 def _anchored(rules: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -27,6 +27,17 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, frozenset[str], bool]
     return found
 
 
+def every_combination(examples: list[tuple[str, frozenset[str], bool]]) -> list[tuple]:
+    uses, support = Counter(), Counter()
+    for _, tokens, blocked in examples:
+        for part in (part for size in (1, 2, 3) for part in combinations(sorted(tokens), size)):
+            uses[part] += 1
+            support[part] += blocked
+    passing = [part for part in uses if support[part] >= max(10, 0.9 * uses[part])]
+    least = [part for part in passing if not any(set(other) < set(part) for other in passing)]
+    return sorted((list(part), support[part], support[part] / uses[part]) for part in least)
+
+
 @pytest.fixture(scope="module")
 def examples() -> list[tuple[str, frozenset[str], bool]]:
     dice = random.Random(15)
@@ -46,17 +57,7 @@ def no_rules(spark):
 
 
 def test_the_rules_are_the_least_frequent_and_confident_combinations(examples, mined):
-    uses, support = Counter(), Counter()
-    for _, tokens, blocked in examples:
-        for part in (part for size in (1, 2, 3) for part in combinations(sorted(tokens), size)):
-            uses[part] += 1
-            support[part] += blocked
-    passing = [part for part in uses if support[part] >= max(10, 0.9 * uses[part])]
-    least = [part for part in passing if not any(set(other) < set(part) for other in passing)]
-
-    assert tuples(mined, "tokens", "support", "confidence") == sorted(
-        (list(part), support[part], support[part] / uses[part]) for part in least
-    )
+    assert tuples(mined, "tokens", "support", "confidence") == every_combination(examples)
     assert tuples(mined, "anchor") == [("host:free",), ("host:lotto",)]
 
 
@@ -98,4 +99,21 @@ def test_a_frequent_url_of_many_tokens_does_not_explode_the_mining(spark):
     path = "/".join(map(str, range(100, 160)))
     rows = [(f"https://long.test/{path}?{number}", True) for number in range(20)]
     rules = mine_rules(spark.createDataFrame(rows, LABELLED), Mining(basket_size=6))
-    assert [len(tokens) for (tokens,) in tuples(rules, "tokens")] == [1] * 6
+    assert [len(tokens) for (tokens,) in tuples(rules, "tokens")] == [1] * 62
+
+
+@pytest.mark.parametrize("basket_size", [1, 8, 13, 20])
+def test_long_urls_count_with_all_their_tokens(spark, basket_size):
+    dice, examples = random.Random(4), []
+    for number in range(600):
+        words = dice.sample("abcdefghijklmn", dice.choice([2, 3, 5, 7, 9] * 30 + [14]))
+        tokens = frozenset({"host:test", f"query:{number}", *(f"path:{word}" for word in words)})
+        bad = {"m", "n"} <= set(words) or {"a", "k", "l"} <= set(words) or dice.random() < 0.1
+        examples.append((f"https://test/{'/'.join(words)}?{number}", tokens, bad))
+    labelled = spark.createDataFrame([(url, bad) for url, _, bad in examples], LABELLED)
+
+    rules = mine_rules(labelled, Mining(basket_size=basket_size))
+
+    expected = every_combination(examples)
+    assert {len(tokens) for tokens, _, _ in expected} == {2, 3}
+    assert tuples(rules, "tokens", "support", "confidence") == expected
