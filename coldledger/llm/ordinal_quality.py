@@ -172,10 +172,15 @@ def _features(words: Words) -> _Features:
         hash_strings(endings.dictionary)[endings.indices.to_numpy()],
         shapes,
     )
+    repetition = _repetition(words)
     families = [_slot(values, salt)[words.ids] for salt, values in enumerate(by_word)]
-    families.append(_slot(np.arange(4), len(by_word))[_repetition(words)])
+    families.append(_slot(np.arange(4), len(by_word))[repetition])
+    slots = np.stack(families)
+    # A word said over and over counts as repetition alone, or a good word would vouch for junk.
+    droning = repetition == 3
+    slots[:, droning] = slots[-1, droning]
 
-    cells, counts = np.unique((owners << _SLOT_BITS) + np.stack(families), return_counts=True)
+    cells, counts = np.unique((owners << _SLOT_BITS) + slots, return_counts=True)
     rows = cells >> _SLOT_BITS
     shares = counts / (words.counts[rows] + _PADDING_WORDS)
     return _Features(len(words.counts), rows, cells % _SLOTS, np.sqrt(shares))

@@ -75,6 +75,15 @@ def test_nulls_repeats_and_long_texts(spark, model):
     assert grade_documents(documents(spark, []), model, 3).collect() == []
 
 
+def test_a_word_of_good_texts_does_not_vouch_for_one_that_only_repeats_it(spark):
+    dice = random.Random(13)
+    sound = [prose(dice, 100).replace(" ", " indeed ", 40) for _ in range(60)]
+    junk = [prose(dice, 140) for _ in range(50)] + [f"{prose(dice, 1)} " * 140 for _ in range(10)]
+    docs = documents(spark, enumerate([*sound, *junk, "indeed " * 500]))
+    model = fit_grader(docs, ratings(spark, [(doc_id, int(doc_id < 60)) for doc_id in range(120)]))
+    assert tuples(select_documents(docs, model, 1), "doc_id") == [(at,) for at in range(60)]
+
+
 @pytest.mark.parametrize(("known", "expected"), [([], (None, 1, True)), ([(1, 2)], (2, 0, False))])
 def test_too_few_grades_give_a_constant_model(spark, known, expected):
     docs = documents(spark, [(1, "some words")])
