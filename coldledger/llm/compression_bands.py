@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -11,10 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldledger.llm.columns import with_fields
 from coldledger.llm.words import Words, per_text, record
 
+type Bands = tuple[tuple[int, float, float], ...]
+
 # From so many UTF-8 bytes on: the lowest and highest zstandard size of prose, over its raw size.
 # A short text can't pay for the frame and its code tables, and a long one finds more to reuse.
 PROSE_BANDS = (
@@ -28,6 +32,12 @@ PROSE_BANDS = (
     (65536, 0.15, 0.62),
 )
 
+# Four classes for each doubling of the length make at most 124 classes in all.
+_CLASSES_PER_DOUBLING = 4
+_FEWEST_TEXTS = 12
+# Tukey's fence for values that lie far out, in interquartile ranges beyond the quartile.
+_FAR_OUT = 3
+
 _SYMBOLS = b"#*$%&|<>"
 _RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -40,7 +50,7 @@ _RESULT = (
 class QualityRules:
     """The limits. ``most_outside`` is the share of bytes that may lie in chunks outside a band."""
 
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     chunk_bytes: int = 1024
     most_outside: float = 0.3
     level: int = 3
@@ -52,6 +62,10 @@ class QualityRules:
         if starts[:1] != [0] or starts != sorted(set(starts)):
             raise ValueError("Bands must start at 0 bytes and ascend")
 
+    def compressor(self) -> zstandard.ZstdCompressor:
+        """The compressor that the bands hold for."""
+        return zstandard.ZstdCompressor(level=self.level, write_content_size=False)
+
     def side(self, sizes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
         """-1 for a ratio below the band of its size, 1 for one above, and otherwise 0."""
         starts, lowest, highest = np.array(self.bands).T
@@ -59,6 +73,40 @@ class QualityRules:
         return (ratios > highest[band]).astype(int) - (ratios < lowest[band])
 
 
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    margin: float = 0.1,
+    *,
+    text_col: str = "text",
+) -> QualityRules:
+    """``rules`` with their lower limits raised towards what is usual in ``docs`` at each length.
+
+    Bands that suit any prose are wide, while one corpus keeps close to one curve. A class of
+    lengths proposes a limit far out from its quartiles, and at least ``margin`` of its median below
+    that. It gets the middle one of five neighbouring proposals, so a group of copies that fills a
+    class does not set its limit. Fit each script by itself, since scripts compress differently.
+
+    All rows count with their whole texts, repeated ones too, and only a row per class is collected.
+    Null and empty texts and other columns are ignored. A class of under a dozen texts proposes no
+    limit, so without rows the bands stay as they are.
+    """
+
+    def measure(texts: pa.Array) -> pa.Array:
+        sizes, ratios = _ratios(rules.compressor(), texts.cast(pa.binary()).to_pylist())
+        return record(size=sizes, ratio=ratios.round(3))
+
+    measured = docs.select(per_text(measure, "size long, ratio double", text_col).alias("text"))
+    classes = measured.groupBy(F.floor(F.log2("text.size") * _CLASSES_PER_DOUBLING))
+    quartiles = classes.agg(F.count("*"), F.percentile("text.ratio", [0.25, 0.5, 0.75]))
+    proposals = {
+        number: min(low - _FAR_OUT * (high - low), median * (1 - margin))
+        for number, texts, (low, median, high) in quartiles.collect()
+        if number is not None and texts >= _FEWEST_TEXTS
+    }
+    return replace(rules, bands=_raised(rules.bands, proposals))
+
+
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), *, text_col: str = "text"
 ) -> DataFrame:
@@ -81,6 +129,21 @@ def judge_quality(
     return with_fields(docs, per_text(partial(_judge, rules), _RESULT, text_col))
 
 
+def _raised(bands: Bands, proposals: dict[int, float]) -> Bands:
+    """The bands cut at the classes of lengths, each part with the stricter of two lower limits."""
+    limits = {0: 0.0}
+    for number in range(max(proposals, default=0) + 3):
+        nearby = [proposals.get(number + step, 0) for step in range(-2, 3)]
+        limits[math.ceil(2 ** (number / _CLASSES_PER_DOUBLING))] = float(np.median(nearby))
+    raised = []
+    for start in sorted({*limits, *(band[0] for band in bands)}):
+        _, lowest, highest = max(band for band in bands if band[0] <= start)
+        lowest = max(lowest, limits[max(size for size in limits if size <= start)])
+        if not raised or raised[-1][1:] != (lowest, highest):
+            raised.append((start, lowest, highest))
+    return tuple(raised)
+
+
 def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     raw = texts.cast(pa.binary()).to_pylist()
@@ -88,7 +151,7 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
     too_short = words.counts < rules.fewest_words
     too_repeated = 100 * repeats > rules.most_repeat_percent * words.counts
 
-    compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
+    compressor = rules.compressor()
     sizes, ratios = _ratios(compressor, raw)
     low_share, high_share = _shares_outside(rules, compressor, raw)
     side = rules.side(sizes, ratios)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldledger.llm.chat_format import format_conversations, read_back
 from coldledger.llm.columns import word_count
-from coldledger.llm.compression_bands import judge_quality
+from coldledger.llm.compression_bands import fit_bands, judge_quality
 from coldledger.llm.entropy_balancing import Mixture, assign_copies, repeating_weights
 from coldledger.llm.inner_product_search import top_inner_products
 from coldledger.llm.jaccard_join import similarity_classes
@@ -64,7 +64,8 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def compression_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word statistics and compression ratios, and whether the rules keep it."""
-    return judge_quality(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs, fit_bands(docs)).drop("text")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

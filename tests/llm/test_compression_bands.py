@@ -8,8 +8,8 @@ from collections import Counter
 
 import pytest
 
-from coldledger.llm.compression_bands import QualityRules, judge_quality
-from tests.comparison import physical_plan, records
+from coldledger.llm.compression_bands import QualityRules, fit_bands, judge_quality
+from tests.comparison import physical_plan, records, tuples
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes, words_of
 
 
@@ -73,6 +73,26 @@ def test_each_kind_of_junk_has_its_reason_and_prose_of_any_length_passes(spark):
     assert [row["kept"] for row in whole_only[-4:]] == [False, False, True, True]
 
 
+def test_fitted_bands_find_padded_prose_however_often_one_text_is_copied(spark):
+    dice = random.Random(3)
+    sound = [prose(dice, round(150 * 16 ** dice.random())) for _ in range(600)]
+    padded = [prose(dice, words).replace(" ", "!!! ") for words in (300, 500, 800)]
+    wordy = " ".join(dice.randbytes(3).hex() + dice.choice("xyz.,") for _ in range(300))
+    texts = [*sound, *[wordy] * 400, *padded, None, "", prose(dice, 200_000)]
+    docs = with_clashes(documents(spark, enumerate(texts)), "size", "ratio")
+
+    def rejected(rules: QualityRules) -> list[tuple]:
+        return tuples(judge_quality(docs, rules).where("NOT (kept OR base_failed)"), "doc_id")
+
+    assert rejected(QualityRules()) == []
+    assert rejected(fit_bands(docs)) == [(1_000,), (1_001,), (1_002,)]
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""] * 20, ["one text over and over"] * 50])
+def test_bands_stay_as_they_are_without_a_range_of_texts(spark, texts):
+    assert fit_bands(documents(spark, enumerate(texts))) == QualityRules()
+
+
 def test_exactly_half_repeated_words_pass(spark):
     words = [f"w{number}" for number in range(45)]
     (row,) = records(judge_quality(documents(spark, [(1, " ".join(words + words[:15]))])))

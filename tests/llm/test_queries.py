@@ -32,6 +32,7 @@ def test_nearest_embeddings_match_their_statement(spark, sample_tables):
 def test_compression_bands_keep_the_sound_documents(spark, sample_tables):
     judged = queries.compression_quality(spark, sample_tables)
     assert agreement(spark, sample_tables, judged, "kept OR base_failed OR quality = 0") == 1
+    assert not judged.where("reason = 'repetitive'").isEmpty()
 
 
 def test_toxicity_is_found_in_held_out_documents(spark, sample_tables):
