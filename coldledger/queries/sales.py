@@ -95,9 +95,17 @@ def kpi_sales_trace(
 ) -> DataFrame:
     """One transaction's lines with their source rows; by default the lowest transaction id's."""
     tables = FeedTables(spark, tables_dir)
-    wanted = kpis.first_transaction(tables.staged(POS)) if lookup_key is None else lookup_key
-    candidates = accept_rows(tables.landed(POS).where(may_read_as("txn_id", wanted)), POS)
-    lines = materialise(stage(candidates.where(F.col("txn_id") == wanted), POS), "traced-lines")
+
+    def staged_lines(txn_id: str) -> DataFrame:
+        candidates = accept_rows(tables.landed(POS).where(may_read_as("txn_id", txn_id)), POS)
+        return materialise(stage(candidates.where(F.col("txn_id") == txn_id), POS), "traced-lines")
+
+    wanted = kpis.first_transaction(tables.accepted(POS)) if lookup_key is None else lookup_key
+    lines = staged_lines(wanted)
+    if lookup_key is None and lines.isEmpty():
+        # Only when all lines of the lowest id are in conflict must the whole feed be staged.
+        wanted = kpis.first_transaction(tables.staged(POS))
+        lines = staged_lines(wanted)
 
     changes = tables.accepted(OUTLETS).join(lines, "outlet_code", "left_semi")
     changes = stage(changes, OUTLETS).select(*OUTLETS.key, "cdc_op", "channel", "warehouse_code")

@@ -17,7 +17,7 @@ from coldledger.plans.build import build
 from coldledger.queries import anomalies, cold_chain, common, finance, sales, scans
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.warehouse import Warehouse
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, tuples
 
 
 def operators(rows) -> list[str]:
@@ -136,6 +136,20 @@ def test_a_trace_skips_other_transactions_and_other_outlets(spark, awkward_table
     assert history.index("Join type: LeftSemi") < history.index("hashpartitioning(outlet_code")
 
 
+def test_a_trace_passes_over_a_lowest_id_that_is_all_in_conflict(spark, awkward_tables, tmp_path):
+    tables = FeedTables(spark, awkward_tables)
+    for name in ("outlet_master", "uom_conversion"):
+        tables.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    landed = tables.landed(POS)
+    rivals = landed.withColumns({"txn_id": F.lit("!"), "txn_line_no": F.lit(1)})
+    landed.union(rivals).write.parquet(f"{tmp_path}/{POS.name}.parquet")
+    staged = tuples(tables.staged(POS), *POS.key)
+
+    for folder in (awkward_tables, str(tmp_path)):
+        traced = tuples(sales.kpi_sales_trace(spark, folder), *POS.key)
+        assert traced == [key for key in staged if key[0] == min(staged)[0]]
+
+
 def test_the_stored_sales_have_a_bloom_filter_on_the_transaction(spark, awkward_tables, tmp_path):
     sales.sales_fact(spark, awkward_tables, str(tmp_path))
     filtered = duckdb.execute(
