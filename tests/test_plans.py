@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from coldledger.feeds import FEEDS, POS
 from coldledger.operators.sequences import with_neighbours
 from coldledger.plans.build import build
+from coldledger.plans.ingest import ingest_feeds
+from coldledger.quality.lineage import verify_lineage
 from coldledger.queries import anomalies, cold_chain, common, finance, sales, scans
+from coldledger.sources.landing import LandingFolder
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.warehouse import Warehouse
 from tests.comparison import physical_plan, tuples
+from tests.data_folder import land
+from tests.rows import line
 
 
 def operators(rows) -> list[str]:
@@ -157,3 +162,14 @@ def test_the_stored_sales_have_a_bloom_filter_on_the_transaction(spark, awkward_
         [f"{tmp_path}/reports/sales_fact/*/*/*.parquet"],
     )
     assert filtered.fetchall() == [("txn_id",)]
+
+
+def test_a_lineage_check_does_not_broadcast_the_rows_of_the_files(spark, tmp_path, written):
+    land(tmp_path, f"{POS.name}/ingest_date=2025-09-01/a.parquet", [line()])
+    warehouse = Warehouse(spark, tmp_path / "out")
+    ingest_feeds(LandingFolder(spark, tmp_path), warehouse, [POS])
+
+    verify_lineage(warehouse, str(tmp_path))
+
+    assert "SortMergeJoin" in written[-1]
+    assert "Broadcast" not in written[-1]
