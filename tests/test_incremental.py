@@ -19,6 +19,7 @@ from coldledger.feeds import ORDERS, OUTLETS, POS
 from coldledger.incremental import orders, outlets, sales
 from coldledger.incremental.keys import QUARANTINE
 from coldledger.models.sales import index_outlets
+from coldledger.operators.key_filters import FEW_ROWS
 from coldledger.operators.validation import reject_rows
 from coldledger.queries import increments
 from coldledger.queries.sql import statement
@@ -249,3 +250,25 @@ def test_a_batch_can_be_merged_from_the_command_line(store, awkward_tables, caps
         assert cli.main([*command, "--batch", "all"]) == 0
         assert json.loads(capsys.readouterr().out) == {"applied": applied}
     assert not store.read(outlets.HISTORY).isEmpty()
+
+
+def numbered_stock(spark, amount: int, step: int = 1):
+    items = spark.range(0, 4 * FEW_ROWS, step)
+    return items.selectExpr("CAST(id AS STRING) AS item", f"{amount} AS amount")
+
+
+def test_many_deletions_hide_exactly_their_own_rows(spark, tmp_path):
+    store = BatchStore(spark, tmp_path)
+    store.apply("all", restock, numbered_stock(spark, 1))
+    store.apply("halves", restock, numbered_stock(spark, 2, step=2))
+    store.apply("quarters", restock, numbered_stock(spark, 0, step=4))
+
+    found = store.read(STOCK).selectExpr("CAST(item AS INT) % 4 AS rest", "amount")
+    expected = [(1, 1, FEW_ROWS), (2, 2, FEW_ROWS), (3, 1, FEW_ROWS)]
+    assert tuples(found.groupBy("rest", "amount").count()) == expected
+
+
+def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark, store):
+    hashes = spark.range(50_000).selectExpr("sha2(CAST(id AS STRING), 256) AS payload_hash")
+    store.apply("all", lambda batch, rows: batch.append(Table("hashes"), rows), hashes)
+    assert store.root.size() < 40 * 50_000
