@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from coldledger.feeds import FEEDS, POS
+from coldledger.feeds import FEEDS, POS, TELEMETRY
+from coldledger.operators import key_filters, staging
 from coldledger.operators.sequences import with_neighbours
 from coldledger.plans.build import build
 from coldledger.plans.ingest import ingest_feeds
@@ -19,8 +20,9 @@ from coldledger.quality.lineage import verify_lineage
 from coldledger.queries import anomalies, cold_chain, common, finance, sales, scans
 from coldledger.sources.landing import LandingFolder
 from coldledger.sources.tables import FeedTables
+from coldledger.storage.folders import materialise
 from coldledger.storage.warehouse import Warehouse
-from tests.comparison import physical_plan, tuples
+from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.data_folder import land
 from tests.rows import line
 
@@ -173,3 +175,17 @@ def test_a_lineage_check_does_not_broadcast_the_rows_of_the_files(spark, tmp_pat
 
     assert "SortMergeJoin" in written[-1]
     assert "Broadcast" not in written[-1]
+
+
+def test_every_repeated_key_and_few_others_are_suspected(spark):
+    rows = spark.range(200_000).union(spark.range(0, 200_000, 20))
+    suspects, alone = key_filters.split_repeats(rows, ["id"])
+    assert suspects.where("id % 20 = 0").count() == 20_000
+    assert 189_000 < alone.count() == 210_000 - suspects.count()
+
+
+@pytest.mark.parametrize("feed", [POS, TELEMETRY], ids=lambda feed: feed.name)
+def test_grouping_only_the_repeats_equals_grouping_all_rows(spark, awkward_tables, feed):
+    accepted = materialise(FeedTables(spark, awkward_tables).accepted(feed), "accepted")
+    group_all = staging.summarise_keys if feed.key else staging.distinct_payloads
+    assert_same_rows(staging.collapse_stored(accepted, feed), group_all(accepted, feed))
