@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coldledger.feeds import FEEDS, POS, TELEMETRY
 from coldledger.operators import key_filters, staging
+from coldledger.operators.interval_join import VersionIndex
 from coldledger.operators.sequences import with_neighbours
 from coldledger.plans.build import build
 from coldledger.plans.ingest import ingest_feeds
@@ -189,3 +190,14 @@ def test_grouping_only_the_repeats_equals_grouping_all_rows(spark, awkward_table
     accepted = materialise(FeedTables(spark, awkward_tables).accepted(feed), "accepted")
     group_all = staging.summarise_keys if feed.key else staging.distinct_payloads
     assert_same_rows(staging.collapse_stored(accepted, feed), group_all(accepted, feed))
+
+
+def test_a_large_history_is_neither_broadcast_nor_sorted_with_the_facts(spark):
+    keys = spark.range(key_filters.FEW_ROWS + 1)
+    validity = ("timestamp_seconds(0) AS valid_from", "timestamp_seconds(2) AS valid_to")
+    index = VersionIndex(keys.selectExpr("id", *validity, "id AS found"), "id")
+
+    facts = index.join(keys.selectExpr("id", "timestamp_seconds(id % 3) AS time"), "time")
+
+    assert {step for step in operators(facts) if "Join" in step} == {"ShuffledHashJoin"}
+    assert facts.where("found <=> IF(id % 3 < 2, id, NULL)").count() == keys.count()
