@@ -15,7 +15,7 @@ from coldledger.feeds import FEEDS, POS, TELEMETRY
 from coldledger.operators import key_filters, staging
 from coldledger.operators.interval_join import VersionIndex
 from coldledger.operators.sequences import with_neighbours
-from coldledger.plans.build import build
+from coldledger.plans.build import build, write_model
 from coldledger.plans.ingest import ingest_feeds
 from coldledger.quality.lineage import verify_lineage
 from coldledger.queries import anomalies, cold_chain, common, finance, sales, scans
@@ -201,3 +201,14 @@ def test_a_large_history_is_neither_broadcast_nor_sorted_with_the_facts(spark):
 
     assert {step for step in operators(facts) if "Join" in step} == {"ShuffledHashJoin"}
     assert facts.where("found <=> IF(id % 3 < 2, id, NULL)").count() == keys.count()
+
+
+def test_the_stored_lines_of_a_day_are_in_order_of_transaction(spark, tmp_path):
+    lines = spark.range(0, 100, 1, 1).selectExpr(
+        "CAST(id % 7 AS STRING) AS txn_id", "DATE '2025-09-01' AS business_date"
+    )
+    with Warehouse(spark, tmp_path).start_ingest("somewhere") as run:
+        write_model(run, "sales_fact", lines)
+    (path,) = tmp_path.glob("sales_fact/*/*/*.parquet")
+    stored = pq.ParquetFile(path).read()["txn_id"].to_pylist()
+    assert stored == sorted(stored)
