@@ -16,7 +16,7 @@ from coldledger.metrics.parameters import DEFAULTS, Parameters
 from coldledger.models import masters, sales
 from coldledger.models.calendar import previous_quarter
 from coldledger.operators.frames import present, union_all
-from coldledger.operators.staging import stage
+from coldledger.operators.staging import stage, stage_landed
 from coldledger.operators.validation import accept_rows
 from coldledger.quality import references
 from coldledger.queries import common
@@ -48,7 +48,7 @@ FACT_COLUMNS = (
 def sales_fact(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sales line fact, fail if a line occurs twice, and return its derived values."""
     tables = FeedTables(spark, tables_dir)
-    fact = common.whole_sales_fact(tables, tables.staged(POS))
+    fact = common.whole_sales_fact(tables, stage_landed(tables.landed(POS), POS))
     return present(common.store_model(tables, output_dir, "sales_fact", fact), *FACT_COLUMNS)
 
 

@@ -25,7 +25,7 @@ from coldledger.storage.folders import materialise
 from coldledger.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.data_folder import land
-from tests.rows import line
+from tests.rows import landed, line
 
 
 def operators(rows) -> list[str]:
@@ -212,3 +212,16 @@ def test_the_stored_lines_of_a_day_are_in_order_of_transaction(spark, tmp_path):
     (path,) = tmp_path.glob("sales_fact/*/*/*.parquet")
     stored = pq.ParquetFile(path).read()["txn_id"].to_pylist()
     assert stored == sorted(stored)
+
+
+def test_landed_rows_are_repeats_by_their_key_as_read(spark):
+    rows = [line("padded"), line(" padded"), line("twice"), line("twice"), line("once"), line(None)]
+    rows += [line("rival is rejected"), line("rival is rejected", channel="KIOSK")]
+    staged = staging.stage_landed(landed(spark, POS, rows), POS)
+    expected = [("once", 5), ("rival is rejected", 7), ("twice", 3)]
+    assert tuples(staged, "txn_id", "file_row") == expected
+
+
+def test_the_sales_fact_groups_only_lines_that_may_repeat(spark, awkward_tables, written):
+    sales.sales_fact(spark, awkward_tables)
+    assert written[-1].index("_filter_words") < written[-1].index("hashpartitioning(txn_id")
