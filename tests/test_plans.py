@@ -225,3 +225,11 @@ def test_landed_rows_are_repeats_by_their_key_as_read(spark):
 def test_the_sales_fact_groups_only_lines_that_may_repeat(spark, awkward_tables, written):
     sales.sales_fact(spark, awkward_tables)
     assert written[-1].index("_filter_words") < written[-1].index("hashpartitioning(txn_id")
+
+
+def test_landed_row_groups_are_dealt_evenly(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    rows = [line(f"TX{number}") for number in range(3 * tasks)]
+    land(tmp_path, f"{POS.name}/ingest_date=2025-09-01/a.parquet", rows, row_group_size=1)
+    checked = LandingFolder(spark, tmp_path).checked(POS)
+    assert tuples(checked.groupBy(F.spark_partition_id()).count(), "count") == [(3,)] * tasks
