@@ -14,7 +14,7 @@ from coldledger.metrics.catalogue import SUPPORTED_METRICS
 from coldledger.metrics.service import MetricService
 from coldledger.models import cold_chain, conflicts, files, orders, sales, scans
 from coldledger.operators.frames import present, union_all
-from coldledger.operators.staging import stage
+from coldledger.operators.staging import stage, stage_landed
 from coldledger.operators.validation import accepted_part
 from coldledger.plans.build import build, publish, write_model
 from coldledger.plans.graph import MODELS
@@ -153,7 +153,8 @@ def metric_preview_and_timeout(
     """
     tables, warehouse = FeedTables(spark, tables_dir), common.report_store(spark, output_dir)
     with warehouse.start_run(tables.location) as run:
-        write_model(run, "sales_fact", common.whole_sales_fact(tables, tables.staged(POS)))
+        lines = stage_landed(tables.landed(POS), POS)
+        write_model(run, "sales_fact", common.whole_sales_fact(tables, lines))
         write_model(run, "sales_daily", sales.sales_daily(run.tables["sales_fact"]))
         publish(run)
     service = MetricService(warehouse)

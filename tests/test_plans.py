@@ -18,7 +18,7 @@ from coldledger.operators.sequences import with_neighbours
 from coldledger.plans.build import build, write_model
 from coldledger.plans.ingest import ingest_feeds
 from coldledger.quality.lineage import verify_lineage
-from coldledger.queries import anomalies, cold_chain, common, finance, sales, scans
+from coldledger.queries import anomalies, assurance, cold_chain, common, finance, sales, scans
 from coldledger.sources.landing import LandingFolder
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.folders import materialise
@@ -233,3 +233,9 @@ def test_landed_row_groups_are_dealt_evenly(spark, tmp_path):
     land(tmp_path, f"{POS.name}/ingest_date=2025-09-01/a.parquet", rows, row_group_size=1)
     checked = LandingFolder(spark, tmp_path).checked(POS)
     assert tuples(checked.groupBy(F.spark_partition_id()).count(), "count") == [(3,)] * tasks
+
+
+def test_timed_requests_rest_on_a_fact_that_groups_only_repeats(spark, awkward_tables, written):
+    assurance.metric_preview_and_timeout(spark, awkward_tables, requests=[{"metric": "sales"}])
+    (fact,) = (plan for plan in written if "sha2" in plan)
+    assert fact.index("_filter_words") < fact.index("hashpartitioning(txn_id")
