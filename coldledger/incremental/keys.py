@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.declarations import Feed
+from coldledger.operators.key_filters import split_repeats
 from coldledger.operators.staging import summarise_keys
 from coldledger.operators.validation import accepted_part, check_rows, rejected_part
 from coldledger.session import together
@@ -67,18 +68,30 @@ def merge_keys(
     ``first_batch`` and ``conflict_batch`` tell a key's story. ``weight`` is what the change does
     to the staged rows: 1 adds the row, -1 withdraws it, and 0 does neither, because the key was
     born in conflict or merely turned up in an earlier file.
+
+    Give stored rows, since they are read repeatedly. A row whose key is new and comes only once is
+    appended as it is. Only the others are grouped and compared with the table.
     """
     kept = [*fields, *feed.provenance, "payload_digest"]
-    arrived = summarise_keys(accepted.selectExpr(*feed.key, *kept), feed)
+    accepted = accepted.selectExpr(*feed.key, *kept)
+    has_history = batch.before.has(table)
+    known = [batch.before.keys_near(table, accepted.select(*feed.key))] if has_history else []
+    suspects, alone = split_repeats(accepted, feed.key, *known)
+    arrived = summarise_keys(suspects, feed)
     name = F.lit(batch.name)
     weight_if_new = F.when(F.col("in_conflict"), 0).otherwise(1)
-    if not batch.before.has(table):
-        story = {
-            "first_batch": name,
-            "conflict_batch": F.when(F.col("in_conflict"), name),
-            "weight": weight_if_new,
-        }
-        return batch.append(table, arrived.withColumns(story).selectExpr(*feed.key, *kept, *story))
+    story = {
+        "first_batch": name,
+        "conflict_batch": F.when(F.col("in_conflict"), name),
+        "weight": weight_if_new,
+    }
+
+    def as_new(summary: DataFrame) -> DataFrame:
+        return summary.withColumns(story).selectExpr(*feed.key, *kept, *story)
+
+    fresh = as_new(alone.withColumn("in_conflict", F.lit(False)))
+    if not has_history:
+        return batch.append(table, as_new(arrived).unionByName(fresh))
 
     arrived = materialise(arrived, "arrived-keys")
     stored = batch.before.look_up(table, arrived.select(*feed.key))
@@ -101,7 +114,8 @@ def merge_keys(
             F.when(clashes, name).alias("conflict_batch"),
             F.when(is_new, weight_if_new).when(clashes, -1).otherwise(0).alias("weight"),
         )
-        .select(*feed.key, "kept.*", "first_batch", "conflict_batch", "weight"),
+        .select(*feed.key, "kept.*", "first_batch", "conflict_batch", "weight")
+        .unionByName(fresh),
     )
     batch.delete(table, changes.where(F.col("first_batch") != name))
     return changes

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coldledger.feeds import FEEDS, POS, TELEMETRY
+from coldledger.incremental import keys as merging
+from coldledger.incremental.sales import merge_lines
 from coldledger.operators import key_filters, staging
 from coldledger.operators.interval_join import VersionIndex
 from coldledger.operators.sequences import with_neighbours
@@ -21,6 +23,7 @@ from coldledger.quality.lineage import verify_lineage
 from coldledger.queries import anomalies, assurance, cold_chain, common, finance, sales, scans
 from coldledger.sources.landing import LandingFolder
 from coldledger.sources.tables import FeedTables
+from coldledger.storage.batches import BatchStore
 from coldledger.storage.folders import materialise
 from coldledger.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, physical_plan, tuples
@@ -239,3 +242,17 @@ def test_timed_requests_rest_on_a_fact_that_groups_only_repeats(spark, awkward_t
     assurance.metric_preview_and_timeout(spark, awkward_tables, requests=[{"metric": "sales"}])
     (fact,) = (plan for plan in written if "sha2" in plan)
     assert fact.index("_filter_words") < fact.index("hashpartitioning(txn_id")
+
+
+def test_a_merge_compares_only_repeated_keys_with_the_table(spark, tmp_path, monkeypatch):
+    store, grouped = BatchStore(spark, tmp_path), []
+    store.apply("one", merge_lines, landed(spark, POS, [line("old"), line("quiet")]))
+
+    def watched(rows, feed):
+        grouped.extend(tuples(rows, "txn_id"))
+        return staging.summarise_keys(rows, feed)
+
+    monkeypatch.setattr(merging, "summarise_keys", watched)
+    later = [line("old"), line("new"), line("twice"), line("twice")]
+    store.apply("two", merge_lines, landed(spark, POS, later))
+    assert grouped == [("old",), ("twice",), ("twice",)]
