@@ -19,6 +19,7 @@ from coldledger.operators.interval_join import VersionIndex
 from coldledger.operators.sequences import with_neighbours
 from coldledger.plans.build import build, write_model
 from coldledger.plans.ingest import ingest_feeds
+from coldledger.quality import deliveries
 from coldledger.quality.lineage import verify_lineage
 from coldledger.queries import anomalies, assurance, cold_chain, common, finance, sales, scans
 from coldledger.sources.landing import LandingFolder
@@ -256,3 +257,17 @@ def test_a_merge_compares_only_repeated_keys_with_the_table(spark, tmp_path, mon
     later = [line("old"), line("new"), line("twice"), line("twice")]
     store.apply("two", merge_lines, landed(spark, POS, later))
     assert grouped == [("old",), ("twice",), ("twice",)]
+
+
+@pytest.fixture
+def hashed(spark):
+    """The hashes of two files that share one payload."""
+    rows = [line("both", file_path="a"), line("both", file_path="b"), line("one", file_path="b")]
+    return materialise(deliveries.hash_payloads(landed(spark, POS, rows), POS), "all-hashes")
+
+
+def test_payloads_without_a_copy_pass_by_the_join(hashed):
+    counted = deliveries.count_copies(hashed)
+    expected = [(1, 2, True), (2, 2, False), (3, 1, True)]
+    assert tuples(counted, "file_row", "copies", "is_first") == expected
+    assert "all-hashes" not in physical_plan(counted).partition("Join type")[0]
