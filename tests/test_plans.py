@@ -271,3 +271,9 @@ def test_payloads_without_a_copy_pass_by_the_join(hashed):
     expected = [(1, 2, True), (2, 2, False), (3, 1, True)]
     assert tuples(counted, "file_row", "copies", "is_first") == expected
     assert "all-hashes" not in physical_plan(counted).partition("Join type")[0]
+
+
+def test_rows_that_were_not_resent_count_without_a_join(hashed):
+    resent = deliveries.resent_files(hashed)
+    assert tuples(resent) == [(POS.name, "b", 2, 1, "a", False)]
+    assert "all-hashes" not in physical_plan(resent).partition("Join type")[0]
