@@ -94,7 +94,8 @@ def merge_keys(
         return batch.append(table, as_new(arrived).unionByName(fresh))
 
     arrived = materialise(arrived, "arrived-keys")
-    stored = batch.before.look_up(table, arrived.select(*feed.key))
+    # Parts that are small on disk can hold many rows, which must not pass through one process.
+    stored = batch.before.look_up(table, arrived.select(*feed.key)).hint("merge")
     is_new = F.isnull("first_batch")
     clashes = F.expr("in_conflict OR new.payload_digest <> old.payload_digest")
     landed_earlier = F.expr("(new.file_path, new.file_row) < (old.file_path, old.file_row)")

@@ -272,3 +272,16 @@ def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark, store):
     hashes = spark.range(50_000).selectExpr("sha2(CAST(id AS STRING), 256) AS payload_hash")
     store.apply("all", lambda batch, rows: batch.append(Table("hashes"), rows), hashes)
     assert store.root.size() < 40 * 50_000
+
+
+def test_many_keys_are_not_broadcast_however_small_their_files(spark, tmp_path):
+    store = BatchStore(spark, tmp_path / "store")
+    store.apply("all", restock, numbered_stock(spark, 1))
+    store.apply("halves", restock, numbered_stock(spark, 2, step=2))
+    keys = (store.root / "sought").write_table(numbered_stock(spark, 0, step=2).select("item"))
+
+    found = store.snapshot().look_up(STOCK, keys)
+
+    assert tuples(found.groupBy("amount").count()) == [(2, 2 * FEW_ROWS)]
+    assert "ShuffledHashJoin LeftSemi" in physical_plan(found)
+    assert "ShuffledHashJoin LeftAnti" in physical_plan(found)
