@@ -6,7 +6,7 @@ in it as a tombstone, so that no later copy can revive it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,12 +29,14 @@ IS_STAGED = "conflict_batch IS NULL"
 class FeedJob:
     """A job that validates landed rows once, quarantines the bad ones and folds in the others.
 
-    Only with ``keeps_evidence`` do the accepted rows come with their payload hash and issues.
+    Only with ``keeps_evidence`` do the accepted rows come with their payload hash and issues. If
+    ``fields`` are named, they come with no other attributes, though all of them are validated.
     """
 
     feed: Feed
     fold: Callable[..., None]
     keeps_evidence: bool = False
+    fields: tuple[str, ...] = ()
 
     def __call__(self, batch: Batch, landed: DataFrame, **references) -> None:
         self.apply_checked(batch, self.store_checked(check_rows(landed, self.feed)), **references)
@@ -43,6 +45,8 @@ class FeedJob:
         """Compute the rows of ``check_rows`` once, for all their uses within a batch."""
         if not self.keeps_evidence:
             checked = checked.drop("payload_hash", "schema_version", "issues")
+        if self.fields:
+            checked = checked.drop(*set(self.feed.attributes).difference(self.fields))
         return materialise(checked, self.feed.short_name)
 
     def apply_checked(self, batch: Batch, stored: DataFrame, **references) -> None:
@@ -55,9 +59,11 @@ class FeedJob:
         )
 
 
-def validating(feed: Feed, keeps_evidence: bool = False) -> Callable[[Callable], FeedJob]:
+def validating(
+    feed: Feed, keeps_evidence: bool = False, fields: Sequence[str] = ()
+) -> Callable[[Callable], FeedJob]:
     """Turn a function of a batch and its accepted rows into a ``FeedJob``."""
-    return lambda fold: FeedJob(feed, fold, keeps_evidence)
+    return lambda fold: FeedJob(feed, fold, keeps_evidence, tuple(fields))
 
 
 def merge_keys(

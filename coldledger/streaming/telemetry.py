@@ -26,6 +26,7 @@ HOURLY = Table("cold_chain_hourly", key=("warehouse_code", "hour_start"))
 SESSIONS = Table("gateway_sessions", key=("gateway_id",))
 
 _HOURLY_COUNTS = ("readings", "valid_readings", "excursion_readings", "below_band_readings")
+_READING_FIELDS = (*TELEMETRY.locator, *cold_chain.MEASUREMENT_FIELDS)
 
 
 def hourly_excursions(
@@ -42,7 +43,7 @@ def gateway_sessions(
     return follow(arrivals, store, _extend_sessions, interval)
 
 
-@validating(TELEMETRY)
+@validating(TELEMETRY, fields=(*_READING_FIELDS, "warehouse_code"))
 def _add_hours(batch: Batch, accepted: DataFrame) -> None:
     columns = ("warehouse_code", "corrected_ts", "temperature_c", "is_excursion", "is_below_band")
     readings = _new_readings(batch, accepted, *columns)
@@ -53,7 +54,7 @@ def _add_hours(batch: Batch, accepted: DataFrame) -> None:
     accumulate(batch, HOURLY, deltas, [*sums(*_HOURLY_COUNTS), highest])
 
 
-@validating(TELEMETRY)
+@validating(TELEMETRY, fields=(*_READING_FIELDS, "gateway_id"))
 def _extend_sessions(batch: Batch, accepted: DataFrame) -> None:
     readings = _new_readings(batch, accepted, "gateway_id", "corrected_ts", "reading_date")
     spans = materialise(gateways.daily_activity(readings), "spans")

@@ -15,18 +15,19 @@ import pytest
 
 from coldledger import cli
 from coldledger.errors import ConcurrentRun
-from coldledger.feeds import ORDERS, OUTLETS, POS
+from coldledger.feeds import ORDERS, OUTLETS, POS, TELEMETRY
 from coldledger.incremental import orders, outlets, sales
 from coldledger.incremental.keys import QUARANTINE
 from coldledger.models.sales import index_outlets
 from coldledger.operators.key_filters import FEW_ROWS
-from coldledger.operators.validation import reject_rows
+from coldledger.operators.validation import check_rows, reject_rows
 from coldledger.queries import increments
 from coldledger.queries.sql import statement
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.batches import BatchStore, Table
+from coldledger.streaming import telemetry
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
-from tests.rows import change, landed, line
+from tests.rows import change, landed, line, reading
 
 STOCK = Table("stock", key=("item",))
 
@@ -285,3 +286,10 @@ def test_many_keys_are_not_broadcast_however_small_their_files(spark, tmp_path):
     assert tuples(found.groupBy("amount").count()) == [(2, 2 * FEW_ROWS)]
     assert "ShuffledHashJoin LeftSemi" in physical_plan(found)
     assert "ShuffledHashJoin LeftAnti" in physical_plan(found)
+
+
+def test_hourly_counts_validate_the_fields_that_they_do_not_store(spark):
+    rows = landed(spark, TELEMETRY, [reading(gps_lat=10.0), reading(gps_lat=91.0)])
+    stored = telemetry._add_hours.store_checked(check_rows(rows, TELEMETRY))
+    assert "gps_lat" not in stored.columns
+    assert tuples(stored, "errors") == [("",), ("OUT_OF_RANGE:gps_lat",)]
