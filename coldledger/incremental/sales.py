@@ -11,7 +11,9 @@ from coldledger.incremental.keys import IS_STAGED, merge_keys, validating
 from coldledger.incremental.totals import accumulate
 from coldledger.models import sales
 from coldledger.operators.interval_join import VersionIndex
+from coldledger.operators.staging import payload_identity
 from coldledger.storage.batches import Batch, Table
+from coldledger.storage.folders import materialise
 
 LINES = Table("sales_lines", key=POS.key)
 COUNTED_LINES = Table("counted_lines", key=POS.key)
@@ -41,7 +43,7 @@ def line_states(lines: DataFrame) -> DataFrame:
     )
 
 
-@validating(POS)
+@validating(POS, fields=(*sales.REVENUE_FIELDS, "outlet_code", "channel"))
 def add_to_totals(batch: Batch, rows: DataFrame, outlets: VersionIndex) -> None:
     """Add new lines to ``RUNNING_TOTALS``, and subtract those that come into conflict.
 
@@ -50,7 +52,9 @@ def add_to_totals(batch: Batch, rows: DataFrame, outlets: VersionIndex) -> None:
     """
     lines = sales.with_revenue(sales.with_outlet(rows, outlets))
     amounts = {"gross_sales_inr": "revenue_eligible_lines", "net_sales_inr": "net_eligible_lines"}
-    changes = merge_keys(batch, COUNTED_LINES, lines, POS, *sales.DAILY_GRAIN, *amounts)
+    counted = [*sales.DAILY_GRAIN, *amounts]
+    lines = materialise(lines.select(*payload_identity(POS), *POS.provenance, *counted), "lines")
+    changes = merge_keys(batch, COUNTED_LINES, lines, POS, *counted)
     signed = [F.sum("weight").alias("sales_lines")]
     combine = sums("sales_lines", *amounts.values())
     for amount, coverage in amounts.items():

@@ -293,3 +293,11 @@ def test_hourly_counts_validate_the_fields_that_they_do_not_store(spark):
     stored = telemetry._add_hours.store_checked(check_rows(rows, TELEMETRY))
     assert "gps_lat" not in stored.columns
     assert tuples(stored, "errors") == [("",), ("OUT_OF_RANGE:gps_lat",)]
+
+
+def test_running_totals_validate_the_fields_that_they_do_not_store(spark):
+    rows = landed(spark, POS, [line(uom="EA"), line(uom="KG")])
+    stored = sales.add_to_totals.store_checked(check_rows(rows, POS))
+    assert "uom" not in stored.columns
+    assert tuples(stored, "errors") == [("",), ("UNKNOWN_VALUE:uom",)]
+    assert json.loads(stored.where("NOT accepted").first().payload)["uom"] == "KG"
