@@ -29,41 +29,46 @@ IS_STAGED = "conflict_batch IS NULL"
 class FeedJob:
     """A job that validates landed rows once, quarantines the bad ones and folds in the others.
 
-    Only with ``keeps_evidence`` do the accepted rows come with their payload hash and issues. If
-    ``fields`` are named, they come with no other attributes, though all of them are validated.
+    A job with a ``raw_table`` appends the accepted rows to it whole. In other jobs they come
+    without their payload hash and issues. If ``fields`` are named, they come with no other
+    attributes, though all of them are validated.
     """
 
     feed: Feed
-    fold: Callable[..., None]
-    keeps_evidence: bool = False
+    fold: Callable[..., None] | None = None
     fields: tuple[str, ...] = ()
+    raw_table: Table | None = None
 
     def __call__(self, batch: Batch, landed: DataFrame, **references) -> None:
-        self.apply_checked(batch, self.store_checked(check_rows(landed, self.feed)), **references)
+        self.apply_checked(batch, self.receive(batch, check_rows(landed, self.feed)), **references)
+
+    def receive(self, batch: Batch, checked: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Compute and write the rows of ``check_rows`` once, for all their uses within a batch."""
+        if self.raw_table is None:
+            return self.store_checked(checked)
+        columns = accepted_part(checked).drop(*carried).columns
+        return batch.append_split(self.raw_table, checked, "accepted", columns)
 
     def store_checked(self, checked: DataFrame) -> DataFrame:
-        """Compute the rows of ``check_rows`` once, for all their uses within a batch."""
-        if not self.keeps_evidence:
-            checked = checked.drop("payload_hash", "schema_version", "issues")
+        """A scratch copy of as much of the rows of ``check_rows`` as the job uses."""
+        checked = checked.drop("payload_hash", "schema_version", "issues")
         if self.fields:
             checked = checked.drop(*set(self.feed.attributes).difference(self.fields))
         return materialise(checked, self.feed.short_name)
 
     def apply_checked(self, batch: Batch, stored: DataFrame, **references) -> None:
-        """Apply the rows of ``store_checked``."""
+        """Apply the rows of ``receive``."""
         rejected = rejected_part(stored, self.feed).withColumn("batch", F.lit(batch.name))
         together(
             batch.spark,
-            lambda: self.fold(batch, accepted_part(stored), **references),
+            lambda: self.fold and self.fold(batch, accepted_part(stored), **references),
             lambda: batch.append(QUARANTINE, rejected),
         )
 
 
-def validating(
-    feed: Feed, keeps_evidence: bool = False, fields: Sequence[str] = ()
-) -> Callable[[Callable], FeedJob]:
+def validating(feed: Feed, fields: Sequence[str] = ()) -> Callable[[Callable], FeedJob]:
     """Turn a function of a batch and its accepted rows into a ``FeedJob``."""
-    return lambda fold: FeedJob(feed, fold, keeps_evidence, tuple(fields))
+    return lambda fold: FeedJob(feed, fold, tuple(fields))
 
 
 def merge_keys(

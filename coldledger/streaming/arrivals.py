@@ -73,7 +73,8 @@ def follow(
     def take_in(batch: Batch, files: DataFrame) -> None:
         listing = materialise(deliveries.inspect_files(inbox, files, gathered=feed), "arrivals")
         usable = deliveries.usable_files(listing, feed)
-        checked = job.store_checked(deliveries.checked_rows(inbox, usable, feed))
+        as_read = deliveries.checked_rows(inbox, usable, feed)
+        checked = job.receive(batch, as_read, carried=[deliveries.ARRIVED_IN])
 
         def audit() -> None:
             verdicts = checked.selectExpr(f"{deliveries.ARRIVED_IN} AS file_path", "accepted")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldledger.feeds import POS
-from coldledger.incremental.keys import QUARANTINE, validating
+from coldledger.incremental.keys import QUARANTINE, FeedJob
 from coldledger.incremental.sales import add_to_totals
 from coldledger.models import sales
 from coldledger.operators.frames import union_all
-from coldledger.storage.batches import Batch, BatchStore, Table
+from coldledger.storage.batches import BatchStore, Table
 from coldledger.streaming.arrivals import Arrivals, follow
 
 RAW_LINES = Table(POS.raw_table)
@@ -19,7 +19,7 @@ RAW_LINES = Table(POS.raw_table)
 
 def ingest(arrivals: Arrivals, store: BatchStore, interval: str | None = None) -> StreamingQuery:
     """Write each arriving line once: to ``RAW_LINES`` if it is valid, else to the quarantine."""
-    return follow(arrivals, store, _append_lines, interval)
+    return follow(arrivals, store, FeedJob(POS, raw_table=RAW_LINES), interval)
 
 
 def daily_sales(
@@ -45,8 +45,3 @@ def ingest_summary(store: BatchStore) -> DataFrame:
             *sales.measures("gross_sales_inr"),
         )
     )
-
-
-@validating(POS, keeps_evidence=True)
-def _append_lines(batch: Batch, rows: DataFrame) -> None:
-    batch.append(RAW_LINES, rows)

@@ -301,3 +301,25 @@ def test_running_totals_validate_the_fields_that_they_do_not_store(spark):
     assert "uom" not in stored.columns
     assert tuples(stored, "errors") == [("",), ("UNKNOWN_VALUE:uom",)]
     assert json.loads(stored.where("NOT accepted").first().payload)["uom"] == "KG"
+
+
+def test_split_parts_are_read_deleted_and_merged_like_whole_ones(spark, tmp_path):
+    store = BatchStore(spark, tmp_path, merge_parts=4)
+    rows = spark.sql("SELECT * FROM VALUES ('a', true), ('b', false), ('c', true) t(item, sound)")
+
+    def split(batch, new):
+        assert tuples(batch.append_split(STOCK, new, "sound", ["item"])) == tuples(new)
+
+    def replace(batch, new):
+        batch.delete(STOCK, new)
+        batch.append(STOCK, new.select("item"))
+
+    store.apply("none sound", split, rows.where("NOT sound"))
+    assert tuples(store.read(STOCK)) == []
+    store.apply("split", split, rows)
+    store.apply("whole", replace, rows.where("item = 'a'"))
+    assert tuples(store.read(STOCK)) == [("a",), ("c",)]
+    assert tuples(store.snapshot().look_up(STOCK, rows.select("item"))) == [("a",), ("c",)]
+    store.apply("merged", split, rows.where("item > 'a'"))
+    assert tuples(store.read(STOCK)) == [("a",), ("c",), ("c",)]
+    assert tuples(store.snapshot(after="split").read(STOCK)) == [("a",), ("c",)]

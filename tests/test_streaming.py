@@ -21,15 +21,16 @@ from coldledger.incremental.orders import LIVE_ORDERS
 from coldledger.incremental.outlets import HISTORY
 from coldledger.incremental.sales import RUNNING_TOTALS
 from coldledger.models import cold_chain, masters, orders, sales, scans
-from coldledger.operators.validation import reject_rows
+from coldledger.operators.validation import accept_rows, reject_rows
 from coldledger.queries import common
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.batches import BatchStore
+from coldledger.storage.folders import Folder
 from coldledger.streaming import operations, telemetry, till_lines
 from coldledger.streaming.arrivals import FILE_AUDIT, read_arrivals
 from tests.comparison import assert_same_rows, tuples
 from tests.data_folder import land, write_small_business, write_text
-from tests.rows import feed_table, line, reading
+from tests.rows import feed_table, landed, line, reading
 
 
 class CrashingStore(BatchStore):
@@ -178,3 +179,20 @@ def test_a_stream_treats_new_columns_and_faulty_files_as_a_build_does(spark, tab
         "cut.parquet": ["UNREADABLE", ""],
         "only_cut.parquet": ["UNREADABLE", ""],
     }
+
+
+def test_ingested_lines_are_stored_without_a_scratch_copy(spark, tmp_path, monkeypatch):
+    land(tmp_path, "pos_transactions/ingest_date=2025-09-02/a.parquet", [line(None), line()])
+    store, written, write_table = BatchStore(spark, tmp_path / "store"), [], Folder.write_table
+
+    def record(folder, rows, *partition_by):
+        written.extend(rows.columns)
+        return write_table(folder, rows, *partition_by)
+
+    monkeypatch.setattr(Folder, "write_table", record)
+    till_lines.ingest(read_arrivals(spark, str(tmp_path / "raw"), POS), store).awaitTermination()
+
+    assert written.count("payload_hash") == 1
+    expected = accept_rows(landed(spark, POS, [line()]), POS)
+    assert store.read(till_lines.RAW_LINES).dtypes == expected.dtypes
+    assert tuples(till_lines.ingest_summary(store), "accepted_rows", "quarantined_rows") == [(1, 1)]

@@ -19,7 +19,7 @@ from coldledger.operators.validation import (
 )
 from coldledger.quality.replay import ascii_upper_case, replay
 from coldledger.sources.tables import FeedTables
-from tests.comparison import assert_same_rows, records, tuples
+from tests.comparison import assert_same_rows, physical_plan, records, tuples
 from tests.rows import landed, line, reading
 
 
@@ -139,3 +139,9 @@ def test_replay_recovers_only_what_the_correction_repairs(spark):
         (2, "UNKNOWN_VALUE:uom"),
         (3, "MISSING:txn_id"),
     ]
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.short_name)
+def test_rows_are_checked_in_one_projection(spark, awkward_tables, feed):
+    plan = physical_plan(FeedTables(spark, awkward_tables).checked(feed))
+    assert len(re.findall(r"^\(\d+\) Project", plan, re.MULTILINE)) == 1
