@@ -15,7 +15,7 @@ from coldledger.errors import InputError
 from coldledger.feeds import POS, WMS
 from coldledger.plans.ingest import ingest_feeds
 from coldledger.quality.runs import loaded_partitions
-from coldledger.sources import parquet_files
+from coldledger.sources import deliveries, parquet_files
 from coldledger.sources.landing import LandingFolder
 from coldledger.storage.warehouse import FILE_AUDIT, QUARANTINE, Warehouse
 from tests.comparison import records, tuples
@@ -231,3 +231,18 @@ def test_a_feed_without_anything_usable_fails_the_run(spark, tmp_path, rows, com
     with pytest.raises(InputError, match=complaint):
         ingest_feeds(LandingFolder(spark, tmp_path), warehouse, [POS])
     assert warehouse.ledger.latest().status == "FAILED"
+
+
+def test_tasks_get_equally_many_rows_from_files_of_unequal_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "task_count", lambda *_: 4)
+    for number in range(4):
+        land(tmp_path, f"{DAY}/large-{number}.parquet", [line()] * 30_000)
+    for number in range(12):
+        land(tmp_path, f"{DAY}/small-{number}.parquet", [line()])
+
+    checked = LandingFolder(spark, tmp_path).checked(POS)
+
+    per_task = checked.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    rows = [count for (count,) in tuples(per_task, "count")]
+    assert sum(rows) == 120_012
+    assert max(rows) <= 60_000
