Record a part's key range while it is written

Symptom: stream_sales_daily read every part and every list of deletions again right after writing it.
Evidence: On the large input, 13 scans and 26 stages read 2,420,263 rows only to find key ranges and counts.
Fix: The batch store observes ranges and counts during the write. Its log records keep their form.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2080 -> 1348 s, shuffle 2.17 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.56 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6980 -> 4944 s, shuffle 12.98 -> 11.84 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 20.69 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1826 -> 1421 s, shuffle 2.21 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.62 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,12 +178,13 @@ class Batch(Snapshot):
         """
         schema = T.StructType([rows.schema[name] for name in columns])
         entry, folder = self._begin(table, schema), self._folder(table, "rows", self._part)
-        stored = folder.write_table(rows, (flag, *table.partition_by))
-        kept = stored.where(flag).drop(flag)
+        spans = _spans(table, rows, only=F.col(flag))
+        stored, ranges = _write_measuring(folder, rows, spans, (flag, *table.partition_by))
         if not folder.has(f"{flag}=true"):
+            kept = stored.where(flag).drop(flag)
             (folder / f"{flag}=true").write_table(kept, table.partition_by)
         entry.setdefault("split_by", {})[self._part] = flag
-        self._add_part(table, self._part, kept)
+        self._add_part(table, self._part, ranges)
         return stored
 
     def delete(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -191,13 +192,11 @@ class Batch(Snapshot):
 
         Followed by ``append``, this replaces the rows of those keys.
         """
-        keys = self._folder(table, "deleted", self._part).write_table(
-            rows.select(*table.key).distinct()
-        )
-        if self.before.has(table):
-            self._add_deletions(table, self._part, keys)
-            self._changed.add(table)
-        return keys
+        keys = rows.select(*table.key).distinct()
+        if not self.before.has(table):
+            return self._folder(table, "deleted", self._part).write_table(keys)
+        self._changed.add(table)
+        return self._add_deletions(table, self._part, keys)
 
     def compact(self, deletions: int, parts: int) -> None:
         """Rewrite a table of which much is deleted, and else merge its newest ``parts`` parts.
@@ -240,28 +239,28 @@ class Batch(Snapshot):
             entry.get("split_by", {}).pop(part, None)
         if deletions and entry["rows"]:
             keys = self._read_parts(table, "deleted", deletions).drop("part").distinct()
-            keys = self._folder(table, "deleted", merged).write_table(keys)
             self._add_deletions(table, merged, keys)
         order = (*table.partition_by, *table.ranged)
         self._add_rows(table, merged, live.orderBy(*order) if order else live.hint("rebalance"))
 
-    def _add_deletions(self, table: Table, part: str, keys: DataFrame) -> None:
-        entry = self._contents[table.name]
-        counts = entry.get("deleted_keys", {}) | {part: keys.count()}
+    def _add_deletions(self, table: Table, part: str, keys: DataFrame) -> DataFrame:
+        entry, folder = self._contents[table.name], self._folder(table, "deleted", part)
+        stored, written = _write_measuring(folder, keys, [F.count("*").alias("keys")])
+        counts = entry.get("deleted_keys", {}) | {part: written["keys"]}
         entry["deleted"].append(part)
         entry["deleted_keys"] = {each: counts[each] for each in entry["deleted"] if each in counts}
+        return stored
 
     def _add_rows(self, table: Table, part: str, rows: DataFrame) -> DataFrame:
-        stored = self._folder(table, "rows", part).write_table(rows, table.partition_by)
-        self._add_part(table, part, stored)
+        folder = self._folder(table, "rows", part)
+        stored, ranges = _write_measuring(folder, rows, _spans(table, rows), table.partition_by)
+        self._add_part(table, part, ranges)
         return stored
 
-    def _add_part(self, table: Table, part: str, stored: DataFrame) -> None:
+    def _add_part(self, table: Table, part: str, ranges: dict[str, list]) -> None:
         entry = self._contents[table.name]
         if table.ranged:
-            spans = (_span(F.col(name), stored.schema[name].dataType) for name in table.ranged)
-            found = zip(table.ranged, stored.agg(*spans).first(), strict=True)
-            entry.setdefault("ranges", {})[part] = dict(found)
+            entry.setdefault("ranges", {})[part] = ranges
         entry["rows"].append(part)
 
     def _folder(self, table: Table, kind: str, part: str) -> Folder:
@@ -326,6 +325,25 @@ class BatchStore:
         return self._known
 
 
+def _write_measuring(
+    folder: Folder, rows: DataFrame, measures: Sequence[Column], partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, dict]:
+    """Write the rows; return them as stored, and the named aggregates, taken in the same pass."""
+    if not measures:
+        return folder.write_table(rows, partition_by), {}
+    observation = Observation()
+    stored = folder.write_table(rows.observe(observation, *measures), partition_by)
+    return stored, observation.get
+
+
+def _spans(table: Table, rows: DataFrame, only: Column | bool = True) -> list[Column]:
+    """The ``_span`` of each ranged column under its name, over the rows where ``only`` holds."""
+    return [
+        _span(F.when(F.lit(only), F.col(name)), rows.schema[name].dataType).alias(name)
+        for name in dict.fromkeys(table.ranged)
+    ]
+
+
 def _span(values: Column, kind: T.DataType) -> Column:
     """The lowest and the highest value as text, which for instants depends on no time zone."""
     values = F.unix_micros(values) if kind == T.TimestampType() else values

@@ -25,6 +25,7 @@ from coldledger.queries import increments
 from coldledger.queries.sql import statement
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.batches import BatchStore, Table
+from coldledger.storage.folders import Folder
 from coldledger.streaming import telemetry
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 from tests.rows import change, landed, line, reading
@@ -323,3 +324,33 @@ def test_split_parts_are_read_deleted_and_merged_like_whole_ones(spark, tmp_path
     store.apply("merged", split, rows.where("item > 'a'"))
     assert tuples(store.read(STOCK)) == [("a",), ("c",), ("c",)]
     assert tuples(store.snapshot(after="split").read(STOCK)) == [("a",), ("c",)]
+
+
+def test_a_batch_does_not_read_back_what_it_writes(spark, store, monkeypatch):
+    store.apply("one", restock, stock(spark, a=1, b=1))
+
+    def unreadable(folder, schema):
+        rows = spark.read.schema(schema).parquet(folder.path)
+        return rows.where("assert_true(rand() < 0, 'read back') IS NULL")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Folder, "read_table", unreadable)
+        store.apply("two", restock, stock(spark, b=2, c=2))
+
+    found = store.snapshot().look_up(STOCK, stock(spark, c=0).select("item"))
+    assert parts_read(found) == {2}
+    assert tuples(store.read(STOCK)) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+@pytest.mark.parametrize(
+    ("items", "span"),
+    [([], [None, None]), ([None], [None, None]), (["b", None, "", "é", "b"], ["", "é"])],
+)
+def test_a_part_records_its_range_and_deletions_whatever_its_keys(spark, store, items, span):
+    store.apply("one", restock, stock(spark, a=1))
+    rows = spark.createDataFrame([(item, 1) for item in items], "item STRING, amount INT")
+    store.apply("two", restock, rows)
+
+    entry = json.loads(store.root.read_text("log/00000002.two.json"))[STOCK.name]
+    assert entry["ranges"][entry["rows"][-1]] == {"item": span}
+    assert list(entry["deleted_keys"].values()) == [len(set(items))]
