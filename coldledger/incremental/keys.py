@@ -18,7 +18,7 @@ from coldledger.operators.staging import summarise_keys
 from coldledger.operators.validation import accepted_part, check_rows, rejected_part
 from coldledger.session import together
 from coldledger.storage.batches import Batch, Table
-from coldledger.storage.folders import materialise
+from coldledger.storage.folders import materialise, scratch_folder
 
 QUARANTINE = Table("quarantine", key=("file_path",))
 
@@ -50,11 +50,15 @@ class FeedJob:
         return batch.append_split(self.raw_table, checked, "accepted", columns)
 
     def store_checked(self, checked: DataFrame) -> DataFrame:
-        """A scratch copy of as much of the rows of ``check_rows`` as the job uses."""
+        """A scratch copy of as much of the rows of ``check_rows`` as the job uses.
+
+        It is split by verdict, so that the quarantine reads only the rejected rows.
+        """
         checked = checked.drop("payload_hash", "schema_version", "issues")
         if self.fields:
             checked = checked.drop(*set(self.feed.attributes).difference(self.fields))
-        return materialise(checked, self.feed.short_name)
+        folder = scratch_folder(checked.sparkSession, self.feed.short_name) / "rows"
+        return folder.write_table(checked, partition_by=["accepted"])
 
     def apply_checked(self, batch: Batch, stored: DataFrame, **references) -> None:
         """Apply the rows of ``receive``."""

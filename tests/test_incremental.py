@@ -354,3 +354,12 @@ def test_a_part_records_its_range_and_deletions_whatever_its_keys(spark, store,
     entry = json.loads(store.root.read_text("log/00000002.two.json"))[STOCK.name]
     assert entry["ranges"][entry["rows"][-1]] == {"item": span}
     assert list(entry["deleted_keys"].values()) == [len(set(items))]
+
+
+def test_rejected_rows_are_stored_apart_from_accepted_ones(spark):
+    rows = landed(spark, POS, [line(), line(None), line(), line(None)]).coalesce(1)
+    stored = sales.add_to_totals.store_checked(check_rows(rows, POS))
+    files = stored.selectExpr("input_file_name() AS path", "accepted").distinct()
+    assert len(set(tuples(files, "path"))) == files.count() == 2
+    assert tuples(stored, "file_row", "accepted") == [(1, True), (2, False), (3, True), (4, False)]
+    assert tuples(sales.add_to_totals.store_checked(check_rows(rows.limit(0), POS))) == []
