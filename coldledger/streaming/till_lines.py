Let stream_sales_daily keep its outlet index when it resumes

Symptom: Each start of the stream staged the outlet log and indexed its history again.
Evidence: On the large input, the two indexes took 18 scans, 44 stages, 828,802 rows and 36 MB of shuffle.
Fix: daily_sales also accepts a prepared index, and the query makes one for both starts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2080 -> 1348 s, shuffle 2.17 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.56 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6980 -> 4944 s, shuffle 12.98 -> 11.84 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 20.69 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1826 -> 1421 s, shuffle 2.21 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.62 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,6 +11,7 @@ from coldledger.incremental.keys import QUARANTINE, FeedJob
 from coldledger.incremental.sales import add_to_totals
 from coldledger.models import sales
 from coldledger.operators.frames import union_all
+from coldledger.operators.interval_join import VersionIndex
 from coldledger.storage.batches import BatchStore, Table
 from coldledger.streaming.arrivals import Arrivals, follow
 
@@ -23,10 +24,18 @@ def ingest(arrivals: Arrivals, store: BatchStore, interval: str | None = None) -
 
 
 def daily_sales(
-    arrivals: Arrivals, store: BatchStore, interval: str | None = None, *, outlet_history: DataFrame
+    arrivals: Arrivals,
+    store: BatchStore,
+    interval: str | None = None,
+    *,
+    outlet_history: DataFrame | VersionIndex,
 ) -> StreamingQuery:
-    """Keep the running totals per day, channel and warehouse current. No line is too late."""
-    outlets = sales.index_outlets(outlet_history)
+    """Keep the running totals per day, channel and warehouse current. No line is too late.
+
+    To start the stream more than once with the same history, give its ``sales.index_outlets``.
+    """
+    is_indexed = isinstance(outlet_history, VersionIndex)
+    outlets = outlet_history if is_indexed else sales.index_outlets(outlet_history)
     return follow(arrivals, store, add_to_totals, interval, outlets=outlets)
 
 

@@ -196,3 +196,14 @@ def test_ingested_lines_are_stored_without_a_scratch_copy(spark, tmp_path, monke
     expected = accept_rows(landed(spark, POS, [line()]), POS)
     assert store.read(till_lines.RAW_LINES).dtypes == expected.dtypes
     assert tuples(till_lines.ingest_summary(store), "accepted_rows", "quarantined_rows") == [(1, 1)]
+
+
+def test_daily_sales_resume_with_the_outlet_index_that_they_were_given(stream, tables, monkeypatch):
+    outlets = sales.index_outlets(common.outlet_versions(tables))
+    monkeypatch.setattr(sales, "index_outlets", lambda _: pytest.fail("Indexed again"))
+
+    store = stream(POS, partial(till_lines.daily_sales, outlet_history=outlets))
+
+    lines = sales.with_outlet(common.sales_lines(tables), outlets)
+    expected = lines.groupBy(*sales.DAILY_GRAIN).agg(*sales.measures("sales_lines"))
+    assert tuples(store.read(RUNNING_TOTALS), *expected.columns) == tuples(expected)
