@@ -25,14 +25,23 @@ SOURCE_FILES = Table("source_files", sought_by=("file_path",))
 NO_MONTH = "none"
 
 
-def apply_unseen(store: BatchStore, name: str, job: Job, landed: DataFrame, feed: Feed) -> bool:
+def apply_unseen(
+    store: BatchStore,
+    name: str,
+    job: Job,
+    landed: DataFrame,
+    feed: Feed,
+    files: DataFrame | None = None,
+) -> bool:
     """Apply the rows as the batch ``name``; false if that changes nothing.
 
     If the name is taken, only the files that no batch has consumed are applied, as a batch named
     ``<name>+<position>``. A file that has gained rows is applied again: its earlier rows are mere
     repeats to the job, and their entries in the quarantine are replaced.
+
+    ``files`` may give the ``landed_files`` of just these rows, which spares a pass over them.
     """
-    files = landed.groupBy("file_path", feed.partition_column).agg(F.count("*").alias("rows"))
+    files = _count_rows(landed, feed) if files is None else files
     applied = store.applied()
     is_sequel = name in applied
 
@@ -53,20 +62,38 @@ def apply_unseen(store: BatchStore, name: str, job: Job, landed: DataFrame, feed
         return store.apply(name, consume, landed)
 
 
-def landed_months(tables: FeedTables, feed: Feed) -> list[date]:
-    """The first days of the months in which rows landed, in order."""
-    months = tables.landed(feed).select(F.trunc(feed.partition_column, "month")).distinct()
+def landed_files(tables: FeedTables, feed: Feed) -> DataFrame:
+    """The stored list of a feed's files with their dates and row counts, made in one pass."""
+    return materialise(_count_rows(tables.landed(feed), feed), "landed-files")
+
+
+def landed_months(tables: FeedTables, feed: Feed, files: DataFrame | None = None) -> list[date]:
+    """The first days of the months in which rows landed, in order.
+
+    If the feed's ``landed_files`` are given, its rows are not read.
+    """
+    dated = tables.landed(feed) if files is None else files
+    months = dated.select(F.trunc(feed.partition_column, "month")).distinct()
     return sorted(row[0] for row in months.collect())
 
 
 def apply_months(
-    store: BatchStore, job: Job, tables: FeedTables, feed: Feed, months: Iterable[date]
+    store: BatchStore,
+    job: Job,
+    tables: FeedTables,
+    feed: Feed,
+    months: Iterable[date],
+    files: DataFrame | None = None,
 ) -> None:
-    """Apply what is unseen of each month as a batch named by the month's first day."""
+    """Apply what is unseen of each month as a batch named by the month's first day.
+
+    If the feed's ``landed_files`` are given, only the job reads a month's rows.
+    """
     landed = tables.landed(feed)
     for month in months:
         in_month = F.col(feed.partition_column).between(month, F.last_day(F.lit(month)))
-        apply_unseen(store, month.isoformat(), job, landed.where(in_month), feed)
+        offered = None if files is None else files.where(in_month)
+        apply_unseen(store, month.isoformat(), job, landed.where(in_month), feed, offered)
     if not store.applied():
         store.apply(NO_MONTH, job, landed.limit(0))
 
@@ -76,6 +103,10 @@ def month_of(batch_name: str) -> Column:
     return F.substring_index(batch_name, "+", 1).try_cast("date")
 
 
+def _count_rows(landed: DataFrame, feed: Feed) -> DataFrame:
+    return landed.groupBy("file_path", feed.partition_column).agg(F.count("*").alias("rows"))
+
+
 def _unseen(store: BatchStore, files: DataFrame) -> DataFrame:
     tables = store.snapshot()
     if not tables.has(SOURCE_FILES):
