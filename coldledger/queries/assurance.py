@@ -68,11 +68,13 @@ def build_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = FeedTables(spark, tables_dir)
     lines = common.accepted_lines(tables, "outlet_code", "sku_code", "uom")
     keys = common.key_summary(lines)
-    fact = materialise(common.whole_sales_fact(tables, keys.where("NOT in_conflict")), "sales-fact")
+    history = materialise(common.outlet_versions(tables), "outlet-history")
+    staged = keys.where("NOT in_conflict")
+    fact = materialise(common.whole_sales_fact(tables, staged, history), "sales-fact")
     models = {
         "sales_fact": fact,
         "sales_daily": sales.sales_daily(fact),
-        "outlet_history": common.outlet_versions(tables),
+        "outlet_history": history,
         "warehouse_cycles": scans.warehouse_cycles(tables.staged(WMS)),
         "finance_reconciliation": common.bridge(tables, lines, keys),
         "cold_chain_daily": cold_chain.cold_chain_daily(common.readings(tables)),

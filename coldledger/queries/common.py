@@ -74,11 +74,14 @@ def located_lines(tables: FeedTables) -> DataFrame:
     return sales.with_outlet(sales_lines(tables), sales.index_outlets(outlet_versions(tables)))
 
 
-def whole_sales_fact(tables: FeedTables, staged_lines: DataFrame) -> DataFrame:
-    """The sales fact with every reference applied."""
+def whole_sales_fact(
+    tables: FeedTables, staged_lines: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
+    """The sales fact with every reference applied. The ``outlet_versions`` may be given."""
+    history = outlet_versions(tables) if history is None else history
     products = masters.current_products(staged_changes(tables, PRODUCTS))
     factors = tables.reference(CASE_FACTORS)
-    return sales.sales_fact(staged_lines, outlet_versions(tables), products, factors)
+    return sales.sales_fact(staged_lines, history, products, factors)
 
 
 def validate_once(tables: FeedTables, feed: Feed, *columns: str) -> DataFrame:

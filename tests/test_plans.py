@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from coldledger.errors import InvariantViolation
 from coldledger.feeds import FEEDS, POS, TELEMETRY
 from coldledger.incremental import keys as merging
 from coldledger.incremental.sales import merge_lines
@@ -22,14 +24,15 @@ from coldledger.plans.ingest import ingest_feeds
 from coldledger.quality import deliveries
 from coldledger.quality.lineage import verify_lineage
 from coldledger.queries import anomalies, assurance, cold_chain, common, finance, sales, scans
+from coldledger.queries.sql import statement
 from coldledger.sources.landing import LandingFolder
 from coldledger.sources.tables import FeedTables
 from coldledger.storage.batches import BatchStore
 from coldledger.storage.folders import materialise
 from coldledger.storage.warehouse import Warehouse
-from tests.comparison import assert_same_rows, physical_plan, tuples
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 from tests.data_folder import land
-from tests.rows import landed, line
+from tests.rows import feed_table, landed, line
 
 
 def operators(rows) -> list[str]:
@@ -277,3 +280,23 @@ def test_rows_that_were_not_resent_count_without_a_join(hashed):
     resent = deliveries.resent_files(hashed)
     assert tuples(resent) == [(POS.name, "b", 2, 1, "a", False)]
     assert "all-hashes" not in physical_plan(resent).partition("Join type")[0]
+
+
+def test_the_invariants_and_the_fact_share_one_outlet_history(spark, awkward_tables, written):
+    checks = assurance.build_invariant_checks(spark, awkward_tables)
+
+    assert scans_of("outlet_name", written) == 1
+    assert_same_rows(checks, run_sql(statement("build_invariant_checks"), awkward_tables))
+
+
+def test_a_reference_that_doubles_lines_breaks_only_the_unique_key(spark, awkward_tables, tmp_path):
+    tables = shutil.copytree(awkward_tables, tmp_path / "tables")
+    factors = pq.read_table(tables / "uom_conversion.parquet")
+    pq.write_table(factors.take([0, 0]), tables / "uom_conversion.parquet")
+    # Made up for the test: only the first two keys are staged, and so can be doubled.
+    rows = [line("once"), line("twice"), line("twice"), line("rival"), line("rival", qty=9)]
+    rows = [row | {"sku_code": factors["sku_code"][0].as_py()} for row in (*rows, line(None))]
+    pq.write_table(feed_table(POS, rows), tables / f"{POS.name}.parquet")
+
+    with pytest.raises(InvariantViolation, match=r": sales_key_not_unique \(2\)$"):
+        assurance.build_invariant_checks(spark, str(tables))
